@@ -1,0 +1,109 @@
+"""Stored tables that a stream updates batch by batch, writing only what changes."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from erario.operators.frames import union_all
+from erario.operators.joins import join_on
+from erario.operators.ranking import keep_first
+from erario.sources.lake import Table
+from erario.workspace import checkpoint
+
+_KEY_RANGES = 64
+
+
+def batch_label(batch_id: int) -> str:
+    """The label of a batch's write, by which a restart knows that the batch is stored."""
+    return f"batch{batch_id}"
+
+
+def restrict(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """The stored ``rows`` that match a row of ``scope`` in all its columns.
+
+    The values of the scope's first column are summarised as a bounded number of ranges. These
+    reach the Parquet scan, which skips the parts of the history that a batch does not touch.
+    """
+    scope = checkpoint(scope.distinct())
+    lead = F.col(scope.columns[0])
+    bucket = lead.isNull()
+    if isinstance(scope.schema[0].dataType, NumericType):
+        low, high = scope.agg(F.min(lead), F.max(lead)).first()
+        if low != high:
+            bucket = F.width_bucket(lead, F.lit(low), F.lit(high), _KEY_RANGES)
+    ranges = scope.groupBy(bucket, lead.isNull()).agg(F.min(lead).alias("low"), F.max(lead).alias("high")).collect()
+    tests = [lead.isNull() if span.low is None else lead.between(span.low, span.high) for span in ranges]
+    return join_on(rows.where(reduce(or_, tests, F.lit(False))), scope, scope.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per value of ``keys``, stored as a log of changes.
+
+    A batch appends the rows it withdraws with ``sign`` -1 and those it adds with ``sign`` 1. Every
+    update returns these changes, for the next table to build on. An update that was stored before
+    a stop is not applied again: its stored changes are returned instead. The log is folded into
+    one sorted part whenever it has ``max_parts``.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    max_parts: int = 64
+
+    def current(self, scope: DataFrame | None = None) -> DataFrame:
+        """The present rows, or only those that match ``scope`` in the key columns it has."""
+        return self._live(scope).drop("sign", "batch")
+
+    def keep_first(self, batch_id: int, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Merge ``rows`` in, so that each key keeps its first row in ``order`` among all ever seen."""
+
+        def merge(*tables: DataFrame) -> DataFrame:
+            return keep_first(union_all(tables), self.keys, order)
+
+        return self._update(batch_id, rows, rows.select(*self.keys), merge)
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add the other columns of ``rows`` to the running sums of their keys."""
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.drop(*self.keys).dtypes]
+
+        def merge(*tables: DataFrame) -> DataFrame:
+            return union_all(tables).groupBy(*self.keys).agg(*sums)
+
+        return self._update(batch_id, rows, rows.select(*self.keys), merge)
+
+    def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame) -> DataFrame:
+        """Make ``rows`` the only ones that match ``scope``."""
+        return self._update(batch_id, rows, scope, lambda new, *stored: new)
+
+    def _update(self, batch_id: int, rows: DataFrame, scope: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
+        label = batch_label(batch_id)
+        if self.table.has(label):
+            return self.table.read(label).drop("batch")
+        if self.table.parts() >= self.max_parts:
+            self.table.replace(self._live().orderBy(*self.keys))
+
+        if self.table.exists():
+            before = checkpoint(self.current(scope))
+            signed = _signed(merge(rows, before), 1).unionByName(_signed(before, -1))
+            changes = signed.groupBy(*before.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
+        else:
+            changes = _signed(merge(rows), 1)
+        changes = changes.withColumn("batch", F.lit(batch_id).cast("bigint")).sortWithinPartitions(*self.keys)
+        return self.table.append(changes, label).drop("batch")
+
+    def _live(self, scope: DataFrame | None = None) -> DataFrame:
+        log = self.table.read()
+        if scope is not None:
+            log = restrict(log, scope)
+        if self.table.parts() > 1:
+            log = keep_first(log, self.keys, [F.desc("batch"), F.desc("sign")])
+        return log.where(F.col("sign") > 0)
+
+
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))
