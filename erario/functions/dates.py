@@ -4,6 +4,8 @@ Text is checked against its layout and then cast, so results depend neither on t
 time zone nor on its parser policy.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ def day_first_date(text: Column) -> Column:
     return _slashed_date(text, "$3-$2-$1")
 
 
-def document_time(text: Column) -> Column:
+@cache
+def document_time(column: str) -> Column:
     """The time on an invoice: ISO with an optional time of day, else month first, else day first."""
-    text = F.trim(text)
+    text = F.trim(column)
     slashed = F.coalesce(_slashed_date(text, "$3-$1-$2"), day_first_date(text))
     is_iso = text.rlike(_ISO_DAY + r"(T\d{2}:\d{2}:\d{2})?\z")
     return F.when(is_iso, text.try_cast("timestamp_ntz")).otherwise(slashed.cast("timestamp_ntz"))

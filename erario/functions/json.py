@@ -1,39 +1,46 @@
-"""Strict JSON parsing: a document is parsed once into a variant and then only navigated."""
+"""JSON parsing that is strict about syntax and tolerant about the types of fields."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def parse_whole(text: Column | str) -> Column:
+def as_variant(text: Column) -> Column:
     """``text`` as a variant; null unless all of it is one well-formed JSON value.
 
-    Spark's parser stops after the first value and overlooks what follows. Parsed as the first of
-    two list items, trailing text either breaks the list or displaces the mark that ends it.
+    Spark's parsers stop after the first value and overlook what follows. Inside a list, trailing
+    text either breaks the list or displaces the mark that ends it.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
     return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def items(value: Column, path: str = "$") -> Column:
-    """The items of the JSON array at ``path``; null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+def parse(text: Column, schema: str) -> Column:
+    """``text`` as a value of ``schema``; null unless all of it is one well-formed JSON value.
 
+    A part of the wrong type is null and leaves the rest intact. ``from_json`` can lose the rest, so
+    a document that does not fit goes through a variant, which takes about twice as long.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(wrapped, f"values array<{schema}>, closed boolean, misfit string", _STRICT)
+
+    def sole_value(outer: Column) -> Column:
+        fits = outer["closed"] & outer["misfit"].isNull() & (F.array_size(outer["values"]) == 1)
+        return F.when(fits, outer["values"][0])
 
-def text_of(value: Column, key: str) -> Column:
-    """The text under ``key`` of a JSON object; null if there is none."""
-    return F.try_variant_get(value, f"$.{key}", "string")
+    return F.coalesce(F.transform(F.array(parsed), sole_value)[0], F.try_variant_get(as_variant(text), "$", schema))
 
 
-def has_key(value: Column, key: str) -> Column:
-    """Whether ``value`` is a JSON object with ``key``, even if the key holds null."""
-    return F.try_variant_get(value, f"$.{key}", "variant").isNotNull()
+def has_key(text: Column, key: str) -> Column:
+    """Whether ``text`` is a JSON object with ``key``, even if the key holds null."""
+    return F.array_contains(F.json_object_keys(text), key)
 
 
-def with_key(value: Column, key: str, content: Column) -> Column:
-    """A JSON object with ``key`` set and every other key kept; other values are left alone."""
-    others = F.map_filter(F.try_variant_get(value, "$", "map<string,variant>"), lambda name, _: name != key)
-    extended = F.map_concat(others, F.create_map(F.lit(key), content.cast("variant")))
-    return F.coalesce(F.to_variant_object(extended), value)
+def with_number(text: Column, key: str, number: Column) -> Column:
+    """The compact JSON object ``text`` with one more key at its end; other values are left alone."""
+    member = F.concat(F.lit(f'"{key}":'), F.coalesce(number.cast("string"), F.lit("null")), F.lit("}"))
+    comma = F.when(text == "{}", "").otherwise(",")
+    return F.when(text.startswith("{"), F.concat(F.left(text, F.length(text) - 1), comma, member)).otherwise(text)

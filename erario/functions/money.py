@@ -1,6 +1,7 @@
 """Amounts in reais. They stay decimals, so sums and thresholds are exact in any row order."""
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ def json_amount(text: Column) -> Column:
     return _amount_if(text, f"{_PLAIN_NUMBER}|{_PRINTED_DOUBLE}")
 
 
-def brazilian_amount(text: Column) -> Column:
+@cache
+def brazilian_amount(column: str) -> Column:
     """The amount written as ``1.250.000,50``; null if it is unreadable or too large."""
-    return _amount_if(F.trim(F.translate(text, ",.", ".")), _PLAIN_NUMBER)
+    return _amount_if(F.trim(F.translate(column, ",.", ".")), _PLAIN_NUMBER)
 
 
 def total(amount: Column | str) -> Column:

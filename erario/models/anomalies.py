@@ -10,71 +10,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.dates import calendar_months, iso_date, month_number, month_number_of
-from erario.functions.money import ratio
-from erario.functions.text import folded
-from erario.models.features import amount_band
+from erario.models.features import amount_band, category
 from erario.operators.joins import join_on
 from erario.operators.ordered import numbered
 from erario.workspace import checkpoint, spool
 
-_SHOWN = ["cod_documento", "deputado_id", "cnpj_cpf_fornecedor", "tipo_despesa", "valor_liquido"]
+_SHOWN = ("cod_documento", "deputado_id", "cnpj_cpf_fornecedor", "valor_liquido")
 _ESTABLISHED_MONTHS = 32
 _NEGLIGIBLE_CAPITAL_SHARE = 1 / 16
 
+# Each trait, with the column that gives its context; None compares it with all expenses.
+_CONTEXTS = {
+    "amount": "category",
+    "whole_hundreds": "category",
+    "weekend": "category",
+    "delay": None,
+    "category": "line_of_business",
+    "company_age": None,
+    "capital_share": None,
+    "company_status": None,
+}
 
-def _traits() -> dict[str, tuple[Column, Column]]:
-    """Per trait, its context and its value. A null value is unknown and surprises nobody."""
-    category, everywhere = folded("tipo_despesa"), F.lit("")
-    amount, day = F.col("valor_liquido"), F.col("data_documento")
+
+def _profile() -> Column:
+    """An expense's traits and contexts, each in a few steps. A null trait is unknown and surprises nobody."""
+    amount, day = F.col("valor_liquido").cast("double"), F.col("data_documento")
     delay = month_number(F.col("ano_referencia"), F.col("mes_referencia")) - month_number_of(day)
     age = calendar_months(F.col("opened"), day)
-    capital_share = ratio(amount, F.col("capital_social"))
-    return {
-        "amount": (category, amount_band(amount)),
-        "whole_hundreds": (category, F.when(amount > 0, amount % 100 == 0)),
-        "weekend": (category, F.weekday(day) >= 5),
-        "delay": (everywhere, F.signum(delay) * amount_band(F.abs(delay) + 1)),
-        "line_of_business": (F.col("cnae_principal_descricao"), F.when(F.isnotnull("cnae_principal_descricao"), category)),
-        "company_age": (everywhere, F.when(age < 0, -1).otherwise(amount_band(_at_most(age + 1, _ESTABLISHED_MONTHS)))),
-        "capital_share": (everywhere, amount_band(-_at_most(-capital_share, -_NEGLIGIBLE_CAPITAL_SHARE))),
-        "company_status": (everywhere, F.col("situacao_cadastral")),
+    share = F.try_divide(amount, F.col("capital"))
+    fields = {
+        "amount": amount_band(amount),
+        "whole_hundreds": F.when(amount > 0, amount % 100 == 0),
+        "weekend": F.weekday(day) >= 5,
+        "delay": (F.signum(delay) * amount_band(F.abs(delay) + 1)).cast("int"),
+        "category": category(),
+        "line_of_business": F.col("cnae_principal_descricao"),
+        "company_age": F.when(age < 0, -1).when(age >= 0, amount_band(F.least(age + 1, F.lit(_ESTABLISHED_MONTHS)))),
+        "capital_share": F.when(share > 0, amount_band(F.greatest(share, F.lit(_NEGLIGIBLE_CAPITAL_SHARE)))),
+        "company_status": F.col("situacao_cadastral"),
     }
-
-
-def _at_most(value: Column, top: float) -> Column:
-    return F.when(value > top, top).otherwise(value)
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def rank_anomalies(expenses: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every expense with its ``anomaly_score``, its ``posicao`` from the most unusual, and its oddest trait."""
+    """Every expense with its ``anomaly_score``, its oddest trait as ``main_reason`` and its ``posicao``.
+
+    Expenses with the same profile have the same score, so only the distinct profiles are scored.
+    """
     registry = companies.dropna(subset="cnpj").select(
         F.col("cnpj").alias("cnpj_cpf_fornecedor"),
         iso_date(F.col("data_abertura")).alias("opened"),
-        "capital_social",
+        F.col("capital_social").cast("double").alias("capital"),
         "cnae_principal_descricao",
         "situacao_cadastral",
     )
-    traits = {
-        name: F.struct(F.xxhash64(F.lit(name), context).alias("context"), value.cast("string").alias("value"))
-        for name, (context, value) in _traits().items()
-    }
     described = checkpoint(
-        join_on(expenses, registry, "cnpj_cpf_fornecedor", "left").withColumns(traits).select(*_SHOWN, *traits)
-    )
+        join_on(expenses, registry, "cnpj_cpf_fornecedor", "left").select(*_SHOWN, _profile().alias("profile"))
+    ).select(*_SHOWN, "profile.*")
+    profile = described.drop(*_SHOWN).columns
+    profiles = spool(described.groupBy(*profile).count().withColumn("profile_id", F.monotonically_increasing_id()))
+    scores = spool(profiles.join(_scores(profiles), "profile_id").drop("profile_id", "count"))
+    scored = join_on(described, scores, profile, "left").drop(*profile).fillna(0.0, "anomaly_score")
+    return numbered(scored, [F.desc("anomaly_score"), "cod_documento"], "posicao")
 
-    counts = described.select(F.inline(F.array(*traits))).dropna().groupBy("context", "value").count()
-    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
-    bits = F.log2(F.col("commonest") / F.col("count"))
-    surprises = spool(join_on(counts, commonest, "context").select(F.struct("context", "value").alias("trait"), bits.alias("bits")))
 
-    for name in traits:
-        known = surprises.withColumnRenamed("trait", name)
-        described = join_on(described, known, name, "left").withColumn(name, F.coalesce("bits", F.lit(0.0))).drop("bits")
+def _scores(profiles: DataFrame) -> DataFrame:
+    """The ``anomaly_score`` and ``main_reason`` of each ``profile_id`` that has a known trait."""
 
-    oddest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("trait")) for name in traits))
-    scored = described.select(
-        *_SHOWN,
-        sum(F.col(name) for name in traits).alias("anomaly_score"),
-        F.when(oddest["bits"] > 0, oddest["trait"]).alias("main_reason"),
+    def sighting(trait: str, context: str | None) -> Column:
+        return F.struct(
+            F.lit(trait).alias("trait"),
+            (F.col(context) if context else F.lit("")).alias("context"),
+            F.col(trait).cast("string").alias("value"),
+        )
+
+    all_traits = F.array(*(sighting(trait, context) for trait, context in _CONTEXTS.items()))
+    sightings = profiles.select("profile_id", "count", F.inline(all_traits)).dropna()
+    histogram = sightings.groupBy("trait", "context", "value").agg(F.sum("count").alias("seen"))
+    commonest = histogram.groupBy("trait", "context").agg(F.max("seen").alias("commonest"))
+    # As decimals, the bits add up to the same score in any order.
+    bits = F.log2(F.col("commonest") / F.col("seen")).cast("decimal(8,6)")
+    surprises = spool(join_on(histogram, commonest, ["trait", "context"]).withColumn("bits", bits))
+    oddest = F.max_by("trait", F.when(F.col("bits") > 0, F.struct("bits", "trait")))
+    return (
+        join_on(sightings, surprises, ["trait", "context", "value"])
+        .groupBy("profile_id")
+        .agg(F.sum("bits").cast("double").alias("anomaly_score"), oddest.alias("main_reason"))
     )
-    return numbered(scored, [F.desc("anomaly_score"), "cod_documento"], "posicao")

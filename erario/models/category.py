@@ -2,28 +2,58 @@
 
 The model is a decision list (Yarowsky 1994). Every clue seen in training, such as a supplier id
 or the first word of its name, keeps the category it went with most often and how reliably it did.
-An expense takes the category of its most reliable clue. Training is one aggregation and scoring
-one join, and an auditor can read why a category was chosen.
+An expense takes the category of its most reliable clue, so an auditor can read why it was chosen.
+Clues are worked out per distinct supplier and per distinct kind of invoice, never per expense.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.ids import bare_id
 from erario.functions.text import name_key
 from erario.models.features import amount_band
+from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.workspace import checkpoint
+from erario.sources.lake import Lake
 
-_TRAITS = ["cnpj_cpf_fornecedor", "nome_fornecedor", "cod_tipo_documento", "band"]
+# The columns of the silver expenses that fitting and scoring read.
+COLUMNS = ("cnpj_cpf_fornecedor", "nome_fornecedor", "cod_tipo_documento", "valor_documento", "tipo_despesa")
+
+_CLUES = "models/category_clues"
 # Invoices assumed to contradict every clue, so that one seen rarely counts for less.
 _DOUBT = 1
 
 
+def _clue(kind: str, *values: Column) -> Column:
+    return F.concat(F.lit(kind), *(F.concat(F.lit("|"), value.cast("string")) for value in values))
+
+
+def _supplier_clues(suppliers: DataFrame) -> DataFrame:
+    clues = F.array(
+        _clue("supplier", bare_id(F.trim("cnpj_cpf_fornecedor"))),
+        _clue("name", F.col("name")),
+        _clue("trade", F.substring_index("name", " ", 1)),
+    )
+    return suppliers.withColumn("name", name_key("nome_fornecedor")).withColumn("clue", F.explode(clues))
+
+
+def _invoice_clues(invoices: DataFrame) -> DataFrame:
+    clues = F.array(_clue("document and amount", F.col("cod_tipo_documento"), F.col("band")), _clue("any"))
+    return invoices.withColumn("clue", F.explode(clues))
+
+
+# The traits that clues are drawn from, and how to list the clues of each combination of their values.
+_CLUE_SOURCES: dict[tuple[str, ...], Callable[[DataFrame], DataFrame]] = {
+    ("cod_tipo_documento", "band"): _invoice_clues,
+    ("cnpj_cpf_fornecedor", "nome_fornecedor"): _supplier_clues,
+}
+
+
 @dataclass(frozen=True)
 class CategoryModel:
     """``clues`` holds each ``clue`` with its ``predicted`` category and ``confidence``."""
@@ -31,61 +61,42 @@ class CategoryModel:
     clues: DataFrame
 
     @classmethod
-    def fit(cls, expenses: DataFrame, folder: str) -> CategoryModel:
-        """Learn from the ``expenses`` that have a category, and store the model in ``folder``, which must be new."""
-        votes = F.col("votes")
+    def fit(cls, expenses: DataFrame, lake: Lake) -> CategoryModel:
+        """Learn from the ``expenses`` that have a category, and store the model in ``lake``."""
+        labelled, votes = _with_band(expenses.dropna(subset="tipo_despesa")), F.col("count")
+        sightings = union_all(
+            with_clues(labelled.groupBy(*traits, "tipo_despesa").count()) for traits, with_clues in _CLUE_SOURCES.items()
+        )
         clues = (
-            _with_band(expenses.dropna(subset="tipo_despesa"))
-            .groupBy(*_TRAITS, "tipo_despesa")
-            .agg(F.count("*").alias("votes"))
-            .transform(_with_clue)
+            sightings.dropna(subset="clue")
             .groupBy("clue", "tipo_despesa")
-            .agg(F.sum(votes).alias("votes"))
+            .agg(F.sum(votes).alias("count"))
             .groupBy("clue")
             .agg(
                 F.min_by("tipo_despesa", F.struct(-votes, "tipo_despesa")).alias("predicted"),
                 (F.max(votes) / (F.sum(votes) + _DOUBT)).alias("confidence"),
             )
         )
-        clues.write.parquet(f"{folder}/clues")
-        return cls.load(expenses.sparkSession, folder)
+        return cls(lake.table(_CLUES).replace(clues))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
-        return cls(spark.read.parquet(f"{folder}/clues"))
+    def load(cls, lake: Lake) -> CategoryModel:
+        return cls(lake.table(_CLUES).read())
 
     def score(self, expenses: DataFrame) -> DataFrame:
-        """Each expense's code and category with the ``predicted`` one, its ``confidence`` and ``clue``."""
-        cases = checkpoint(_with_band(expenses).select("cod_documento", "tipo_despesa", *_TRAITS))
-        verdicts = (
-            _with_clue(cases.select(*_TRAITS).distinct())
-            .transform(join_on, self.clues, "clue")
-            .groupBy(*_TRAITS)
-            .agg(F.max(F.struct("confidence", "clue", "predicted")).alias("best"))
-        )
-        return join_on(cases, verdicts, _TRAITS, "left").select(
-            "cod_documento", "tipo_despesa", "best.predicted", "best.confidence", "best.clue"
-        )
+        """``expenses``, which are read three times, with the ``confidence``, ``clue`` and ``predicted`` category."""
+        cases = _with_band(expenses)
+        scored = cases.withColumn("best", F.lit(None))
+        for traits, with_clues in _CLUE_SOURCES.items():
+            verdicts = (
+                join_on(with_clues(cases.select(*traits).distinct()), self.clues, "clue")
+                .groupBy(*traits)
+                .agg(F.max(F.struct("confidence", "clue", "predicted")).alias("verdict"))
+            )
+            scored = join_on(scored, verdicts, traits, "left")
+            scored = scored.withColumn("best", F.greatest("best", "verdict")).drop("verdict")
+        return scored.select(*expenses.columns, "best.*")
 
 
 def _with_band(expenses: DataFrame) -> DataFrame:
     return expenses.withColumn("band", amount_band(F.abs("valor_documento")))
-
-
-def _with_clue(traits: DataFrame) -> DataFrame:
-    """One row per clue that the traits offer; the last clue fits every expense."""
-
-    def clue(kind: str, *values: Column) -> Column:
-        return F.concat(F.lit(kind), *(F.concat(F.lit("|"), value.cast("string")) for value in values))
-
-    trade, band = F.substring_index("name", " ", 1), F.col("band")
-    clues = F.array(
-        clue("supplier", bare_id(F.trim("cnpj_cpf_fornecedor"))),
-        clue("name", F.col("name")),
-        clue("trade", trade),
-        clue("trade and amount", trade, band),
-        clue("document and amount", F.col("cod_tipo_documento"), band),
-        clue("any"),
-    )
-    named = traits.withColumn("name", name_key("nome_fornecedor"))
-    return named.withColumn("clue", F.explode(clues)).dropna(subset="clue")

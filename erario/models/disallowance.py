@@ -1,31 +1,34 @@
 """Which invoices get partly disallowed on review.
 
-A logistic regression on category, kind of document and gross amount gives the general odds. Each
-supplier then shifts them by how its own record departs from that. Suppliers are a table and not
-features, so the model grows with their number only on the executors. The outcome of a review
-(``valor_glosa`` and ``valor_liquido``) is never a feature.
+The general odds are the rate among like invoices: of the same category, then also of the same size,
+then also of the same kind of document. Each narrower rate is shrunk towards the wider one, so it
+counts only as far as there are reviews behind it. A supplier then shifts these odds by how its own
+record departs from them. The model is two tables, so it grows with the suppliers only on the
+executors. The outcome of a review (``valor_glosa`` and ``valor_liquido``) is never a feature.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.ids import bare_id
-from erario.functions.text import folded
-from erario.models.features import amount_band
+from erario.models.features import amount_band, category
 from erario.operators.joins import join_on
-from erario.workspace import checkpoint
+from erario.sources.lake import Lake
 
-_FEATURES = ["category", "kind", "magnitude", "unpriced"]
-_HASHED_FEATURES = 2**14
+# The columns of the silver expenses that fitting and scoring read.
+COLUMNS = ("cnpj_cpf_fornecedor", "tipo_despesa", "valor_documento", "cod_tipo_documento", "valor_glosa")
+
+_RATES = "models/disallowance_rates"
+_SUPPLIER_SHIFTS = "models/disallowance_suppliers"
+_SUPPLIER = "cnpj_cpf_fornecedor"
+_TRAITS = ("category", "band", "kind")
+# A rate weighs as much as the wider one after this many reviews.
+_RATE_PRIOR = 20
 # A supplier's own record weighs as much as the general odds after some 50 reviewed invoices.
-_SUPPLIER_PRIOR = 5.0
+_SUPPLIER_PRIOR = 5
 
 
 def is_disallowed() -> Column:
@@ -35,63 +38,50 @@ def is_disallowed() -> Column:
 
 @dataclass(frozen=True)
 class DisallowanceModel:
-    regression: LogisticRegressionModel
+    """``rates`` counts ``reviews`` and ``cuts`` for the first ``depth`` traits; shifts are in log odds."""
+
+    rates: DataFrame
     supplier_shifts: DataFrame
 
     @classmethod
-    def fit(cls, expenses: DataFrame, folder: str) -> DisallowanceModel:
-        """Learn from the reviewed ``expenses`` and store the model in ``folder``, which must be new.
-
-        Equal rows are counted first, so the optimizer iterates over a small weighted table.
-        """
-        spark = expenses.sparkSession
-        reviewed = _with_features(expenses).withColumn("label", is_disallowed().cast("int")).dropna(subset="label")
-        counts = checkpoint(reviewed.groupBy("supplier", *_FEATURES, "label").agg(F.count("*").alias("weight")))
-
-        # One invoice of each outcome keeps the odds finite where the reviews show only one, or none.
-        prior = spark.range(2).select(F.col("id").cast("int").alias("label"), F.lit(1).alias("weight"))
-        cells = counts.unionByName(prior, allowMissingColumns=True).groupBy(*_FEATURES, "label")
-        training = _hashed(checkpoint(cells.agg(F.sum("weight").alias("weight"))))
-        regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(training)
-
-        expected, weight = _sigmoid(F.col("log_odds")), F.col("weight")
-        shift = F.sum(weight * (F.col("label") - expected)) / (F.sum(weight * expected * (1 - expected)) + _SUPPLIER_PRIOR)
-        shifts = _with_log_odds(counts.dropna(subset="supplier"), regression).groupBy("supplier").agg(shift.alias("shift"))
-        shifts.write.parquet(f"{folder}/supplier_shifts")
-        regression.save(f"{folder}/regression")
-        return cls(regression, spark.read.parquet(f"{folder}/supplier_shifts"))
+    def fit(cls, expenses: DataFrame, lake: Lake) -> DisallowanceModel:
+        """Learn from the reviewed ``expenses``, which are read twice, and store the model in ``lake``."""
+        reviewed = _with_traits(expenses).withColumn("cut", is_disallowed().cast("int")).dropna(subset="cut")
+        depth = len(_TRAITS) - F.bit_count(F.grouping_id())
+        rates = lake.table(_RATES).replace(
+            reviewed.groupBy(*_TRAITS)
+            .agg(F.count("*").alias("reviews"), F.sum("cut").alias("cuts"))
+            .rollup(*_TRAITS)
+            .agg(depth.alias("depth"), F.sum("reviews").alias("reviews"), F.sum("cuts").alias("cuts"))
+        )
+        rate = F.col("rate")
+        shift = F.sum(F.col("cut") - rate) / (F.sum(rate * (1 - rate)) + _SUPPLIER_PRIOR)
+        shifts = _with_rate(reviewed.dropna(subset=_SUPPLIER), rates).groupBy(_SUPPLIER).agg(shift.alias("shift"))
+        return cls(rates, lake.table(_SUPPLIER_SHIFTS).replace(shifts))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> DisallowanceModel:
-        return cls(LogisticRegressionModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/supplier_shifts"))
+    def load(cls, lake: Lake) -> DisallowanceModel:
+        return cls(lake.table(_RATES).read(), lake.table(_SUPPLIER_SHIFTS).read())
 
     def score(self, expenses: DataFrame) -> DataFrame:
         """``expenses`` with the ``probability`` that a review disallows part of each."""
-        known = join_on(_with_features(expenses), self.supplier_shifts, "supplier", "left").fillna(0.0, "shift")
-        probability = _sigmoid(F.col("log_odds") + F.col("shift"))
-        return _with_log_odds(known, self.regression).select(*expenses.columns, probability.alias("probability"))
-
-
-def _with_features(expenses: DataFrame) -> DataFrame:
-    magnitude = amount_band("valor_documento", per_doubling=4)
-    return expenses.withColumns(
-        {
-            "supplier": bare_id(F.trim("cnpj_cpf_fornecedor")),
-            "category": folded("tipo_despesa"),
-            "kind": F.col("cod_tipo_documento").cast("string"),
-            "magnitude": F.coalesce(magnitude, F.lit(0.0)),
-            "unpriced": magnitude.isNull().cast("double"),
-        }
-    )
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
-
-
-def _with_log_odds(rows: DataFrame, regression: LogisticRegressionModel) -> DataFrame:
-    return regression.transform(_hashed(rows)).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
-
-
-def _sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+        rated = join_on(_with_rate(_with_traits(expenses), self.rates), self.supplier_shifts, _SUPPLIER, "left")
+        raised = F.col("rate") * F.exp(F.coalesce("shift", F.lit(0.0)))
+        return rated.select(*expenses.columns, (raised / (raised + (1 - F.col("rate")))).alias("probability"))
+
+
+def _with_traits(expenses: DataFrame) -> DataFrame:
+    traits = category(), amount_band("valor_documento"), F.col("cod_tipo_documento")
+    return expenses.withColumns(dict(zip(_TRAITS, traits)))
+
+
+def _with_rate(cases: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the general ``rate``. One imagined review of each outcome keeps it strictly between 0 and 1."""
+    overall = rates.where(F.col("depth") == 0).select((F.col("cuts") + 1) / (F.col("reviews") + 2))
+    cases = cases.withColumn("rate", F.coalesce(overall.scalar(), F.lit(0.5)))
+    narrower = (F.col("cuts") + _RATE_PRIOR * F.col("rate")) / (F.col("reviews") + _RATE_PRIOR)
+    for depth in range(1, len(_TRAITS) + 1):
+        level = rates.where(F.col("depth") == depth).select(*_TRAITS[:depth], "reviews", "cuts")
+        cases = join_on(cases, level, _TRAITS[:depth], "left")
+        cases = cases.withColumn("rate", F.coalesce(narrower, "rate")).drop("reviews", "cuts")
+    return cases

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def amount_band(amount: Column | str, per_doubling: int = 1) -> Column:
-    """The order of magnitude of a positive amount, in steps of ``1 / per_doubling`` doublings; else null."""
-    return F.floor(F.log2(amount) * per_doubling) / per_doubling
+def amount_band(amount: Column | str) -> Column:
+    """The order of magnitude of a positive amount, in doublings; else null."""
+    return F.floor(F.log2(amount))
+
+
+def category() -> Column:
+    """The category of an expense, without the final dot that the source sometimes adds."""
+    return F.rtrim("tipo_despesa", F.lit(". "))

@@ -5,32 +5,34 @@ from pyspark.sql import functions as F
 
 from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.workspace import spool
+from erario.workspace import checkpoint, spool
 
-BAND_CENTS = 500_000
+BAND_SIZE = 100_000
 
 _EXACT = "decimal(38,0)"
+_FLOOR_CANDIDATES = 128
 
 
-def clip(rows: DataFrame, key: str, amount: str, deviations: float, band_cents: int = BAND_CENTS) -> DataFrame:
+def clip(rows: DataFrame, key: str, amount: str, deviations: float, band_size: int = BAND_SIZE) -> DataFrame:
     """Per ``key``: the ``cuts`` made, the amounts ``kept`` and ``removed``, and the statistics of the kept.
 
-    The input is read once, into counts per distinct amount. Each pass over these sums what lies
-    below the present limit and lists the amounts within ``band_cents`` of it, so a list cannot be
-    longer than that. All cuts that fall inside the band are then made without another pass.
-    Sums are exact integers of cents, so the result does not depend on the order of rows.
+    The input is read once, into counts per distinct amount. Each pass over these sums all that is
+    left and lists a band of about ``band_size`` amounts at the top. All cuts that fall inside the
+    band are then made without another pass. Sums are exact integers of cents, so the result depends
+    neither on the order of rows nor on where a band ends.
     """
-    histogram = spool(
-        rows.dropna(subset=amount).groupBy(key, (F.col(amount) * 100).cast("bigint").alias("cents")).count()
-    )
-    unsettled = histogram.select(key).distinct().withColumns({"limit": F.lit(float("inf")), "cuts": F.lit(0)})
+    cents = (F.col(amount) * 100).cast("bigint").alias("cents")
+    histogram = checkpoint(rows.dropna(subset=amount).groupBy(key, cents).count())
+    unsettled = histogram.withColumns({"limit": F.lit(float("inf")), "cuts": F.lit(0)})
     settled = []
     while True:
-        outcome = spool(_clip_within_band(join_on(histogram, unsettled, key), key, deviations, band_cents))
+        banded = join_on(unsettled, _band_floors(unsettled, key, band_size), key)
+        outcome = spool(_clip_within_band(banded, key, deviations))
         settled.append(outcome.where("settled"))
-        unsettled = outcome.where(~F.col("settled")).select(key, "limit", "cuts")
-        if unsettled.isEmpty():
+        limits = outcome.where("NOT settled").select(key, "limit", "cuts")
+        if limits.isEmpty():
             break
+        unsettled = join_on(histogram, limits, key)
 
     mean, deviation = (figure / 100 for figure in _mean_and_deviation(F.struct("n", "sum", "squares")))
     return union_all(settled).select(
@@ -44,18 +46,30 @@ def clip(rows: DataFrame, key: str, amount: str, deviations: float, band_cents:
     )
 
 
-def _clip_within_band(histogram: DataFrame, key: str, deviations: float, band_cents: int) -> DataFrame:
+def _band_floors(histogram: DataFrame, key: str, band_size: int) -> DataFrame:
+    """Per ``key``, a ``floor`` with no more than about ``band_size`` of the remaining amounts above it.
+
+    It is the lowest fitting quantile of the distinct amounts. Where these are too many for any to
+    fit, it lies ``band_size`` cents below the largest.
+    """
+    shares = [place / _FLOOR_CANDIDATES for place in range(_FLOOR_CANDIDATES)]
+    quantiles = F.expr(f"percentile_approx(cents, array{tuple(shares)})")
+    lowest_fit = F.greatest(F.ceil(_FLOOR_CANDIDATES * (1 - band_size / F.count("*"))), F.lit(0)).cast("int")
+    floor = F.least(F.get(quantiles, lowest_fit), F.max("cents") - band_size)
+    return histogram.where("cents <= limit").groupBy(key).agg(floor.alias("floor"))
+
+
+def _clip_within_band(histogram: DataFrame, key: str, deviations: float) -> DataFrame:
     cents, count = F.col("cents"), F.col("count")
-    left = cents <= F.col("limit")
-    below_band = cents <= F.col("limit") - band_cents
+    left, below_band = cents <= F.col("limit"), cents <= F.col("floor")
     weight = F.when(left, count).cast(_EXACT)
-    start = _state(
-        n=F.sum(F.when(left, count)),
-        sum=F.sum(weight * cents),
-        squares=F.sum(weight * cents * cents),
-        limit=F.col("limit"),
-        cuts=F.col("cuts"),
-        settled=F.lit(False),
+    start = F.struct(
+        F.sum(F.when(left, count)).alias("n"),
+        F.sum(weight * cents).alias("sum"),
+        F.sum(weight * cents * cents).alias("squares"),
+        "limit",
+        "cuts",
+        F.lit(False).alias("settled"),
     )
     band = F.sort_array(F.collect_list(F.when(left & ~below_band, F.struct(cents, count))), asc=False)
     # The largest amount below the band is tested but not removed: if it is cut, the next pass takes over.
@@ -65,14 +79,17 @@ def _clip_within_band(histogram: DataFrame, key: str, deviations: float, band_ce
         mean, deviation = _mean_and_deviation(state)
         new_limit = mean + deviations * deviation
         removed = top["count"].cast(_EXACT) * top["cents"]
-        without_top = _changed(
-            state, n=state["n"] - top["count"], sum=state["sum"] - removed, squares=state["squares"] - removed * top["cents"]
+        without_top = (
+            state.withField("n", state["n"] - top["count"])
+            .withField("sum", state["sum"] - removed)
+            .withField("squares", state["squares"] - removed * top["cents"])
         )
+        next_cut = without_top.withField("limit", new_limit).withField("cuts", state["cuts"] + 1)
         return (
             F.when(state["settled"], state)
             .when(top["cents"] > state["limit"], without_top)
-            .when(top["cents"] > new_limit, _changed(without_top, limit=new_limit, cuts=state["cuts"] + 1))
-            .otherwise(_changed(state, settled=F.lit(True)))
+            .when(top["cents"] > new_limit, next_cut)
+            .otherwise(state.withField("settled", F.lit(True)))
         )
 
     summed = histogram.groupBy(key, "limit", "cuts").agg(
@@ -81,16 +98,6 @@ def _clip_within_band(histogram: DataFrame, key: str, deviations: float, band_ce
     return summed.select(key, "all", F.aggregate("tops", "start", step).alias("end")).select(key, "all", "end.*")
 
 
-def _state(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def _changed(state: Column, **fields: Column) -> Column:
-    for name, value in fields.items():
-        state = state.withField(name, value)
-    return state
-
-
 def _mean_and_deviation(sums: Column) -> tuple[Column, Column]:
     """Both from exact sums. Squares are centred on a whole number first, so no digits cancel out."""
     n, total = sums["n"], sums["sum"]

@@ -5,9 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from erario.functions.text import blank_to_null
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -16,14 +13,13 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``tables``, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+    """The rows of all ``tables``, matched by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn the empty string into null in every text column."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: blank_to_null(name) for name in texts})
+    return rows.replace("", None)
 
 
 def where_given(rows: DataFrame, **wanted: object) -> DataFrame:

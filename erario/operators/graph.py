@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.workspace import spool
+from erario.workspace import checkpoint, spool
 
 # Step results are folded into one table at this number, to keep the plan of a long search small.
 _MAX_OPEN_TABLES = 8
@@ -19,18 +19,17 @@ _MAX_OPEN_TABLES = 8
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Undirected edges once each, without loops."""
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+    return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
+def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *kept)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return join_on(rows, mapping, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    followed = join_on(rows, leaders.selectExpr(f"node AS {column}", "leader AS next"), column, "left")
+    return followed.withColumn(column, F.coalesce("next", column)).drop("next")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         best = F.least(F.min(rank("dst", step)), rank("src", step))["node"]
-        leaders = spool(_both_ways(edges).groupBy("src").agg(best.alias("leader")).withColumnRenamed("src", "node"))
+        leaders = checkpoint(_both_ways(edges).groupBy(F.col("src").alias("node")).agg(best.alias("leader")))
         merges.append(leaders)
         edges = spool(_simple(_follow(_follow(edges, "src", leaders), "dst", leaders)))
         if edges.isEmpty():
@@ -88,33 +87,31 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     step pass their distance on in the next (Bellman-Ford), and unbranched chains are crossed at once.
     """
     origins = spool(origins.select("node").distinct())
-    arcs = _both_ways(edges.where(F.col("src") != F.col("dst")))
+    arcs = _both_ways(edges.where("src != dst"), "length")
     arcs = spool(arcs.groupBy("src", "dst").agg(F.min("length").cast("bigint").alias("length")))
     shortcuts = _chain_shortcuts(arcs, origins)
 
-    def route(distance: Column, origin: Column) -> Column:
-        return F.struct(distance.cast("bigint").alias("distance"), origin.alias("origin"))
-
-    def best(tables: Sequence[DataFrame], name: str) -> DataFrame:
-        return union_all(tables).groupBy("node").agg(F.min("route").alias(name))
-
-    improved = origins.withColumn("route", route(F.lit(0), F.col("node")))
+    improved = origins.selectExpr("node", "struct(0L AS distance, node AS origin) AS route")
     found = [improved]
     while not improved.isEmpty():
-        offers = join_on(shortcuts, improved.withColumnRenamed("node", "end"), "end").select(
-            F.col("start").alias("node"),
-            route(F.col("route.distance") + F.col("length"), F.col("route.origin")).alias("route"),
+        offers = join_on(shortcuts, improved.withColumnRenamed("node", "end"), "end").selectExpr(
+            "start AS node", "struct(route.distance + length AS distance, route.origin AS origin) AS offer"
         )
         improved = spool(
-            best([offers], "route")
-            .join(best(found, "known"), "node", "left")
-            .where(F.col("known").isNull() | (F.col("route") < F.col("known")))
-            .drop("known")
+            union_all([offers, *found])
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"), F.min("route").alias("known"))
+            .where("known IS NULL OR offer < known")
+            .selectExpr("node", "offer AS route")
         )
         found.append(improved)
         if len(found) > _MAX_OPEN_TABLES:
-            found = [spool(best(found, "route"))]
-    return best(found, "route").select("node", "route.*")
+            found = [spool(_best_routes(found))]
+    return _best_routes(found).select("node", "route.*")
+
+
+def _best_routes(tables: Sequence[DataFrame]) -> DataFrame:
+    return union_all(tables).groupBy("node").agg(F.min("route").alias("route"))
 
 
 def _chain_shortcuts(arcs: DataFrame, stops: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Equi-joins that tolerate null and hot keys, and a join on "contains" that is no cross join."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.workspace import spool
+
 _ANCHOR_WIDTH = 4
 
 
@@ -20,7 +20,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: s
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -48,7 +48,7 @@ def _occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     length = F.length("_piece")
     width = F.when(length >= _ANCHOR_WIDTH, _ANCHOR_WIDTH).otherwise(1)
-    lengths = pieces.select(F.left("_piece", width).alias("anchor"), length.alias("length")).distinct()
+    lengths = spool(pieces.select(F.left("_piece", width).alias("anchor"), length.alias("length")).distinct())
 
     anchors = [F.substring("_text", F.col("start"), size) for size in (1, _ANCHOR_WIDTH)]
     return (

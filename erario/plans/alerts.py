@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
@@ -13,21 +14,11 @@ from erario.functions.money import money_text, percent_text
 from erario.functions.text import null_to_blank
 from erario.operators.frames import union_all
 from erario.plans import rules, spending
-from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
+from erario.plans.registers import BARRED_LIST
 from erario.workspace import checkpoint
 
 # The columns of the silver expenses that the rules read.
-RULE_COLUMNS = (
-    "cod_documento",
-    "deputado_id",
-    "cnpj_cpf_fornecedor",
-    "nome_fornecedor",
-    "valor_liquido",
-    "data_documento",
-    "ano_referencia",
-    "mes_referencia",
-    "seq",
-)
+RULE_COLUMNS = ("cod_documento", "deputado_id", "valor_liquido", "data_documento", *spending.NAME_COLUMNS)
 
 _FORMATS: dict[str, Callable[[Column], Column]] = {
     "": lambda value: null_to_blank(value.cast("string")),
@@ -53,33 +44,9 @@ class Rule:
     summary: str
 
     def table(self, findings: DataFrame) -> DataFrame:
-        """The findings in the rule's own columns."""
-        return findings.select(*self.key, F.lit(self.code).alias("code"), F.lit(self.score).alias("score"), *self.details)
-
-    def alerts(self, findings: DataFrame) -> DataFrame:
-        """The findings in the columns that all rules share, with the rule's own as JSON in ``details``."""
-        document = F.col("cod_documento") if "cod_documento" in self.key else F.lit(None).cast("bigint")
-        return findings.select(
-            "deputado_id",
-            F.lit(self.code).alias("code"),
-            "cnpj_cpf",
-            "fornecedor",
-            document.alias("cod_documento"),
-            F.lit(self.score).alias("score"),
-            F.col(self.measure).cast("double").alias("measure"),
-            _filled(self.description).alias("descricao"),
-            _filled(self.summary).alias("detalhe"),
-            F.to_json(F.struct(*self.key, *self.details), {"ignoreNullFields": "false"}).alias("details"),
-        )
-
-
-def _filled(template: str) -> Column:
-    parts = []
-    for text, column, style, _ in Formatter().parse(template):
-        parts.append(F.lit(text))
-        if column:
-            parts.append(_FORMATS[style](F.col(column)))
-    return F.concat(*parts)
+        """The rule's ``findings`` in its own columns."""
+        labels = F.lit(self.code).alias("code"), F.lit(self.score).alias("score")
+        return findings.select(*self.key, *labels, *self.details)
 
 
 # The codes, scores and Portuguese wording that auditors know the alerts by.
@@ -144,36 +111,86 @@ RULES = (CONCENTRATION, OUTLIER, RECENT_SUPPLIER, CAPITAL_MISMATCH, BARRED_SUPPL
 class Evidence:
     """Everything that the rules read.
 
-    ``spending`` sums ``expenses`` by deputy, supplier id and name. ``suppliers`` and ``baseline``,
-    the amounts that define an outlier, always cover all deputies.
+    ``spending`` sums ``expenses`` by deputy and supplier id. The ``supplier_names`` and the
+    ``baseline``, the amounts that define an outlier, always cover all deputies.
     """
 
     expenses: DataFrame
     spending: DataFrame
     deputies: DataFrame
-    suppliers: DataFrame
-    baseline: DataFrame
     companies: DataFrame
     sanctions: DataFrame
+    supplier_names: DataFrame
+    baseline: DataFrame
 
     @classmethod
     def gather(cls, expenses: DataFrame, deputies: DataFrame, companies: DataFrame, sanctions: DataFrame) -> Evidence:
-        """Evidence from silver tables that are not stored: the expenses are cleaned and summed once."""
+        """Evidence from silver tables that are not stored; the expenses are cleaned once for all rules."""
         expenses = checkpoint(expenses.select(*RULE_COLUMNS))
-        summed = checkpoint(spending.by_supplier(expenses, "deputado_id", "fornecedor"))
-        return cls(expenses, summed, deputies, spending.regroup(summed), expenses, companies, sanctions)
+        summed = spending.by_supplier(expenses, "deputado_id")
+        return cls(expenses, summed, deputies, companies, sanctions, spending.supplier_names(expenses), expenses)
+
+
+def sanction_code() -> Column:
+    """The code of the rule that watches a sanction's ``lista``."""
+    return F.when(F.col("lista") == BARRED_LIST, BARRED_SUPPLIER.code).otherwise(PUNISHED_SUPPLIER.code)
+
+
+def findings(evidence: Evidence) -> DataFrame:
+    """One row per alert of the six rules, with its ``code``, its ``score`` and the columns of its rule.
+
+    Nothing is merged, so one supplier may alert under several codes.
+    """
+    expenses, deputies = evidence.expenses, evidence.deputies
+    payments = rules.company_payments(expenses, evidence.companies)
+    recent, overpaid = rules.is_recent(), rules.exceeds_capital()
+    company_codes = F.array(F.when(recent, RECENT_SUPPLIER.code), F.when(overpaid, CAPITAL_MISMATCH.code))
+    found = [
+        rules.supplier_concentration(evidence.spending, deputies).withColumn("code", F.lit(CONCENTRATION.code)),
+        rules.outlier_invoices(expenses, evidence.baseline, deputies).withColumn("code", F.lit(OUTLIER.code)),
+        payments.where(recent | overpaid).withColumn("code", F.explode(F.array_compact(company_codes))),
+        rules.sanctioned_suppliers(expenses, evidence.sanctions).withColumn("code", sanction_code()),
+    ]
+    return union_all(found).withColumn("score", _by_rule(lambda rule: F.lit(rule.score)))
 
 
 def all_alerts(evidence: Evidence) -> DataFrame:
-    """The alerts of all six rules. Nothing is merged, so one supplier may alert under several codes."""
-    by_name, deputies, suppliers = evidence.spending, evidence.deputies, evidence.suppliers
-    by_id = spending.regroup(by_name, "deputado_id")
-    findings = {
-        CONCENTRATION: rules.supplier_concentration(by_name, deputies, suppliers),
-        OUTLIER: rules.outlier_invoices(evidence.expenses, evidence.baseline, deputies, suppliers),
-        RECENT_SUPPLIER: rules.recent_suppliers(by_name, evidence.companies),
-        CAPITAL_MISMATCH: rules.capital_mismatch(by_name, evidence.companies),
-        BARRED_SUPPLIER: rules.sanctioned_suppliers(by_id, evidence.sanctions, BARRED_LIST),
-        PUNISHED_SUPPLIER: rules.sanctioned_suppliers(by_id, evidence.sanctions, PUNISHED_LIST),
-    }
-    return union_all(rule.alerts(found) for rule, found in findings.items())
+    """The :func:`findings` in columns that all rules share, with their texts and their own ``details`` as JSON.
+
+    The two spending rules name a supplier as all reports do, the others as the deputy's invoices do.
+    """
+    found = findings(evidence).withColumnRenamed("fornecedor", "as_invoiced")
+    name = F.when(F.col("code").isin(CONCENTRATION.code, OUTLIER.code), F.col("fornecedor"))
+    return (
+        spending.with_supplier_name(found, evidence.supplier_names)
+        .withColumn("fornecedor", name.otherwise(F.col("as_invoiced")))
+        .select("deputado_id", "code", "cnpj_cpf", "fornecedor", "cod_documento", "score", *_descriptions())
+    )
+
+
+@cache
+def _descriptions() -> tuple[Column, ...]:
+    def details(rule: Rule) -> Column:
+        return F.to_json(F.struct(*rule.key, *rule.details), {"ignoreNullFields": "false"})
+
+    return (
+        _by_rule(lambda rule: F.col(rule.measure).cast("double")).alias("measure"),
+        _by_rule(lambda rule: _filled(rule.description)).alias("descricao"),
+        _by_rule(lambda rule: _filled(rule.summary)).alias("detalhe"),
+        _by_rule(details).alias("details"),
+    )
+
+
+def _by_rule(value: Callable[[Rule], Column]) -> Column:
+    """The ``value`` for the rule that a row's ``code`` names."""
+    code = F.col("code")
+    return F.coalesce(*(F.when(code == rule.code, value(rule)) for rule in RULES))
+
+
+def _filled(template: str) -> Column:
+    parts = []
+    for text, column, style, _ in Formatter().parse(template):
+        parts.append(F.lit(text))
+        if column:
+            parts.append(_FORMATS[style](F.col(column)))
+    return F.concat(*parts)

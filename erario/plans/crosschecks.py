@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.dates import day_first_date
-from erario.functions.ids import CPF_LENGTH, bare_cpf, is_company_id, is_digits, masked_cpf
+from erario.functions.ids import CPF_LENGTH, bare_cpf, is_digits, masked_cpf
 from erario.functions.money import TOTAL, total
 from erario.functions.text import blank_to_null
 from erario.operators.intervals import join_covering
@@ -16,7 +16,7 @@ from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
 def duplicate_invoices(expenses: DataFrame) -> DataFrame:
     """The invoices claimed under several document codes: the same supplier, number and gross amount."""
     invoice = ["cnpj_cpf", "num_documento", "valor_documento"]
-    first_amount = F.col("first.valor_liquido")
+    first_amount = F.col("first_amount")
     repeated = F.when(
         F.col("amounts") > first_amount.isNotNull().cast("int"), F.col("paid") - F.coalesce(first_amount, F.lit(0))
     )
@@ -29,16 +29,11 @@ def duplicate_invoices(expenses: DataFrame) -> DataFrame:
             F.count_distinct("deputado_id").alias("deputados"),
             F.count("valor_liquido").alias("amounts"),
             total("valor_liquido").alias("paid"),
-            F.struct(*(F.min_by(name, "seq").alias(name) for name in ("cod_documento", "valor_liquido"))).alias("first"),
+            F.min_by("cod_documento", "seq").alias("first_cod_documento"),
+            F.min_by("valor_liquido", "seq").alias("first_amount"),
         )
         .where(F.col("claims") > 1)
-        .select(
-            *invoice,
-            "claims",
-            "deputados",
-            F.col("first.cod_documento").alias("first_cod_documento"),
-            repeated.cast(TOTAL).alias("repeated_liquido"),
-        )
+        .select(*invoice, "claims", "deputados", "first_cod_documento", repeated.cast(TOTAL).alias("repeated_liquido"))
     )
 
 
@@ -51,7 +46,7 @@ def _periods(sanctions: DataFrame) -> DataFrame:
 
 def payments_under_sanction(expenses: DataFrame, sanctions: DataFrame) -> DataFrame:
     """The expenses dated while their company was under a sanction, with the entries in force per list."""
-    payments = expenses.where(is_company_id("cnpj_cpf_fornecedor")).select(
+    payments = spending.paid_to_companies(expenses).select(
         "cod_documento",
         "deputado_id",
         F.col("cnpj_cpf_fornecedor").alias("cnpj_cpf"),
@@ -72,7 +67,7 @@ def contracts_under_sanction(contracts: DataFrame, sanctions: DataFrame) -> Data
 
 def suppliers_with_contracts(expenses: DataFrame, contracts: DataFrame) -> DataFrame:
     """The companies paid by deputies that also hold agency contracts, with their income from both."""
-    paid = spending.by_company(expenses).select(
+    paid = spending.by_supplier(spending.paid_to_companies(expenses), also=[spending.payers()]).select(
         "cnpj_cpf", "qtd_notas", "deputados", F.col("total_recebido").alias("total_despesas")
     )
     contracted = contracts.groupBy("cnpj_cpf").agg(
@@ -105,5 +100,5 @@ def partners_in_civil_service(expenses: DataFrame, companies: DataFrame, servant
         .groupBy("cnpj", "cpf")
         .agg(F.sum("postos").alias("postos"))
     )
-    paid = spending.by_supplier(expenses).select(F.col("cnpj_cpf").alias("cnpj"), "deputados", "total_recebido")
-    return join_on(matches, paid, "cnpj")
+    paid = spending.by_supplier(expenses, also=[spending.payers()])
+    return join_on(matches, paid.selectExpr("cnpj_cpf AS cnpj", "deputados", "total_recebido"), "cnpj")

@@ -78,12 +78,16 @@ def _supplier_members(expenses: DataFrame) -> DataFrame:
 
 
 def _category_members(expenses: DataFrame) -> DataFrame:
-    categories = expenses.groupBy(F.col("tipo_despesa").alias("descricao_despesa"))
+    """Comparing ranks takes a sort, so a hash aggregation first leaves one row per category and month."""
+    monthly = expenses.groupBy("tipo_despesa", "ano_referencia", "mes_referencia").agg(F.min("seq").alias("seq"))
+    categories = monthly.groupBy(F.col("tipo_despesa").alias("descricao_despesa"))
     return categories.agg(F.min(silver.expense_rank()).alias("rank"))
 
 
 DEPUTY = Dimension("dim_parlamentar", "parlamentar_key", "deputado_id", "deputado_id", _deputy_members)
-SUPPLIER = Dimension("dim_fornecedor", "fornecedor_key", "cnpj_cpf_fornecedor", "cnpj_cpf_fornecedor", _supplier_members)
+SUPPLIER = Dimension(
+    "dim_fornecedor", "fornecedor_key", "cnpj_cpf_fornecedor", "cnpj_cpf_fornecedor", _supplier_members
+)
 CATEGORY = Dimension("dim_categoria_despesa", "categoria_key", "descricao_despesa", "tipo_despesa", _category_members)
 DIMENSIONS = (DEPUTY, SUPPLIER, CATEGORY)
 
@@ -97,7 +101,21 @@ def expense_fact(expenses: DataFrame, dimensions: Mapping[Dimension, DataFrame],
         keys = members.select(F.col(dimension.natural_key).alias(dimension.expense_column), dimension.key)
         expenses = join_on(expenses, keys, dimension.expense_column, "left")
     columns = [*(dimension.key for dimension in DIMENSIONS), *FACT_ATTRIBUTES]
-    return numbered(expenses.select(*columns, "seq"), silver.expense_order(), FACT_KEY, start).select(FACT_KEY, *columns)
+    fact = numbered(expenses.select(*columns, "seq"), silver.expense_order(), FACT_KEY, start)
+    return fact.select(FACT_KEY, *columns)
+
+
+def write_dimensions(lake: Lake, expenses: DataFrame, deputies: DataFrame) -> dict[Dimension, DataFrame]:
+    """Write the three dimensions of the silver ``expenses`` and ``deputies``, and return them as stored."""
+    sources = {DEPUTY: deputies, SUPPLIER: expenses, CATEGORY: expenses}
+    return run_together(
+        lake.spark, {dimension: partial(dimension.write, lake, source) for dimension, source in sources.items()}
+    )
+
+
+def write_fact(lake: Lake, expenses: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Write the fact of the silver ``expenses`` with the keys of the stored ``dimensions``."""
+    return lake.publish(FACT_LOCATION, lambda: expense_fact(expenses, dimensions))
 
 
 def write_layer(lake: Lake, expenses: DataFrame, deputies: DataFrame) -> DataFrame:
@@ -105,11 +123,13 @@ def write_layer(lake: Lake, expenses: DataFrame, deputies: DataFrame) -> DataFra
 
     ``expenses`` are read three times, so they should be a stored table or a checkpoint.
     """
-    sources = {DEPUTY: deputies, SUPPLIER: expenses, CATEGORY: expenses}
-    dimensions = run_together(
-        lake.spark, {dimension: partial(dimension.write, lake, source) for dimension, source in sources.items()}
-    )
-    return lake.publish(FACT_LOCATION, lambda: expense_fact(expenses, dimensions))
+    return write_fact(lake, expenses, write_dimensions(lake, expenses, deputies))
+
+
+def build_from_silver(lake: Lake) -> DataFrame:
+    """Write the star schema of the stored silver tables, and return its reconciliation."""
+    write_layer(lake, silver.EXPENSES.read(lake), silver.DEPUTIES.read(lake))
+    return reconcile(lake)
 
 
 def read_fact(lake: Lake) -> DataFrame:

@@ -12,7 +12,7 @@ from erario.functions.ids import CNPJ_LENGTH, CPF_LENGTH
 from erario.functions.text import name_key
 from erario.operators.joins import join_on
 from erario.plans import spending
-from erario.workspace import checkpoint
+from erario.workspace import checkpoint, spool
 
 SPELLING = ["cnpj_cpf", "fornecedor"]
 
@@ -60,12 +60,17 @@ def resolve_suppliers(expenses: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def with_resolved_suppliers(expenses: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Silver expenses with the id and name from :func:`resolve_suppliers`, ready for any rule."""
-    written = {"cnpj_cpf_fornecedor": "cnpj_cpf", "nome_fornecedor": "fornecedor"}
-    whole = {"supplier_id": "cnpj_cpf_fornecedor", "supplier_name": "nome_fornecedor"}
-    joined = join_on(expenses.withColumnsRenamed(written), resolved.select(*SPELLING, *whole), SPELLING)
-    return joined.withColumnsRenamed(whole).select(*expenses.columns)
+def with_resolved_ids(expenses: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Silver expenses with the supplier id from :func:`resolve_suppliers`, ready for any rule.
+
+    Most spellings keep their id, so only the others are joined.
+    """
+    moved = spool(resolved.where(~F.col("supplier_id").eqNullSafe(F.col("cnpj_cpf"))).select(*SPELLING, "supplier_id"))
+    written = {"cnpj_cpf": "cnpj_cpf_fornecedor", "fornecedor": "nome_fornecedor"}
+    marked = moved.withColumnsRenamed(written).withColumn("moved", F.lit(True))
+    supplier_id = F.when(F.col("moved"), F.col("supplier_id")).otherwise(F.col("cnpj_cpf_fornecedor"))
+    joined = join_on(expenses, marked, list(written.values()), "left")
+    return joined.withColumn("cnpj_cpf_fornecedor", supplier_id).select(*expenses.columns)
 
 
 def _repair_ids(spellings: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def _correct_ids(spellings: DataFrame, registry: DataFrame, registered_names: Da
 def _identify_by_name(spellings: DataFrame, known_names: DataFrame) -> DataFrame:
     owners = checkpoint(_sole_owners(known_names, "name"))
     without_id = spellings.where(F.isnull("supplier_id"))
-    unknown = without_id.select("name").dropna().distinct().join(owners, "name", "left_anti")
+    unknown = checkpoint(without_id.select("name").dropna().distinct().join(owners, "name", "left_anti"))
     named = (
         without_id.withColumn("matched_by", F.lit("none"))
         .transform(_adopt, F.concat(F.lit(_NAME_ONLY_PREFIX), "name"), "name_only")
@@ -120,7 +125,7 @@ def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame
     )
     wanted = unknown.withColumn("form", F.explode(forms))
     offered = owners.select(F.col("owner").alias("supplier_id"), F.explode(forms).alias("form"))
-    met = _sole_owners(join_on(offered, wanted.select("form").distinct(), "form", "left_semi"), "form")
+    met = _sole_owners(join_on(offered, spool(wanted.select("form")), "form", "left_semi"), "form")
     return _sole_owners(wanted.join(met, "form").withColumnRenamed("owner", "supplier_id"), "name")
 
 

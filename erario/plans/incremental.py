@@ -7,36 +7,24 @@ from pyspark.sql import functions as F
 
 from erario.operators.frames import empty
 from erario.operators.joins import join_on
-from erario.operators.ranking import keep_first
 from erario.plans import gold, silver
 from erario.sources.lake import Lake, Table
-from erario.workspace import checkpoint, run_together
+from erario.workspace import checkpoint, run_together, spool
 
 
 def upsert_expenses(lake: Lake, records: DataFrame) -> DataFrame:
     """Merge raw ``records`` into the silver expenses, so that the latest version of a document wins.
 
-    Returns the table after the merge, each row with its ``merge_action``: inserted, updated or
-    kept. Only the code and ``seq`` of the stored rows are read to find the changes.
+    Only the documents that change are written. Returns the table after the merge, each row with
+    its ``merge_action``: inserted, updated or kept.
     """
-    table = lake.table(silver.EXPENSES.location)
-    latest = keep_first(silver.EXPENSES.typed(records), ["cod_documento"], [F.desc("seq")])
-    if not table.exists():
-        return table.replace(silver.EXPENSES.in_stored_order(latest)).withColumn("merge_action", F.lit("inserted"))
-
-    stored = table.read()
-    action = F.when(F.isnull("stored_seq"), "inserted").when(F.col("seq") > F.col("stored_seq"), "updated")
-    changes = checkpoint(
-        join_on(latest, stored.select("cod_documento", F.col("seq").alias("stored_seq")), "cod_documento", "left")
-        .select(*latest.columns, action.alias("merge_action"))
-        .dropna(subset="merge_action")
-    )
-    if not changes.isEmpty():
-        untouched = join_on(stored, changes.select("cod_documento"), "cod_documento", "left_anti")
-        merged = untouched.unionByName(changes.drop("merge_action"))
-        stored = table.replace(merged.sortWithinPartitions(*silver.expense_order()))
-    actions = changes.select("cod_documento", "merge_action")
-    return join_on(stored, actions, "cod_documento", "left").fillna("kept", "merge_action")
+    before = silver.EXPENSES.read(lake)
+    changes = silver.EXPENSES.stored(lake).keep_first(silver.EXPENSES.typed(records), [F.desc("seq")])
+    updated = spool(changes.where(F.col("sign") < 0).select("cod_documento"))
+    kept = join_on(before, updated, "cod_documento", "left_anti").withColumn("merge_action", F.lit("kept"))
+    added = changes.where(F.col("sign") > 0).drop("sign")
+    written = join_on(added, updated.withColumn("merge_action", F.lit("updated")), "cod_documento", "left")
+    return kept.unionByName(written.fillna("inserted", "merge_action"))
 
 
 def extend_star(lake: Lake, expenses: DataFrame, deputies: DataFrame | None = None) -> None:
@@ -51,7 +39,7 @@ def extend_star(lake: Lake, expenses: DataFrame, deputies: DataFrame | None = No
     dimensions = run_together(
         lake.spark, {dimension: partial(_extend, lake, dimension, source) for dimension, source in sources.items()}
     )
-    _append(fact, gold.expense_fact(new_expenses, dimensions, last_key(fact, gold.FACT_KEY) + 1))
+    fact.append(gold.expense_fact(new_expenses, dimensions, last_key(fact, gold.FACT_KEY) + 1))
 
 
 def last_key(table: Table, key: str) -> int:
@@ -63,7 +51,7 @@ def _extend(lake: Lake, dimension: gold.Dimension, source: DataFrame | None) ->
     table = lake.table(dimension.location)
     if source is not None:
         members = _not_stored(dimension.members(source), table, dimension.natural_key)
-        _append(table, dimension.with_keys(members, last_key(table, dimension.key) + 1))
+        table.append(dimension.with_keys(members, last_key(table, dimension.key) + 1))
     if table.exists():
         return table.read()
     return empty(lake.spark, f"{dimension.key} bigint, {dimension.natural_key} void")
@@ -71,8 +59,3 @@ def _extend(lake: Lake, dimension: gold.Dimension, source: DataFrame | None) ->
 
 def _not_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:
     return join_on(rows, table.read().select(key), key, "left_anti") if table.exists() else rows
-
-
-def _append(table: Table, rows: DataFrame) -> None:
-    if not (table.exists() and rows.isEmpty()):
-        table.append(rows)

@@ -15,8 +15,8 @@ from erario.functions.ids import is_company_id
 from erario.functions.text import blank_to_null
 from erario.operators.ranking import keep_first
 from erario.sources import bronze, paging
-from erario.sources.connectors import AMENDMENTS, COMPANIES, DEPUTIES, EXPENSES, Connector, record_count
-from erario.workspace import checkpoint
+from erario.sources.connectors import AMENDMENTS, COMPANIES, DEPUTIES, EXPENSES, WHOLE, Connector, record_count
+from erario.workspace import checkpoint, spool
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def ingest_expenses(responses: DataFrame, bronze_root: str) -> DataFrame:
     """Land the complete expense requests, adding to each record the deputy that the source leaves out."""
 
     def with_deputy(record: Column) -> Column:
-        return json.with_key(record, "deputado_id", F.coalesce("deputado_id", "opening.deputado_id"))
+        return json.with_number(record, "deputado_id", F.coalesce("deputado_id", "opening.deputado_id"))
 
     requests = _ingest_pages(responses, bronze_root, EXPENSES, attempts=1, amend=with_deputy)
     return requests.select("request_id", "opening.deputado_id", "landed", "pages", "records")
@@ -37,21 +37,22 @@ def ingest_expenses(responses: DataFrame, bronze_root: str) -> DataFrame:
 def ingest_deputies(responses: DataFrame, bronze_root: str, attempts: int = DEPUTY_PAGE_ATTEMPTS) -> DataFrame:
     """Land the complete deputy listings; a page after the first may take up to ``attempts`` tries."""
     requests = _ingest_pages(responses, bronze_root, DEPUTIES, attempts, amend=lambda record: record)
+    retries = F.when(F.col("landed"), F.col("retries")).otherwise(0).alias("retries")
     return requests.select(
-        "request_id", F.col("opening.termo").alias("legislatura"), "landed", "pages", "records", "retries"
+        "request_id", F.col("opening.termo").alias("legislatura"), "landed", "pages", "records", retries
     )
 
 
 def ingest_amendments(responses: DataFrame, bronze_root: str) -> DataFrame:
     """Land, unchanged, the first answer of each amendment request if it is a JSON list."""
-    answers = paging.with_sound_records(keep_first(AMENDMENTS.own(responses), ["request_id"], ["response_id"]))
+    answers = keep_first(AMENDMENTS.own(responses), ["request_id"], ["response_id"])
     outcome = (
         F.when(F.col("records").isNotNull(), "landed")
         .when(F.col("http_status") == paging.HTTP_OK, "invalid")
         .otherwise("failed")
     )
     requests = checkpoint(
-        answers.select(
+        AMENDMENTS.shape.read(answers, paging.accepted_body()).select(
             "request_id",
             F.col("termo").alias("nome_autor"),
             outcome.alias("outcome"),
@@ -66,9 +67,9 @@ def ingest_amendments(responses: DataFrame, bronze_root: str) -> DataFrame:
 def ingest_suppliers(expenses: DataFrame, responses: DataFrame, bronze_root: str) -> DataFrame:
     """Land the first valid registry answer for each company id in the silver ``expenses``."""
     wanted = expenses.select(F.col("cnpj_cpf_fornecedor").alias("cnpj")).where(is_company_id("cnpj")).distinct()
-    answer = F.struct(json.text_of(F.col("document"), "razao_social").alias("name"), _as_document().alias("landing"))
+    answer = F.struct("document.razao_social", _as_document().alias("landing"))
     lookups = (
-        paging.with_sound_records(COMPANIES.own(responses))
+        COMPANIES.shape.read(COMPANIES.own(responses), paging.accepted_body(), COMPANIES.only("razao_social").record)
         .groupBy(F.col("termo").alias("cnpj"))
         .agg(
             F.count("*").alias("lookups"),
@@ -78,11 +79,10 @@ def ingest_suppliers(expenses: DataFrame, responses: DataFrame, bronze_root: str
     found = checkpoint(wanted.join(lookups, "cnpj", "left").fillna(0, "lookups"))
     enriched = F.col("valid").isNotNull()
     bronze.land(found.where(enriched).select("valid.landing.*"), bronze_root, COMPANIES)
+    log.info("enriched %d of %d company ids", *found.agg(F.count_if(enriched), F.count("*")).first())
 
     outcome = F.when(enriched, "enriched").when(F.col("lookups") > 0, "failed").otherwise("pending")
-    outcomes = found.select("cnpj", outcome.alias("outcome"), "lookups", F.col("valid.name").alias("razao_social"))
-    log.info("enriched %d of %d company ids", *found.agg(F.count_if(enriched), F.count("*")).first())
-    return outcomes
+    return found.select("cnpj", outcome.alias("outcome"), "lookups", "valid.razao_social")
 
 
 def _as_document() -> Column:
@@ -95,14 +95,16 @@ def _ingest_pages(
 ) -> DataFrame:
     """Land the complete requests of a paged source; ``opening`` describes each request's first response."""
     responses = connector.own(responses)
-    pages = checkpoint(paging.answers(responses, attempts))
-    openings = responses.groupBy(*paging.REQUEST).agg(
+    as_text = F.transform("records", lambda record: F.coalesce(F.to_json(record), F.lit("null")))
+    pages = spool(paging.answers(responses, WHOLE, attempts).withColumn("records", as_text))
+    openings = responses.groupBy("request_id").agg(
         F.min_by(F.struct("deputado_id", "termo", "fetched_at"), "response_id").alias("opening")
     )
-    progress = paging.request_progress(pages, taken=F.sum("entries"), retries=F.sum(F.col("attempt") - 1))
-    requests = checkpoint(progress.join(openings, paging.REQUEST).fillna(0, ["taken", "retries"]))
-    bronze.land(_envelopes(paging.pages_of_complete_requests(pages, requests), amend), bronze_root, connector)
-    return requests.withColumnsRenamed({"complete": "landed", "taken": "records"})
+    retries = F.sum(F.when(paging.is_wanted(), F.col("attempt") - 1)).alias("retries")
+    requests = checkpoint(paging.request_progress(pages, retries).join(openings, "request_id"))
+    complete_pages = paging.pages_of_complete_requests(pages, requests, "opening")
+    bronze.land(_envelopes(complete_pages, amend), bronze_root, connector)
+    return requests.withColumnRenamed("complete", "landed").fillna(0, "records")
 
 
 def _envelopes(pages: DataFrame, amend: Callable[[Column], Column]) -> DataFrame:
@@ -111,7 +113,7 @@ def _envelopes(pages: DataFrame, amend: Callable[[Column], Column]) -> DataFrame
     A request of more than ``PAGES_PER_DOCUMENT`` pages continues in further envelopes, whose
     names keep the order. No task therefore holds more than that many pages at once.
     """
-    page_text = F.array_join(F.transform("records", lambda record: F.to_json(amend(record))), ",")
+    page_text = F.array_join(F.transform("records", amend), ",")
     part = F.floor((F.col("pagina") - 1) / PAGES_PER_DOCUMENT)
     return (
         pages.groupBy("request_id", F.col("opening.fetched_at").alias("fetched_at"), part.alias("part"))

@@ -1,4 +1,4 @@
-"""The whole audit: raw records to silver, to gold, to alerts and the report."""
+"""The whole audit: source records to silver, to gold, to alerts and the report."""
 
 from functools import partial
 
@@ -6,72 +6,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import join_on
-from erario.plans import gold, lookups, registers, report, risk, silver, spending
-from erario.plans.alerts import Evidence, all_alerts
-from erario.sources import connectors
+from erario.plans import alerts, gold, ingest, lookups, report, risk, silver, spending
+from erario.sources import bronze
+from erario.sources.connectors import AMENDMENTS, COMPANIES, DEPUTIES, EXPENSES
 from erario.sources.lake import Lake
 from erario.sources.raw import RawTables
 from erario.workspace import checkpoint, run_together, spool
 
 
-def build_layers(raw: RawTables, lake: Lake) -> None:
-    """Write the silver tables and the star schema."""
+def silver_from_records(lake: Lake, raw: RawTables) -> None:
+    """Write the silver layer from the tables of raw records."""
     records = {
-        connectors.EXPENSES.name: raw.expenses(),
-        connectors.DEPUTIES.name: raw.deputies(),
-        connectors.COMPANIES.name: raw.companies(),
-        connectors.AMENDMENTS.name: raw.amendments(),
+        EXPENSES.name: raw.expenses(),
+        DEPUTIES.name: raw.deputies(),
+        COMPANIES.name: raw.companies(),
+        AMENDMENTS.name: raw.amendments(),
     }
     silver.write_layer(lake, records)
-    gold.write_layer(lake, silver.EXPENSES.read(lake), silver.DEPUTIES.read(lake))
 
 
-def ensure_layers(raw: RawTables, lake: Lake) -> None:
-    """Build the layers unless an earlier run has finished them, which the fact, written last, shows."""
-    if not lake.table(gold.FACT_LOCATION).exists():
-        build_layers(raw, lake)
+def silver_from_responses(lake: Lake, responses: DataFrame) -> None:
+    """Land the sound HTTP ``responses`` and write the silver layer from all that the bronze layer holds.
 
+    Companies come last, because the cleaned expenses tell which of them are wanted.
+    """
+    spark = lake.spark
+    jobs = {EXPENSES: ingest.ingest_expenses, DEPUTIES: ingest.ingest_deputies, AMENDMENTS: ingest.ingest_amendments}
+    run_together(spark, {source: partial(job, responses, lake.bronze) for source, job in jobs.items()})
+    silver.build_from_bronze(lake, bronze.read_folder(spark, lake.bronze, jobs), jobs)
+    ingest.ingest_suppliers(silver.EXPENSES.read(lake), responses, lake.bronze)
+    silver.build_from_bronze(lake, bronze.read_folder(spark, lake.bronze, [COMPANIES]), [COMPANIES])
+
+
+def has_layers(lake: Lake) -> bool:
+    """Whether an earlier run has finished silver and gold, which the fact, written last, shows."""
+    return silver.EXPENSES.exists(lake) and lake.table(gold.FACT_LOCATION).exists()
 
-def stored_evidence(raw: RawTables, lake: Lake, subjects: DataFrame | None = None) -> Evidence:
+
+def stored_evidence(lake: Lake, sanctions: DataFrame, subjects: DataFrame | None = None) -> alerts.Evidence:
     """The evidence in the stored layers, on all deputies or on the ``deputado_id`` values of ``subjects``.
 
     Subjects are picked before anything is summed. Supplier names and the outlier baseline still
-    come from the whole star schema, so a deputy gets the same alerts alone as among all others.
+    come from all expenses, so a deputy gets the same alerts alone as among all others.
     """
-    expenses, deputies = silver.EXPENSES.read(lake), gold.DEPUTY.read(lake)
+    all_expenses = silver.EXPENSES.read(lake)
+    expenses, deputies = all_expenses, gold.DEPUTY.read(lake)
     if subjects is not None:
-        ids = subjects.select("deputado_id").distinct()
+        ids = subjects.select("deputado_id").dropna()
         expenses = join_on(expenses, ids, "deputado_id", "left_semi")
         deputies = join_on(deputies, ids, "deputado_id", "left_semi")
-    names = {"cnpj_cpf_fornecedor": "cnpj_cpf", "nome_fornecedor": "fornecedor"}
-    return Evidence(
+    return alerts.Evidence(
         expenses=expenses,
-        spending=checkpoint(spending.by_supplier(expenses, "deputado_id", "fornecedor")),
+        spending=checkpoint(spending.by_supplier(expenses, "deputado_id")),
         deputies=deputies,
-        suppliers=gold.SUPPLIER.read(lake).withColumnsRenamed(names),
-        baseline=gold.read_fact(lake),
         companies=silver.COMPANIES.read(lake),
-        sanctions=registers.sanctions(raw.barred_list(), raw.punished_list()),
+        sanctions=sanctions,
+        supplier_names=spending.with_short_names(gold.SUPPLIER.read(lake)),
+        baseline=all_expenses,
     )
 
 
-def write_report(lake: Lake, evidence: Evidence, folder: str = "report") -> dict[str, DataFrame]:
-    """Write the alerts and the report's sections below ``folder``, and return them by name.
+def write_report(lake: Lake, evidence: alerts.Evidence, folder: str = "report") -> dict[str, DataFrame]:
+    """Write the report's sections and the alerts below ``folder``, and return them by name.
 
     The sections on partners and amendments are left out where the lake has no such data.
     """
-    deputies = evidence.deputies
-    by_id = spending.regroup(evidence.spending, "deputado_id")
+    summed, deputies = evidence.spending, evidence.deputies
     builders = {
-        "alerts": partial(all_alerts, evidence),
-        "summary": partial(report.summary, by_id, deputies),
-        "top_suppliers": partial(report.top_suppliers, by_id, deputies, evidence.suppliers),
+        "summary": partial(report.summary, summed, deputies),
+        "top_suppliers": partial(report.top_suppliers, summed, deputies, evidence.supplier_names),
     }
-    if lake.table(silver.PARTNERS.location).exists():
+    if silver.PARTNERS.exists(lake):
         partners = silver.PARTNERS.read(lake)
-        builders["partners"] = partial(report.supplier_partners, by_id, deputies, evidence.companies, partners)
-    if lake.table(silver.AMENDMENTS.location).exists():
+        builders["partners"] = partial(report.supplier_partners, summed, deputies, evidence.companies, partners)
+    if silver.AMENDMENTS.exists(lake):
         builders["amendments"] = partial(report.paid_amendments, silver.AMENDMENTS.read(lake), deputies)
+    builders["alerts"] = partial(alerts.all_alerts, evidence)
 
     sections = run_together(
         lake.spark, {name: partial(lake.publish, f"{folder}/{name}", build) for name, build in builders.items()}
@@ -80,10 +90,15 @@ def write_report(lake: Lake, evidence: Evidence, folder: str = "report") -> dict
     return sections
 
 
-def investigate_all(raw: RawTables, lake: Lake) -> DataFrame:
-    """Build every layer, write the report for all deputies and return each one's verdict."""
-    build_layers(raw, lake)
-    sections = write_report(lake, stored_evidence(raw, lake))
+def investigate_all(lake: Lake, sanctions: DataFrame) -> DataFrame:
+    """From the stored silver layer, write the star schema and the report; return each deputy's verdict."""
+    expenses = silver.EXPENSES.read(lake)
+    dimensions = gold.write_dimensions(lake, expenses, silver.DEPUTIES.read(lake))
+    jobs = {
+        "fact": lambda: gold.write_fact(lake, expenses, dimensions),
+        "report": lambda: write_report(lake, stored_evidence(lake, sanctions)),
+    }
+    sections = run_together(lake.spark, jobs)["report"]
     return risk.with_risk(sections["summary"].drop("media_gasto"), sections["risk"])
 
 
@@ -98,18 +113,15 @@ def resolve_subjects(terms: DataFrame, deputies: DataFrame) -> DataFrame:
             F.when(single, F.min("deputado_id")).alias("deputado_id"),
         )
     )
-    return terms.select("watch_id").join(matches, "watch_id", "left").fillna("not_found", "outcome")
-
-
-def investigate_terms(raw: RawTables, lake: Lake, terms: DataFrame) -> DataFrame:
-    """The verdict on the deputy that each term, an id or a piece of a name, resolves to."""
-    ensure_layers(raw, lake)
-    subjects = spool(resolve_subjects(terms, gold.DEPUTY.read(lake)))
-    resolved = subjects.select("deputado_id").dropna().distinct()
-    evidence = stored_evidence(raw, lake, resolved)
-    figures = report.summary(spending.regroup(evidence.spending, "deputado_id"), evidence.deputies)
-    verdicts = risk.with_risk(
-        resolved.join(figures.select("deputado_id", "total_despesas", "total_gasto"), "deputado_id", "left"),
-        risk.classify(all_alerts(evidence)),
-    )
-    return join_on(subjects, verdicts.fillna(0, "total_despesas"), "deputado_id", "left")
+    return spool(terms.select("watch_id").join(matches, "watch_id", "left").fillna("not_found", "outcome"))
+
+
+def investigate_terms(lake: Lake, sanctions: DataFrame, terms: DataFrame) -> DataFrame:
+    """From the stored layers, the verdict on the deputy that each term, an id or a piece of a name, stands for."""
+    subjects = resolve_subjects(terms, gold.DEPUTY.read(lake))
+    evidence = stored_evidence(lake, sanctions, subjects)
+    summary = report.summary(evidence.spending, evidence.deputies)
+    figures = summary.select("deputado_id", "total_despesas", "total_gasto")
+    resolved = subjects.select("deputado_id").dropna().distinct().join(figures, "deputado_id", "left")
+    verdicts = risk.with_risk(resolved.fillna(0, "total_despesas"), risk.classify(alerts.findings(evidence)))
+    return join_on(subjects, verdicts, "deputado_id", "left")

@@ -117,20 +117,18 @@ def sanction_distance(companies: DataFrame, sanctions: DataFrame) -> DataFrame:
     """The companies linked to a sanctioned one, with the fewest ``hops`` and the nearest such company.
 
     A partner of two companies is one edge between them. A partner of more becomes a node of its
-    own, half a link from each. Nodes pair a company id with the partner, null for a company.
+    own, half a link from each. The first letter of a node tells which of the two it is.
     """
     companies = checkpoint(companies)
 
-    def node(cnpj: str, is_partner: Column) -> Column:
-        return F.struct(F.col(cnpj).alias("cnpj"), F.when(is_partner, F.to_json(F.struct(*PARTNER))).alias("partner"))
-
     def company(cnpj: str) -> Column:
-        return F.struct(F.col(cnpj).alias("cnpj"), F.lit(None).cast("string").alias("partner"))
+        return F.concat(F.lit("c"), cnpj)
 
     is_hub = F.col("companies") > 2
+    partner = F.concat(F.lit("p"), F.to_json(F.array(*PARTNER)))
     shared = _shared_memberships(companies).select(
         company("cnpj").alias("src"),
-        node("first_cnpj", is_hub).alias("dst"),
+        F.when(is_hub, partner).otherwise(company("first_cnpj")).alias("dst"),
         F.when(is_hub, _LINK_LENGTH // 2).otherwise(_LINK_LENGTH).alias("length"),
     )
     owned = _holdings(companies).select(
@@ -140,10 +138,10 @@ def sanction_distance(companies: DataFrame, sanctions: DataFrame) -> DataFrame:
     origins = companies.join(listed, "cnpj", "left_semi").select(company("cnpj").alias("node"))
     return (
         graph.nearest_origin(shared.unionByName(owned), origins)
-        .where(F.isnull("node.partner"))
+        .where(F.col("node").startswith("c"))
         .select(
-            "node.cnpj",
+            F.substr("node", F.lit(2)).alias("cnpj"),
             (F.col("distance") / _LINK_LENGTH).cast("int").alias("hops"),
-            F.col("origin.cnpj").alias("nearest_cnpj"),
+            F.substr("origin", F.lit(2)).alias("nearest_cnpj"),
         )
     )

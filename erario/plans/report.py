@@ -13,6 +13,8 @@ from erario.functions.text import null_to_blank
 from erario.operators.joins import join_containing, join_on
 from erario.operators.ordered import numbered_within
 from erario.operators.ranking import top_rows
+from erario.plans.spending import with_supplier_name
+from erario.workspace import spool
 
 TOP_SUPPLIERS = 10
 LISTED_PARTNERS = 20
@@ -30,16 +32,14 @@ def summary(spending: DataFrame, deputies: DataFrame) -> DataFrame:
     return subjects.join(figures, "deputado_id", "left").fillna(0, ["total_despesas", "total_fornecedores"])
 
 
-def top_suppliers(spending: DataFrame, deputies: DataFrame, suppliers: DataFrame, k: int = TOP_SUPPLIERS) -> DataFrame:
-    """Each deputy's ``k`` suppliers with the highest totals, under their names in ``suppliers``."""
-    totals = spending.select(
-        "deputado_id", "cnpj_cpf", F.col("qtd_notas").alias("qtd"), F.col("total_recebido").alias("total")
-    )
+def top_suppliers(spending: DataFrame, deputies: DataFrame, names: DataFrame, k: int = TOP_SUPPLIERS) -> DataFrame:
+    """Each deputy's ``k`` suppliers with the highest totals, under their ``names``."""
+    totals = spending.selectExpr("deputado_id", "cnpj_cpf", "qtd_notas AS qtd", "total_recebido AS total")
     order = [F.desc_nulls_last("total"), F.asc_nulls_last("cnpj_cpf")]
     return (
         top_rows(totals, ["deputado_id"], order, k, "posicao")
         .join(deputies, "deputado_id", "left_semi")
-        .transform(join_on, suppliers.select("cnpj_cpf", "fornecedor"), "cnpj_cpf", "left")
+        .transform(with_supplier_name, names)
         .select("deputado_id", "posicao", "cnpj_cpf", "fornecedor", "qtd", "total")
     )
 
@@ -54,13 +54,12 @@ def supplier_partners(
     """
     columns = ("razao_social", "nome_socio", "cnpj", "qualificacao_socio", "data_entrada_sociedade")
     order = [F.asc_nulls_last(name) for name in columns]
-    within_company = [F.asc_nulls_last(name) for name in columns[1:]]
-    leading = top_rows(partners.where(is_company_id("cnpj")), ["cnpj"], within_company, k, "place").join(
-        companies.select("cnpj", "razao_social"), "cnpj"
-    )
-    paid = spending.select("deputado_id", F.col("cnpj_cpf").alias("cnpj"))
+    within_company, between_companies = order[1:], order[:3]
+    leading = top_rows(partners.where(is_company_id("cnpj")), ["cnpj"], within_company, k, "place")
+    leading = spool(leading.join(companies.select("cnpj", "razao_social"), "cnpj"))
+    paid = join_on(spending.selectExpr("deputado_id", "cnpj_cpf AS cnpj"), leading.where(F.col("place") == 1), "cnpj")
     first_companies = (
-        top_rows(join_on(paid, leading.where(F.col("place") == 1), "cnpj"), ["deputado_id"], order, k, "posicao")
+        top_rows(paid, ["deputado_id"], between_companies, k, "posicao")
         .join(deputies, "deputado_id", "left_semi")
         .select("deputado_id", "cnpj")
     )

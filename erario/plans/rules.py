@@ -1,11 +1,6 @@
-"""The anomaly rules. Each runs for all deputies at once and returns its findings with their details.
+"""The anomaly rules. Each runs for all deputies at once and returns its findings with their details."""
 
-``spending`` is a result of :func:`erario.plans.spending.by_supplier`. The company rules keep its
-grain, so the same function checks each deputy alone or all of them together. ``suppliers`` maps
-each ``cnpj_cpf`` to the one name, ``fornecedor``, that reports show for it.
-"""
-
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,53 +11,50 @@ from erario.functions.money import exceeds_share, or_zero, percent, total
 from erario.functions.statistics import DEVIATIONS, outlier_limit
 from erario.operators.joins import join_on
 from erario.operators.ranking import keep_first
+from erario.plans.spending import by_supplier, first_date, first_name, with_short_names
+from erario.workspace import spool
 
 MAX_SUPPLIER_SHARE = 0.40
 MIN_COMPANY_MONTHS = 12
 
 
 def dominant_suppliers(spending: DataFrame, share: float = MAX_SUPPLIER_SHARE) -> DataFrame:
-    """The suppliers that take more than ``share`` of a deputy's total; ``spending`` is read twice."""
-    pairs = spending.groupBy("deputado_id", "cnpj_cpf").agg(total("total_recebido").alias("valor_fornecedor"))
-    totals = spending.groupBy("deputado_id").agg(total("total_recebido").alias("valor_total"))
+    """The suppliers that take more than ``share`` of a deputy's total.
+
+    ``spending`` has one row per deputy and supplier id. It is joined with its own totals, because a
+    window would send all suppliers of a deputy to one task.
+    """
+    pairs = spending.selectExpr("deputado_id", "cnpj_cpf", "total_recebido AS valor_fornecedor")
+    totals = pairs.groupBy("deputado_id").agg(total("valor_fornecedor").alias("valor_total"))
     part, whole = F.col("valor_fornecedor"), F.col("valor_total")
     shares = join_on(pairs, totals, "deputado_id").where(exceeds_share(part, whole, share))
     return shares.withColumn("percentual", percent(part, whole))
 
 
-def supplier_concentration(
-    spending: DataFrame, deputies: DataFrame, suppliers: DataFrame, share: float = MAX_SUPPLIER_SHARE
-) -> DataFrame:
-    """The :func:`dominant_suppliers` of the listed deputies, with the names of both."""
-    listed = deputies.select(
-        "deputado_id", F.col("nome_parlamentar").alias("deputado"), F.col("sigla_partido").alias("partido")
-    )
-    found = join_on(dominant_suppliers(spending, share), listed, "deputado_id")
-    return _with_name(found, suppliers).select(
-        "deputado_id", "cnpj_cpf", "deputado", "partido", "fornecedor", "valor_fornecedor", "valor_total", "percentual"
-    )
+def supplier_concentration(spending: DataFrame, deputies: DataFrame, share: float = MAX_SUPPLIER_SHARE) -> DataFrame:
+    """The :func:`dominant_suppliers` of the listed deputies, with their names and parties."""
+    listed = deputies.selectExpr("deputado_id", "nome_parlamentar AS deputado", "sigla_partido AS partido")
+    return join_on(dominant_suppliers(spending, share), listed, "deputado_id")
 
 
 def outlier_invoices(
-    expenses: DataFrame, baseline: DataFrame, deputies: DataFrame, suppliers: DataFrame, deviations: float = DEVIATIONS
+    expenses: DataFrame, baseline: DataFrame, deputies: DataFrame, deviations: float = DEVIATIONS
 ) -> DataFrame:
     """The listed deputies' ``expenses`` more than ``deviations`` above the mean amount of ``baseline``."""
     limit = baseline.agg(outlier_limit("valor_liquido", deviations)).scalar()
-    found = (
-        expenses.withColumnsRenamed({"valor_liquido": "valor", "cnpj_cpf_fornecedor": "cnpj_cpf"})
-        .withColumn("limit", limit)
+    figures = [F.round(f"limit.{name}", 2).alias(name) for name in ("media", "desvio_padrao", "limite")]
+    return (
+        with_short_names(expenses)
+        .withColumns({"valor": F.col("valor_liquido"), "limit": limit})
         .where(F.col("valor") > F.col("limit.limite"))
+        .select("cod_documento", "deputado_id", "valor", "cnpj_cpf", *figures)
         .transform(join_on, deputies.select("deputado_id"), "deputado_id", "left_semi")
     )
-    figures = [F.round(F.col("limit")[name], 2).alias(name) for name in ("media", "desvio_padrao", "limite")]
-    return _with_name(found, suppliers).select(
-        "cod_documento", "deputado_id", "valor", "cnpj_cpf", "fornecedor", *figures
-    )
 
 
 def outliers_per_deputy(expenses: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """The expenses more than ``deviations`` above the mean of their own deputy's amounts."""
-    amounts = expenses.select("cod_documento", "deputado_id", F.col("valor_liquido").alias("valor"))
+    amounts = expenses.selectExpr("cod_documento", "deputado_id", "valor_liquido AS valor")
     limits = amounts.groupBy("deputado_id").agg(outlier_limit("valor", deviations).alias("limit"))
     return (
         join_on(amounts, limits.select("deputado_id", "limit.*"), "deputado_id")
@@ -71,41 +63,47 @@ def outliers_per_deputy(expenses: DataFrame, deviations: float = DEVIATIONS) ->
     )
 
 
-def recent_suppliers(
-    spending: DataFrame,
+def company_payments(
+    expenses: DataFrame,
     companies: DataFrame,
-    months: int = MIN_COMPANY_MONTHS,
+    per: Sequence[str] = ("deputado_id", "fornecedor"),
     count_months: Callable[[Column, Column], Column] = calendar_months,
 ) -> DataFrame:
-    """The companies first paid less than ``months`` after their opening, or even before it."""
-    openings = companies.select("cnpj", iso_date(F.col("data_abertura")).alias("data_abertura"))
-    return (
-        _with_company(spending, openings)
-        .withColumn("meses_diferenca", count_months(F.col("data_abertura"), F.col("primeira_despesa")))
-        .where(F.col("meses_diferenca") < months)
+    """What each registered company received ``per`` group, measured against its age and its capital.
+
+    :func:`is_recent` and :func:`exceeds_capital` pick the findings, so one join serves both rules.
+    """
+    registered = companies.dropna(subset="cnpj").select(
+        "cnpj", "razao_social", "capital_social", iso_date(F.col("data_abertura")).alias("data_abertura")
+    )
+    paid = by_supplier(expenses, *per, also=[first_date()]).withColumn("cnpj", F.col("cnpj_cpf"))
+    return join_on(paid, registered, "cnpj").withColumns(
+        {
+            "meses_diferenca": count_months(F.col("data_abertura"), F.col("primeira_despesa")),
+            "percentual_do_capital": percent(F.col("total_recebido"), F.col("capital_social")),
+        }
     )
 
 
-def capital_mismatch(spending: DataFrame, companies: DataFrame) -> DataFrame:
-    """The companies that received more than their declared capital, if they declare any."""
-    received, capital = F.col("total_recebido"), F.col("capital_social")
-    declared = companies.select("cnpj", "razao_social", "capital_social").where(capital > 0)
-    found = _with_company(spending, declared).where(received > capital)
-    return found.withColumn("percentual_do_capital", percent(received, capital))
+def is_recent(months: int = MIN_COMPANY_MONTHS) -> Column:
+    """Whether a company was first paid less than ``months`` after its opening, or even before it."""
+    return F.col("meses_diferenca") < months
 
 
-def sanctioned_suppliers(spending: DataFrame, sanctions: DataFrame, sanction_list: str) -> DataFrame:
-    """The company suppliers on one sanction list, at any time, with the first of their entries."""
-    entries = keep_first(sanctions.where((F.col("lista") == sanction_list) & is_company_id("cnpj_cpf")), ["cnpj_cpf"])
-    details = entries.select("cnpj_cpf", "tipo_sancao", "data_inicio", "data_fim", "orgao_sancionador")
-    return join_on(spending, details, "cnpj_cpf").withColumns(
-        {"cnpj": F.col("cnpj_cpf"), "total_recebido": or_zero("total_recebido")}
-    )
+def exceeds_capital() -> Column:
+    """Whether a company received more than its declared capital, if it declares any."""
+    capital = F.col("capital_social")
+    return (capital > 0) & (F.col("total_recebido") > capital)
 
 
-def _with_name(findings: DataFrame, suppliers: DataFrame) -> DataFrame:
-    return join_on(findings, suppliers.select("cnpj_cpf", "fornecedor"), "cnpj_cpf", "left")
+def sanctioned_suppliers(expenses: DataFrame, sanctions: DataFrame) -> DataFrame:
+    """Each deputy's company suppliers that were ever on a sanction list, with their first entry per ``lista``.
 
-
-def _with_company(spending: DataFrame, companies: DataFrame) -> DataFrame:
-    return join_on(spending.withColumn("cnpj", F.col("cnpj_cpf")), companies.dropna(subset="cnpj"), "cnpj")
+    Few suppliers are listed, so their expenses are picked before anything is summed.
+    """
+    details = ["cnpj_cpf", "lista", "tipo_sancao", "data_inicio", "data_fim", "orgao_sancionador"]
+    entries = spool(keep_first(sanctions.where(is_company_id("cnpj_cpf")), ["cnpj_cpf", "lista"]).select(*details))
+    listed = join_on(with_short_names(expenses), entries.select("cnpj_cpf"), "cnpj_cpf", "left_semi")
+    return join_on(by_supplier(listed, "deputado_id", also=[first_name()]), entries, "cnpj_cpf").withColumns(
+        {"cnpj": F.col("cnpj_cpf"), "total_recebido": or_zero("total_recebido")}
+    )

@@ -1,12 +1,12 @@
 """The silver layer: source records renamed, typed and kept once.
 
 The first record of a key wins, so a table does not change when a record is fetched again.
-Text is never trimmed or recased. Keyed tables keep ``seq``, the arrival order, which later
-steps use to break ties.
+The empty string becomes null, but text is never trimmed or recased. Keyed tables keep ``seq``,
+the arrival order, which later steps use to break ties.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from erario.operators.frames import blanks_to_null, empty, union_all
 from erario.operators.ranking import keep_first
 from erario.sources import bronze, connectors, schemas
 from erario.sources.connectors import Connector
+from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake
 from erario.workspace import checkpoint, run_together
 
@@ -27,12 +28,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SilverTable:
-    """How one table is made from a connector's records. Without a ``key``, distinct rows are kept."""
+    """How one table is made from a connector's records. Without ``keys``, distinct rows are kept."""
 
     name: str
     connector: Connector
     typed: Callable[[DataFrame], DataFrame]
-    key: str | None = None
+    keys: tuple[str, ...] = ()
     stored_order: Callable[[], list[Column]] | None = None
 
     @property
@@ -41,107 +42,117 @@ class SilverTable:
 
     def clean(self, records: DataFrame) -> DataFrame:
         """The table's rows for the raw ``records``."""
-        rows = self.typed(records)
-        return keep_first(rows, [self.key]) if self.key else rows.distinct()
-
-    def in_stored_order(self, rows: DataFrame) -> DataFrame:
-        """``rows`` sorted as they are stored. Orders end in a unique column, so no value can fill one file."""
-        return rows.orderBy(*self.stored_order()) if self.stored_order else rows
+        return self._once_each(self.typed(records))
 
     def write(self, lake: Lake, records: DataFrame) -> DataFrame:
-        """Replace the stored table and return what was written; without records, write nothing."""
-        rows = self.clean(records)
-        if self.typed(records).isEmpty():
+        """Replace the stored table and return what was written; without records, write nothing.
+
+        Stored orders end in a unique column, so no value can make one file grow.
+        """
+        typed = self.typed(records)
+        if typed.isEmpty():
             log.warning("no records for %s: skipped", self.location)
-            return rows.limit(0)
-        return lake.publish(self.location, lambda: self.in_stored_order(rows))
+            return typed.limit(0)
+        rows = self._once_each(typed)
+        return lake.publish(self.location, lambda: rows.orderBy(*self.stored_order()) if self.stored_order else rows)
+
+    def stored(self, lake: Lake) -> KeyedTable:
+        """The stored table, to merge records into."""
+        return KeyedTable(lake.table(self.location), self.keys)
+
+    def exists(self, lake: Lake) -> bool:
+        return lake.table(self.location).exists()
 
     def read(self, lake: Lake) -> DataFrame:
-        """The stored table, or an empty one if it was never written."""
-        table = lake.table(self.location)
-        if table.exists():
-            return table.read()
-        return self.clean(empty(lake.spark, schemas.raw_table(self.connector.fields)))
+        """The stored table with all that was merged into it; empty if it was never written."""
+        if self.exists(lake):
+            return self.stored(lake).current()
+        return self.typed(empty(lake.spark, schemas.raw_table(self.connector.fields)))
+
+    def _once_each(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.keys) if self.keys else rows.distinct()
 
 
 def _typed_expenses(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.col("coddocumento").alias("cod_documento"),
+    renamed = records.selectExpr(
+        "coddocumento AS cod_documento",
         "deputado_id",
-        F.col("ano").alias("ano_referencia"),
-        F.col("mes").alias("mes_referencia"),
-        F.col("tipodespesa").alias("tipo_despesa"),
-        F.col("tipodocumento").alias("tipo_documento"),
-        F.col("codtipodocumento").alias("cod_tipo_documento"),
-        document_time(F.col("datadocumento")).alias("data_documento"),
-        F.col("numdocumento").alias("num_documento"),
-        F.col("valordocumento").alias("valor_documento"),
-        F.col("urldocumento").alias("url_documento"),
-        F.col("nomefornecedor").alias("nome_fornecedor"),
-        F.col("cnpjcpffornecedor").alias("cnpj_cpf_fornecedor"),
-        F.col("valorliquido").alias("valor_liquido"),
-        F.col("valorglosa").alias("valor_glosa"),
-        F.col("numressarcimento").alias("num_ressarcimento"),
-        F.col("codlote").alias("cod_lote"),
+        "ano AS ano_referencia",
+        "mes AS mes_referencia",
+        "tipodespesa AS tipo_despesa",
+        "tipodocumento AS tipo_documento",
+        "codtipodocumento AS cod_tipo_documento",
+        "datadocumento AS data_documento",
+        "numdocumento AS num_documento",
+        "valordocumento AS valor_documento",
+        "urldocumento AS url_documento",
+        "nomefornecedor AS nome_fornecedor",
+        "cnpjcpffornecedor AS cnpj_cpf_fornecedor",
+        "valorliquido AS valor_liquido",
+        "valorglosa AS valor_glosa",
+        "numressarcimento AS num_ressarcimento",
+        "codlote AS cod_lote",
         "parcela",
         "seq",
-    ).transform(blanks_to_null)
+    )
+    return blanks_to_null(renamed.withColumn("data_documento", document_time("data_documento")))
 
 
 def _typed_deputies(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.col("id").alias("deputado_id"),
-        F.col("nome").alias("nome_parlamentar"),
-        F.col("siglapartido").alias("sigla_partido"),
-        F.col("siglauf").alias("sigla_uf"),
-        F.col("idlegislatura").alias("id_legislatura"),
-        F.col("urlfoto").alias("url_foto"),
+    renamed = records.selectExpr(
+        "id AS deputado_id",
+        "nome AS nome_parlamentar",
+        "siglapartido AS sigla_partido",
+        "siglauf AS sigla_uf",
+        "idlegislatura AS id_legislatura",
+        "urlfoto AS url_foto",
         "email",
         "seq",
-    ).transform(blanks_to_null)
+    )
+    return blanks_to_null(renamed)
 
 
 def _typed_companies(records: DataFrame) -> DataFrame:
-    return records.select(
+    renamed = records.selectExpr(
         "cnpj",
         "razao_social",
         "nome_fantasia",
-        F.col("data_inicio_atividade").alias("data_abertura"),
+        "data_inicio_atividade AS data_abertura",
         "capital_social",
-        F.col("descricao_situacao_cadastral").alias("situacao_cadastral"),
-        F.col("cnae_fiscal_descricao").alias("cnae_principal_descricao"),
+        "descricao_situacao_cadastral AS situacao_cadastral",
+        "cnae_fiscal_descricao AS cnae_principal_descricao",
         "uf",
         "municipio",
         "seq",
-    ).transform(blanks_to_null)
+    )
+    return blanks_to_null(renamed)
 
 
 def _typed_partners(records: DataFrame) -> DataFrame:
-    entries = records.select("cnpj", F.explode("qsa").alias("entry"))
-    return entries.select(
-        "cnpj", "entry.nome_socio", "entry.qualificacao_socio", "entry.data_entrada_sociedade"
-    ).transform(blanks_to_null)
+    return blanks_to_null(records.select("cnpj", F.inline("qsa")).drop("cnpj_cpf_do_socio"))
 
 
 def _typed_amendments(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.col("codigoemenda").alias("codigo_emenda"),
+    renamed = records.selectExpr(
+        "codigoemenda AS codigo_emenda",
         "ano",
-        F.col("tipoemenda").alias("tipo_emenda"),
+        "tipoemenda AS tipo_emenda",
         "autor",
-        F.col("nomeautor").alias("nome_autor"),
-        F.col("numeroemenda").alias("numero_emenda"),
-        F.col("localidadedogasto").alias("localidade_gasto"),
+        "nomeautor AS nome_autor",
+        "numeroemenda AS numero_emenda",
+        "localidadedogasto AS localidade_gasto",
         "funcao",
         "subfuncao",
-        brazilian_amount(F.col("valorempenhado")).alias("valor_empenhado"),
-        brazilian_amount(F.col("valorliquidado")).alias("valor_liquidado"),
-        brazilian_amount(F.col("valorpago")).alias("valor_pago"),
-        brazilian_amount(F.col("valorrestoinscrito")).alias("valor_resto_inscrito"),
-        brazilian_amount(F.col("valorrestocancelado")).alias("valor_resto_cancelado"),
-        brazilian_amount(F.col("valorrestopago")).alias("valor_resto_pago"),
+        "valorempenhado AS valor_empenhado",
+        "valorliquidado AS valor_liquidado",
+        "valorpago AS valor_pago",
+        "valorrestoinscrito AS valor_resto_inscrito",
+        "valorrestocancelado AS valor_resto_cancelado",
+        "valorrestopago AS valor_resto_pago",
         "seq",
-    ).transform(blanks_to_null)
+    )
+    amounts = {name: brazilian_amount(name) for name in renamed.columns if name.startswith("valor_")}
+    return blanks_to_null(renamed.withColumns(amounts))
 
 
 def expense_order() -> list[Column]:
@@ -151,8 +162,7 @@ def expense_order() -> list[Column]:
 
 def expense_rank() -> Column:
     """:func:`expense_order` as one value, so that an aggregation can pick a group's first expense."""
-    year, month = F.col("ano_referencia"), F.col("mes_referencia")
-    return F.struct(year.isNull().alias("no_year"), year, month.isNull().alias("no_month"), month, "seq")
+    return F.expr("struct(ano_referencia IS NULL, ano_referencia, mes_referencia IS NULL, mes_referencia, seq)")
 
 
 def deputy_order() -> list[Column]:
@@ -170,11 +180,11 @@ def amendment_order() -> list[Column]:
     return [F.asc_nulls_last("ano"), F.desc_nulls_last("valor_pago"), F.asc("seq")]
 
 
-EXPENSES = SilverTable("ceap_despesas", connectors.EXPENSES, _typed_expenses, "cod_documento", expense_order)
-DEPUTIES = SilverTable("deputados", connectors.DEPUTIES, _typed_deputies, "deputado_id", deputy_order)
-COMPANIES = SilverTable("cnpj_empresas", connectors.COMPANIES, _typed_companies, "cnpj", company_order)
+EXPENSES = SilverTable("ceap_despesas", connectors.EXPENSES, _typed_expenses, ("cod_documento",), expense_order)
+DEPUTIES = SilverTable("deputados", connectors.DEPUTIES, _typed_deputies, ("deputado_id",), deputy_order)
+COMPANIES = SilverTable("cnpj_empresas", connectors.COMPANIES, _typed_companies, ("cnpj",), company_order)
 PARTNERS = SilverTable("cnpj_socios", connectors.COMPANIES, _typed_partners)
-AMENDMENTS = SilverTable("emendas", connectors.AMENDMENTS, _typed_amendments, "codigo_emenda", amendment_order)
+AMENDMENTS = SilverTable("emendas", connectors.AMENDMENTS, _typed_amendments, ("codigo_emenda",), amendment_order)
 TABLES = (EXPENSES, DEPUTIES, COMPANIES, PARTNERS, AMENDMENTS)
 
 
@@ -186,13 +196,15 @@ def write_layer(lake: Lake, records: Mapping[str, DataFrame]) -> dict[str, DataF
     )
 
 
-def build_from_bronze(lake: Lake, documents: DataFrame) -> DataFrame:
-    """Turn landed documents into all five tables, parsing each once. Returns the run log."""
+def build_from_bronze(
+    lake: Lake, documents: DataFrame, sources: Iterable[Connector] = connectors.CONNECTORS
+) -> DataFrame:
+    """Turn the landed documents of ``sources`` into their tables, parsing each once. Returns the run log."""
 
     def parse(connector: Connector) -> DataFrame:
         return checkpoint(bronze.read_records(documents, connector))
 
-    records = run_together(lake.spark, {source.name: partial(parse, source) for source in connectors.CONNECTORS})
+    records = run_together(lake.spark, {source.name: partial(parse, source) for source in sources})
     written = write_layer(lake, records)
 
     def log_entry(table: SilverTable) -> DataFrame:
@@ -203,4 +215,4 @@ def build_from_bronze(lake: Lake, documents: DataFrame) -> DataFrame:
             written[table.name].agg(F.count("*")).scalar().alias("rows_written"),
         )
 
-    return union_all(map(log_entry, TABLES))
+    return union_all(log_entry(table) for table in TABLES if table.name in written)

@@ -1,59 +1,70 @@
-"""Expenses summed by deputy and supplier: the one aggregate that most rules and reports start from.
+"""Expenses summed by supplier: the aggregate that most rules and reports start from.
 
-It is far smaller than the expenses, and a supplier or deputy with a third of all invoices is
-reduced on the map side before anything is joined.
+A supplier or deputy with a third of all invoices is reduced on the map side before anything is joined.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.ids import CNPJ_LENGTH, is_company_id, is_digits
-from erario.functions.money import total
+from erario.functions.money import ratio, total
+from erario.operators.joins import join_on
 from erario.plans.silver import expense_rank
 
+# The columns of the silver expenses that tell a supplier's first name.
+NAME_COLUMNS = ("cnpj_cpf_fornecedor", "nome_fornecedor", "ano_referencia", "mes_referencia", "seq")
+
+
+def with_short_names(rows: DataFrame) -> DataFrame:
+    """Call the supplier's id ``cnpj_cpf`` and its name ``fornecedor``, as alerts and reports do."""
+    return rows.withColumnsRenamed({"cnpj_cpf_fornecedor": "cnpj_cpf", "nome_fornecedor": "fornecedor"})
+
+
+def first_name() -> Column:
+    """Aggregate: the supplier's name on the first expense, by period and then arrival."""
+    return F.min_by("fornecedor", expense_rank()).alias("fornecedor")
+
 
-def by_supplier(expenses: DataFrame, *keys: str) -> DataFrame:
-    """Silver expenses per supplier id (``cnpj_cpf``) and ``keys``: ``deputado_id``, ``fornecedor`` or none.
+def first_date() -> Column:
+    """Aggregate: the earliest readable date."""
+    return F.min("data_documento").alias("primeira_despesa")
 
-    Unless the name ``fornecedor`` is a key, it is the one on the group's first expense. Spark
-    computes only the measures that a caller goes on to use.
+
+def payers() -> Column:
+    """Aggregate: the number of deputies."""
+    return F.count_distinct("deputado_id").alias("deputados")
+
+
+def by_supplier(expenses: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Invoices, amounts and their total per supplier id (``cnpj_cpf``) and further ``keys``.
+
+    ``also`` adds aggregates such as those above.
     """
-    invoices = expenses.select(
-        "deputado_id",
-        F.col("cnpj_cpf_fornecedor").alias("cnpj_cpf"),
-        F.col("nome_fornecedor").alias("fornecedor"),
-        F.lit(1).alias("qtd_notas"),
-        F.isnotnull("valor_liquido").cast("int").alias("qtd_valores"),
-        F.col("valor_liquido").alias("total_recebido"),
-        F.col("data_documento").alias("primeira_despesa"),
-        expense_rank().alias("first_rank"),
-    )
-    return regroup(invoices, *keys)
-
-
-def regroup(spending: DataFrame, *keys: str) -> DataFrame:
-    """The result of :func:`by_supplier` for fewer ``keys``, without reading the expenses again."""
-    name = [] if "fornecedor" in keys else [F.min_by("fornecedor", "first_rank").alias("fornecedor")]
-    payers = [] if "deputado_id" in keys else [F.count_distinct("deputado_id").alias("deputados")]
-    return spending.groupBy("cnpj_cpf", *keys).agg(
-        *name,
-        *payers,
-        F.sum("qtd_notas").alias("qtd_notas"),
-        F.sum("qtd_valores").alias("qtd_valores"),
-        total("total_recebido").alias("total_recebido"),
-        F.min("primeira_despesa").alias("primeira_despesa"),
-        F.min("first_rank").alias("first_rank"),
-    )
+    counts = F.count("*").alias("qtd_notas"), F.count("valor_liquido").alias("qtd_valores")
+    groups = with_short_names(expenses).groupBy("cnpj_cpf", *keys)
+    return groups.agg(*counts, total("valor_liquido").alias("total_recebido"), *also)
+
+
+def paid_to_companies(expenses: DataFrame) -> DataFrame:
+    """The expenses whose supplier id is long enough to be a company's."""
+    return expenses.where(is_company_id("cnpj_cpf_fornecedor"))
+
+
+def supplier_names(expenses: DataFrame) -> DataFrame:
+    """The one name, ``fornecedor``, that reports show for each ``cnpj_cpf``."""
+    return with_short_names(expenses).groupBy("cnpj_cpf").agg(first_name())
 
 
-def by_company(expenses: DataFrame) -> DataFrame:
-    """:func:`by_supplier` over all deputies and spellings, for the ids long enough to be a company's."""
-    return by_supplier(expenses).where(is_company_id("cnpj_cpf"))
+def with_supplier_name(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``fornecedor`` from :func:`supplier_names`."""
+    return join_on(rows, names.select("cnpj_cpf", "fornecedor"), "cnpj_cpf", "left")
 
 
 def supplier_totals(expenses: DataFrame) -> DataFrame:
     """Per supplier id and spelling of its name: first date, total, invoices and paying deputies."""
-    return by_supplier(expenses, "fornecedor").select(
+    return by_supplier(expenses, "fornecedor", also=[first_date(), payers()]).select(
         "cnpj_cpf",
         "fornecedor",
         F.coalesce(is_company_id("cnpj_cpf"), F.lit(False)).alias("is_company"),
@@ -66,7 +77,27 @@ def supplier_totals(expenses: DataFrame) -> DataFrame:
 
 def enrichment_backlog(expenses: DataFrame, registry: DataFrame) -> DataFrame:
     """The paid company ids that are no ``cnpj`` in ``registry``, and how much depends on each."""
-    paid = by_company(expenses).withColumnRenamed("cnpj_cpf", "cnpj")
-    return paid.join(registry.select("cnpj").distinct(), "cnpj", "left_anti").select(
+    paid = by_supplier(paid_to_companies(expenses), also=[payers()]).withColumnRenamed("cnpj_cpf", "cnpj")
+    return join_on(paid, registry.select("cnpj").distinct(), "cnpj", "left_anti").select(
         "cnpj", is_digits("cnpj", CNPJ_LENGTH).alias("well_formed"), "qtd_notas", "deputados", "total_recebido"
     )
+
+
+def enrichment_coverage(expenses: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per deputy, how many of the paid companies and how much of their money ``registry`` covers.
+
+    The company rules are blind to the rest, so a low share means that a clean verdict says little.
+    """
+    known = registry.select(F.col("cnpj").alias("cnpj_cpf"), F.lit(True).alias("registered")).distinct()
+    paid, covered = total("total_recebido"), total(F.when(F.col("registered"), F.col("total_recebido")).otherwise(0))
+    return (
+        join_on(by_supplier(paid_to_companies(expenses), "deputado_id"), known, "cnpj_cpf", "left")
+        .groupBy("deputado_id")
+        .agg(
+            F.count("*").alias("empresas"),
+            F.count("registered").alias("registered"),
+            paid.alias("total"),
+            covered.alias("total_registered"),
+            ratio(covered, paid).alias("registered_share"),
+        )
+    )

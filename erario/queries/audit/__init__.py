@@ -5,24 +5,36 @@ from pyspark.sql import functions as F
 
 from erario.functions.dates import completed_months
 from erario.functions.statistics import DEVIATIONS
-from erario.plans import alerts, investigation, risk, rules, spending
+from erario.plans import alerts, gold, investigation, risk, rules, spending
 from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
 from erario.queries.inputs import Inputs, open_lake
-from erario.sources.raw import RawTables
-from erario.workspace import checkpoint
 
 
 def investigate_all(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Clean, model, run the six rules and write the report; returns each deputy's verdict."""
-    return investigation.investigate_all(RawTables(spark, data_dir), open_lake(spark, lake_dir, run_id))
+    inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir, run_id)
+    investigation.silver_from_records(lake, inputs.raw)
+    return investigation.investigate_all(lake, inputs.sanctions())
+
+
+def investigate_responses(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The whole investigation from the HTTP responses on, through the bronze files; returns the verdicts."""
+    inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir, run_id)
+    investigation.silver_from_responses(lake, inputs.raw.responses())
+    return investigation.investigate_all(lake, inputs.sanctions())
 
 
 def investigate_watchlist(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The verdict on each deputy that auditors ask for, from the stored layers where there are any."""
-    raw = RawTables(spark, data_dir)
-    return investigation.investigate_terms(raw, open_lake(spark, lake_dir), raw.watchlist("deputado"))
+    inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir)
+    if not investigation.has_layers(lake):
+        investigation.silver_from_records(lake, inputs.raw)
+        gold.build_from_silver(lake)
+    return investigation.investigate_terms(lake, inputs.sanctions(), inputs.raw.watchlist("deputado"))
 
 
 def alert_supplier_concentration(
@@ -30,36 +42,35 @@ def alert_supplier_concentration(
 ) -> DataFrame:
     """SPD-001: suppliers that take more than 40% of a deputy's spending."""
     inputs = Inputs(spark, data_dir)
-    summed = checkpoint(spending.by_supplier(inputs.expenses(), "deputado_id"))
-    found = rules.supplier_concentration(summed, inputs.deputies(), spending.regroup(summed), share)
-    return alerts.CONCENTRATION.table(found)
+    expenses = inputs.shared_expenses("deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
+    found = rules.supplier_concentration(spending.by_supplier(expenses, "deputado_id"), inputs.deputies(), share)
+    return alerts.CONCENTRATION.table(spending.with_supplier_name(found, spending.supplier_names(expenses)))
 
 
 def alert_outlier_invoice(spark: SparkSession, data_dir: str, deviations: float = DEVIATIONS) -> DataFrame:
     """SPD-002: invoices more than three standard deviations above the mean of all expenses."""
     inputs = Inputs(spark, data_dir)
-    expenses = checkpoint(inputs.expenses().select(*alerts.RULE_COLUMNS))
-    found = rules.outlier_invoices(expenses, expenses, inputs.deputies(), spending.by_supplier(expenses), deviations)
-    return alerts.OUTLIER.table(found)
+    expenses = inputs.shared_expenses("cod_documento", "deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
+    found = rules.outlier_invoices(expenses, expenses, inputs.deputies(), deviations)
+    return alerts.OUTLIER.table(spending.with_supplier_name(found, spending.supplier_names(expenses)))
 
 
 def alert_recent_supplier(spark: SparkSession, data_dir: str, months: int = rules.MIN_COMPANY_MONTHS) -> DataFrame:
     """SUP-001: companies opened less than twelve months before a deputy's first expense with them."""
     inputs = Inputs(spark, data_dir)
-    summed = spending.by_supplier(inputs.expenses(), "deputado_id", "fornecedor")
-    return alerts.RECENT_SUPPLIER.table(rules.recent_suppliers(summed, inputs.companies(), months))
+    payments = rules.company_payments(inputs.expenses(), inputs.companies())
+    return alerts.RECENT_SUPPLIER.table(payments.where(rules.is_recent(months)))
 
 
 def alert_capital_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """SUP-002: companies that received more from one deputy than their declared capital."""
     inputs = Inputs(spark, data_dir)
-    summed = spending.by_supplier(inputs.expenses(), "deputado_id", "fornecedor")
-    return alerts.CAPITAL_MISMATCH.table(rules.capital_mismatch(summed, inputs.companies()))
+    payments = rules.company_payments(inputs.expenses(), inputs.companies())
+    return alerts.CAPITAL_MISMATCH.table(payments.where(rules.exceeds_capital()))
 
 
 def _listed_suppliers(inputs: Inputs, sanction_list: str) -> DataFrame:
-    summed = spending.by_supplier(inputs.expenses(), "deputado_id")
-    return rules.sanctioned_suppliers(summed, inputs.sanctions(), sanction_list)
+    return rules.sanctioned_suppliers(inputs.expenses(), inputs.sanctions().where(F.col("lista") == sanction_list))
 
 
 def alert_ceis_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,46 +83,47 @@ def alert_cnep_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.PUNISHED_SUPPLIER.table(_listed_suppliers(Inputs(spark, data_dir), PUNISHED_LIST))
 
 
-def _all_alerts(inputs: Inputs) -> DataFrame:
-    evidence = alerts.Evidence.gather(inputs.expenses(), inputs.deputies(), inputs.companies(), inputs.sanctions())
-    return alerts.all_alerts(evidence)
+def _evidence(spark: SparkSession, data_dir: str) -> alerts.Evidence:
+    inputs = Inputs(spark, data_dir)
+    return alerts.Evidence.gather(inputs.expenses(), inputs.deputies(), inputs.companies(), inputs.sanctions())
 
 
 def alerts_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the alerts of all six rules with their details; returns the columns that they share."""
-    stored = open_lake(spark, lake_dir).publish("report/alerts", lambda: _all_alerts(Inputs(spark, data_dir)))
+    stored = open_lake(spark, lake_dir).table("report/alerts").replace(alerts.all_alerts(_evidence(spark, data_dir)))
     return stored.drop("descricao", "detalhe", "details")
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with its description and a short detail text."""
-    return _all_alerts(Inputs(spark, data_dir)).drop("score", "measure", "details")
+    return alerts.all_alerts(_evidence(spark, data_dir)).drop("score", "measure", "details")
 
 
 def risk_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deputy's alerts per rule, their total score and the risk class."""
-    return risk.classify(_all_alerts(Inputs(spark, data_dir)))
+    return risk.classify(alerts.findings(_evidence(spark, data_dir)))
 
 
 def risk_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deputies of each party and state spread over the risk classes."""
-    inputs = Inputs(spark, data_dir)
-    return risk.by_party(inputs.deputies(), risk.classify(_all_alerts(inputs)))
+    evidence = _evidence(spark, data_dir)
+    return risk.by_party(evidence.deputies, risk.classify(alerts.findings(evidence)))
 
 
 def recent_suppliers_overall(spark: SparkSession, data_dir: str, months: int = rules.MIN_COMPANY_MONTHS) -> DataFrame:
     """SUP-001 over all deputies together, counted in completed months."""
     inputs = Inputs(spark, data_dir)
-    found = rules.recent_suppliers(spending.by_company(inputs.expenses()), inputs.companies(), months, completed_months)
-    by_day = found.withColumn("primeira_despesa", F.col("primeira_despesa").cast("date"))
-    return by_day.select("cnpj", *alerts.RECENT_SUPPLIER.details)
+    expenses = spending.paid_to_companies(inputs.expenses())
+    payments = rules.company_payments(expenses, inputs.companies(), per=(), count_months=completed_months)
+    by_day = payments.withColumn("primeira_despesa", F.col("primeira_despesa").cast("date"))
+    return by_day.where(rules.is_recent(months)).select("cnpj", *alerts.RECENT_SUPPLIER.details)
 
 
 def capital_mismatch_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """SUP-002 over all deputies together."""
     inputs = Inputs(spark, data_dir)
-    found = rules.capital_mismatch(spending.by_company(inputs.expenses()), inputs.companies())
-    return found.select("cnpj", "razao_social", *alerts.CAPITAL_MISMATCH.details)
+    payments = rules.company_payments(spending.paid_to_companies(inputs.expenses()), inputs.companies(), per=())
+    return payments.where(rules.exceeds_capital()).select("cnpj", "razao_social", *alerts.CAPITAL_MISMATCH.details)
 
 
 def outliers_per_deputy(spark: SparkSession, data_dir: str, deviations: float = DEVIATIONS) -> DataFrame:

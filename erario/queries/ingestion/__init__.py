@@ -1,4 +1,7 @@
-"""Queries on HTTP responses and on the bronze files that they become."""
+"""Queries on HTTP responses and on the bronze files that they become.
+
+The files come from their archive table or, with a ``bronze_dir``, from the folders below it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +9,9 @@ from pyspark.sql import functions as F
 from erario.functions.text import blank_to_null
 from erario.operators.frames import blanks_to_null
 from erario.plans import ingest, silver
-from erario.queries.inputs import open_lake
+from erario.queries.inputs import landed_files, open_lake
 from erario.sources import bronze, connectors, paging
 from erario.sources.raw import RawTables
-from erario.workspace import checkpoint
 
 
 def ingest_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -36,15 +38,15 @@ def ingest_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def merge_expense_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each complete expense request in page order, with the deputy they belong to."""
-    pages = checkpoint(paging.answers(connectors.EXPENSES.own(RawTables(spark, data_dir).responses())))
-    return paging.merged_records(pages, connectors.EXPENSES).select(
+    shown = connectors.EXPENSES.only("codDocumento", "tipoDespesa", "cnpjCpfFornecedor")
+    return paging.merged_records(RawTables(spark, data_dir).responses(), shown).selectExpr(
         "request_id",
         "posicao",
         "pagina",
         "deputado_id",
-        F.col("coddocumento").alias("cod_documento"),
-        F.col("tipodespesa").alias("tipo_despesa"),
-        F.col("cnpjcpffornecedor").alias("cnpj_cpf_fornecedor"),
+        "coddocumento AS cod_documento",
+        "tipodespesa AS tipo_despesa",
+        "cnpjcpffornecedor AS cnpj_cpf_fornecedor",
     )
 
 
@@ -53,18 +55,18 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.missing_pages(RawTables(spark, data_dir).responses())
 
 
-def validate_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_bronze_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Whether each landed file has its source's shape, and if not, why it is unusable."""
-    return bronze.validate(RawTables(spark, data_dir).bronze_files())
+    return bronze.validate(landed_files(spark, data_dir, bronze_dir))
 
 
-def _landed(spark: SparkSession, data_dir: str, table: silver.SilverTable) -> DataFrame:
-    return table.typed(bronze.read_records(RawTables(spark, data_dir).bronze_files(), table.connector))
+def _typed(documents: DataFrame, table: silver.SilverTable) -> DataFrame:
+    return table.typed(bronze.read_records(documents, table.connector))
 
 
-def read_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_expense_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Every landed expense record, typed, with its file and position."""
-    return _landed(spark, data_dir, silver.EXPENSES).select(
+    return _typed(landed_files(spark, data_dir, bronze_dir), silver.EXPENSES).select(
         "seq.*",
         "deputado_id",
         "ano_referencia",
@@ -80,21 +82,21 @@ def read_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_deputy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_deputy_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Every landed deputy listing, typed, with its file and position."""
-    return _landed(spark, data_dir, silver.DEPUTIES).select("seq.*", "*").drop("seq")
+    return _typed(landed_files(spark, data_dir, bronze_dir), silver.DEPUTIES).select("seq.*", "*").drop("seq")
 
 
-def read_amendment_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_amendment_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Every landed amendment record, typed, with its file and position."""
-    return _landed(spark, data_dir, silver.AMENDMENTS).select(
+    return _typed(landed_files(spark, data_dir, bronze_dir), silver.AMENDMENTS).select(
         "seq.*", "codigo_emenda", "ano", "nome_autor", "localidade_gasto", "funcao", "valor_empenhado", "valor_pago"
     )
 
 
-def read_company_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_company_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Every landed registry record, typed, with its file and the names of its partners."""
-    records = bronze.read_records(RawTables(spark, data_dir).bronze_files(), connectors.COMPANIES)
+    records = bronze.read_records(landed_files(spark, data_dir, bronze_dir), connectors.COMPANIES)
     return blanks_to_null(records).select(
         "seq.file_path",
         "cnpj",

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.plans import ownership, registers, silver
+from erario.sources import bronze
 from erario.sources.lake import Lake
 from erario.sources.raw import RawTables
-from erario.workspace import scratch_folder
+from erario.workspace import checkpoint, scratch_folder
 
 INCREMENT_START = date(2025, 1, 1)
 
@@ -22,6 +23,10 @@ class Inputs:
     def expenses(self) -> DataFrame:
         return silver.EXPENSES.clean(self.raw.expenses())
 
+    def shared_expenses(self, *columns: str) -> DataFrame:
+        """Some columns of the expenses, cleaned once for a query that reads them several times."""
+        return checkpoint(self.expenses().select(*columns))
+
     def deputies(self) -> DataFrame:
         return silver.DEPUTIES.clean(self.raw.deputies())
 
@@ -44,6 +49,11 @@ class Inputs:
         return registers.once_per_number(registers.contract_records(self.raw.contracts()))
 
 
+def landed_files(spark: SparkSession, data_dir: str, bronze_dir: str | None) -> DataFrame:
+    """The JSON files below ``bronze_dir``, or else those archived in the raw tables."""
+    return bronze.read_folder(spark, bronze_dir) if bronze_dir else RawTables(spark, data_dir).bronze_files()
+
+
 def open_lake(spark: SparkSession, lake_dir: str | None, run_id: str | None = None) -> Lake:
     """The lake in ``lake_dir``, or a new one in the shared scratch space."""
     return Lake(spark, lake_dir or scratch_folder(spark), run_id)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import total
 from erario.plans import gold, incremental, silver
-from erario.queries.inputs import INCREMENT_START, Inputs, fetched_before, open_lake
+from erario.queries.inputs import INCREMENT_START, Inputs, fetched_before, landed_files, open_lake
 from erario.sources.lake import Lake
 from erario.sources.raw import RawTables
-from erario.workspace import checkpoint
 
 
-def transform_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def transform_silver(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, bronze_dir: str | None = None
+) -> DataFrame:
     """Turn the landed JSON files into the five silver tables; returns the run log."""
-    return silver.build_from_bronze(open_lake(spark, lake_dir), RawTables(spark, data_dir).bronze_files())
+    return silver.build_from_bronze(open_lake(spark, lake_dir), landed_files(spark, data_dir, bronze_dir))
 
 
 def silver_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def gold_dim_category(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def _write_star(data_dir: str, lake: Lake) -> DataFrame:
     inputs = Inputs(lake.spark, data_dir)
-    return gold.write_layer(lake, checkpoint(inputs.expenses().select(*gold.EXPENSE_COLUMNS)), inputs.deputies())
+    return gold.write_layer(lake, inputs.shared_expenses(*gold.EXPENSE_COLUMNS), inputs.deputies())
 
 
 def gold_fact_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -104,5 +105,6 @@ def gold_incremental_load(
     incremental.extend_star(lake, silver.EXPENSES.clean(records.where(~fetched_before(cutoff))))
 
     first_load = F.when(F.col(key) <= last_key_of_first_load, 1).otherwise(2)
-    totals = gold.read_fact(lake).groupBy(key).agg(F.count("*").alias("qtd_notas"), total("valor_liquido").alias("total"))
+    fact = gold.read_fact(lake)
+    totals = fact.groupBy(key).agg(F.count("*").alias("qtd_notas"), total("valor_liquido").alias("total"))
     return gold.SUPPLIER.read(lake).withColumn("first_load", first_load).join(totals, key)

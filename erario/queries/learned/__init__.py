@@ -1,43 +1,42 @@
-"""Queries that train a model and apply it. ``model_dir`` names a new folder to keep the model in."""
+"""Queries that train a model and apply it. Models that can score later expenses are stored in ``lake_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.models.anomalies import rank_anomalies
-from erario.models.category import CategoryModel
-from erario.models.disallowance import DisallowanceModel, is_disallowed
-from erario.models.profiles import PROFILES, spending_profiles
-from erario.queries.inputs import Inputs
-from erario.workspace import scratch_folder
+from erario.models import anomalies, category, disallowance, profiles
+from erario.queries.inputs import Inputs, open_lake
 
 LAST_TRAINING_YEAR = 2023
 
 
 def learn_disallowance(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Learn from past reviews which invoices get partly disallowed, and score the later ones."""
-    expenses, year = Inputs(spark, data_dir).expenses(), F.col("ano_referencia")
-    model = DisallowanceModel.fit(expenses.where(year <= train_until), model_dir or scratch_folder(spark))
-    scored = model.score(expenses.where(year > train_until))
-    return scored.select("cod_documento", "deputado_id", is_disallowed().alias("disallowed"), "probability")
+    inputs, year = Inputs(spark, data_dir), F.col("ano_referencia")
+    expenses = inputs.shared_expenses("cod_documento", "deputado_id", "ano_referencia", *disallowance.COLUMNS)
+    model = disallowance.DisallowanceModel.fit(expenses.where(year <= train_until), open_lake(spark, lake_dir))
+    scored = model.score(expenses.where(year > train_until)).withColumn("disallowed", disallowance.is_disallowed())
+    return scored.select("cod_documento", "deputado_id", "disallowed", "probability")
 
 
 def learn_expense_category(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Learn the category from supplier and amount; predict it for later expenses and those without one."""
-    expenses, year = Inputs(spark, data_dir).expenses(), F.col("ano_referencia")
-    model = CategoryModel.fit(expenses.where(year <= train_until), model_dir or scratch_folder(spark))
-    return model.score(expenses.where((year > train_until) | F.isnull("tipo_despesa"))).drop("clue")
+    inputs, year = Inputs(spark, data_dir), F.col("ano_referencia")
+    expenses = inputs.shared_expenses("cod_documento", "ano_referencia", *category.COLUMNS)
+    model = category.CategoryModel.fit(expenses.where(year <= train_until), open_lake(spark, lake_dir))
+    scored = model.score(expenses.where((year > train_until) | F.isnull("tipo_despesa")))
+    return scored.select("cod_documento", "tipo_despesa", "predicted", "confidence")
 
 
-def learn_spending_profiles(spark: SparkSession, data_dir: str, k: int = PROFILES) -> DataFrame:
+def learn_spending_profiles(spark: SparkSession, data_dir: str, k: int = profiles.PROFILES) -> DataFrame:
     """Five peer groups of deputies, by how their spending divides over categories."""
-    return spending_profiles(Inputs(spark, data_dir).expenses(), k)
+    return profiles.spending_profiles(Inputs(spark, data_dir).expenses(), k)
 
 
 def learn_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All expenses, ranked by how unusual their amount, timing, category and company are together."""
     inputs = Inputs(spark, data_dir)
-    return rank_anomalies(inputs.expenses(), inputs.companies())
+    return anomalies.rank_anomalies(inputs.expenses(), inputs.companies())

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans import identity, ownership, spending
+from erario.plans import identity, ownership, rules, spending
 from erario.queries.inputs import Inputs
+from erario.workspace import checkpoint, run_together
 
 
 def resolve_supplier_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,14 @@ def resolve_supplier_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_suppliers(inputs.expenses(), inputs.companies())
 
 
+def resolved_supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 40% concentration rule on whole suppliers, so that writing an id in several ways hides nothing."""
+    inputs = Inputs(spark, data_dir)
+    expenses = inputs.shared_expenses("deputado_id", "cnpj_cpf_fornecedor", "nome_fornecedor", "valor_liquido")
+    whole = identity.with_resolved_ids(expenses, identity.resolve_suppliers(expenses, inputs.companies()))
+    return rules.dominant_suppliers(checkpoint(spending.by_supplier(whole, "deputado_id")))
+
+
 def shared_partner_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners who stand behind two or more suppliers of the same deputy."""
     inputs = Inputs(spark, data_dir)
@@ -27,8 +36,11 @@ def supplier_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of connected companies that together take more than 40% of a deputy's spending."""
     inputs = Inputs(spark, data_dir)
-    summed = spending.by_supplier(inputs.expenses(), "deputado_id")
-    return ownership.group_concentration(summed, ownership.company_groups(inputs.partner_lists()))
+    jobs = {
+        "spending": lambda: checkpoint(spending.by_supplier(inputs.expenses(), "deputado_id")),
+        "groups": lambda: ownership.company_groups(inputs.partner_lists()),
+    }
+    return ownership.group_concentration(**run_together(spark, jobs))
 
 
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.plans import report, spending
 from erario.queries.inputs import Inputs
-from erario.workspace import checkpoint
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +15,9 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_top_suppliers(spark: SparkSession, data_dir: str, k: int = report.TOP_SUPPLIERS) -> DataFrame:
     """Each deputy's ten suppliers with the highest totals."""
     inputs = Inputs(spark, data_dir)
-    summed = checkpoint(spending.by_supplier(inputs.expenses(), "deputado_id"))
-    return report.top_suppliers(summed, inputs.deputies(), spending.regroup(summed), k)
+    expenses = inputs.shared_expenses("deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
+    summed = spending.by_supplier(expenses, "deputado_id")
+    return report.top_suppliers(summed, inputs.deputies(), spending.supplier_names(expenses), k)
 
 
 def report_partners(spark: SparkSession, data_dir: str, k: int = report.LISTED_PARTNERS) -> DataFrame:
@@ -42,3 +42,9 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company ids that were paid but have no registry record yet."""
     inputs = Inputs(spark, data_dir)
     return spending.enrichment_backlog(inputs.expenses(), inputs.raw.companies())
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deputy, how many paid companies, and how much of their money, have a registry record."""
+    inputs = Inputs(spark, data_dir)
+    return spending.enrichment_coverage(inputs.expenses(), inputs.raw.companies())

@@ -7,16 +7,21 @@ name and its unchanged text. :func:`read_folder` gives both as rows of ``file_pa
 and ``content``, and the text order of ``file_path`` is the order of fetching.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions import json
 from erario.operators.frames import empty, union_all
 from erario.sources import files, schemas
-from erario.sources.connectors import CONNECTORS, Connector, record_count, with_records
-from erario.workspace import checkpoint
+from erario.sources.connectors import CONNECTORS, Connector, record_count
+from erario.workspace import checkpoint, run_together
 
 _PACKED_SCHEMA = "file_path string, content string"
 _PACKED_PREFIX = "part-"
+_FILE_BYTES = 256 * 2**20
 
 
 def land(documents: DataFrame, root: str, connector: Connector) -> None:
@@ -26,38 +31,40 @@ def land(documents: DataFrame, root: str, connector: Connector) -> None:
     documents that have landed before are skipped: a restart adds exactly what a stop left out.
     """
     spark, folder = documents.sparkSession, f"{root}/{connector.name}"
-    moment = F.date_format("fetched_at", "yyyy-MM-dd/HHmmss")
-    packed = documents.select(
-        F.date_format("fetched_at", "yyyy-MM-dd").alias("date"),
-        _document_path(connector, F.concat(moment, F.lit("-"), "name", F.lit(".json"))),
-        "content",
+    day_and_time = F.translate(F.substring(F.col("fetched_at").cast("string"), 1, 19), " :", "/")
+    path = _document_path(connector, F.concat(day_and_time, F.lit("-"), "name", F.lit(".json")))
+    packed = checkpoint(documents.select(F.col("fetched_at").cast("date").alias("date"), path, "content"))
+    day_sizes = dict(packed.groupBy("date").agg(F.sum(F.octet_length("content"))).collect())
+
+    if known_days := {f"date={day}" for day in day_sizes} & set(files.subfolders(spark, folder)):
+        landed = spark.read.json([files.escape_glob(f"{folder}/{day}") for day in known_days], _PACKED_SCHEMA)
+        packed = checkpoint(packed.join(landed, "file_path", "left_anti"))
+    # Ranges of paths cut a large day into several files, and spread many small days over the cores.
+    tasks = max(sum(day_sizes.values()) // _FILE_BYTES + 1, min(len(day_sizes), spark.sparkContext.defaultParallelism))
+    packed.repartitionByRange(tasks, "file_path").write.mode("append").partitionBy("date").json(folder)
+
+
+def read_folder(spark: SparkSession, root: str, sources: Iterable[Connector] = CONNECTORS) -> DataFrame:
+    """The documents of ``sources``, from the folders named after them in ``root``."""
+    listings = {source: partial(read_connector, spark, f"{root}/{source.name}", source) for source in sources}
+    return union_all(run_together(spark, listings).values())
+
+
+def read_connector(spark: SparkSession, folder: str, connector: Connector) -> DataFrame:
+    """The documents in all date folders of ``folder``. A missing folder or a file of no bytes gives no row."""
+    if not files.exists(spark, folder):
+        return empty(spark, schemas.BRONZE_FILES)
+    pattern = files.escape_glob(folder)
+    packed = spark.read.json(
+        pattern, _PACKED_SCHEMA, recursiveFileLookup=True, pathGlobFilter=f"{_PACKED_PREFIX}*.json*"
     )
-    if stored_days := set(files.subfolders(spark, folder)):
-        packed = checkpoint(packed)
-        days = stored_days & {f"date={row.date}" for row in packed.select("date").distinct().collect()}
-        landed = spark.read.schema(_PACKED_SCHEMA).json([f"{folder}/{day}" for day in sorted(days)])
-        packed = packed.join(landed, "file_path", "left_anti")
-    packed.hint("rebalance", "date").write.mode("append").partitionBy("date").json(folder)
-
-
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All documents below ``root``, in any date folder. Missing folders and files of no bytes give no row."""
-    found = [empty(spark, schemas.BRONZE_FILES)]
-    for connector in CONNECTORS:
-        folder = f"{root}/{connector.name}"
-        if not files.exists(spark, folder):
-            continue
-        packed = spark.read.json(
-            folder, _PACKED_SCHEMA, recursiveFileLookup=True, pathGlobFilter=f"{_PACKED_PREFIX}*.json*"
-        )
-        below_folder = F.substring_index("_metadata.file_path", f"/{connector.name}/", -1)
-        single = (
-            spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-            .where(~F.col("_metadata.file_name").startswith(_PACKED_PREFIX))
-            .select(_document_path(connector, below_folder), F.col("value").alias("content"))
-        )
-        found.append(packed.unionByName(single).withColumn("connector", F.lit(connector.name)))
-    return union_all(found)
+    day_and_name = F.substring_index("_metadata.file_path", "/", -2)
+    single = (
+        spark.read.text(pattern, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+        .where(~F.col("_metadata.file_name").startswith(_PACKED_PREFIX))
+        .select(_document_path(connector, day_and_name), F.col("value").alias("content"))
+    )
+    return packed.unionByName(single).select("file_path", F.lit(connector.name).alias("connector"), "content")
 
 
 def _document_path(connector: Connector, below_folder: Column) -> Column:
@@ -66,12 +73,16 @@ def _document_path(connector: Connector, below_folder: Column) -> Column:
 
 def validate(documents: DataFrame) -> DataFrame:
     """Each document's ``verdict`` (valid, wrong_shape or not_json) and its number of ``records``."""
+    content = F.col("content")
+    for connector in CONNECTORS:
+        own_content = F.when(F.col("connector") == connector.name, content)
+        documents = connector.shape.read(documents, own_content).withColumnRenamed("records", connector.name)
     verdict = (
-        F.when(F.col("document").isNull(), "not_json")
-        .when(F.col("records").isNull(), "wrong_shape")
-        .otherwise("valid")
+        F.when(F.isnotnull("records"), "valid")
+        .when(json.as_variant(content).isNotNull(), "wrong_shape")
+        .otherwise("not_json")
     )
-    return with_records(documents, F.col("content")).select(
+    return documents.withColumn("records", F.coalesce(*(connector.name for connector in CONNECTORS))).select(
         "file_path", "connector", verdict.alias("verdict"), record_count().alias("records")
     )
 
@@ -79,8 +90,10 @@ def validate(documents: DataFrame) -> DataFrame:
 def read_records(documents: DataFrame, connector: Connector) -> DataFrame:
     """The records of a connector's valid documents, shaped like its raw table.
 
-    ``seq``, the arrival order, is here a struct of ``file_path`` and ``posicao``. Later steps only
-    ever compare it, so numbering the records would be a sort for nothing.
+    A field that is missing or has the wrong type is null and leaves the others intact. ``seq``, the
+    arrival order, is here a struct of ``file_path`` and ``posicao``. Later steps only ever compare
+    it, so numbering the records would be a sort for nothing.
     """
-    records = connector.unnest(with_records(connector.own(documents), F.col("content")), "file_path")
+    parsed = connector.shape.read(connector.own(documents), F.col("content"), connector.record)
+    records = connector.unnest(parsed, "file_path")
     return records.withColumn("seq", F.struct("file_path", "posicao")).drop("file_path", "posicao")

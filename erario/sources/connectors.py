@@ -1,7 +1,9 @@
 """The four JSON sources: the shape that makes a document valid, and the records inside it."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,69 +12,78 @@ from erario.functions import json
 from erario.functions.money import AMOUNT, json_amount
 from erario.sources import schemas
 
+# The type of records that are only counted, and of those that are kept with all their keys.
+SKIPPED = "struct<>"
+WHOLE = "variant"
+
 
-def _in_envelope(document: Column) -> Column:
-    return json.items(document, "$.dados")
+@dataclass(frozen=True)
+class Shape:
+    """A document's ``schema`` around its ``{record}``, and how to get from document and text to the records."""
 
+    schema: str
+    records_of: Callable[[Column, Column], Column]
 
-def _single_company(document: Column) -> Column:
-    return F.when(json.has_key(document, "cnpj"), F.array(document))
+    def read(self, rows: DataFrame, text: Column, record: str = SKIPPED) -> DataFrame:
+        """Add the parsed ``document`` and its ``records``, which are null unless ``text`` has this shape."""
+        # JSON allows a key twice in an object, and the last one counts; variants only have a session switch for it.
+        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        parsed = rows.withColumn("document", json.parse(text, self.schema.format(record=record)))
+        return parsed.withColumn("records", self.records_of(F.col("document"), text))
 
 
-@dataclass(frozen=True)
+def _sole_company(document: Column, text: Column) -> Column:
+    return F.when(document.isNotNull() & json.has_key(text, "cnpj"), F.array(document))
+
+
+ENVELOPE = Shape(
+    "struct<dados array<{record}>, links array<struct<rel string, href string>>>", lambda document, _: document["dados"]
+)
+LIST = Shape("array<{record}>", lambda document, _: document)
+COMPANY = Shape("{record}", _sole_company)
+
+
+@dataclass(frozen=True, eq=False)
 class Connector:
-    """A source of JSON documents. ``records_of`` gives a document's records, or null for a wrong shape."""
+    """A source of JSON documents, with the keys and types of the ``fields`` of its records."""
 
     name: str
+    shape: Shape
     fields: Mapping[str, str]
-    records_of: Callable[[Column], Column]
+
+    @property
+    def record(self) -> str:
+        """The type to parse a record as. An amount may come as a number or as text."""
+        return f"struct<{schemas.as_ddl(self.fields).replace(AMOUNT, WHOLE)}>"
+
+    def only(self, *keys: str) -> Connector:
+        """The same source with fewer fields, so that the others are not parsed."""
+        return replace(self, fields={key: self.fields[key] for key in keys})
 
     def own(self, rows: DataFrame) -> DataFrame:
         """The responses or files that belong to this source."""
         return rows.where(F.col("connector") == self.name)
 
     def unnest(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """One row per entry of ``records``: the ``kept`` columns, ``posicao`` from 1 and the typed fields.
-
-        Fields are named as in the raw tables. One that is missing or has the wrong type is null
-        and leaves the others intact.
-        """
-        as_sent = {key: "string" if kind == AMOUNT else kind for key, kind in self.fields.items()}
-        record = F.try_variant_get("col", "$", f"struct<{schemas.as_ddl(as_sent)}>")
-
-        def field(key: str) -> Column:
-            value = F.col("record")[key]
-            return (json_amount(value) if self.fields[key] == AMOUNT else value).alias(key.lower())
-
+        """A row per entry of ``records``: the ``kept`` columns, ``posicao`` from 1 and the fields in lower case."""
+        fields = [f"col.{key} AS {key.lower()}" for key in self.fields if key not in kept]
+        amounts = [key.lower() for key, kind in self.fields.items() if kind == AMOUNT]
         # The plain explode would add a filter on `records`, which parses every document again.
         return (
             rows.select(*kept, F.posexplode_outer("records"))
             .where(F.col("pos").isNotNull())
-            .select(*kept, (F.col("pos") + 1).alias("posicao"), record.alias("record"))
-            .select(*kept, "posicao", *(field(key) for key in self.fields if key not in kept))
+            .selectExpr(*kept, "pos + 1 AS posicao", *fields)
+            .withColumns({name: json_amount(F.col(name).cast("string")) for name in amounts})
         )
 
 
-EXPENSES = Connector("despesas", schemas.EXPENSE_FIELDS, _in_envelope)
-DEPUTIES = Connector("deputados", schemas.DEPUTY_FIELDS, _in_envelope)
-COMPANIES = Connector("empresas", schemas.COMPANY_FIELDS, _single_company)
-AMENDMENTS = Connector("emendas", schemas.AMENDMENT_FIELDS, json.items)
+EXPENSES = Connector("despesas", ENVELOPE, schemas.EXPENSE_FIELDS)
+DEPUTIES = Connector("deputados", ENVELOPE, schemas.DEPUTY_FIELDS)
+COMPANIES = Connector("empresas", COMPANY, schemas.COMPANY_FIELDS)
+AMENDMENTS = Connector("emendas", LIST, schemas.AMENDMENT_FIELDS)
 CONNECTORS = (EXPENSES, DEPUTIES, COMPANIES, AMENDMENTS)
 
 
-def with_records(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the parsed ``document`` and its ``records``, by the shape that the row's ``connector`` expects.
-
-    ``document`` is null unless the text is JSON, and ``records`` unless the shape fits as well.
-    """
-    # JSON allows a key twice in an object, and the last one counts; Spark only has a session switch for it.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    by_source = [
-        F.when(F.col("connector") == source.name, source.records_of(F.col("document"))) for source in CONNECTORS
-    ]
-    return rows.withColumn("document", json.parse_whole(text)).withColumn("records", F.coalesce(*by_source))
-
-
 def record_count() -> Column:
     """The number of ``records`` of a row, 0 for an invalid document."""
     return F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint")

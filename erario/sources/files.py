@@ -1,6 +1,7 @@
 """The few folder operations that DataFrame readers lack, on any file system Spark can reach."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +30,9 @@ def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> li
     return sorted((match.getParent() if holding else match).getName() for match in found)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder that did not exist before, and have it removed when the application ends."""
-    path = f"{parent}/{name}"
+    path = f"{parent}/erario-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)

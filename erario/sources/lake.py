@@ -6,41 +6,59 @@ so readers keep their version while the next one is written. A table has one wri
 """
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from erario.sources import files
 
-_WRITE_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|add)-(?P<label>[\w.-]+)")
+_WRITE_FOLDER = re.compile(r"(\d{8})-(full|add)-([\w.-]+)")
 _UNLABELLED = "write"
 
 
-@dataclass(frozen=True)
+class Write(NamedTuple):
+    """One write to a table. Its ``label`` lets a restarted job see that it is done."""
+
+    number: int
+    kind: str
+    label: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:08d}-{self.kind}-{self.label}"
+
+
 class Table:
-    """A table in the folder ``path``. A write's ``label`` lets a restarted job see that it is done."""
+    """The table in the folder ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._schemas: dict[Write, StructType] = {}
 
-    spark: SparkSession
-    path: str
+    def writes(self) -> list[Write]:
+        """The finished writes that make up the current version, oldest first."""
+        finished = self._list(holding="_SUCCESS")
+        last_full = max((place for place, write in enumerate(finished) if write.kind == "full"), default=0)
+        return finished[last_full:]
 
     def exists(self) -> bool:
-        return bool(self._finished())
+        return bool(self.writes())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label is part of the current version."""
-        return any(write["label"] == label for write in self._current())
+        return any(write.label == label for write in self.writes())
 
-    def parts(self) -> int:
-        """The number of writes that make up the current version."""
-        return len(self._current())
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """The current version, or only its rows that were written with ``label``."""
-        writes = [write for write in self._current() if label in (None, write["label"])]
+    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The current version, or some of its ``writes``."""
+        writes = writes or self.writes()
         if not writes:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{write.string}" for write in writes))
+        schema = self._schemas.get(writes[-1])
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(files.escape_glob(f"{self.path}/{write.folder}") for write in writes))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -52,33 +70,24 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions and stopped writes, which a retention job may remove."""
-        current = [write.string for write in self._current()]
-        older = [write.string for write in self._writes() if current and write.string < current[-1]]
-        return [f"{self.path}/{name}" for name in older if name not in current]
+        current = self.writes()
+        older = [write for write in self._list() if current and write < current[-1]]
+        return [f"{self.path}/{write.folder}" for write in older if write not in current]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        number = max((int(write["number"]) for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{kind}-{label or _UNLABELLED}"
-        if not _WRITE_FOLDER.fullmatch(name):
+        write = Write(max((write.number for write in self._list()), default=0) + 1, kind, label or _UNLABELLED)
+        if not _WRITE_FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        folder = f"{self.path}/{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _writes(self, holding: str | None = None) -> list[re.Match]:
-        names = files.subfolders(self.spark, self.path, holding)
-        return [write for write in map(_WRITE_FOLDER.fullmatch, names) if write]
-
-    def _finished(self) -> list[re.Match]:
-        return self._writes(holding="_SUCCESS")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{write.folder}")
+        self._schemas[write] = rows.schema
+        return self.read([write])
 
-    def _current(self) -> list[re.Match]:
-        finished = self._finished()
-        last_full = max((place for place, write in enumerate(finished) if write["kind"] == "full"), default=0)
-        return finished[last_full:]
+    def _list(self, holding: str | None = None) -> list[Write]:
+        matches = map(_WRITE_FOLDER.fullmatch, files.subfolders(self.spark, self.path, holding))
+        return [Write(int(match[1]), match[2], match[3]) for match in matches if match]
 
 
-@dataclass(frozen=True)
 class Lake:
     """The layers below one ``root`` folder.
 
@@ -86,21 +95,19 @@ class Lake:
     stopped. Without one, or with a new one, everything is built anew.
     """
 
-    spark: SparkSession
-    root: str
-    run_id: str | None = None
-
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+        self.spark = spark
+        self.root = root
+        self.run_id = run_id
+        self.bronze = f"{root}/bronze"
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """The table ``layer/table``."""
-        return Table(self.spark, f"{self.root}/{name}")
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
 
     def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table by what ``build`` returns, unless this run already has; return the stored rows."""
         table = self.table(name)
-        if self.run_id and table.has(self.run_id):
-            return table.read()
-        return table.replace(build(), self.run_id)
+        done = [write for write in table.writes() if write.label == self.run_id] if self.run_id else []
+        return table.read(done) if done else table.replace(build(), self.run_id)

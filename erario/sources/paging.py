@@ -6,12 +6,11 @@ Pages stay separate rows throughout, so a request of any length is spread over m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions import json
 from erario.operators.joins import join_on
 from erario.operators.ordered import OrderedGroups
 from erario.operators.ranking import keep_first, top_rows
-from erario.sources.connectors import DEPUTIES, EXPENSES, Connector, record_count, with_records
-from erario.workspace import checkpoint
+from erario.sources.connectors import DEPUTIES, ENVELOPE, EXPENSES, SKIPPED, Connector, record_count
+from erario.workspace import checkpoint, spool
 
 REQUEST = ["connector", "request_id"]
 PAGE = [*REQUEST, "pagina"]
@@ -20,34 +19,29 @@ HTTP_OK = 200
 _PAGES_PER_RANGE = 10_000
 
 
-def with_sound_records(responses: DataFrame) -> DataFrame:
-    """Add ``document`` and ``records``; the latter is null unless both status and body are sound."""
-    return with_records(responses, F.when(F.col("http_status") == HTTP_OK, F.col("body")))
+def accepted_body() -> Column:
+    """The body of a response; null unless its status is OK."""
+    return F.when(F.col("http_status") == HTTP_OK, F.col("body"))
 
 
-def _announced_pages(document: Column) -> Column:
+def _announced_pages(links: Column) -> Column:
     """The page number in an envelope's first ``last`` link; 1 without a usable one."""
-    last_links = F.filter(json.items(document, "$.links"), lambda link: json.text_of(link, "rel") == "last")
-    number = F.regexp_extract(json.text_of(F.get(last_links, 0), "href"), r"pagina=(\d+)", 1)
-    return F.greatest(number.try_cast("int"), F.lit(1))
+    last = F.get(F.filter(links, lambda link: link["rel"] == "last"), 0)
+    return F.greatest(F.regexp_extract(last["href"], r"pagina=(\d+)", 1).try_cast("int"), F.lit(1))
 
 
-def inspect_pages(responses: DataFrame) -> DataFrame:
+def inspect_pages(responses: DataFrame, record: str = SKIPPED) -> DataFrame:
     """The responses of the paged sources, with their bodies read.
 
-    Adds ``sound``, the ``records``, their number as ``entries``, and on a sound first page the
-    number of pages ``announced``.
+    Adds ``sound``, the ``records`` as values of the type ``record``, their number as ``entries``,
+    and on a sound first page the number of pages ``announced``.
     """
+    paged = responses.where(F.col("connector").isin(EXPENSES.name, DEPUTIES.name))
     sound = F.col("records").isNotNull()
+    announced = F.when(sound & (F.col("pagina") == 1), _announced_pages(F.col("document.links")))
     return (
-        with_sound_records(responses.where(F.col("connector").isin(EXPENSES.name, DEPUTIES.name)))
-        .withColumns(
-            {
-                "sound": sound,
-                "entries": record_count(),
-                "announced": F.when(sound & (F.col("pagina") == 1), _announced_pages(F.col("document"))),
-            }
-        )
+        ENVELOPE.read(paged, accepted_body(), record)
+        .withColumns({"sound": sound, "entries": record_count(), "announced": announced})
         .drop("body", "document")
     )
 
@@ -57,50 +51,58 @@ def answer_order() -> list[Column]:
     return [~F.col("sound"), F.col("response_id")]
 
 
-def answers(responses: DataFrame, attempts: int = 1) -> DataFrame:
+def answers(responses: DataFrame, record: str, attempts: int = 1) -> DataFrame:
     """One inspected row per page, with the number of the ``attempt`` that stands for it.
 
     The first page of a request has one attempt, and each later page up to ``attempts``.
     """
     tried = top_rows(responses, PAGE, ["response_id"], attempts, "attempt")
-    allowed = inspect_pages(tried.where((F.col("pagina") != 1) | (F.col("attempt") == 1)))
+    allowed = inspect_pages(tried.where((F.col("pagina") != 1) | (F.col("attempt") == 1)), record)
     return allowed if attempts == 1 else keep_first(allowed, PAGE, answer_order())
 
 
-def _is_wanted() -> Column:
+def is_wanted() -> Column:
+    """Whether a page is sound and among the ``pages`` that its request announced."""
     return F.col("sound") & F.col("pagina").between(1, F.col("pages"))
 
 
-def request_progress(pages: DataFrame, **measures: Column) -> DataFrame:
-    """Per request: its number of ``pages``, whether it is ``complete``, and ``measures``.
+def request_progress(pages: DataFrame, *measures: Column) -> DataFrame:
+    """Per request: the ``pages`` announced, whether it is ``complete``, and further ``measures``.
 
-    ``pages`` holds one answer per page. The measures aggregate the pages from 1 to the announced
-    number, and are null unless all of these are sound.
+    ``pages`` holds one answer per page and is read twice. A complete request also has its number
+    of ``records`` and the time it was ``completed_at``.
     """
-    requests = pages.groupBy(*REQUEST).agg(F.max("announced").alias("pages"))
-    complete = (
-        join_on(pages, requests, REQUEST)
-        .where(_is_wanted())
-        .groupBy(*REQUEST)
-        .agg((F.count("*") == F.max("pages")).alias("complete"), *(m.alias(name) for name, m in measures.items()))
-        .where("complete")
+    counts = pages.select(*REQUEST, F.col("announced").alias("pages")).where(F.isnotnull("pages"))
+    wanted = is_wanted()
+    complete = F.count_if(wanted).eqNullSafe(F.col("pages"))
+    return (
+        join_on(pages, counts, REQUEST, "left")
+        .groupBy(*REQUEST, "pages")
+        .agg(
+            complete.alias("complete"),
+            F.when(complete, F.sum(F.when(wanted, F.col("entries")))).alias("records"),
+            F.when(complete, F.max(F.when(wanted, F.col("fetched_at")))).alias("completed_at"),
+            *measures,
+        )
     )
-    return requests.join(complete, REQUEST, "left").fillna(False, "complete")
 
 
-def pages_of_complete_requests(pages: DataFrame, progress: DataFrame) -> DataFrame:
-    """The announced pages of the requests that ``progress`` marks complete, with its columns."""
-    return join_on(pages, progress.where("complete"), REQUEST).where(_is_wanted())
+def pages_of_complete_requests(pages: DataFrame, progress: DataFrame, *kept: str) -> DataFrame:
+    """The announced pages of the requests that ``progress`` marks complete, with its ``kept`` columns."""
+    return join_on(pages, progress.where("complete").select(*REQUEST, "pages", *kept), REQUEST).where(is_wanted())
 
 
-def merged_records(pages: DataFrame, connector: Connector) -> DataFrame:
-    """The typed records of each complete request, with ``posicao`` running on from page to page."""
-    wanted = pages_of_complete_requests(pages, request_progress(pages)).select(
-        "request_id", "pagina", "deputado_id", "entries", "records"
-    )
-    counted = OrderedGroups.of(wanted, ["request_id"], ["pagina"]).with_running_total("so_far", F.col("entries"))
-    starts = counted.rows.withColumn("before", F.col("so_far") - F.col("entries"))
-    records = connector.unnest(starts, "request_id", "pagina", "deputado_id", "before")
+def merged_records(responses: DataFrame, connector: Connector) -> DataFrame:
+    """The typed records of each complete request, with ``posicao`` running on from page to page.
+
+    Only the pages' sizes are sorted and summed; the records themselves join in afterwards.
+    """
+    pages = spool(answers(connector.own(responses), connector.record))
+    page = ["request_id", "pagina"]
+    sizes = pages_of_complete_requests(pages, request_progress(pages)).select(*page, "entries")
+    counted = OrderedGroups.of(sizes, ["request_id"], ["pagina"]).with_running_total("so_far", F.col("entries"))
+    starts = counted.rows.select(*page, (F.col("so_far") - F.col("entries")).alias("before"))
+    records = connector.unnest(join_on(pages, starts, page), *page, "deputado_id", "before")
     return records.withColumn("posicao", F.col("before") + F.col("posicao")).drop("before")
 
 

@@ -8,9 +8,9 @@ from erario.functions.ids import is_company_id
 from erario.functions.money import TOTAL, total
 from erario.plans import silver
 from erario.sources import paging
+from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake
 from erario.streaming.job import StreamJob
-from erario.streaming.state import KeyedTable, batch_label
 
 OLD_AFTER_MONTHS = 3
 
@@ -29,28 +29,27 @@ class RequestTracker(StreamJob):
         inspected = paging.inspect_pages(records)
         return inspected.select(*paging.PAGE, "response_id", "fetched_at", "sound", "entries", "announced")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.pages.keep_first(batch_id, batch, paging.answer_order()).select(*self.output.keys)
-        progress = paging.request_progress(
-            self.pages.current(touched), records=F.sum("entries"), completed_at=F.max("fetched_at")
-        )
-        self.output.replace(batch_id, progress, touched)
+    def process(self, batch: DataFrame, label: str) -> None:
+        request = self.output.keys
+        changes = self.pages.keep_first(batch, paging.answer_order(), label)
+        progress = paging.request_progress(self.pages.groups_of(changes, request))
+        self.output.replace(progress, changes.select(*request), label)
 
 
 class SilverExpenses(StreamJob):
-    """Keeps the first record of each document, as the batch job does, however late that record arrives."""
+    """Keeps the lake's silver expenses at the first record of each document, however late that arrives."""
 
     name = "silver_expenses"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.output = KeyedTable(self.table(silver.EXPENSES.name), [silver.EXPENSES.key])
+        self.output = silver.EXPENSES.stored(lake)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return silver.EXPENSES.typed(records)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.keep_first(batch_id, batch, ["seq"])
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.output.keep_first(batch, ["seq"], label)
 
 
 class NewSuppliers(StreamJob):
@@ -68,13 +67,12 @@ class NewSuppliers(StreamJob):
         ids = records.select(F.col("cnpjcpffornecedor").alias("cnpj"), F.col("fetched_at").alias("first_fetched_at"))
         return ids.where(is_company_id("cnpj"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         arrived = batch.groupBy("cnpj").agg(F.min("first_fetched_at").alias("first_fetched_at"))
         checked = arrived.join(self.registered, "cnpj", "left").fillna(False, "registered")
-        changes = self.output.keep_first(batch_id, checked, ["first_fetched_at"])
+        changes = self.output.keep_first(checked, ["first_fetched_at"], label)
 
         # An id whose first fetch merely moved back is both withdrawn and added, so its signs cancel.
-        label = batch_label(batch_id)
         if not self.queue.has(label):
             balance = changes.where(~F.col("registered")).groupBy("cnpj").agg(F.sum("sign").alias("sign"))
             self.queue.append(balance.where(F.col("sign") > 0).select("cnpj"), label)
@@ -101,13 +99,13 @@ class DailyLandings(StreamJob):
             F.when(age > OLD_AFTER_MONTHS, 1).otherwise(0).cast("bigint").alias("old_records"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         # Rows of equal seq are copies, so a record is only ever added.
-        new_records = self.records.keep_first(batch_id, batch, ["fetch_day"])
+        new_records = self.records.keep_first(batch, ["fetch_day"], label)
         counted = new_records.withColumn("records", F.col("sign").cast("bigint")).drop("seq", "sign")
-        touched = self.deputy_days.add(batch_id, counted).select("fetch_day")
+        changes = self.deputy_days.add(counted, label)
         days = (
-            self.deputy_days.current(touched)
+            self.deputy_days.groups_of(changes, ["fetch_day"])
             .groupBy("fetch_day")
             .agg(
                 F.sum("records").alias("records"),
@@ -116,4 +114,4 @@ class DailyLandings(StreamJob):
                 F.sum("old_records").alias("old_records"),
             )
         )
-        self.output.replace(batch_id, days, touched)
+        self.output.replace(days, changes.select("fetch_day"), label)

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.operators.frames import empty
+from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake, Table
-from erario.streaming.state import KeyedTable
-
-_BEFORE_FIRST_BATCH = -1
 
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint share the folder ``streams/<name>`` of a lake.
 
     Started again on the same lake, it goes on where it stopped. Spark then repeats the unfinished
-    batch under the same id, and each table skips it if it has stored it already.
+    batch under the same id. That id labels every write, so a table skips a batch it has stored.
     """
 
     name: str
@@ -33,7 +31,7 @@ class StreamJob(ABC):
         """The rows and columns that the job needs; the file scan reads no others."""
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -41,19 +39,15 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, f"batch{batch_id}"))
             .option("checkpointLocation", self.table("checkpoint").path)
             .trigger(**trigger)
             .start()
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all files that have arrived, and return the :meth:`result`."""
+        """Process all files that have arrived, and return the job's output as of then."""
         self.start(stream).awaitTermination()
         if not self.output.table.exists():
-            self.process(self.prepare(empty(self.lake.spark, stream.schema.toDDL())), _BEFORE_FIRST_BATCH)
-        return self.result()
-
-    def result(self) -> DataFrame:
-        """The job's output as of the last batch."""
+            self.process(self.prepare(empty(self.lake.spark, stream.schema.toDDL())), "no-files")
         return self.output.current()

@@ -13,10 +13,9 @@ from erario.functions.statistics import DEVIATIONS, outlier_limit
 from erario.functions.text import blank_to_null
 from erario.operators.joins import join_on
 from erario.plans import alerts, rules
-from erario.plans.registers import BARRED_LIST
+from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake
 from erario.streaming.job import StreamJob
-from erario.streaming.state import KeyedTable, restrict
 
 
 class _DocumentJob(StreamJob):
@@ -36,8 +35,8 @@ class _DocumentJob(StreamJob):
             F.col("valorliquido").alias("valor"),
         )
 
-    def changed_documents(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.documents.keep_first(batch_id, batch, ["seq"])
+    def changed_documents(self, batch: DataFrame, label: str) -> DataFrame:
+        return self.documents.keep_first(batch, ["seq"], label)
 
 
 class ConcentrationAlerts(_DocumentJob):
@@ -51,12 +50,13 @@ class ConcentrationAlerts(_DocumentJob):
         self.totals = KeyedTable(self.table("totals"), ["deputado_id", "cnpj_cpf"])
         self.output = KeyedTable(self.table("alerts"), ["deputado_id", "cnpj_cpf"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        moved = self.changed_documents(batch, batch_id).select(
+    def process(self, batch: DataFrame, label: str) -> None:
+        moved = self.changed_documents(batch, label).select(
             "deputado_id", "cnpj_cpf", (F.col("sign") * F.col("valor")).cast(TOTAL).alias("total_recebido")
         )
-        touched = self.totals.add(batch_id, moved).select("deputado_id")
-        self.output.replace(batch_id, rules.dominant_suppliers(self.totals.current(touched), self.share), touched)
+        changes = self.totals.add(moved, label)
+        found = rules.dominant_suppliers(self.totals.groups_of(changes, ["deputado_id"]), self.share)
+        self.output.replace(found, changes.select("deputado_id"), label)
 
 
 class OutlierAlerts(_DocumentJob):
@@ -70,18 +70,19 @@ class OutlierAlerts(_DocumentJob):
     def __init__(self, lake: Lake, history: DataFrame, deviations: float = DEVIATIONS):
         super().__init__(lake)
         self.output = KeyedTable(self.table("alerts"), ["cod_documento"])
-        self.history, limits = self.table("history"), self.table("limit")
+        self.history = KeyedTable(self.table("history"), ["cod_documento"])
+        limits = self.table("limit")
         if not limits.exists():
-            amounts = self.history.replace(history.select("cod_documento", "valor_liquido"))
+            amounts = self.history.table.replace(history.select("cod_documento", "valor_liquido"))
             limits.replace(amounts.agg(outlier_limit("valor_liquido", deviations).alias("limit")).select("limit.*"))
         self.limit = F.lit(limits.read().first().limite).cast("double")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        high = self.changed_documents(batch, batch_id).where(F.col("valor") > self.limit)
+    def process(self, batch: DataFrame, label: str) -> None:
+        high = self.changed_documents(batch, label).where(F.col("valor") > self.limit)
         touched = high.select("cod_documento")
-        known = restrict(self.history.read().select("cod_documento"), touched)
+        known = self.history.current(touched).select("cod_documento")
         raised = join_on(high.where(F.col("sign") > 0), known, "cod_documento", "left_anti")
-        self.output.replace(batch_id, raised.drop("seq", "sign").withColumn("limite", self.limit), touched)
+        self.output.replace(raised.drop("seq", "sign").withColumn("limite", self.limit), touched, label)
 
 
 class SanctionHits(_DocumentJob):
@@ -94,23 +95,21 @@ class SanctionHits(_DocumentJob):
 
     def __init__(self, lake: Lake, sanctions: DataFrame):
         super().__init__(lake)
-        code = F.when(F.col("lista") == BARRED_LIST, alerts.BARRED_SUPPLIER.code).otherwise(
-            alerts.PUNISHED_SUPPLIER.code
-        )
-        self.listed = sanctions.where(is_company_id("cnpj_cpf")).select("cnpj_cpf", code.alias("code")).distinct()
+        companies = sanctions.where(is_company_id("cnpj_cpf"))
+        self.listed = companies.select("cnpj_cpf", alerts.sanction_code().alias("code")).distinct()
         self.output = KeyedTable(self.table("alerts"), ["deputado_id", "cnpj", "code"])
         self.fetches = KeyedTable(self.table("fetches"), [*self.output.keys, "fetched_at"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        hits = join_on(self.changed_documents(batch, batch_id), self.listed, "cnpj_cpf")
+    def process(self, batch: DataFrame, label: str) -> None:
+        hits = join_on(self.changed_documents(batch, label), self.listed, "cnpj_cpf")
         moved = hits.withColumnRenamed("cnpj_cpf", "cnpj").select(
             *self.fetches.keys,
             F.col("sign").cast("bigint").alias("qtd_notas"),
             (F.col("sign") * F.col("valor")).cast(TOTAL).alias("total"),
         )
-        touched = self.fetches.add(batch_id, moved).select(*self.output.keys)
+        changes = self.fetches.add(moved, label)
         totals = (
-            self.fetches.current(touched)
+            self.fetches.groups_of(changes, self.output.keys)
             .where(F.col("qtd_notas") > 0)
             .groupBy(*self.output.keys)
             .agg(
@@ -119,4 +118,4 @@ class SanctionHits(_DocumentJob):
                 F.min("fetched_at").alias("first_fetched_at"),
             )
         )
-        self.output.replace(batch_id, totals, touched)
+        self.output.replace(totals, changes.select(*self.output.keys), label)

@@ -3,8 +3,8 @@
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +16,19 @@ Result = TypeVar("Result")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``."""
+    """This application's folder below ``spark.checkpoint.dir``; only a local session can do without."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="erario-"))
+        context.setCheckpointDir(shared or files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri()))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared space that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _checkpoint_folder(spark), f"erario-{uuid4().hex}")
+    return files.make_temporary_folder(spark, _checkpoint_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,12 +40,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def spool(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
-    Unlike a checkpoint, the table has a measured size and can be read column by column. Loops
-    need it: the size estimate that a checkpoint inherits is multiplied by every join.
+    Unlike a checkpoint, the table can be read column by column and has a measured size. If it is
+    small, Spark therefore broadcasts it without first shuffling the other side of a join. Loops
+    need it too: the size estimate that a checkpoint inherits is multiplied by every join.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # Dictionaries would slow the write and make the rows look smaller than they are in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
