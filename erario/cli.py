@@ -63,7 +63,8 @@ def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Res
     evidence = investigation.stored_evidence(lake, inputs.sanctions(), subjects)
     # Other deputies may be asked for under the same run id, so their report is always written anew.
     sections = investigation.write_report(Lake(lake.spark, lake.root), evidence, "inquiry")
-    return {"terms": terms.join(subjects, "watch_id"), "matches": lookups.deputy_candidates(terms, deputies), **sections}
+    matches = lookups.deputy_candidates(terms, deputies)
+    return {"terms": terms.join(subjects, "watch_id"), "matches": matches, **sections}
 
 
 def _check_servant(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:

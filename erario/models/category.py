@@ -65,7 +65,8 @@ class CategoryModel:
         """Learn from the ``expenses`` that have a category, and store the model in ``lake``."""
         labelled, votes = _with_band(expenses.dropna(subset="tipo_despesa")), F.col("count")
         sightings = union_all(
-            with_clues(labelled.groupBy(*traits, "tipo_despesa").count()) for traits, with_clues in _CLUE_SOURCES.items()
+            with_clues(labelled.groupBy(*traits, "tipo_despesa").count())
+            for traits, with_clues in _CLUE_SOURCES.items()
         )
         clues = (
             sightings.dropna(subset="clue")

@@ -31,6 +31,7 @@ def spending_profiles(expenses: DataFrame, k: int = PROFILES, seed: int = 0) ->
     if not dimensions:
         return empty(expenses.sparkSession, f"deputado_id bigint, total {TOTAL}, profile int, distance double")
 
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "spent")))
     shares = F.transform(
         F.sequence(F.lit(1).cast("bigint"), F.lit(dimensions)),
         lambda axis: F.coalesce(ratio(F.try_element_at("by_axis", axis), F.col("total")), F.lit(0.0)),
@@ -38,7 +39,7 @@ def spending_profiles(expenses: DataFrame, k: int = PROFILES, seed: int = 0) ->
     deputies = checkpoint(
         join_on(spent, axes, "tipo_despesa")
         .groupBy("deputado_id")
-        .agg(total("spent").alias("total"), F.map_from_entries(F.collect_list(F.struct("axis", "spent"))).alias("by_axis"))
+        .agg(total("spent").alias("total"), by_axis.alias("by_axis"))
         .select("deputado_id", "total", shares.alias("shares"))
     ).withColumn("features", array_to_vector("shares"))
 
@@ -47,4 +48,5 @@ def spending_profiles(expenses: DataFrame, k: int = PROFILES, seed: int = 0) ->
     squares = F.zip_with("shares", "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # There are at most k means, which bounds the broadcast.
-    return clustered.join(F.broadcast(means), "profile").select("deputado_id", "total", "profile", distance.alias("distance"))
+    placed = clustered.join(F.broadcast(means), "profile")
+    return placed.select("deputado_id", "total", "profile", distance.alias("distance"))

@@ -34,7 +34,7 @@ def dominant_suppliers(spending: DataFrame, share: float = MAX_SUPPLIER_SHARE) -
 def supplier_concentration(spending: DataFrame, deputies: DataFrame, share: float = MAX_SUPPLIER_SHARE) -> DataFrame:
     """The :func:`dominant_suppliers` of the listed deputies, with their names and parties."""
     listed = deputies.selectExpr("deputado_id", "nome_parlamentar AS deputado", "sigla_partido AS partido")
-    return join_on(dominant_suppliers(spending, share), listed, "deputado_id")
+    return dominant_suppliers(spending, share).join(listed, "deputado_id")
 
 
 def outlier_invoices(

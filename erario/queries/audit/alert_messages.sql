@@ -6,7 +6,8 @@ SELECT deputado_id, code, cnpj_cpf, fornecedor, cod_documento,
 FROM alert_outlier_invoice
 UNION ALL
 SELECT deputado_id, code, cnpj_cpf, fornecedor, NULL,
-    concat('Fornecedor concentra ', percentual, '% dos gastos do parlamentar'), concat(fornecedor, ' (', percentual, '%)')
+    concat('Fornecedor concentra ', percentual, '% dos gastos do parlamentar'),
+    concat(fornecedor, ' (', percentual, '%)')
 FROM alert_supplier_concentration
 UNION ALL
 SELECT deputado_id, code, cnpj, fornecedor, NULL,

@@ -1,5 +1,6 @@
 -- uses: expense_records
-SELECT DISTINCT v.cod_documento, a.deputado_id, versions, a.valor_liquido AS first_liquido, z.valor_liquido AS last_liquido,
+SELECT DISTINCT v.cod_documento, a.deputado_id, versions, a.valor_liquido AS first_liquido,
+    z.valor_liquido AS last_liquido,
     a.valor_glosa AS first_glosa, z.valor_glosa AS last_glosa,
     (z.valor_liquido::decimal(28, 2) - a.valor_liquido)::decimal(28, 2) AS difference,
     a.cnpj_cpf_fornecedor IS DISTINCT FROM z.cnpj_cpf_fornecedor AS supplier_changed

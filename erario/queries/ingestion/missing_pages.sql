@@ -4,7 +4,8 @@ SELECT connector, request_id, pagina, pages, count(response_id) AS attempts,
 FROM (
     SELECT *, unnest(generate_series(1, pages))::integer AS pagina
     FROM (
-        SELECT connector, request_id, coalesce(arg_min(announced, response_id) FILTER (sound AND pagina = 1), 1) AS pages
+        SELECT connector, request_id,
+            coalesce(arg_min(announced, response_id) FILTER (sound AND pagina = 1), 1) AS pages
         FROM page_attempts GROUP BY ALL
     )
 )

@@ -2,7 +2,8 @@
 SELECT
     file_path, posicao, try_cast(record ->> 'deputado_id' AS bigint) AS deputado_id,
     try_cast(record ->> 'ano' AS integer) AS ano_referencia, try_cast(record ->> 'mes' AS integer) AS mes_referencia,
-    try_cast(record ->> 'codDocumento' AS bigint) AS cod_documento, nullif(record ->> 'tipoDespesa', '') AS tipo_despesa,
+    try_cast(record ->> 'codDocumento' AS bigint) AS cod_documento,
+    nullif(record ->> 'tipoDespesa', '') AS tipo_despesa,
     CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d)?|\d\d/\d\d/\d{4}') AND NOT contains(day, '0000')
          THEN try_strptime(day, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%m/%d/%Y', '%d/%m/%Y']) END AS data_documento,
     nullif(record ->> 'nomeFornecedor', '') AS nome_fornecedor,

@@ -1,6 +1,7 @@
 """Queries that read a raw table as a stream of files and return the result once all have been processed.
 
-Called again with the same ``lake_dir``, they process only the files that have arrived since.
+Called again with the same ``lake_dir``, they process only the files that have arrived since. These
+make one batch, or several of ``files_per_batch``.
 """
 
 from datetime import date
@@ -14,14 +15,20 @@ from erario.streaming.ingestion import DailyLandings, NewSuppliers, RequestTrack
 from erario.streaming.screening import ConcentrationAlerts, OutlierAlerts, SanctionHits
 
 
-def stream_ingest_requests(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_ingest_requests(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow paged responses and mark each request complete once all its pages are sound."""
-    return RequestTracker(open_lake(spark, lake_dir)).catch_up(RawTables(spark, data_dir).response_stream())
+    arrivals = RawTables(spark, data_dir).response_stream(files_per_batch)
+    return RequestTracker(open_lake(spark, lake_dir)).catch_up(arrivals)
 
 
-def stream_silver_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_silver_expenses(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the silver expenses current from arriving records."""
-    expenses = SilverExpenses(open_lake(spark, lake_dir)).catch_up(RawTables(spark, data_dir).expense_stream())
+    arrivals = RawTables(spark, data_dir).expense_stream(files_per_batch)
+    expenses = SilverExpenses(open_lake(spark, lake_dir)).catch_up(arrivals)
     return expenses.select(
         "cod_documento",
         "seq",
@@ -37,33 +44,48 @@ def stream_silver_expenses(spark: SparkSession, data_dir: str, lake_dir: str | N
     )
 
 
-def stream_new_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_new_suppliers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Queue each unregistered company id for a lookup, once; returns all company ids seen."""
     raw = RawTables(spark, data_dir)
-    return NewSuppliers(open_lake(spark, lake_dir), raw.companies()).catch_up(raw.expense_stream())
+    return NewSuppliers(open_lake(spark, lake_dir), raw.companies()).catch_up(raw.expense_stream(files_per_batch))
 
 
-def stream_daily_landings(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_daily_landings(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Expense records fetched per day, from how many deputies, and how many concern old periods."""
-    return DailyLandings(open_lake(spark, lake_dir)).catch_up(RawTables(spark, data_dir).expense_stream())
+    arrivals = RawTables(spark, data_dir).expense_stream(files_per_batch)
+    return DailyLandings(open_lake(spark, lake_dir)).catch_up(arrivals)
 
 
-def stream_concentration_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_concentration_alerts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the 40% concentration alerts current, withdrawing those that no longer hold."""
-    return ConcentrationAlerts(open_lake(spark, lake_dir)).catch_up(RawTables(spark, data_dir).expense_stream())
+    arrivals = RawTables(spark, data_dir).expense_stream(files_per_batch)
+    return ConcentrationAlerts(open_lake(spark, lake_dir)).catch_up(arrivals)
 
 
 def stream_outlier_alerts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = INCREMENT_START
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    files_per_batch: int | None = None,
+    cutoff: date = INCREMENT_START,
 ) -> DataFrame:
     """Screen the invoices fetched from a cutoff on against a limit frozen from the earlier ones."""
     raw = RawTables(spark, data_dir)
     history = silver.EXPENSES.clean(raw.expenses().where(fetched_before(cutoff)))
-    arrivals = raw.expense_stream().where(~fetched_before(cutoff))
+    arrivals = raw.expense_stream(files_per_batch).where(~fetched_before(cutoff))
     return OutlierAlerts(open_lake(spark, lake_dir), history).catch_up(arrivals)
 
 
-def stream_sanction_hits(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_sanction_hits(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Running totals per deputy and supplier on either sanction list."""
     inputs = Inputs(spark, data_dir)
-    return SanctionHits(open_lake(spark, lake_dir), inputs.sanctions()).catch_up(inputs.raw.expense_stream())
+    arrivals = inputs.raw.expense_stream(files_per_batch)
+    return SanctionHits(open_lake(spark, lake_dir), inputs.sanctions()).catch_up(arrivals)

@@ -9,7 +9,8 @@ from erario.queries.inputs import Inputs, open_lake
 def approx_distinct_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store a supplier sketch per year and category; returns the distinct counts estimated from them."""
     sketches = yardsticks.supplier_sketches(Inputs(spark, data_dir).expenses())
-    return yardsticks.distinct_suppliers(open_lake(spark, lake_dir).table(yardsticks.SUPPLIER_SKETCHES).replace(sketches))
+    stored = open_lake(spark, lake_dir).table(yardsticks.SUPPLIER_SKETCHES).replace(sketches)
+    return yardsticks.distinct_suppliers(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

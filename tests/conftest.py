@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from erario.sources.lake import Lake
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,11 @@ def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -21,11 +21,15 @@ PARTIES = [None, "", "PA", "PA", "PB", "pb"]
 ISO_DAYS = [None, "", "2023-01-31", "2023-02-28", "2024-01-01", "2024-02-29", "2024-12-31", "2025-06-01", "2010-05-05"]
 BAD_DAYS = ["2023-02-30", "2024-1-5", "2024", "0000-01-01", "sem data", " "]
 SLASHED_DAYS = ["01/02/2024", "31/12/2024", "12/31/2024", "29/02/2024", "31/02/2024", "01/01/2023", "1/2/2024"]
-TIMES = ["2024-02-29T23:59:59", " 2024-06-01T12:00:00 ", "2018-11-04T00:30:00", "2024-06-01T25:00:00", "2024-06-01 12:00"]
+TIMES = ["2024-02-29T23:59:59", " 2024-06-01T12:00:00 ", "2018-11-04T00:30:00"]
+TIMES += ["2024-06-01T25:00:00", "2024-06-01 12:00"]
 AMOUNTS = [None, "0", "0.01", "-100", "100", "100", "150", "33.33", "1234.5", "-0.05"]
-MONEY_TEXTS = [None, "", "0,00", "1.250.000,50", "1234.5", "-7,00", "R$ 7,00", " 7,005 ", "1,2,3", "9" * 20, "1e3", "7,00"]
-NO_DOCUMENTS = ["", " ", "<html></html>", '{"dados": [{"ano": 2024}', "[1, 2", '{"dados": []} x', "[] []", "[]]", "{'cnpj': 1}"]
-OTHER_SHAPES = ["null", "7", '"text"', "{}", '{"dados": {}}', '{"dados": null}', '{"dados": "[]"}', '[{"dados": []}]', "[]"]
+MONEY_TEXTS = [None, "", "0,00", "1.250.000,50", "1234.5", "-7,00", "R$ 7,00", " 7,005 "]
+MONEY_TEXTS += ["1,2,3", "9" * 20, "1e3", "7,00"]
+NO_DOCUMENTS = ["", " ", "<html></html>", '{"dados": [{"ano": 2024}', "[1, 2"]
+NO_DOCUMENTS += ['{"dados": []} x', "[] []", "[]]", "{'cnpj': 1}"]
+OTHER_SHAPES = ["null", "7", '"text"', "{}"]
+OTHER_SHAPES += ['{"dados": {}}', '{"dados": null}', '{"dados": "[]"}', '[{"dados": []}]', "[]"]
 
 
 class OddTables:
@@ -89,7 +93,7 @@ class OddTables:
 
     def listing(self) -> dict:
         return {
-            "id": self.often(1, range(2, 36, 1)),
+            "id": self.often(1, range(2, 36)),
             "nome": self.pick(NAMES),
             "siglapartido": self.pick(PARTIES),
             "siglauf": self.pick([None, "", "SP", "SP", "sp"]),
@@ -198,7 +202,8 @@ class OddTables:
         links = self.pick([links] * 8 + [None, "none", [None, {"rel": "last"}, *links]])
         shapes = {"emendas": records, "empresas": self.json_record(connector)}
         content = shapes.get(connector, {"dados": records, "links": links})
-        return json.dumps(content, indent=self.pick([None, 2]), ensure_ascii=self.pick([True, False])) + self.pick(["", "\n"])
+        text = json.dumps(content, indent=self.pick([None, 2]), ensure_ascii=self.pick([True, False]))
+        return text + self.pick(["", "\n"])
 
     def responses(self) -> list[dict]:
         rows = []

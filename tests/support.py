@@ -1,10 +1,12 @@
 """Building small raw tables, and comparing results."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from erario.queries import catalog
 from erario.sources import schemas
+from erario.sources.lake import Table
 
 RAW_SCHEMAS = {
     "raw_despesas": schemas.RAW_EXPENSES,
@@ -77,6 +80,25 @@ def response(response_id: int, request_id: int, page: int, body: str | None, **f
     return {"response_id": response_id, "request_id": request_id, "pagina": page, "body": body, **usual, **fields}
 
 
+@contextmanager
+def stop_at(table: str, label: str | None = None) -> Iterator[None]:
+    """Expect the job inside to stop, just before it writes to the table whose path ends in ``table``."""
+    write = Table._write
+
+    def failing_write(self: Table, rows: DataFrame, kind: str, own_label: str | None) -> DataFrame:
+        if self.path.endswith(table) and label in (None, own_label):
+            raise OSError("stopped by the test")
+        return write(self, rows, kind, own_label)
+
+    with patch.object(Table, "_write", failing_write), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows were collected, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(name: str, data_dir: str | Path) -> pa.Table:
     """The result of the library's DuckDB statement ``name`` on the raw tables in a folder."""
     with duckdb.connect() as connection:

@@ -5,19 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from erario.queries import catalog
-from tests.odd_tables import OddTables
-from tests.support import assert_same_table, raw_folder, run_sql
+from tests.support import assert_same_table, plan_of, raw_folder, run_sql
 
 QUERIES = catalog.all_queries()
 UNBOUNDED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def folders(spark, sample_tables, tmp_path_factory) -> dict[str, str]:
+def folders(sample_tables, odd_dir, tmp_path_factory) -> dict[str, str]:
     agency = {"watch_id": 1, "tipo": "orgao", "termo": "1"}
     return {
         "sample": str(sample_tables / "sf0.01"),
-        "odd": OddTables(seed=1).write(tmp_path_factory.mktemp("odd")),
+        "odd": odd_dir,
         "empty": raw_folder(tmp_path_factory.mktemp("empty"), watchlist=[agency]),
     }
 
@@ -28,7 +27,7 @@ def outcomes(request, spark, folders):
 
     def run(tables: str, name: str):
         result = QUERIES[name](spark, folders[tables])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
