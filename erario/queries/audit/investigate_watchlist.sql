@@ -4,8 +4,8 @@ SELECT watch_id, outcome, deputado_id,
     CASE WHEN outcome = 'resolved' THEN coalesce(alertas, 0) END AS alertas,
     CASE WHEN outcome = 'resolved' THEN coalesce(score_total, 0) END AS score_total, classificacao
 FROM (
-    SELECT watch_id, CASE count(deputado_id) WHEN 0 THEN 'not_found' WHEN 1 THEN 'resolved' ELSE 'ambiguous' END
-        AS outcome,
+    SELECT watch_id,
+        CASE count(deputado_id) WHEN 0 THEN 'not_found' WHEN 1 THEN 'resolved' ELSE 'ambiguous' END AS outcome,
         CASE WHEN count(deputado_id) = 1 THEN min(deputado_id) END AS deputado_id
     FROM watchlist LEFT JOIN resolve_deputy USING (watch_id)
     WHERE tipo = 'deputado'

@@ -3,8 +3,8 @@ SELECT id AS deputado_id, period_no, siglapartido AS sigla_partido, min(fetched_
 FROM (
     SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY id ORDER BY fetched_at, seq))::integer AS period_no
     FROM (
-        SELECT *, siglapartido IS DISTINCT
-            FROM lag(siglapartido) OVER (PARTITION BY id ORDER BY fetched_at, seq) AS changed
+        SELECT *,
+            siglapartido IS DISTINCT FROM lag(siglapartido) OVER (PARTITION BY id ORDER BY fetched_at, seq) AS changed
         FROM raw_deputados WHERE siglapartido <> ''
     )
 )

@@ -12,7 +12,9 @@ LEFT JOIN (
     SELECT 'cnpj_socios', [coalesce(text, '') FOR text IN [
         record ->> 'cnpj', entry ->> 'nome_socio', entry ->> 'qualificacao_socio', entry ->> 'data_entrada_sociedade'
     ]]
-    FROM (SELECT record, unnest(json_extract(record, '$.qsa[*]')) AS entry FROM landed_records
-        WHERE connector = 'empresas')
+    FROM (
+        SELECT record, unnest(json_extract(record, '$.qsa[*]')) AS entry
+        FROM landed_records WHERE connector = 'empresas'
+    )
 ) USING (table_name)
 GROUP BY table_name
