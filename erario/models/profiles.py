@@ -1,6 +1,8 @@
 """Peer groups of deputies, by how their spending divides over the categories."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -10,10 +12,14 @@ from erario.functions.money import TOTAL, ratio, total
 from erario.operators.frames import empty
 from erario.operators.joins import join_on
 from erario.operators.ordered import numbered
-from erario.workspace import checkpoint
+from erario.workspace import checkpoint, run_together
 
 PROFILES = 5
 
+_STARTS = 3
+# Centres that move by less than this share of spending count as settled.
+_TOLERANCE = 0.005
+
 
 def spending_profiles(expenses: DataFrame, k: int = PROFILES, seed: int = 0) -> DataFrame:
     """Each deputy's positive ``total``, k-means ``profile`` and ``distance`` from the profile's mean.
@@ -43,10 +49,17 @@ def spending_profiles(expenses: DataFrame, k: int = PROFILES, seed: int = 0) ->
         .select("deputado_id", "total", shares.alias("shares"))
     ).withColumn("features", array_to_vector("shares"))
 
-    clustered = KMeans(k=k, seed=seed, maxIter=100, predictionCol="profile").fit(deputies).transform(deputies)
+    clustered = _best_model(deputies, k, seed).transform(deputies)
     means = clustered.groupBy("profile").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("shares", "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # There are at most k means, which bounds the broadcast.
     placed = clustered.join(F.broadcast(means), "profile")
     return placed.select("deputado_id", "total", "profile", distance.alias("distance"))
+
+
+def _best_model(deputies: DataFrame, k: int, seed: int) -> KMeansModel:
+    """The tightest clustering from several starts, since one alone can settle on poor groups."""
+    settings = {"k": k, "maxIter": 100, "tol": _TOLERANCE, "predictionCol": "profile"}
+    fits = {start: partial(KMeans(seed=start, **settings).fit, deputies) for start in range(seed, seed + _STARTS)}
+    return min(run_together(deputies.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)

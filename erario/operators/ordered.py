@@ -34,8 +34,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: i
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in slices), initial=start)
     shifts = {index: number - first_row for (index, first_row, _), number in zip(slices, first_numbers)}
-    by_slice = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
-    return sliced.withColumn(name, F.col("_row") + by_slice[F.col("_slice")]).drop("_slice", "_row")
+    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return sliced.withColumn(name, F.expr(f"_row + array({by_slice})[_slice]")).drop("_slice", "_row")
 
 
 def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

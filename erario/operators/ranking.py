@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.operators.frames import union_all
+from erario.operators.joins import join_on
+from erario.workspace import spool
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
@@ -20,3 +24,15 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("seq",)) -> DataFrame:
     """One row per value of ``keys``, null included: the first in ``order``, by default of arrival."""
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
+
+
+def firsts_among(picked: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of some rows ``picked`` from ``rows``, those that arrived first of all ``rows`` with their ``keys``.
+
+    Spark cannot move a filter ahead of :func:`keep_first`, since a row that fails it may still come
+    first. Here the filter reaches the scan, and of the other rows only keys and ``seq`` are read.
+    """
+    picked = spool(picked)
+    rivals = join_on(rows.select(*keys, "seq"), picked.select(*keys).distinct(), keys, "left_semi")
+    contest = union_all([picked.withColumn("_rival", F.lit(False)), rivals.withColumn("_rival", F.lit(True))])
+    return keep_first(contest, keys, ["seq", "_rival"]).where(~F.col("_rival")).drop("_rival")

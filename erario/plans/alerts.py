@@ -145,11 +145,12 @@ def findings(evidence: Evidence) -> DataFrame:
     payments = rules.company_payments(expenses, evidence.companies)
     recent, overpaid = rules.is_recent(), rules.exceeds_capital()
     company_codes = F.array(F.when(recent, RECENT_SUPPLIER.code), F.when(overpaid, CAPITAL_MISMATCH.code))
+    listed = spending.paid_to(expenses, evidence.sanctions)
     found = [
         rules.supplier_concentration(evidence.spending, deputies).withColumn("code", F.lit(CONCENTRATION.code)),
         rules.outlier_invoices(expenses, evidence.baseline, deputies).withColumn("code", F.lit(OUTLIER.code)),
         payments.where(recent | overpaid).withColumn("code", F.explode(F.array_compact(company_codes))),
-        rules.sanctioned_suppliers(expenses, evidence.sanctions).withColumn("code", sanction_code()),
+        rules.sanctioned_suppliers(listed, evidence.sanctions).withColumn("code", sanction_code()),
     ]
     return union_all(found).withColumn("score", _by_rule(lambda rule: F.lit(rule.score)))
 

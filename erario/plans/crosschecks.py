@@ -11,19 +11,38 @@ from erario.operators.intervals import join_covering
 from erario.operators.joins import join_on
 from erario.plans import ownership, spending
 from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
+from erario.workspace import spool
+
+# What makes two claims the same invoice.
+INVOICE = ("cnpj_cpf_fornecedor", "num_documento", "valor_documento")
+
+
+def _identifiable(expenses: DataFrame) -> DataFrame:
+    supplier, number, amount = map(F.col, INVOICE)
+    return expenses.where(supplier.isNotNull() & number.rlike("[0-9]") & (amount > 0))
+
+
+def possible_duplicates(expenses: DataFrame) -> DataFrame:
+    """The expenses, cleaned or not, whose invoice has the same hash as that of another document.
+
+    They include all :func:`duplicate_invoices`, and finding them shuffles three numbers per invoice.
+    """
+    hashed = _identifiable(expenses).withColumn("invoice", F.xxhash64(*INVOICE))
+    code = F.col("cod_documento")
+    several = (F.min(code) < F.max(code)) | (F.bool_or(code.isNull()) & F.min(code).isNotNull())
+    suspects = spool(hashed.groupBy("invoice").agg(several.alias("several")).where("several").select("invoice"))
+    return hashed.join(suspects, "invoice", "left_semi").drop("invoice")
 
 
 def duplicate_invoices(expenses: DataFrame) -> DataFrame:
     """The invoices claimed under several document codes: the same supplier, number and gross amount."""
-    invoice = ["cnpj_cpf", "num_documento", "valor_documento"]
     first_amount = F.col("first_amount")
     repeated = F.when(
         F.col("amounts") > first_amount.isNotNull().cast("int"), F.col("paid") - F.coalesce(first_amount, F.lit(0))
     )
     return (
-        expenses.withColumnRenamed("cnpj_cpf_fornecedor", "cnpj_cpf")
-        .where(F.isnotnull("cnpj_cpf") & F.col("num_documento").rlike("[0-9]") & (F.col("valor_documento") > 0))
-        .groupBy(*invoice)
+        _identifiable(expenses)
+        .groupBy(*INVOICE)
         .agg(
             F.count("*").alias("claims"),
             F.count_distinct("deputado_id").alias("deputados"),
@@ -33,7 +52,8 @@ def duplicate_invoices(expenses: DataFrame) -> DataFrame:
             F.min_by("valor_liquido", "seq").alias("first_amount"),
         )
         .where(F.col("claims") > 1)
-        .select(*invoice, "claims", "deputados", "first_cod_documento", repeated.cast(TOTAL).alias("repeated_liquido"))
+        .select(*INVOICE, "claims", "deputados", "first_cod_documento", repeated.cast(TOTAL).alias("repeated_liquido"))
+        .transform(spending.with_short_names)
     )
 
 
@@ -78,8 +98,8 @@ def suppliers_with_contracts(expenses: DataFrame, contracts: DataFrame) -> DataF
     return paid.join(contracted, "cnpj_cpf").withColumnRenamed("cnpj_cpf", "cnpj")
 
 
-def partners_in_civil_service(expenses: DataFrame, companies: DataFrame, servants: DataFrame) -> DataFrame:
-    """The civil servants among the partners of paid companies, by name and the visible digits of the CPF.
+def servant_partners(companies: DataFrame, servants: DataFrame) -> DataFrame:
+    """Each company (``cnpj_cpf``) with the civil servants among its partners, by name and visible CPF digits.
 
     ``companies`` is the result of :func:`erario.plans.ownership.partner_lists`.
     """
@@ -95,10 +115,14 @@ def partners_in_civil_service(expenses: DataFrame, companies: DataFrame, servant
         .agg(F.count("*").alias("postos"))
         .withColumn("cnpj_cpf_do_socio", masked_cpf("cpf"))
     )
-    matches = (
+    return (
         join_on(partners.dropna().distinct(), persons, ["cnpj_cpf_do_socio", "name"])
-        .groupBy("cnpj", "cpf")
+        .groupBy(F.col("cnpj").alias("cnpj_cpf"), "cpf")
         .agg(F.sum("postos").alias("postos"))
     )
-    paid = spending.by_supplier(expenses, also=[spending.payers()])
-    return join_on(matches, paid.selectExpr("cnpj_cpf AS cnpj", "deputados", "total_recebido"), "cnpj")
+
+
+def paid_servant_partners(expenses: DataFrame, partners: DataFrame) -> DataFrame:
+    """The :func:`servant_partners` of paid companies, with the paying deputies and their total."""
+    paid = spending.by_supplier(expenses, also=[spending.payers()]).select("cnpj_cpf", "deputados", "total_recebido")
+    return join_on(partners, paid, "cnpj_cpf").withColumnRenamed("cnpj_cpf", "cnpj")

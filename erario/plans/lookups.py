@@ -65,23 +65,16 @@ def filter_deputies(
 
 
 def filter_expenses(
-    expenses: DataFrame,
-    year: int | None = None,
-    month: int | None = None,
-    deputy_id: int | None = None,
-    page_size: int = PAGE_SIZE,
+    expenses: DataFrame, year: int | None = None, month: int | None = None, deputy_id: int | None = None
 ) -> DataFrame:
-    """The matching expenses in pages per deputy, the latest year first."""
-    shown = ["cod_documento", "mes_referencia", "tipo_despesa", "nome_fornecedor", "valor_liquido"]
-    matching = where_given(expenses, ano_referencia=year, mes_referencia=month, deputado_id=deputy_id)
-    listed = numbered_within(
-        matching.select("deputado_id", "ano_referencia", "seq", *shown),
-        ["deputado_id"],
-        [F.desc("ano_referencia"), "seq"],
-        "posicao",
-    )
-    page = F.ceil(F.col("posicao") / page_size).cast("int")
-    return listed.select("deputado_id", "posicao", page.alias("pagina"), *shown)
+    """The expenses charged to a year and month by a deputy."""
+    return where_given(expenses, ano_referencia=year, mes_referencia=month, deputado_id=deputy_id)
+
+
+def expense_pages(expenses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each deputy's expenses, the latest year first, with their ``posicao`` and ``pagina``."""
+    listed = numbered_within(expenses, ["deputado_id"], [F.desc("ano_referencia"), "seq"], "posicao")
+    return listed.withColumn("pagina", F.ceil(F.col("posicao") / page_size).cast("int"))
 
 
 def filter_amendments(

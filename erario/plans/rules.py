@@ -12,7 +12,6 @@ from erario.functions.statistics import DEVIATIONS, outlier_limit
 from erario.operators.joins import join_on
 from erario.operators.ranking import keep_first
 from erario.plans.spending import by_supplier, first_date, first_name, with_short_names
-from erario.workspace import spool
 
 MAX_SUPPLIER_SHARE = 0.40
 MIN_COMPANY_MONTHS = 12
@@ -99,11 +98,10 @@ def exceeds_capital() -> Column:
 def sanctioned_suppliers(expenses: DataFrame, sanctions: DataFrame) -> DataFrame:
     """Each deputy's company suppliers that were ever on a sanction list, with their first entry per ``lista``.
 
-    Few suppliers are listed, so their expenses are picked before anything is summed.
+    Few suppliers are listed, so it pays to pass only the expenses :func:`~erario.plans.spending.paid_to` them.
     """
-    details = ["cnpj_cpf", "lista", "tipo_sancao", "data_inicio", "data_fim", "orgao_sancionador"]
-    entries = spool(keep_first(sanctions.where(is_company_id("cnpj_cpf")), ["cnpj_cpf", "lista"]).select(*details))
-    listed = join_on(with_short_names(expenses), entries.select("cnpj_cpf"), "cnpj_cpf", "left_semi")
-    return join_on(by_supplier(listed, "deputado_id", also=[first_name()]), entries, "cnpj_cpf").withColumns(
+    entries = keep_first(sanctions.where(is_company_id("cnpj_cpf")), ["cnpj_cpf", "lista"])
+    details = entries.select("cnpj_cpf", "lista", "tipo_sancao", "data_inicio", "data_fim", "orgao_sancionador")
+    return join_on(by_supplier(expenses, "deputado_id", also=[first_name()]), details, "cnpj_cpf").withColumns(
         {"cnpj": F.col("cnpj_cpf"), "total_recebido": or_zero("total_recebido")}
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from erario.functions.dates import document_time
 from erario.functions.money import brazilian_amount
 from erario.operators.frames import blanks_to_null, empty, union_all
-from erario.operators.ranking import keep_first
+from erario.operators.ranking import firsts_among, keep_first
 from erario.sources import bronze, connectors, schemas
 from erario.sources.connectors import Connector
 from erario.sources.keyed import KeyedTable
@@ -44,6 +44,11 @@ class SilverTable:
         """The table's rows for the raw ``records``."""
         return self._once_each(self.typed(records))
 
+    def clean_some(self, records: DataFrame, pick: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """Keys and ``columns`` of the table's rows that ``pick`` keeps; far cheaper than :meth:`clean` for few."""
+        typed = self.typed(records)
+        return firsts_among(pick(typed).select(*dict.fromkeys([*self.keys, "seq", *columns])), typed, self.keys)
+
     def write(self, lake: Lake, records: DataFrame) -> DataFrame:
         """Replace the stored table and return what was written; without records, write nothing.
 

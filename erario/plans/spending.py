@@ -52,6 +52,12 @@ def paid_to_companies(expenses: DataFrame) -> DataFrame:
     return expenses.where(is_company_id("cnpj_cpf_fornecedor"))
 
 
+def paid_to(expenses: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The expenses whose supplier id, as it stands, is a ``cnpj_cpf`` of ``suppliers``."""
+    ids = suppliers.selectExpr("cnpj_cpf AS cnpj_cpf_fornecedor").dropna().distinct()
+    return join_on(expenses, ids, "cnpj_cpf_fornecedor", "left_semi")
+
+
 def supplier_names(expenses: DataFrame) -> DataFrame:
     """The one name, ``fornecedor``, that reports show for each ``cnpj_cpf``."""
     return with_short_names(expenses).groupBy("cnpj_cpf").agg(first_name())

@@ -1,5 +1,7 @@
 """Queries that run the anomaly rules, score their alerts and investigate deputies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,10 @@ def alert_capital_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed_suppliers(inputs: Inputs, sanction_list: str) -> DataFrame:
-    return rules.sanctioned_suppliers(inputs.expenses(), inputs.sanctions().where(F.col("lista") == sanction_list))
+    entries = inputs.sanctions().where(F.col("lista") == sanction_list)
+    columns = "deputado_id", "valor_liquido", *spending.NAME_COLUMNS
+    expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=entries), *columns)
+    return rules.sanctioned_suppliers(expenses, entries)
 
 
 def alert_ceis_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

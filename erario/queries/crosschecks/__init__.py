@@ -1,20 +1,28 @@
 """Queries that hold expenses against each other and against the government's registers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans import crosschecks
+from erario.plans import crosschecks, spending
 from erario.queries.inputs import Inputs
+from erario.workspace import spool
+
+_PAYMENT = ("deputado_id", "cnpj_cpf_fornecedor", "valor_liquido")
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices reimbursed more than once under different document codes."""
-    return crosschecks.duplicate_invoices(Inputs(spark, data_dir).expenses())
+    suspects = Inputs(spark, data_dir).some_expenses(crosschecks.possible_duplicates, *_PAYMENT, *crosschecks.INVOICE)
+    return crosschecks.duplicate_invoices(suspects)
 
 
 def payments_under_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expenses dated while the supplier was under a sanction."""
     inputs = Inputs(spark, data_dir)
-    return crosschecks.payments_under_sanction(inputs.expenses(), inputs.sanctions())
+    sanctions = inputs.sanctions()
+    expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=sanctions), *_PAYMENT, "data_documento")
+    return crosschecks.payments_under_sanction(expenses, sanctions)
 
 
 def contracts_under_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +40,6 @@ def suppliers_with_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def partners_in_civil_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Civil servants among the partners of paid companies."""
     inputs = Inputs(spark, data_dir)
-    return crosschecks.partners_in_civil_service(inputs.expenses(), inputs.partner_lists(), inputs.raw.servants())
+    partners = spool(crosschecks.servant_partners(inputs.partner_lists(), inputs.raw.servants()))
+    expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=partners), *_PAYMENT)
+    return crosschecks.paid_servant_partners(expenses, partners)

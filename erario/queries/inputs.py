@@ -1,5 +1,6 @@
 """What the queries start from: the cleaned tables of a raw folder, and a lake to write to."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,10 @@ class Inputs:
     def expenses(self) -> DataFrame:
         return silver.EXPENSES.clean(self.raw.expenses())
 
+    def some_expenses(self, pick: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """Some columns of the few expenses that ``pick`` keeps, without cleaning the others."""
+        return silver.EXPENSES.clean_some(self.raw.expenses(), pick, *columns)
+
     def shared_expenses(self, *columns: str) -> DataFrame:
         """Some columns of the expenses, cleaned once for a query that reads them several times."""
         return checkpoint(self.expenses().select(*columns))

@@ -1,6 +1,7 @@
 """Queries that answer the watchlist or filter one table. A parameter of ``None`` is no condition."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,10 @@ def filter_expenses(
     spark: SparkSession, data_dir: str, year: int | None = 2024, month: int | None = None, deputy_id: int | None = None
 ) -> DataFrame:
     """Expenses by year, month and deputy, in pages of 100 per deputy."""
-    return lookups.filter_expenses(Inputs(spark, data_dir).expenses(), year, month, deputy_id)
+    shown = "cod_documento", "mes_referencia", "tipo_despesa", "nome_fornecedor", "valor_liquido"
+    matching = partial(lookups.filter_expenses, year=year, month=month, deputy_id=deputy_id)
+    expenses = Inputs(spark, data_dir).some_expenses(matching, "deputado_id", "ano_referencia", *shown)
+    return lookups.expense_pages(expenses).select("deputado_id", "posicao", "pagina", *shown)
 
 
 def filter_deputies(
