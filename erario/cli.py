@@ -28,6 +28,7 @@ _LANDINGS = {
     "amendments": ingest.ingest_amendments,
 }
 _SHARED_PARAMETERS = ("spark", "data_dir", "lake_dir", "run_id")
+_READING_ORDER = ("watch_id", "posicao", "deputado_id", "code")
 
 
 def _ingest(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
@@ -138,8 +139,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         if options.output:
             rows.write.parquet(f"{options.output}/{name}")
             rows = spark.read.parquet(f"{options.output}/{name}")
+        order = [column for column in _READING_ORDER if column in rows.columns] or rows.columns[:1]
         print(name)
-        rows.show(options.rows, truncate=60)
+        rows.orderBy(*order).show(options.rows, truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -35,4 +35,4 @@ def folded(text: Column | str) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """What the spellings of a supplier's name share: folded, without legal form or a note on the branch."""
-    return F.regexp_replace(folded(name), rf"( ({'|'.join(_LEGAL_FORMS)})){{0,3}}( FILIAL\b.*)?\z", "")
+    return F.regexp_replace(folded(name), rf" (({'|'.join(_LEGAL_FORMS)})( |\z)){{0,3}}(FILIAL\b.*)?\z", "")

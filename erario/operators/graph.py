@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.workspace import checkpoint, spool
+from erario.workspace import spool
 
 # Step results are folded into one table at this number, to keep the plan of a long search small.
 _MAX_OPEN_TABLES = 8
@@ -36,20 +36,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``src``-``dst`` edges with a ``leader`` shared by its component.
 
     Randomised contraction (Bögeholz et al. 2020): every node merges into the best-ranked node
-    around it, and the edges between the merged nodes remain. The graph shrinks by a constant
-    factor per step, whatever its shape. Ranks are hashes, so a retried task makes the same choice.
-    The first step ranks by id, which collapses a star around its smallest node at once.
+    within two edges of it (Łącki et al. 2018), and the edges between the merged nodes remain. Small
+    components vanish at once, and a chain shrinks to a third per step. Ranks are hashes, so a
+    retried task makes the same choice.
     """
 
     def rank(node: str, step: int) -> Column:
-        lot = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
-        return F.struct(lot.alias("lot"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
 
     edges = spool(_simple(edges))
     merges = []
     for step in count():
-        best = F.least(F.min(rank("dst", step)), rank("src", step))["node"]
-        leaders = checkpoint(_both_ways(edges).groupBy(F.col("src").alias("node")).agg(best.alias("leader")))
+        arcs = _both_ways(edges)
+        nearby = arcs.groupBy("dst").agg(F.least(F.min(rank("src", step)), rank("dst", step)).alias("best"))
+        reached = join_on(arcs, nearby, "dst").groupBy(F.col("src").alias("node"))
+        leaders = spool(reached.agg(F.min("best")["node"].alias("leader")))
         merges.append(leaders)
         edges = spool(_simple(_follow(_follow(edges, "src", leaders), "dst", leaders)))
         if edges.isEmpty():

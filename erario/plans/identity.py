@@ -17,6 +17,8 @@ from erario.workspace import checkpoint, spool
 SPELLING = ["cnpj_cpf", "fornecedor"]
 
 _NAME_ONLY_PREFIX = "nome:"
+# A shorter name is too often one slip away from that of another supplier.
+_WORDS_TO_FORGIVE_A_SLIP = 3
 
 
 def resolve_suppliers(expenses: DataFrame, companies: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def resolve_suppliers(expenses: DataFrame, companies: DataFrame) -> DataFrame:
 
     * ``id``: the id as it stands; ``repaired_id``: without punctuation, or with its zeros back;
     * ``similar_id``: an unregistered id one slip away from the registered company of the same name;
-    * ``name`` and ``similar_name``: no id, but the name, or one slip away, belongs to one supplier;
+    * ``name`` and ``similar_name``: no id, but the name, or a long one but for a slip, is one supplier's;
     * ``name_only``: no id could be found, and the name stands in for it; ``none``: neither is given.
     """
     registry = checkpoint(
@@ -98,7 +100,7 @@ def _correct_ids(spellings: DataFrame, registry: DataFrame, registered_names: Da
 def _identify_by_name(spellings: DataFrame, known_names: DataFrame) -> DataFrame:
     owners = checkpoint(_sole_owners(known_names, "name"))
     without_id = spellings.where(F.isnull("supplier_id"))
-    unknown = checkpoint(without_id.select("name").dropna().distinct().join(owners, "name", "left_anti"))
+    unknown = without_id.select("name").dropna().distinct().join(owners, "name", "left_anti")
     named = (
         without_id.withColumn("matched_by", F.lit("none"))
         .transform(_adopt, F.concat(F.lit(_NAME_ONLY_PREFIX), "name"), "name_only")
@@ -123,9 +125,10 @@ def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame
     forms = F.transform(
         F.sequence(F.lit(1), F.length(name) + 1), lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1))
     )
-    wanted = unknown.withColumn("form", F.explode(forms))
-    offered = owners.select(F.col("owner").alias("supplier_id"), F.explode(forms).alias("form"))
-    met = _sole_owners(join_on(offered, spool(wanted.select("form")), "form", "left_semi"), "form")
+    long_enough = F.size(F.split(name, " ")) >= _WORDS_TO_FORGIVE_A_SLIP
+    wanted = spool(unknown.where(long_enough).withColumn("form", F.explode(forms)))
+    offered = owners.where(long_enough).select(F.col("owner").alias("supplier_id"), F.explode(forms).alias("form"))
+    met = _sole_owners(join_on(offered, wanted.select("form"), "form", "left_semi"), "form")
     return _sole_owners(wanted.join(met, "form").withColumnRenamed("owner", "supplier_id"), "name")
 
 

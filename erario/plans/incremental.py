@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.frames import empty
+from erario.operators.frames import union_all
 from erario.operators.joins import join_on
 from erario.plans import gold, silver
 from erario.sources.lake import Lake, Table
 from erario.workspace import checkpoint, run_together, spool
 
+_LOAD_PREFIX = "load"
+
 
 def upsert_expenses(lake: Lake, records: DataFrame) -> DataFrame:
     """Merge raw ``records`` into the silver expenses, so that the latest version of a document wins.
@@ -27,34 +29,43 @@ def upsert_expenses(lake: Lake, records: DataFrame) -> DataFrame:
     return kept.unionByName(written.fillna("inserted", "merge_action"))
 
 
-def extend_star(lake: Lake, expenses: DataFrame, deputies: DataFrame | None = None) -> None:
-    """Add the silver ``expenses`` that the fact lacks, and their new members, under the next keys.
+def extend_star(lake: Lake, load: int, expenses: DataFrame, deputies: DataFrame) -> None:
+    """Add the silver ``expenses`` that the fact lacks, and all new members, under the next keys.
 
     Keys and names that were handed out never change. Dimensions are written first, so the fact
-    never points at a missing member. Without ``deputies``, the deputy dimension stays as it is.
+    never points at a missing member. A table that has this ``load`` already is left as it is.
     """
     fact = lake.table(gold.FACT_LOCATION)
+    if fact.has(_label(load)):
+        return
     new_expenses = checkpoint(_not_stored(expenses.select(*gold.EXPENSE_COLUMNS), fact, "cod_documento"))
     sources = {gold.DEPUTY: deputies, gold.SUPPLIER: new_expenses, gold.CATEGORY: new_expenses}
-    dimensions = run_together(
-        lake.spark, {dimension: partial(_extend, lake, dimension, source) for dimension, source in sources.items()}
-    )
-    fact.append(gold.expense_fact(new_expenses, dimensions, last_key(fact, gold.FACT_KEY) + 1))
+    jobs = {dimension: partial(_extend, lake, load, dimension, source) for dimension, source in sources.items()}
+    dimensions = run_together(lake.spark, jobs)
+    fact.append(gold.expense_fact(new_expenses, dimensions, _next_key(fact, gold.FACT_KEY)), _label(load))
+
+
+def members_by_load(lake: Lake, dimension: gold.Dimension) -> DataFrame:
+    """A stored dimension with each member's ``first_load``, which is null for those of a full build."""
+    table = lake.table(dimension.location)
+    loads = {write: F.lit(write.label.removeprefix(_LOAD_PREFIX)).try_cast("int") for write in table.writes()}
+    return union_all(table.read([write]).withColumn("first_load", load) for write, load in loads.items())
 
 
-def last_key(table: Table, key: str) -> int:
-    """The highest surrogate key that ``table`` has handed out, 0 if none."""
-    return table.read().agg(F.coalesce(F.max(key), F.lit(0))).first()[0] if table.exists() else 0
+def _label(load: int) -> str:
+    return f"{_LOAD_PREFIX}{load}"
 
 
-def _extend(lake: Lake, dimension: gold.Dimension, source: DataFrame | None) -> DataFrame:
+def _extend(lake: Lake, load: int, dimension: gold.Dimension, source: DataFrame) -> DataFrame:
     table = lake.table(dimension.location)
-    if source is not None:
+    if not table.has(_label(load)):
         members = _not_stored(dimension.members(source), table, dimension.natural_key)
-        table.append(dimension.with_keys(members, last_key(table, dimension.key) + 1))
-    if table.exists():
-        return table.read()
-    return empty(lake.spark, f"{dimension.key} bigint, {dimension.natural_key} void")
+        table.append(dimension.with_keys(members, _next_key(table, dimension.key)), _label(load))
+    return table.read()
+
+
+def _next_key(table: Table, key: str) -> int:
+    return (table.read().agg(F.max(key)).first()[0] or 0) + 1 if table.exists() else 1
 
 
 def _not_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:

@@ -53,7 +53,7 @@ def stored_evidence(lake: Lake, sanctions: DataFrame, subjects: DataFrame | None
     expenses, deputies = all_expenses, gold.DEPUTY.read(lake)
     if subjects is not None:
         ids = subjects.select("deputado_id").dropna()
-        expenses = join_on(expenses, ids, "deputado_id", "left_semi")
+        expenses = spool(join_on(expenses.select(*alerts.RULE_COLUMNS), ids, "deputado_id", "left_semi"))
         deputies = join_on(deputies, ids, "deputado_id", "left_semi")
     return alerts.Evidence(
         expenses=expenses,

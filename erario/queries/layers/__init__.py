@@ -98,13 +98,11 @@ def gold_incremental_load(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = INCREMENT_START
 ) -> DataFrame:
     """Load the star schema before and after a cutoff; returns each supplier's key, load and totals."""
-    records, lake = RawTables(spark, data_dir).expenses(), open_lake(spark, lake_dir)
-    key = gold.SUPPLIER.key
-    incremental.extend_star(lake, silver.EXPENSES.clean(records.where(fetched_before(cutoff))))
-    last_key_of_first_load = incremental.last_key(lake.table(gold.SUPPLIER.location), key)
-    incremental.extend_star(lake, silver.EXPENSES.clean(records.where(~fetched_before(cutoff))))
-
-    first_load = F.when(F.col(key) <= last_key_of_first_load, 1).otherwise(2)
-    fact = gold.read_fact(lake)
-    totals = fact.groupBy(key).agg(F.count("*").alias("qtd_notas"), total("valor_liquido").alias("total"))
-    return gold.SUPPLIER.read(lake).withColumn("first_load", first_load).join(totals, key)
+    raw, lake = RawTables(spark, data_dir), open_lake(spark, lake_dir)
+    deputies = silver.DEPUTIES.clean(raw.deputies(optional=True))
+    for load, is_part in enumerate([fetched_before(cutoff), ~fetched_before(cutoff)], 1):
+        incremental.extend_star(lake, load, silver.EXPENSES.clean(raw.expenses().where(is_part)), deputies)
+
+    invoices = gold.read_fact(lake).groupBy(gold.SUPPLIER.key)
+    totals = invoices.agg(F.count("*").alias("qtd_notas"), total("valor_liquido").alias("total"))
+    return incremental.members_by_load(lake, gold.SUPPLIER).join(totals, gold.SUPPLIER.key)

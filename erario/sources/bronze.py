@@ -41,7 +41,9 @@ def land(documents: DataFrame, root: str, connector: Connector) -> None:
         packed = checkpoint(packed.join(landed, "file_path", "left_anti"))
     # Ranges of paths cut a large day into several files, and spread many small days over the cores.
     tasks = max(sum(day_sizes.values()) // _FILE_BYTES + 1, min(len(day_sizes), spark.sparkContext.defaultParallelism))
-    packed.repartitionByRange(tasks, "file_path").write.mode("append").partitionBy("date").json(folder)
+    writer = packed.repartitionByRange(tasks, "file_path").write.mode("append").partitionBy("date")
+    # The default commit would also publish the files that a stopped job left pending, and so land them twice.
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").json(folder)
 
 
 def read_folder(spark: SparkSession, root: str, sources: Iterable[Connector] = CONNECTORS) -> DataFrame:

@@ -25,8 +25,8 @@ class RawTables:
     def expenses(self, optional: bool = False) -> DataFrame:
         return self._read("raw_despesas", schemas.RAW_EXPENSES, optional)
 
-    def deputies(self) -> DataFrame:
-        return self._read("raw_deputados", schemas.RAW_DEPUTIES)
+    def deputies(self, optional: bool = False) -> DataFrame:
+        return self._read("raw_deputados", schemas.RAW_DEPUTIES, optional)
 
     def companies(self) -> DataFrame:
         return self._read("raw_empresas", schemas.RAW_COMPANIES, optional=True)

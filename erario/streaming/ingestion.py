@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from erario.functions.dates import month_number, month_number_of
 from erario.functions.ids import is_company_id
 from erario.functions.money import TOTAL, total
+from erario.operators.joins import join_on
 from erario.plans import silver
 from erario.sources import paging
 from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake
 from erario.streaming.job import StreamJob
+from erario.workspace import spool
 
 OLD_AFTER_MONTHS = 3
 
@@ -59,7 +61,7 @@ class NewSuppliers(StreamJob):
 
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
-        self.registered = registry.select("cnpj", F.lit(True).alias("registered")).distinct()
+        self.registry = registry.select("cnpj", F.lit(True).alias("registered"))
         self.output = KeyedTable(self.table("seen"), ["cnpj"])
         self.queue = self.table("lookup_queue")
 
@@ -68,8 +70,9 @@ class NewSuppliers(StreamJob):
         return ids.where(is_company_id("cnpj"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        arrived = batch.groupBy("cnpj").agg(F.min("first_fetched_at").alias("first_fetched_at"))
-        checked = arrived.join(self.registered, "cnpj", "left").fillna(False, "registered")
+        arrived = spool(batch.groupBy("cnpj").agg(F.min("first_fetched_at").alias("first_fetched_at")))
+        registered = join_on(self.registry, arrived.select("cnpj"), "cnpj", "left_semi").distinct()
+        checked = arrived.join(registered, "cnpj", "left").fillna(False, "registered")
         changes = self.output.keep_first(checked, ["first_fetched_at"], label)
 
         # An id whose first fetch merely moved back is both withdrawn and added, so its signs cancel.

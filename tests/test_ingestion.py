@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +92,16 @@ def test_a_restart_lands_what_is_missing_and_touches_no_earlier_file(spark, tmp_
     assert before.items() <= files_in(lake.bronze).items()
 
 
+def test_files_left_pending_by_a_stopped_job_do_not_land_twice(spark, tmp_path, lake):
+    data_dir = raw_folder(tmp_path, api_responses=[response(1, 1, 1, "[1]", connector="emendas")])
+    ingestion.ingest_amendments(spark, data_dir, str(tmp_path / "other"))
+    pending = Path(lake.bronze, "emendas", "_temporary", "0", "task_202401010000_0001_m_000000")
+    shutil.copytree(tmp_path / "other" / "bronze" / "emendas", pending)
+
+    ingestion.ingest_amendments(spark, data_dir, lake.root)
+    assert landed(lake) == ["[1]"]
+
+
 def test_enrichment_lands_one_valid_record_per_company(spark, tmp_path, lake, caplog):
     suppliers = [cnpj(1), cnpj(2), cnpj(3), "123"]
     valid = json.dumps({"cnpj": None, "razao_social": "Sol"})

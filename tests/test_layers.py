@@ -89,11 +89,12 @@ def test_corrections_replace_stored_versions_once_even_after_a_stop(spark, tmp_p
 
 
 def test_a_load_keeps_earlier_keys_and_adds_nothing_twice(spark, tmp_path, lake):
-    def load(name: str, expenses: list, deputies: list) -> None:
+    def load(name: str, number: int, expenses: list, deputies: list) -> None:
         raw = RawTables(spark, raw_folder(tmp_path / name, raw_despesas=expenses, raw_deputados=deputies))
-        incremental.extend_star(lake, silver.EXPENSES.clean(raw.expenses()), silver.DEPUTIES.clean(raw.deputies()))
+        cleaned = silver.EXPENSES.clean(raw.expenses()), silver.DEPUTIES.clean(raw.deputies())
+        incremental.extend_star(lake, number, *cleaned)
 
-    load("first", [expense(1, cnpjcpffornecedor="z", nomefornecedor="Zé")], [deputy(1, "Zilá")])
+    load("first", 1, [expense(1, cnpjcpffornecedor="z", nomefornecedor="Zé")], [deputy(1, "Zilá")])
     later = {"ano": 2019, "fetched_at": datetime(2025, 6, 1)}
     expenses = [
         expense(2, cnpjcpffornecedor="z", nomefornecedor="Renamed", **later),
@@ -101,10 +102,11 @@ def test_a_load_keeps_earlier_keys_and_adds_nothing_twice(spark, tmp_path, lake)
         expense(4, cnpjcpffornecedor="only on a repeat", coddocumento=1, **later),
     ]
     with stop_at(gold.FACT_NAME):
-        load("stopped", expenses, [deputy(2, "Ana")])
-    load("restarted", expenses, [deputy(2, "Ana")])
-    load("repeated", expenses, [deputy(2, "Ana")])
+        load("stopped", 2, expenses, [deputy(2, "Ana")])
+    load("restarted", 2, expenses, [deputy(2, "Ana")])
+    load("repeated", 2, expenses, [deputy(2, "Ana")])
+    load("renumbered", 3, expenses, [deputy(2, "Ana")])
 
-    assert rows_of(gold.SUPPLIER.read(lake)) == [(1, "z", "Zé"), (2, None, None)]
+    assert rows_of(incremental.members_by_load(lake, gold.SUPPLIER)) == [(1, "z", "Zé", 1), (2, None, None, 2)]
     keys = rows_of(gold.read_fact(lake), "cod_documento", "despesa_key", "fornecedor_key", "parlamentar_key")
     assert keys == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 3, 2, 2)]
