@@ -43,7 +43,8 @@ def _transform(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Resul
     """Build the silver tables from the lake's bronze files, or the star schema from its silver tables."""
     if options.layer == "silver":
         return {"run_log": silver.build_from_bronze(lake, bronze.read_folder(lake.spark, lake.bronze))}
-    return {"reconciliation": gold.build_from_silver(lake)}
+    gold.build_from_silver(lake)
+    return {"reconciliation": gold.reconcile(lake)}
 
 
 def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:

@@ -1 +1,4 @@
-"""Column expressions. All are Spark built-ins, so no row ever leaves the JVM."""
+"""Column expressions. All are Spark built-ins, so no row ever leaves the JVM.
+
+Building an expression takes one call into the JVM per node, so the large ones in every plan are cached.
+"""

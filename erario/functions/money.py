@@ -9,23 +9,20 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-_PLAIN_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)"
-_PRINTED_DOUBLE = r"-?\d\.\d+E-?\d+"
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 
-def _amount_if(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"^({pattern})\z"), text.try_cast(AMOUNT))
-
-
-def json_amount(text: Column) -> Column:
-    """The amount in the text of a JSON number, or of a string such as ``12.50``; else null."""
-    return _amount_if(text, f"{_PLAIN_NUMBER}|{_PRINTED_DOUBLE}")
+def json_amount(value: Column) -> Column:
+    """The amount in a variant that is a number or a string such as ``12.50``; else null."""
+    text = value.cast("string")
+    return F.when(text.rlike(_PLAIN_NUMBER) | (F.schema_of_variant(value) == "DOUBLE"), text.try_cast(AMOUNT))
 
 
 @cache
 def brazilian_amount(column: str) -> Column:
     """The amount written as ``1.250.000,50``; null if it is unreadable or too large."""
-    return _amount_if(F.trim(F.translate(column, ",.", ".")), _PLAIN_NUMBER)
+    text = F.trim(F.replace(F.replace(column, F.lit(".")), F.lit(","), F.lit(".")))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT))
 
 
 def total(amount: Column | str) -> Column:

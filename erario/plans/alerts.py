@@ -15,7 +15,6 @@ from erario.functions.text import null_to_blank
 from erario.operators.frames import union_all
 from erario.plans import rules, spending
 from erario.plans.registers import BARRED_LIST
-from erario.workspace import checkpoint
 
 # The columns of the silver expenses that the rules read.
 RULE_COLUMNS = ("cod_documento", "deputado_id", "valor_liquido", "data_documento", *spending.NAME_COLUMNS)
@@ -125,8 +124,7 @@ class Evidence:
 
     @classmethod
     def gather(cls, expenses: DataFrame, deputies: DataFrame, companies: DataFrame, sanctions: DataFrame) -> Evidence:
-        """Evidence from silver tables that are not stored; the expenses are cleaned once for all rules."""
-        expenses = checkpoint(expenses.select(*RULE_COLUMNS))
+        """Evidence from silver tables. Every rule reads ``expenses``, so they should be stored or a checkpoint."""
         summed = spending.by_supplier(expenses, "deputado_id")
         return cls(expenses, summed, deputies, companies, sanctions, spending.supplier_names(expenses), expenses)
 

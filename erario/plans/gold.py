@@ -126,10 +126,9 @@ def write_layer(lake: Lake, expenses: DataFrame, deputies: DataFrame) -> DataFra
     return write_fact(lake, expenses, write_dimensions(lake, expenses, deputies))
 
 
-def build_from_silver(lake: Lake) -> DataFrame:
-    """Write the star schema of the stored silver tables, and return its reconciliation."""
+def build_from_silver(lake: Lake) -> None:
+    """Write the star schema of the stored silver tables."""
     write_layer(lake, silver.EXPENSES.read(lake), silver.DEPUTIES.read(lake))
-    return reconcile(lake)
 
 
 def read_fact(lake: Lake) -> DataFrame:

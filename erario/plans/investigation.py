@@ -1,5 +1,6 @@
 """The whole audit: source records to silver, to gold, to alerts and the report."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,10 @@ from erario.sources.raw import RawTables
 from erario.workspace import checkpoint, run_together, spool
 
 
-def silver_from_records(lake: Lake, raw: RawTables) -> None:
-    """Write the silver layer from the tables of raw records."""
-    records = {
-        EXPENSES.name: raw.expenses(),
-        DEPUTIES.name: raw.deputies(),
-        COMPANIES.name: raw.companies(),
-        AMENDMENTS.name: raw.amendments(),
-    }
-    silver.write_layer(lake, records)
+def silver_from_records(lake: Lake, raw: RawTables, tables: Sequence[silver.SilverTable] = silver.TABLES) -> None:
+    """Write the silver layer, or some of its ``tables``, from the raw records."""
+    readers = {EXPENSES: raw.expenses, DEPUTIES: raw.deputies, COMPANIES: raw.companies, AMENDMENTS: raw.amendments}
+    silver.write_layer(lake, {table.connector: readers[table.connector]() for table in tables}, tables)
 
 
 def silver_from_responses(lake: Lake, responses: DataFrame) -> None:
@@ -43,6 +39,13 @@ def has_layers(lake: Lake) -> bool:
     return silver.EXPENSES.exists(lake) and lake.table(gold.FACT_LOCATION).exists()
 
 
+def ensure_layers(lake: Lake, raw: RawTables) -> None:
+    """Unless the layers are finished, write the silver tables that are absent and the star schema."""
+    if not has_layers(lake):
+        silver_from_records(lake, raw, [table for table in silver.TABLES if not table.exists(lake)])
+        gold.build_from_silver(lake)
+
+
 def stored_evidence(lake: Lake, sanctions: DataFrame, subjects: DataFrame | None = None) -> alerts.Evidence:
     """The evidence in the stored layers, on all deputies or on the ``deputado_id`` values of ``subjects``.
 

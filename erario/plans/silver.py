@@ -193,12 +193,12 @@ AMENDMENTS = SilverTable("emendas", connectors.AMENDMENTS, _typed_amendments, ("
 TABLES = (EXPENSES, DEPUTIES, COMPANIES, PARTNERS, AMENDMENTS)
 
 
-def write_layer(lake: Lake, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the tables of the raw ``records``, given by connector name; return them by table name."""
-    tables = [table for table in TABLES if table.connector.name in records]
-    return run_together(
-        lake.spark, {table.name: partial(table.write, lake, records[table.connector.name]) for table in tables}
-    )
+def write_layer(
+    lake: Lake, records: Mapping[Connector, DataFrame], tables: Iterable[SilverTable] = TABLES
+) -> dict[SilverTable, DataFrame]:
+    """Write those ``tables`` whose connector has raw ``records``, and return them as stored."""
+    fed = [table for table in tables if table.connector in records]
+    return run_together(lake.spark, {table: partial(table.write, lake, records[table.connector]) for table in fed})
 
 
 def build_from_bronze(
@@ -209,15 +209,15 @@ def build_from_bronze(
     def parse(connector: Connector) -> DataFrame:
         return checkpoint(bronze.read_records(documents, connector))
 
-    records = run_together(lake.spark, {source.name: partial(parse, source) for source in sources})
+    records = run_together(lake.spark, {source: partial(parse, source) for source in sources})
     written = write_layer(lake, records)
 
     def log_entry(table: SilverTable) -> DataFrame:
-        return table.typed(records[table.connector.name]).agg(
+        return table.typed(records[table.connector]).agg(
             F.lit(table.name).alias("table_name"),
             F.when(F.count("*") > 0, "written").otherwise("skipped").alias("outcome"),
             F.count("*").alias("records_read"),
-            written[table.name].agg(F.count("*")).scalar().alias("rows_written"),
+            written[table].agg(F.count("*")).scalar().alias("rows_written"),
         )
 
-    return union_all(log_entry(table) for table in TABLES if table.name in written)
+    return union_all(map(log_entry, written))

@@ -1,8 +1,9 @@
 """Ready-made queries on a folder of raw tables.
 
 Each is a function ``(spark, data_dir)`` that returns a DataFrame; further parameters are optional.
-Those that write take a ``lake_dir``. Without one they write to a scratch folder that lasts until
-the application ends.
+With a ``lake_dir``, a query reads the silver tables stored there instead of cleaning the raw
+records again, and keeps there what it writes. Without one it writes to a scratch folder that
+lasts until the application ends.
 
 Beside most queries lies a DuckDB statement of the same name. It states the result in plain SQL,
 and the tests hold the two against each other.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.dates import completed_months
 from erario.functions.statistics import DEVIATIONS
-from erario.plans import alerts, gold, investigation, risk, rules, spending
+from erario.plans import alerts, investigation, risk, rules, spending
 from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
 from erario.queries.inputs import Inputs, open_lake
 
@@ -33,40 +33,42 @@ def investigate_responses(
 def investigate_watchlist(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The verdict on each deputy that auditors ask for, from the stored layers where there are any."""
     inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir)
-    if not investigation.has_layers(lake):
-        investigation.silver_from_records(lake, inputs.raw)
-        gold.build_from_silver(lake)
+    investigation.ensure_layers(lake, inputs.raw)
     return investigation.investigate_terms(lake, inputs.sanctions(), inputs.raw.watchlist("deputado"))
 
 
 def alert_supplier_concentration(
-    spark: SparkSession, data_dir: str, share: float = rules.MAX_SUPPLIER_SHARE
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, share: float = rules.MAX_SUPPLIER_SHARE
 ) -> DataFrame:
     """SPD-001: suppliers that take more than 40% of a deputy's spending."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
     found = rules.supplier_concentration(spending.by_supplier(expenses, "deputado_id"), inputs.deputies(), share)
     return alerts.CONCENTRATION.table(spending.with_supplier_name(found, spending.supplier_names(expenses)))
 
 
-def alert_outlier_invoice(spark: SparkSession, data_dir: str, deviations: float = DEVIATIONS) -> DataFrame:
+def alert_outlier_invoice(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, deviations: float = DEVIATIONS
+) -> DataFrame:
     """SPD-002: invoices more than three standard deviations above the mean of all expenses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("cod_documento", "deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
     found = rules.outlier_invoices(expenses, expenses, inputs.deputies(), deviations)
     return alerts.OUTLIER.table(spending.with_supplier_name(found, spending.supplier_names(expenses)))
 
 
-def alert_recent_supplier(spark: SparkSession, data_dir: str, months: int = rules.MIN_COMPANY_MONTHS) -> DataFrame:
+def alert_recent_supplier(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, months: int = rules.MIN_COMPANY_MONTHS
+) -> DataFrame:
     """SUP-001: companies opened less than twelve months before a deputy's first expense with them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     payments = rules.company_payments(inputs.expenses(), inputs.companies())
     return alerts.RECENT_SUPPLIER.table(payments.where(rules.is_recent(months)))
 
 
-def alert_capital_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_capital_mismatch(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """SUP-002: companies that received more from one deputy than their declared capital."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     payments = rules.company_payments(inputs.expenses(), inputs.companies())
     return alerts.CAPITAL_MISMATCH.table(payments.where(rules.exceeds_capital()))
 
@@ -78,59 +80,65 @@ def _listed_suppliers(inputs: Inputs, sanction_list: str) -> DataFrame:
     return rules.sanctioned_suppliers(expenses, entries)
 
 
-def alert_ceis_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_ceis_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """SUP-003: each deputy's suppliers that are on the list of barred companies."""
-    return alerts.BARRED_SUPPLIER.table(_listed_suppliers(Inputs(spark, data_dir), BARRED_LIST))
+    return alerts.BARRED_SUPPLIER.table(_listed_suppliers(Inputs(spark, data_dir, lake_dir), BARRED_LIST))
 
 
-def alert_cnep_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_cnep_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """SUP-004: each deputy's suppliers that are on the list of punished companies."""
-    return alerts.PUNISHED_SUPPLIER.table(_listed_suppliers(Inputs(spark, data_dir), PUNISHED_LIST))
+    return alerts.PUNISHED_SUPPLIER.table(_listed_suppliers(Inputs(spark, data_dir, lake_dir), PUNISHED_LIST))
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> alerts.Evidence:
-    inputs = Inputs(spark, data_dir)
-    return alerts.Evidence.gather(inputs.expenses(), inputs.deputies(), inputs.companies(), inputs.sanctions())
+def _evidence(spark: SparkSession, data_dir: str, lake_dir: str | None) -> alerts.Evidence:
+    inputs = Inputs(spark, data_dir, lake_dir)
+    expenses = inputs.shared_expenses(*alerts.RULE_COLUMNS)
+    return alerts.Evidence.gather(expenses, inputs.deputies(), inputs.companies(), inputs.sanctions())
 
 
 def alerts_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the alerts of all six rules with their details; returns the columns that they share."""
-    stored = open_lake(spark, lake_dir).table("report/alerts").replace(alerts.all_alerts(_evidence(spark, data_dir)))
+    found = alerts.all_alerts(_evidence(spark, data_dir, lake_dir))
+    stored = open_lake(spark, lake_dir).table("report/alerts").replace(found)
     return stored.drop("descricao", "detalhe", "details")
 
 
-def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_messages(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every alert with its description and a short detail text."""
-    return alerts.all_alerts(_evidence(spark, data_dir)).drop("score", "measure", "details")
+    return alerts.all_alerts(_evidence(spark, data_dir, lake_dir)).drop("score", "measure", "details")
 
 
-def risk_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_classification(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each deputy's alerts per rule, their total score and the risk class."""
-    return risk.classify(alerts.findings(_evidence(spark, data_dir)))
+    return risk.classify(alerts.findings(_evidence(spark, data_dir, lake_dir)))
 
 
-def risk_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_by_party(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How the deputies of each party and state spread over the risk classes."""
-    evidence = _evidence(spark, data_dir)
+    evidence = _evidence(spark, data_dir, lake_dir)
     return risk.by_party(evidence.deputies, risk.classify(alerts.findings(evidence)))
 
 
-def recent_suppliers_overall(spark: SparkSession, data_dir: str, months: int = rules.MIN_COMPANY_MONTHS) -> DataFrame:
+def recent_suppliers_overall(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, months: int = rules.MIN_COMPANY_MONTHS
+) -> DataFrame:
     """SUP-001 over all deputies together, counted in completed months."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     expenses = spending.paid_to_companies(inputs.expenses())
     payments = rules.company_payments(expenses, inputs.companies(), per=(), count_months=completed_months)
     by_day = payments.withColumn("primeira_despesa", F.col("primeira_despesa").cast("date"))
     return by_day.where(rules.is_recent(months)).select("cnpj", *alerts.RECENT_SUPPLIER.details)
 
 
-def capital_mismatch_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def capital_mismatch_overall(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """SUP-002 over all deputies together."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     payments = rules.company_payments(spending.paid_to_companies(inputs.expenses()), inputs.companies(), per=())
     return payments.where(rules.exceeds_capital()).select("cnpj", "razao_social", *alerts.CAPITAL_MISMATCH.details)
 
 
-def outliers_per_deputy(spark: SparkSession, data_dir: str, deviations: float = DEVIATIONS) -> DataFrame:
+def outliers_per_deputy(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, deviations: float = DEVIATIONS
+) -> DataFrame:
     """Invoices more than three standard deviations above their own deputy's mean."""
-    return rules.outliers_per_deputy(Inputs(spark, data_dir).expenses(), deviations)
+    return rules.outliers_per_deputy(Inputs(spark, data_dir, lake_dir).expenses(), deviations)

@@ -23,9 +23,9 @@ def deputy_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.party_history(RawTables(spark, data_dir).deputies())
 
 
-def spend_by_party_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_by_party_at_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Spending per year and the party that each deputy belonged to on the day of the expense."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return history.spend_by_party_at_date(inputs.expenses(), inputs.raw.deputies())
 
 

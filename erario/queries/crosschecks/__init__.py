@@ -11,15 +11,16 @@ from erario.workspace import spool
 _PAYMENT = ("deputado_id", "cnpj_cpf_fornecedor", "valor_liquido")
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_invoices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Invoices reimbursed more than once under different document codes."""
-    suspects = Inputs(spark, data_dir).some_expenses(crosschecks.possible_duplicates, *_PAYMENT, *crosschecks.INVOICE)
+    inputs = Inputs(spark, data_dir, lake_dir)
+    suspects = inputs.some_expenses(crosschecks.possible_duplicates, *_PAYMENT, *crosschecks.INVOICE)
     return crosschecks.duplicate_invoices(suspects)
 
 
-def payments_under_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_under_sanction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Expenses dated while the supplier was under a sanction."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     sanctions = inputs.sanctions()
     expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=sanctions), *_PAYMENT, "data_documento")
     return crosschecks.payments_under_sanction(expenses, sanctions)
@@ -31,15 +32,15 @@ def contracts_under_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosschecks.contracts_under_sanction(inputs.contracts(), inputs.sanctions())
 
 
-def suppliers_with_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def suppliers_with_contracts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Companies that are paid by deputies and also hold agency contracts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return crosschecks.suppliers_with_contracts(inputs.expenses(), inputs.contracts())
 
 
-def partners_in_civil_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def partners_in_civil_service(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Civil servants among the partners of paid companies."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     partners = spool(crosschecks.servant_partners(inputs.partner_lists(), inputs.raw.servants()))
     expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=partners), *_PAYMENT)
     return crosschecks.paid_servant_partners(expenses, partners)

@@ -6,29 +6,29 @@ from erario.plans import dashboards
 from erario.queries.inputs import Inputs
 
 
-def spend_by_deputy_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_by_deputy_name(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Total spending by deputy name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return dashboards.spend_by_deputy_name(inputs.expenses(), inputs.deputies())
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rollup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Spending by year, party and category, with subtotals and a grand total."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return dashboards.spend_rollup(inputs.expenses(), inputs.deputies())
 
 
-def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend_trend(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each deputy's monthly spending, the year's running total and the change on the month before."""
-    return dashboards.monthly_trend(Inputs(spark, data_dir).expenses())
+    return dashboards.monthly_trend(Inputs(spark, data_dir, lake_dir).expenses())
 
 
-def spend_with_recent_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_with_recent_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each deputy spent with companies that were under twelve months old at the time."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return dashboards.spend_with_recent_suppliers(inputs.expenses(), inputs.deputies(), inputs.companies())
 
 
-def amendment_execution(spark: SparkSession, data_dir: str) -> DataFrame:
+def amendment_execution(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How much of the money committed by amendments was settled and paid, by year and policy area."""
-    return dashboards.amendment_execution(Inputs(spark, data_dir).amendments())
+    return dashboards.amendment_execution(Inputs(spark, data_dir, lake_dir).amendments())

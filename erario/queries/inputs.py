@@ -1,4 +1,4 @@
-"""What the queries start from: the cleaned tables of a raw folder, and a lake to write to."""
+"""What the queries start from: cleaned tables, stored or made from a raw folder, and a lake to write to."""
 
 from collections.abc import Callable
 from datetime import date
@@ -16,43 +16,53 @@ INCREMENT_START = date(2025, 1, 1)
 
 
 class Inputs:
-    """The silver view of the raw tables in ``data_dir``. Nothing is stored, so scans stay narrow."""
+    """The silver tables stored in ``lake_dir``. Any that it lacks are cleaned from ``data_dir`` as they are read."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str | None = None):
         self.raw = RawTables(spark, data_dir)
+        self._lake = Lake(spark, lake_dir) if lake_dir else None
 
     def expenses(self) -> DataFrame:
-        return silver.EXPENSES.clean(self.raw.expenses())
+        return self._silver(silver.EXPENSES, self.raw.expenses)
 
     def some_expenses(self, pick: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
-        """Some columns of the few expenses that ``pick`` keeps, without cleaning the others."""
+        """The few expenses that ``pick`` keeps, with at least ``columns``; the others are not cleaned."""
+        if self._is_stored(silver.EXPENSES):
+            return pick(self.expenses())
         return silver.EXPENSES.clean_some(self.raw.expenses(), pick, *columns)
 
     def shared_expenses(self, *columns: str) -> DataFrame:
-        """Some columns of the expenses, cleaned once for a query that reads them several times."""
-        return checkpoint(self.expenses().select(*columns))
+        """Some columns of the expenses, cleaned only once for a query that reads them several times."""
+        expenses = self.expenses().select(*columns)
+        return expenses if self._is_stored(silver.EXPENSES) else checkpoint(expenses)
 
     def deputies(self) -> DataFrame:
-        return silver.DEPUTIES.clean(self.raw.deputies())
+        return self._silver(silver.DEPUTIES, self.raw.deputies)
 
     def companies(self) -> DataFrame:
-        return silver.COMPANIES.clean(self.raw.companies())
+        return self._silver(silver.COMPANIES, self.raw.companies)
 
     def partners(self) -> DataFrame:
-        return silver.PARTNERS.clean(self.raw.companies())
+        return self._silver(silver.PARTNERS, self.raw.companies)
+
+    def amendments(self) -> DataFrame:
+        return self._silver(silver.AMENDMENTS, self.raw.amendments)
 
     def partner_lists(self) -> DataFrame:
         return ownership.partner_lists(self.raw.companies())
 
-    def amendments(self) -> DataFrame:
-        return silver.AMENDMENTS.clean(self.raw.amendments())
-
     def sanctions(self) -> DataFrame:
         return registers.sanctions(self.raw.barred_list(), self.raw.punished_list())
 
     def contracts(self) -> DataFrame:
         return registers.once_per_number(registers.contract_records(self.raw.contracts()))
 
+    def _is_stored(self, table: silver.SilverTable) -> bool:
+        return self._lake is not None and table.exists(self._lake)
+
+    def _silver(self, table: silver.SilverTable, records: Callable[[], DataFrame]) -> DataFrame:
+        return table.read(self._lake) if self._is_stored(table) else table.clean(records())
+
 
 def landed_files(spark: SparkSession, data_dir: str, bronze_dir: str | None) -> DataFrame:
     """The JSON files below ``bronze_dir``, or else those archived in the raw tables."""

@@ -46,21 +46,21 @@ def silver_amendments(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def gold_dim_deputy(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the deputy dimension, keyed in name order."""
-    return gold.DEPUTY.write(open_lake(spark, lake_dir), Inputs(spark, data_dir).deputies())
+    return gold.DEPUTY.write(open_lake(spark, lake_dir), Inputs(spark, data_dir, lake_dir).deputies())
 
 
 def gold_dim_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the supplier dimension, keyed and named by each supplier's first expense."""
-    return gold.SUPPLIER.write(open_lake(spark, lake_dir), Inputs(spark, data_dir).expenses())
+    return gold.SUPPLIER.write(open_lake(spark, lake_dir), Inputs(spark, data_dir, lake_dir).expenses())
 
 
 def gold_dim_category(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the category dimension, keyed by each category's first expense."""
-    return gold.CATEGORY.write(open_lake(spark, lake_dir), Inputs(spark, data_dir).expenses())
+    return gold.CATEGORY.write(open_lake(spark, lake_dir), Inputs(spark, data_dir, lake_dir).expenses())
 
 
 def _write_star(data_dir: str, lake: Lake) -> DataFrame:
-    inputs = Inputs(lake.spark, data_dir)
+    inputs = Inputs(lake.spark, data_dir, lake.root)
     return gold.write_layer(lake, inputs.shared_expenses(*gold.EXPENSE_COLUMNS), inputs.deputies())
 
 

@@ -13,7 +13,7 @@ def learn_disallowance(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Learn from past reviews which invoices get partly disallowed, and score the later ones."""
-    inputs, year = Inputs(spark, data_dir), F.col("ano_referencia")
+    inputs, year = Inputs(spark, data_dir, lake_dir), F.col("ano_referencia")
     expenses = inputs.shared_expenses("cod_documento", "deputado_id", "ano_referencia", *disallowance.COLUMNS)
     model = disallowance.DisallowanceModel.fit(expenses.where(year <= train_until), open_lake(spark, lake_dir))
     scored = model.score(expenses.where(year > train_until)).withColumn("disallowed", disallowance.is_disallowed())
@@ -24,19 +24,21 @@ def learn_expense_category(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Learn the category from supplier and amount; predict it for later expenses and those without one."""
-    inputs, year = Inputs(spark, data_dir), F.col("ano_referencia")
+    inputs, year = Inputs(spark, data_dir, lake_dir), F.col("ano_referencia")
     expenses = inputs.shared_expenses("cod_documento", "ano_referencia", *category.COLUMNS)
     model = category.CategoryModel.fit(expenses.where(year <= train_until), open_lake(spark, lake_dir))
     scored = model.score(expenses.where((year > train_until) | F.isnull("tipo_despesa")))
     return scored.select("cod_documento", "tipo_despesa", "predicted", "confidence")
 
 
-def learn_spending_profiles(spark: SparkSession, data_dir: str, k: int = profiles.PROFILES) -> DataFrame:
+def learn_spending_profiles(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, k: int = profiles.PROFILES
+) -> DataFrame:
     """Five peer groups of deputies, by how their spending divides over categories."""
-    return profiles.spending_profiles(Inputs(spark, data_dir).expenses(), k)
+    return profiles.spending_profiles(Inputs(spark, data_dir, lake_dir).expenses(), k)
 
 
-def learn_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_anomaly_ranking(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """All expenses, ranked by how unusual their amount, timing, category and company are together."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return anomalies.rank_anomalies(inputs.expenses(), inputs.companies())

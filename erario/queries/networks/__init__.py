@@ -7,23 +7,23 @@ from erario.queries.inputs import Inputs
 from erario.workspace import checkpoint, run_together
 
 
-def resolve_supplier_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_supplier_identity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The real supplier behind each way an id and name are written on invoices."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return identity.resolve_suppliers(inputs.expenses(), inputs.companies())
 
 
-def resolved_supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_supplier_concentration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The 40% concentration rule on whole suppliers, so that writing an id in several ways hides nothing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("deputado_id", "cnpj_cpf_fornecedor", "nome_fornecedor", "valor_liquido")
     whole = identity.with_resolved_ids(expenses, identity.resolve_suppliers(expenses, inputs.companies()))
     return rules.dominant_suppliers(checkpoint(spending.by_supplier(whole, "deputado_id")))
 
 
-def shared_partner_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_partner_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Partners who stand behind two or more suppliers of the same deputy."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     summed = spending.by_supplier(inputs.expenses(), "deputado_id")
     return ownership.shared_partner_suppliers(summed, inputs.partner_lists())
 
@@ -33,9 +33,9 @@ def supplier_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.company_groups(Inputs(spark, data_dir).partner_lists())
 
 
-def group_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_concentration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Groups of connected companies that together take more than 40% of a deputy's spending."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     jobs = {
         "spending": lambda: checkpoint(spending.by_supplier(inputs.expenses(), "deputado_id")),
         "groups": lambda: ownership.company_groups(inputs.partner_lists()),

@@ -6,45 +6,49 @@ from erario.plans import report, spending
 from erario.queries.inputs import Inputs
 
 
-def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every deputy with the count, total, mean and number of suppliers of the expenses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return report.summary(spending.by_supplier(inputs.expenses(), "deputado_id"), inputs.deputies())
 
 
-def report_top_suppliers(spark: SparkSession, data_dir: str, k: int = report.TOP_SUPPLIERS) -> DataFrame:
+def report_top_suppliers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, k: int = report.TOP_SUPPLIERS
+) -> DataFrame:
     """Each deputy's ten suppliers with the highest totals."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
     summed = spending.by_supplier(expenses, "deputado_id")
     return report.top_suppliers(summed, inputs.deputies(), spending.supplier_names(expenses), k)
 
 
-def report_partners(spark: SparkSession, data_dir: str, k: int = report.LISTED_PARTNERS) -> DataFrame:
+def report_partners(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, k: int = report.LISTED_PARTNERS
+) -> DataFrame:
     """The first twenty partners of each deputy's company suppliers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     summed = spending.by_supplier(inputs.expenses(), "deputado_id")
     return report.supplier_partners(summed, inputs.deputies(), inputs.companies(), inputs.partners(), k)
 
 
-def report_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_amendments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each deputy's paid budget amendments, found by name, with their total."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return report.paid_amendments(inputs.amendments(), inputs.deputies())
 
 
-def supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per supplier id and name: first expense, total received, invoices and paying deputies."""
-    return spending.supplier_totals(Inputs(spark, data_dir).expenses())
+    return spending.supplier_totals(Inputs(spark, data_dir, lake_dir).expenses())
 
 
-def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The company ids that were paid but have no registry record yet."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return spending.enrichment_backlog(inputs.expenses(), inputs.raw.companies())
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per deputy, how many paid companies, and how much of their money, have a registry record."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return spending.enrichment_coverage(inputs.expenses(), inputs.raw.companies())

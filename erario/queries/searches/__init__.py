@@ -11,9 +11,9 @@ from erario.queries.inputs import Inputs
 from erario.sources.raw import RawTables
 
 
-def resolve_deputy(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_deputy(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A numbered list of candidate deputies for each watched id or piece of a name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake_dir)
     return lookups.deputy_candidates(inputs.raw.watchlist("deputado"), inputs.deputies())
 
 
@@ -47,12 +47,18 @@ def search_servants(
 
 
 def filter_expenses(
-    spark: SparkSession, data_dir: str, year: int | None = 2024, month: int | None = None, deputy_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    year: int | None = 2024,
+    month: int | None = None,
+    deputy_id: int | None = None,
 ) -> DataFrame:
     """Expenses by year, month and deputy, in pages of 100 per deputy."""
     shown = "cod_documento", "mes_referencia", "tipo_despesa", "nome_fornecedor", "valor_liquido"
     matching = partial(lookups.filter_expenses, year=year, month=month, deputy_id=deputy_id)
-    expenses = Inputs(spark, data_dir).some_expenses(matching, "deputado_id", "ano_referencia", *shown)
+    columns = "deputado_id", "ano_referencia", "seq", *shown
+    expenses = Inputs(spark, data_dir, lake_dir).some_expenses(matching, *columns).select(*columns)
     return lookups.expense_pages(expenses).select("deputado_id", "posicao", "pagina", *shown)
 
 
@@ -64,10 +70,15 @@ def filter_deputies(
 
 
 def filter_amendments(
-    spark: SparkSession, data_dir: str, year: int | None = 2024, author: str | None = None, code: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    year: int | None = 2024,
+    author: str | None = None,
+    code: str | None = None,
 ) -> DataFrame:
     """Budget amendments by year, author and code, the highest payments first."""
-    return lookups.filter_amendments(Inputs(spark, data_dir).amendments(), year, author, code)
+    return lookups.filter_amendments(Inputs(spark, data_dir, lake_dir).amendments(), year, author, code)
 
 
 def filter_contracts(

@@ -8,26 +8,26 @@ from erario.queries.inputs import Inputs, open_lake
 
 def approx_distinct_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store a supplier sketch per year and category; returns the distinct counts estimated from them."""
-    sketches = yardsticks.supplier_sketches(Inputs(spark, data_dir).expenses())
+    sketches = yardsticks.supplier_sketches(Inputs(spark, data_dir, lake_dir).expenses())
     stored = open_lake(spark, lake_dir).table(yardsticks.SUPPLIER_SKETCHES).replace(sketches)
     return yardsticks.distinct_suppliers(stored)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The estimated median and upper percentiles of invoice amounts per category and year."""
-    return yardsticks.amount_quantiles(Inputs(spark, data_dir).expenses())
+    return yardsticks.amount_quantiles(Inputs(spark, data_dir, lake_dir).expenses())
 
 
-def approx_frequent_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The suppliers that issue at least one percent of a year's invoices, with estimated counts."""
-    return yardsticks.frequent_suppliers(Inputs(spark, data_dir).expenses())
+    return yardsticks.frequent_suppliers(Inputs(spark, data_dir, lake_dir).expenses())
 
 
-def approx_similar_deputies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_deputies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pairs of deputies who buy from largely the same suppliers."""
-    return yardsticks.similar_deputies(Inputs(spark, data_dir).expenses())
+    return yardsticks.similar_deputies(Inputs(spark, data_dir, lake_dir).expenses())
 
 
-def clipped_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_outlier_limits(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per category, an outlier limit that the outliers themselves do not inflate."""
-    return yardsticks.clipped_limits(Inputs(spark, data_dir).expenses())
+    return yardsticks.clipped_limits(Inputs(spark, data_dir, lake_dir).expenses())

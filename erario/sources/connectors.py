@@ -73,7 +73,7 @@ class Connector:
             rows.select(*kept, F.posexplode_outer("records"))
             .where(F.col("pos").isNotNull())
             .selectExpr(*kept, "pos + 1 AS posicao", *fields)
-            .withColumns({name: json_amount(F.col(name).cast("string")) for name in amounts})
+            .withColumns({name: json_amount(F.col(name)) for name in amounts})
         )
 
 

@@ -30,12 +30,17 @@ def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> li
     return sorted((match.getParent() if holding else match).getName() for match in found)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder that did not exist before, and have it removed when the application ends."""
-    path = f"{parent}/erario-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder in ``parent`` that is removed when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/erario-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -13,7 +13,7 @@ from erario.operators.frames import union_all
 from erario.operators.joins import join_on
 from erario.operators.ranking import keep_first
 from erario.sources.lake import Table, Write
-from erario.workspace import checkpoint, spool
+from erario.workspace import spool
 
 _KEY_RANGES = 32
 
@@ -101,7 +101,7 @@ class KeyedTable:
         if len(writes) > self.max_updates:
             self.table.replace(self.current().orderBy(*self.keys))
 
-        before = checkpoint(self.current(scope))
+        before = spool(self.current(scope))
         changes = (
             _signed(merge(rows, before), 1)
             .unionByName(_signed(before, -1))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from erario.operators.frames import empty
 from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake, Table
+from erario.workspace import short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -39,7 +40,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, f"batch{batch_id}"))
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", self.table("checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -51,3 +52,7 @@ class StreamJob(ABC):
         if not self.output.table.exists():
             self.process(self.prepare(empty(self.lake.spark, stream.schema.toDDL())), "no-files")
         return self.output.current()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            self.process(batch, f"batch{batch_id}")

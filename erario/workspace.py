@@ -1,19 +1,23 @@
 """Shared scratch space, so that intermediate results outlive the executors that computed them."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.sources import files
+from erario.sources.files import TemporaryFolder
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``; only a local session can do without."""
@@ -22,13 +26,28 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri()))
+        context.setCheckpointDir(shared or TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared space that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _checkpoint_folder(spark))
+    folder = TemporaryFolder(spark, _checkpoint_folder(spark))
+    _short_lived.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Afterwards remove the scratch folders that this thread made, so that a long stream piles none up."""
+    folders: list[TemporaryFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -167,7 +167,7 @@ class OddTables:
         return [{"watch_id": number, "tipo": kind, "termo": term} for number, (kind, term) in enumerate(asked)]
 
     def json_record(self, connector: str) -> dict:
-        amounts = [None, 0, 12.5, -3, 12345678.9, "12.50", "12,50", "", "abc", True, [1], {"v": 1}]
+        amounts = [None, 0, 12.5, -3, 12345678.9, "12.50", "12,50", "1.5E3", "", "abc", True, [1], {"v": 1}]
         pools = {
             "despesas": {
                 "deputado_id": [None, 1, 2],

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from erario.sources import files
 from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake
-from erario.workspace import checkpoint, scratch_folder, spool
+from erario.workspace import checkpoint, scratch_folder, short_lived_scratch, spool
 from tests.support import plan_of, rows_of
 
 
@@ -98,6 +99,14 @@ def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark, pairs):
     assert list(Path(shared).glob("*/rdd-*/part-*"))
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    before = scratch_folder(spark)
+    with short_lived_scratch():
+        within = scratch_folder(spark)
+    after = scratch_folder(spark)
+    assert [files.exists(spark, folder) for folder in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from erario.plans import gold, incremental, silver
-from erario.queries import layers
+from erario.plans import gold, incremental, investigation, silver
+from erario.queries import catalog, layers
 from erario.sources.raw import RawTables
 from tests.support import assert_same_table, company, deputy, envelope, expense, raw_folder, rows_of, run_sql, stop_at
 
@@ -25,10 +25,9 @@ def nulls_last(row: tuple) -> list:
 
 @pytest.mark.usefixtures("as_if_large")
 def test_layers_are_stored_in_order_with_the_same_keys_in_any_partitioning(spark, odd_dir, lake):
-    raw = RawTables(spark, odd_dir)
-    records = {"despesas": raw.expenses(), "deputados": raw.deputies(), "empresas": raw.companies()}
-    silver.write_layer(lake, {**records, "emendas": raw.amendments()})
-    assert_same_table(gold.build_from_silver(lake), run_sql("transform_gold", odd_dir))
+    investigation.silver_from_records(lake, RawTables(spark, odd_dir))
+    gold.build_from_silver(lake)
+    assert_same_table(gold.reconcile(lake), run_sql("transform_gold", odd_dir))
     assert_same_table(gold.read_fact(lake), run_sql("gold_fact_expenses", odd_dir))
 
     orders = {
@@ -44,6 +43,13 @@ def test_layers_are_stored_in_order_with_the_same_keys_in_any_partitioning(spark
     assert payments == sorted(payments, key=nulls_last)
 
 
+def test_queries_read_stored_silver_tables_instead_of_the_raw_records(spark, odd_dir, tmp_path, lake):
+    investigation.silver_from_records(lake, RawTables(spark, odd_dir))
+    no_records = raw_folder(tmp_path)
+    for name in ("transform_gold", "report_partners", "duplicate_invoices", "filter_expenses", "amendment_execution"):
+        assert_same_table(catalog.all_queries()[name](spark, no_records, lake.root), run_sql(name, odd_dir))
+
+
 def test_a_source_without_records_is_skipped_and_a_rerun_replaces_the_rest(spark, tmp_path, lake, caplog):
     contents = {"deputados": envelope([{"id": 1}, {"id": 1}]), "empresas": json.dumps({"cnpj": "1"}), "emendas": "[]"}
     archive = [{"file_path": name, "connector": name, "content": content} for name, content in contents.items()]

@@ -32,8 +32,8 @@ def test_amendments_by_author_or_code(spark, tmp_path):
         for seq, (code, author) in enumerate(authors.items())
     ]
     data_dir = raw_folder(tmp_path, raw_emendas=records)
-    assert rows_of(searches.filter_amendments(spark, data_dir, None, author="joão"), "codigo_emenda") == [("A1",)]
-    assert rows_of(searches.filter_amendments(spark, data_dir, None, code="A2"), "codigo_emenda") == [("A2",)]
+    assert rows_of(searches.filter_amendments(spark, data_dir, year=None, author="joão"), "codigo_emenda") == [("A1",)]
+    assert rows_of(searches.filter_amendments(spark, data_dir, year=None, code="A2"), "codigo_emenda") == [("A2",)]
 
 
 def test_contracts_by_period_and_contractor_but_never_without_an_agency(spark, tmp_path):
