@@ -9,7 +9,7 @@ An invoice that is a little odd in many ways can so outrank one that trips a sin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.dates import calendar_months, iso_date, month_number, month_number_of
+from erario.functions.dates import iso_date, month_number, month_number_of
 from erario.models.features import amount_band, category
 from erario.operators.joins import join_on
 from erario.operators.ordered import numbered
@@ -32,15 +32,15 @@ _CONTEXTS = {
 }
 
 
-def _profile() -> Column:
+def _profile() -> list[Column]:
     """An expense's traits and contexts, each in a few steps. A null trait is unknown and surprises nobody."""
     amount, day = F.col("valor_liquido").cast("double"), F.col("data_documento")
-    delay = month_number(F.col("ano_referencia"), F.col("mes_referencia")) - month_number_of(day)
-    age = calendar_months(F.col("opened"), day)
+    delay = month_number(F.col("ano_referencia"), F.col("mes_referencia")) - F.col("month")
+    age = F.col("month") - F.col("opening_month")
     share = F.try_divide(amount, F.col("capital"))
     fields = {
         "amount": amount_band(amount),
-        "whole_hundreds": F.when(amount > 0, amount % 100 == 0),
+        "whole_hundreds": F.when(amount > 0, F.floor(amount / 100) * 100 == amount),
         "weekend": F.weekday(day) >= 5,
         "delay": (F.signum(delay) * amount_band(F.abs(delay) + 1)).cast("int"),
         "category": category(),
@@ -49,7 +49,7 @@ def _profile() -> Column:
         "capital_share": F.when(share > 0, amount_band(F.greatest(share, F.lit(_NEGLIGIBLE_CAPITAL_SHARE)))),
         "company_status": F.col("situacao_cadastral"),
     }
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return [value.alias(name) for name, value in fields.items()]
 
 
 def rank_anomalies(expenses: DataFrame, companies: DataFrame) -> DataFrame:
@@ -59,14 +59,15 @@ def rank_anomalies(expenses: DataFrame, companies: DataFrame) -> DataFrame:
     """
     registry = companies.dropna(subset="cnpj").select(
         F.col("cnpj").alias("cnpj_cpf_fornecedor"),
-        iso_date(F.col("data_abertura")).alias("opened"),
+        month_number_of(iso_date(F.col("data_abertura"))).alias("opening_month"),
         F.col("capital_social").cast("double").alias("capital"),
         "cnae_principal_descricao",
         "situacao_cadastral",
     )
-    described = checkpoint(
-        join_on(expenses, registry, "cnpj_cpf_fornecedor", "left").select(*_SHOWN, _profile().alias("profile"))
-    ).select(*_SHOWN, "profile.*")
+    dated = join_on(expenses, registry, "cnpj_cpf_fornecedor", "left").withColumn(
+        "month", month_number_of(F.col("data_documento"))
+    )
+    described = checkpoint(dated.select(*_SHOWN, *_profile()))
     profile = described.drop(*_SHOWN).columns
     profiles = spool(described.groupBy(*profile).count().withColumn("profile_id", F.monotonically_increasing_id()))
     scores = spool(profiles.join(_scores(profiles), "profile_id").drop("profile_id", "count"))

@@ -11,4 +11,5 @@ def amount_band(amount: Column | str) -> Column:
 
 def category() -> Column:
     """The category of an expense, without the final dot that the source sometimes adds."""
-    return F.rtrim("tipo_despesa", F.lit(". "))
+    label = F.col("tipo_despesa")
+    return F.when(label.endswith("."), F.rtrim(label, F.lit("."))).otherwise(label)

@@ -36,7 +36,7 @@ def join_containing(left: DataFrame, text: Column | str, right: DataFrame, piece
         left.select("_text").where(F.col("_text") != "").distinct(),
         right.select("_piece").where(F.col("_piece") != "").distinct(),
     )
-    return join_on(join_on(left, matches, "_text"), right, "_piece").drop("_text", "_piece")
+    return join_on(join_on(left, spool(matches), "_text"), right, "_piece").drop("_text", "_piece")
 
 
 def _occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:

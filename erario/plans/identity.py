@@ -117,19 +117,24 @@ def _identify_by_name(spellings: DataFrame, known_names: DataFrame) -> DataFrame
 def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame:
     """For each unknown name, the one ``owner`` of the known names that are one slip away.
 
-    Two such names become equal once at most one character is left out of each, so they meet in an
-    equi-join on the hashes of these shortened forms. Known names are reduced to one owner per form
-    before the join, so similar names are never paired with each other.
+    Two such names are equal once the misspelled word is left out, so they meet in an equi-join on
+    these outlines. An outline that several known names share decides nothing, and pairs none of them.
     """
-    name = F.col("name")
-    forms = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1), lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1))
+    words = F.split("name", " ")
+    outlines = F.transform(words, lambda _, gap: F.xxhash64(gap, F.filter(words, lambda _, place: place != gap)))
+
+    def with_outline(names: DataFrame) -> DataFrame:
+        return names.where(F.size(words) >= _WORDS_TO_FORGIVE_A_SLIP).withColumn("outline", F.explode(outlines))
+
+    wanted = spool(with_outline(unknown))
+    offered = (
+        join_on(with_outline(owners), wanted.select("outline"), "outline", "left_semi")
+        .groupBy("outline")
+        .agg(F.count("*").alias("names"), F.min("name").alias("known_name"), F.min("owner").alias("supplier_id"))
+        .where(F.col("names") == 1)
     )
-    long_enough = F.size(F.split(name, " ")) >= _WORDS_TO_FORGIVE_A_SLIP
-    wanted = spool(unknown.where(long_enough).withColumn("form", F.explode(forms)))
-    offered = owners.where(long_enough).select(F.col("owner").alias("supplier_id"), F.explode(forms).alias("form"))
-    met = _sole_owners(join_on(offered, wanted.select("form"), "form", "left_semi"), "form")
-    return _sole_owners(wanted.join(met, "form").withColumnRenamed("owner", "supplier_id"), "name")
+    close = join_on(wanted, offered, "outline").where(_within_one_slip(F.col("name"), F.col("known_name")))
+    return _sole_owners(close, "name")
 
 
 def _sole_owners(rows: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from erario.operators.joins import join_containing, join_on
 from erario.operators.ordered import numbered_within
 from erario.operators.ranking import top_rows
 from erario.plans.spending import with_supplier_name
-from erario.workspace import spool
+from erario.workspace import checkpoint, spool
 
 TOP_SUPPLIERS = 10
 LISTED_PARTNERS = 20
@@ -75,14 +75,11 @@ def supplier_partners(
 
 def paid_amendments(amendments: DataFrame, deputies: DataFrame) -> DataFrame:
     """The paid amendments whose author's name contains a deputy's, the highest first, with their total."""
-    names = deputies.select("deputado_id", "nome_parlamentar")
-    authored = join_containing(amendments.where(F.col("valor_pago") > 0), "nome_autor", names, "nome_parlamentar")
-    ranked = numbered_within(
-        authored.select("deputado_id", "codigo_emenda", "localidade_gasto", "funcao", "valor_pago", "seq"),
-        ["deputado_id"],
-        [F.desc("valor_pago"), "seq"],
-        "posicao",
-    )
+    shown = "codigo_emenda", "localidade_gasto", "funcao", "valor_pago", "seq"
+    paid = checkpoint(amendments.where(F.col("valor_pago") > 0).select("nome_autor", *shown))
+    names = checkpoint(deputies.select("deputado_id", "nome_parlamentar"))
+    authored = join_containing(paid, "nome_autor", names, "nome_parlamentar").select("deputado_id", *shown)
+    ranked = numbered_within(authored, ["deputado_id"], [F.desc("valor_pago"), "seq"], "posicao")
     totals = ranked.groupBy("deputado_id").agg(total("valor_pago").alias("total_pago"))
     return join_on(ranked, totals, "deputado_id").select(
         "deputado_id", "codigo_emenda", "posicao", "localidade_gasto", "funcao", "valor_pago", "total_pago"

@@ -23,7 +23,9 @@ def dominant_suppliers(spending: DataFrame, share: float = MAX_SUPPLIER_SHARE) -
     ``spending`` has one row per deputy and supplier id. It is joined with its own totals, because a
     window would send all suppliers of a deputy to one task.
     """
-    pairs = spending.selectExpr("deputado_id", "cnpj_cpf", "total_recebido AS valor_fornecedor")
+    # Stated here, the filter that a later join implies lands on both sides, which then share one shuffle.
+    claimed = spending.where(F.isnotnull("deputado_id"))
+    pairs = claimed.selectExpr("deputado_id", "cnpj_cpf", "total_recebido AS valor_fornecedor")
     totals = pairs.groupBy("deputado_id").agg(total("valor_fornecedor").alias("valor_total"))
     part, whole = F.col("valor_fornecedor"), F.col("valor_total")
     shares = join_on(pairs, totals, "deputado_id").where(exceeds_share(part, whole, share))
