@@ -14,7 +14,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import session
-from erario.plans import gold, ingest, investigation, lookups, registers, silver
+from erario.plans import gold, ingest, investigation, lookups, registers, silver, views
 from erario.queries import catalog
 from erario.queries.inputs import Inputs, open_lake
 from erario.sources import bronze
@@ -28,7 +28,6 @@ _LANDINGS = {
     "amendments": ingest.ingest_amendments,
 }
 _SHARED_PARAMETERS = ("spark", "data_dir", "lake_dir", "run_id")
-_READING_ORDER = ("watch_id", "posicao", "deputado_id", "code")
 
 
 def _ingest(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
@@ -56,7 +55,8 @@ def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Res
     elif not investigation.has_layers(lake):
         raise SystemExit(f"{lake.root} holds no finished layers: start from responses or records")
     if not options.deputies:
-        return {"verdicts": investigation.investigate_all(lake, inputs.sanctions())}
+        verdicts = investigation.investigate_all(lake, inputs.sanctions())
+        return {"verdicts": verdicts.orderBy("score_total", ascending=False)}
 
     if options.start != "lake":
         gold.build_from_silver(lake)
@@ -66,7 +66,12 @@ def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Res
     # Other deputies may be asked for under the same run id, so their report is always written anew.
     sections = investigation.write_report(Lake(lake.spark, lake.root), evidence, "inquiry")
     matches = lookups.deputy_candidates(terms, deputies)
-    return {"terms": terms.join(subjects, "watch_id"), "matches": matches, **sections}
+    results = {"terms": terms.join(subjects, "watch_id"), "matches": matches, **sections}
+    return {name: _in_reading_order(rows) for name, rows in results.items()}
+
+
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*(name for name in ("watch_id", "deputado_id", "posicao", "code") if name in rows.columns))
 
 
 def _check_servant(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
@@ -81,6 +86,12 @@ def _check_contracts(options: argparse.Namespace, inputs: Inputs, lake: Lake) ->
     return {"contracts": lookups.contract_listing(contracts)}
 
 
+def _sql(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
+    """Answer a Spark SQL statement on the lake's silver, gold and report tables."""
+    views.register(lake)
+    return {"answer": lake.spark.sql(options.statement)}
+
+
 def _query(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
     """Run one of the ready-made queries. The value 'none' switches an optional filter off."""
     query = catalog.all_queries()[options.query]
@@ -119,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     investigate.add_argument("--from", dest="start", choices=["responses", "records", "lake"], default="records")
     command("check-servant", _check_servant).add_argument("cpfs", nargs="+", metavar="CPF")
     command("check-contracts", _check_contracts).add_argument("agencies", nargs="+", metavar="AGENCY")
+    command("sql", _sql).add_argument("statement")
     _add_queries(command("query", _query))
     return parser
 
@@ -127,7 +139,8 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
     """One subcommand per query, with an option for each of its own parameters."""
     names = parser.add_subparsers(required=True, dest="query", metavar="NAME")
     for name, query in catalog.all_queries().items():
-        added = names.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        added = names.add_parser(name, help=summary, description=query.__doc__)
         for parameter in inspect.signature(query).parameters.values():
             if parameter.name not in _SHARED_PARAMETERS:
                 option, kind = f"--{parameter.name.replace('_', '-')}", _value_parser(parameter.annotation)
@@ -140,9 +153,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         if options.output:
             rows.write.parquet(f"{options.output}/{name}")
             rows = spark.read.parquet(f"{options.output}/{name}")
-        order = [column for column in _READING_ORDER if column in rows.columns] or rows.columns[:1]
         print(name)
-        rows.orderBy(*order).show(options.rows, truncate=60)
+        rows.show(options.rows, truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Expenses held against each other and against the registers of sanctions, contracts and civil servants."""
+"""Expenses held against each other and against the registers of companies, sanctions, contracts and civil servants."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,15 @@ from erario.functions.money import TOTAL, total
 from erario.functions.text import blank_to_null
 from erario.operators.intervals import join_covering
 from erario.operators.joins import join_on
+from erario.operators.ordered import OrderedGroups
 from erario.plans import ownership, spending
 from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
 from erario.workspace import spool
 
 # What makes two claims the same invoice.
 INVOICE = ("cnpj_cpf_fornecedor", "num_documento", "valor_documento")
+ACTIVE_STATUS = "ATIVA"
+MIN_CAPTIVE_INVOICES = 10
 
 
 def _identifiable(expenses: DataFrame) -> DataFrame:
@@ -57,6 +60,16 @@ def duplicate_invoices(expenses: DataFrame) -> DataFrame:
     )
 
 
+def captive_suppliers(expenses: DataFrame, min_invoices: int = MIN_CAPTIVE_INVOICES) -> DataFrame:
+    """The companies with at least ``min_invoices`` expenses, all of them one deputy's."""
+    payer_range = [F.min("deputado_id").alias("deputado_id"), F.max("deputado_id").alias("last_payer")]
+    return (
+        spending.by_supplier(spending.paid_to_companies(expenses), also=payer_range)
+        .where((F.col("qtd_notas") >= min_invoices) & (F.col("deputado_id") == F.col("last_payer")))
+        .selectExpr("cnpj_cpf AS cnpj", "deputado_id", "qtd_notas", "total_recebido")
+    )
+
+
 def _periods(sanctions: DataFrame) -> DataFrame:
     """An unreadable start means that a sanction never applied, an unreadable end that it still does."""
     return sanctions.withColumns(
@@ -64,20 +77,43 @@ def _periods(sanctions: DataFrame) -> DataFrame:
     )
 
 
-def payments_under_sanction(expenses: DataFrame, sanctions: DataFrame) -> DataFrame:
-    """The expenses dated while their company was under a sanction, with the entries in force per list."""
-    payments = spending.paid_to_companies(expenses).select(
+def _company_payments(expenses: DataFrame) -> DataFrame:
+    return spending.paid_to_companies(expenses).select(
         "cod_documento",
         "deputado_id",
         F.col("cnpj_cpf_fornecedor").alias("cnpj_cpf"),
         F.col("data_documento").cast("date"),
         "valor_liquido",
     )
+
+
+def payments_under_sanction(expenses: DataFrame, sanctions: DataFrame) -> DataFrame:
+    """The expenses dated while their company was under a sanction, with the entries in force per list."""
     per_list = {f"{name}_entries": F.col("lista") == name for name in (BARRED_LIST, PUNISHED_LIST)}
-    covered = join_covering(payments, _periods(sanctions), "cnpj_cpf", "data_documento", per_list)
+    covered = join_covering(_company_payments(expenses), _periods(sanctions), "cnpj_cpf", "data_documento", per_list)
     return covered.withColumnsRenamed({"cnpj_cpf": "cnpj", "covered_since": "sanctioned_since"})
 
 
+def inactive_periods(records: DataFrame) -> DataFrame:
+    """From each raw registry record that shows a company as not active to the eve of the company's next record."""
+    sightings = records.where((F.col("cnpj") != "") & (F.col("descricao_situacao_cadastral") != "")).selectExpr(
+        "cnpj AS cnpj_cpf",
+        "descricao_situacao_cadastral AS status",
+        "date(fetched_at) AS first_day",
+        "fetched_at",
+        "seq",
+    )
+    latest_first = OrderedGroups.of(sightings, ["cnpj_cpf"], [F.desc("fetched_at"), F.desc("seq")])
+    periods = latest_first.with_previous("last_day", F.date_sub("first_day", 1)).rows
+    return periods.where(F.col("status") != ACTIVE_STATUS).select("cnpj_cpf", "first_day", "last_day")
+
+
+def payments_to_inactive_companies(expenses: DataFrame, periods: DataFrame) -> DataFrame:
+    """The expenses dated in one of their company's :func:`inactive_periods`, with the day that it began."""
+    covered = join_covering(_company_payments(expenses), periods, "cnpj_cpf", "data_documento", {})
+    return covered.withColumnsRenamed({"cnpj_cpf": "cnpj", "covered_since": "seen_inactive_on"})
+
+
 def contracts_under_sanction(contracts: DataFrame, sanctions: DataFrame) -> DataFrame:
     """The contracts signed while the contractor, company or person, was under a sanction."""
     signed = contracts.select("codigo_orgao", "numero", "cnpj_cpf", "data_assinatura", "valor")

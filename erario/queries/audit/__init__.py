@@ -15,7 +15,11 @@ from erario.queries.inputs import Inputs, open_lake
 def investigate_all(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Clean, model, run the six rules and write the report; returns each deputy's verdict."""
+    """Clean, model, run the six rules and write the report; returns each deputy's verdict.
+
+    Every listed deputy gets a row; one without alerts has no risk class. A restart under the same
+    ``run_id`` skips the tables that are finished.
+    """
     inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir, run_id)
     investigation.silver_from_records(lake, inputs.raw)
     return investigation.investigate_all(lake, inputs.sanctions())
@@ -31,7 +35,11 @@ def investigate_responses(
 
 
 def investigate_watchlist(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The verdict on each deputy that auditors ask for, from the stored layers where there are any."""
+    """The verdict on each deputy that auditors ask for, from the stored layers where there are any.
+
+    A term of digits is an id, any other a piece of a name. A term that fits no deputy or several gets its
+    outcome and no verdict.
+    """
     inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir)
     investigation.ensure_layers(lake, inputs.raw)
     return investigation.investigate_terms(lake, inputs.sanctions(), inputs.raw.watchlist("deputado"))
@@ -40,7 +48,11 @@ def investigate_watchlist(spark: SparkSession, data_dir: str, lake_dir: str | No
 def alert_supplier_concentration(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, share: float = rules.MAX_SUPPLIER_SHARE
 ) -> DataFrame:
-    """SPD-001: suppliers that take more than 40% of a deputy's spending."""
+    """SPD-001: suppliers that take more than 40% of a deputy's spending.
+
+    Such dependence can mean a favoured supplier. Refunds count, a total of zero never alerts, and the
+    expenses without a supplier id are one supplier.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
     found = rules.supplier_concentration(spending.by_supplier(expenses, "deputado_id"), inputs.deputies(), share)
@@ -50,7 +62,10 @@ def alert_supplier_concentration(
 def alert_outlier_invoice(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, deviations: float = DEVIATIONS
 ) -> DataFrame:
-    """SPD-002: invoices more than three standard deviations above the mean of all expenses."""
+    """SPD-002: invoices more than three standard deviations above the mean of all expenses.
+
+    They may be overbilled. Only listed deputies alert, but everyone's amounts set the limit.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("cod_documento", "deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
     found = rules.outlier_invoices(expenses, expenses, inputs.deputies(), deviations)
@@ -60,14 +75,22 @@ def alert_outlier_invoice(
 def alert_recent_supplier(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, months: int = rules.MIN_COMPANY_MONTHS
 ) -> DataFrame:
-    """SUP-001: companies opened less than twelve months before a deputy's first expense with them."""
+    """SUP-001: companies opened less than twelve months before a deputy's first expense with them.
+
+    They may have been set up to receive it. Months are counted on the calendar, and each spelling of a
+    company's name is judged apart.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     payments = rules.company_payments(inputs.expenses(), inputs.companies())
     return alerts.RECENT_SUPPLIER.table(payments.where(rules.is_recent(months)))
 
 
 def alert_capital_mismatch(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """SUP-002: companies that received more from one deputy than their declared capital."""
+    """SUP-002: companies that received more from one deputy than their declared capital.
+
+    They may be too small for what they bill. A capital of zero counts as undeclared, and each spelling of a
+    company's name is judged apart.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     payments = rules.company_payments(inputs.expenses(), inputs.companies())
     return alerts.CAPITAL_MISMATCH.table(payments.where(rules.exceeds_capital()))
@@ -81,7 +104,10 @@ def _listed_suppliers(inputs: Inputs, sanction_list: str) -> DataFrame:
 
 
 def alert_ceis_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """SUP-003: each deputy's suppliers that are on the list of barred companies."""
+    """SUP-003: each deputy's suppliers that are on the list of barred companies.
+
+    Any entry counts, whatever its dates; ``payments_under_sanction`` also checks the day.
+    """
     return alerts.BARRED_SUPPLIER.table(_listed_suppliers(Inputs(spark, data_dir, lake_dir), BARRED_LIST))
 
 
@@ -109,7 +135,10 @@ def alert_messages(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def risk_classification(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each deputy's alerts per rule, their total score and the risk class."""
+    """Each deputy's alerts per rule, their total score and the risk class.
+
+    The class tells auditors whom to look at first. A deputy without alerts has no row.
+    """
     return risk.classify(alerts.findings(_evidence(spark, data_dir, lake_dir)))
 
 
@@ -131,7 +160,10 @@ def recent_suppliers_overall(
 
 
 def capital_mismatch_overall(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """SUP-002 over all deputies together."""
+    """SUP-002 over all deputies together.
+
+    It also finds a company that stays below its capital with each single deputy.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     payments = rules.company_payments(spending.paid_to_companies(inputs.expenses()), inputs.companies(), per=())
     return payments.where(rules.exceeds_capital()).select("cnpj", "razao_social", *alerts.CAPITAL_MISMATCH.details)
@@ -140,5 +172,8 @@ def capital_mismatch_overall(spark: SparkSession, data_dir: str, lake_dir: str |
 def outliers_per_deputy(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, deviations: float = DEVIATIONS
 ) -> DataFrame:
-    """Invoices more than three standard deviations above their own deputy's mean."""
+    """Invoices more than three standard deviations above their own deputy's mean.
+
+    A modest spender's odd invoice stays below the common limit of SPD-002, but not below this one.
+    """
     return rules.outliers_per_deputy(Inputs(spark, data_dir, lake_dir).expenses(), deviations)

@@ -8,7 +8,10 @@ from erario.sources.raw import RawTables
 
 
 def expense_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents whose latest fetch differs from the first, which the silver table keeps."""
+    """The documents whose latest fetch differs from the first, which the silver table keeps.
+
+    They show where alerts rest on amounts or suppliers that the source has since corrected.
+    """
     return history.expense_corrections(RawTables(spark, data_dir).expenses())
 
 
@@ -19,7 +22,11 @@ def expense_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deputy_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deputy's periods of party membership."""
+    """Each deputy's periods of party membership.
+
+    The silver table knows only the first party. A period starts with the fetch that first shows its party
+    and ends where the next one starts.
+    """
     return history.party_history(RawTables(spark, data_dir).deputies())
 
 
@@ -30,5 +37,8 @@ def spend_by_party_at_date(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes of capital, status and partners between successive registry fetches."""
+    """Changes of capital, status and partners between successive registry fetches.
+
+    The rules see only a company's first record, so these changes are what they miss.
+    """
     return history.company_changes(RawTables(spark, data_dir).companies())

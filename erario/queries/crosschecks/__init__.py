@@ -12,20 +12,45 @@ _PAYMENT = ("deputado_id", "cnpj_cpf_fornecedor", "valor_liquido")
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Invoices reimbursed more than once under different document codes."""
+    """Invoices reimbursed more than once under different document codes.
+
+    Cleaning by code cannot catch them. ``repeated_liquido`` is what was paid after the first claim.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     suspects = inputs.some_expenses(crosschecks.possible_duplicates, *_PAYMENT, *crosschecks.INVOICE)
     return crosschecks.duplicate_invoices(suspects)
 
 
 def payments_under_sanction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Expenses dated while the supplier was under a sanction."""
+    """Expenses dated while the supplier was under a sanction.
+
+    This is stronger evidence than being listed at some time. A sanction without a readable end still
+    applies.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     sanctions = inputs.sanctions()
     expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=sanctions), *_PAYMENT, "data_documento")
     return crosschecks.payments_under_sanction(expenses, sanctions)
 
 
+def payments_to_inactive_companies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Expenses dated after the registry last showed the company as closed, suspended or unfit to trade."""
+    inputs = Inputs(spark, data_dir, lake_dir)
+    periods = spool(crosschecks.inactive_periods(inputs.raw.companies()))
+    expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=periods), *_PAYMENT, "data_documento")
+    return crosschecks.payments_to_inactive_companies(expenses, periods)
+
+
+def captive_suppliers(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    min_invoices: int = crosschecks.MIN_CAPTIVE_INVOICES,
+) -> DataFrame:
+    """Companies that invoice one deputy again and again and no other, as a front would."""
+    return crosschecks.captive_suppliers(Inputs(spark, data_dir, lake_dir).expenses(), min_invoices)
+
+
 def contracts_under_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency contracts signed while the contractor was under a sanction."""
     inputs = Inputs(spark, data_dir)
@@ -33,13 +58,20 @@ def contracts_under_sanction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppliers_with_contracts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Companies that are paid by deputies and also hold agency contracts."""
+    """Companies that are paid by deputies and also hold agency contracts.
+
+    The two totals show how much public money reaches a company by each route.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     return crosschecks.suppliers_with_contracts(inputs.expenses(), inputs.contracts())
 
 
 def partners_in_civil_service(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Civil servants among the partners of paid companies."""
+    """Civil servants among the partners of paid companies.
+
+    Each may be a conflict of interest. The registry masks person ids, so a match is a lead to confirm with
+    ``check_servant``.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     partners = spool(crosschecks.servant_partners(inputs.partner_lists(), inputs.raw.servants()))
     expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=partners), *_PAYMENT)

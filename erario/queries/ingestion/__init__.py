@@ -15,7 +15,11 @@ from erario.sources.raw import RawTables
 
 
 def ingest_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land the complete expense requests in the bronze layer; one row per request."""
+    """Land the complete expense requests in the bronze layer; one row per request.
+
+    A request lands only if all the pages it announced are sound, so no deputy's spending is seen in part.
+    Its pages are merged, and each record gets the deputy's id.
+    """
     return ingest.ingest_expenses(RawTables(spark, data_dir).responses(), open_lake(spark, lake_dir).bronze)
 
 
@@ -25,12 +29,19 @@ def ingest_deputies(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 
 def ingest_amendments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land the amendment answers that are JSON lists; one row per request."""
+    """Land the amendment answers that are JSON lists; one row per request.
+
+    The outcome is landed, failed for a bad status, or invalid for a bad body.
+    """
     return ingest.ingest_amendments(RawTables(spark, data_dir).responses(), open_lake(spark, lake_dir).bronze)
 
 
 def ingest_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land a registry record for each company that was paid; one row per company id."""
+    """Land a registry record for each company that was paid; one row per company id.
+
+    The company rules need these records. The outcome is enriched, failed if no lookup gave a valid record,
+    or pending if there was no lookup.
+    """
     raw = RawTables(spark, data_dir)
     expenses = silver.EXPENSES.clean(raw.expenses(optional=True))
     return ingest.ingest_suppliers(expenses, raw.responses(), open_lake(spark, lake_dir).bronze)
@@ -56,7 +67,10 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_bronze_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
-    """Whether each landed file has its source's shape, and if not, why it is unusable."""
+    """Whether each landed file has its source's shape, and if not, why it is unusable.
+
+    The readers skip unusable files without a word, so this is where they show.
+    """
     return bronze.validate(landed_files(spark, data_dir, bronze_dir))
 
 

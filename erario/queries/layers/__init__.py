@@ -15,7 +15,10 @@ from erario.sources.raw import RawTables
 def transform_silver(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, bronze_dir: str | None = None
 ) -> DataFrame:
-    """Turn the landed JSON files into the five silver tables; returns the run log."""
+    """Turn the landed JSON files into the five silver tables; returns the run log.
+
+    A table whose source has no records is skipped with a warning, and the others go on.
+    """
     return silver.build_from_bronze(open_lake(spark, lake_dir), landed_files(spark, data_dir, bronze_dir))
 
 
@@ -70,7 +73,10 @@ def gold_fact_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def transform_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Write the star schema; returns a reconciliation of its four tables."""
+    """Write the star schema; returns a reconciliation of its four tables.
+
+    It shows that the keys have no gaps, how many expenses lack a listed deputy, and the money in the fact.
+    """
     lake = open_lake(spark, lake_dir)
     _write_star(data_dir, lake)
     return gold.reconcile(lake)
@@ -79,7 +85,11 @@ def transform_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def upsert_expenses(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = INCREMENT_START
 ) -> DataFrame:
-    """Store the expenses fetched before a cutoff, then merge the later ones in as corrections."""
+    """Store the expenses fetched before a cutoff, then merge the later ones in as corrections.
+
+    Unlike plain cleaning, this keeps the latest version of each document. Returns the merged table with
+    what happened to each row.
+    """
     records, lake = RawTables(spark, data_dir).expenses(), open_lake(spark, lake_dir)
     incremental.upsert_expenses(lake, records.where(fetched_before(cutoff)))
     return incremental.upsert_expenses(lake, records.where(~fetched_before(cutoff))).select(
@@ -97,7 +107,10 @@ def upsert_expenses(
 def gold_incremental_load(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = INCREMENT_START
 ) -> DataFrame:
-    """Load the star schema before and after a cutoff; returns each supplier's key, load and totals."""
+    """Load the star schema before and after a cutoff; returns each supplier's key, load and totals.
+
+    The second load only adds rows, so whatever already points at a key stays right.
+    """
     raw, lake = RawTables(spark, data_dir), open_lake(spark, lake_dir)
     deputies = silver.DEPUTIES.clean(raw.deputies(optional=True))
     for load, is_part in enumerate([fetched_before(cutoff), ~fetched_before(cutoff)], 1):

@@ -12,7 +12,10 @@ LAST_TRAINING_YEAR = 2023
 def learn_disallowance(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
-    """Learn from past reviews which invoices get partly disallowed, and score the later ones."""
+    """Learn from past reviews which invoices get partly disallowed, and score the later ones.
+
+    The score tells which invoices to check first.
+    """
     inputs, year = Inputs(spark, data_dir, lake_dir), F.col("ano_referencia")
     expenses = inputs.shared_expenses("cod_documento", "deputado_id", "ano_referencia", *disallowance.COLUMNS)
     model = disallowance.DisallowanceModel.fit(expenses.where(year <= train_until), open_lake(spark, lake_dir))
@@ -23,7 +26,10 @@ def learn_disallowance(
 def learn_expense_category(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, train_until: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
-    """Learn the category from supplier and amount; predict it for later expenses and those without one."""
+    """Learn the category from supplier and amount; predict it for later expenses and those without one.
+
+    A confident prediction fills a missing category, or casts doubt on one that differs from it.
+    """
     inputs, year = Inputs(spark, data_dir, lake_dir), F.col("ano_referencia")
     expenses = inputs.shared_expenses("cod_documento", "ano_referencia", *category.COLUMNS)
     model = category.CategoryModel.fit(expenses.where(year <= train_until), open_lake(spark, lake_dir))
@@ -34,11 +40,18 @@ def learn_expense_category(
 def learn_spending_profiles(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, k: int = profiles.PROFILES
 ) -> DataFrame:
-    """Five peer groups of deputies, by how their spending divides over categories."""
+    """Five peer groups of deputies, by how their spending divides over categories.
+
+    A deputy far from the group's mean spends unlike even the nearest peers.
+    """
     return profiles.spending_profiles(Inputs(spark, data_dir, lake_dir).expenses(), k)
 
 
 def learn_anomaly_ranking(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """All expenses, ranked by how unusual their amount, timing, category and company are together."""
+    """All expenses, ranked by how unusual their amount, timing, category and company are together.
+
+    The top of the list holds cases that no single rule flags; ``main_reason`` names each one's oddest
+    trait.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     return anomalies.rank_anomalies(inputs.expenses(), inputs.companies())

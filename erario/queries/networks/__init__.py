@@ -8,7 +8,11 @@ from erario.workspace import checkpoint, run_together
 
 
 def resolve_supplier_identity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The real supplier behind each way an id and name are written on invoices."""
+    """The real supplier behind each way an id and name are written on invoices.
+
+    ``supplier_id`` is the same for all spellings of one supplier, and ``matched_by`` tells on what
+    evidence.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     return identity.resolve_suppliers(inputs.expenses(), inputs.companies())
 
@@ -22,19 +26,28 @@ def resolved_supplier_concentration(spark: SparkSession, data_dir: str, lake_dir
 
 
 def shared_partner_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Partners who stand behind two or more suppliers of the same deputy."""
+    """Partners who stand behind two or more suppliers of the same deputy.
+
+    Suppliers that look independent may so be one business.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     summed = spending.by_supplier(inputs.expenses(), "deputado_id")
     return ownership.shared_partner_suppliers(summed, inputs.partner_lists())
 
 
 def supplier_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of companies connected by shared partners or ownership, at any distance."""
+    """Groups of companies connected by shared partners or ownership, at any distance.
+
+    A group is named by its smallest company id; a company without links is a group of one.
+    """
     return ownership.company_groups(Inputs(spark, data_dir).partner_lists())
 
 
 def group_concentration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Groups of connected companies that together take more than 40% of a deputy's spending."""
+    """Groups of connected companies that together take more than 40% of a deputy's spending.
+
+    It catches spending that is split among related suppliers to stay below SPD-001.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     jobs = {
         "spending": lambda: checkpoint(spending.by_supplier(inputs.expenses(), "deputado_id")),
@@ -44,11 +57,17 @@ def group_concentration(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons behind each company, through any chain of corporate partners."""
+    """The persons behind each company, through any chain of corporate partners.
+
+    ``depth`` is 1 for a direct partner and grows by one with each holding company on the shortest route.
+    """
     return ownership.ultimate_owners(Inputs(spark, data_dir).partner_lists())
 
 
 def sanction_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many partner links separate each company from a sanctioned one."""
+    """How many partner links separate each company from a sanctioned one.
+
+    A company close to a sanctioned one may be its front. Companies that reach none have no row.
+    """
     inputs = Inputs(spark, data_dir)
     return ownership.sanction_distance(inputs.partner_lists(), inputs.sanctions())

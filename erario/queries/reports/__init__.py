@@ -32,7 +32,10 @@ def report_partners(
 
 
 def report_amendments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each deputy's paid budget amendments, found by name, with their total."""
+    """Each deputy's paid budget amendments, found by name, with their total.
+
+    The author's name is the only link to a deputy, so namesakes and co-authors share an amendment.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     return report.paid_amendments(inputs.amendments(), inputs.deputies())
 
@@ -43,7 +46,10 @@ def supplier_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The company ids that were paid but have no registry record yet."""
+    """The company ids that were paid but have no registry record yet.
+
+    Their totals tell which to look up first; an id that is not ``well_formed`` needs repair before that.
+    """
     inputs = Inputs(spark, data_dir, lake_dir)
     return spending.enrichment_backlog(inputs.expenses(), inputs.raw.companies())
 

@@ -14,7 +14,10 @@ def approx_distinct_suppliers(spark: SparkSession, data_dir: str, lake_dir: str
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The estimated median and upper percentiles of invoice amounts per category and year."""
+    """The estimated median and upper percentiles of invoice amounts per category and year.
+
+    They tell an auditor what is a usual price. Each is an amount that occurs, within 0.5% of the true rank.
+    """
     return yardsticks.amount_quantiles(Inputs(spark, data_dir, lake_dir).expenses())
 
 
@@ -24,10 +27,17 @@ def approx_frequent_suppliers(spark: SparkSession, data_dir: str, lake_dir: str
 
 
 def approx_similar_deputies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Pairs of deputies who buy from largely the same suppliers."""
+    """Pairs of deputies who buy from largely the same suppliers.
+
+    They may share an office or a scheme. A pair needs ten suppliers each and half of them in common, as a
+    share of all their suppliers together.
+    """
     return yardsticks.similar_deputies(Inputs(spark, data_dir, lake_dir).expenses())
 
 
 def clipped_outlier_limits(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Per category, an outlier limit that the outliers themselves do not inflate."""
+    """Per category, an outlier limit that the outliers themselves do not inflate.
+
+    The invoices above three deviations are dropped and the limit is taken anew, until none is above it.
+    """
     return yardsticks.clipped_limits(Inputs(spark, data_dir, lake_dir).expenses())

@@ -51,6 +51,10 @@ def test_step_by_step_from_responses_to_one_deputys_report(erario, lake):
         assert expected in printed
     assert rows_of(lake.table("inquiry/risk").read(), "deputado_id", "classificacao") == [(1, "MÉDIO")]
 
+    star = "fact_despesas_ceap JOIN dim_parlamentar USING (parlamentar_key) JOIN dim_fornecedor USING (fornecedor_key)"
+    answer = erario("sql", f"SELECT concat_ws(' ', nome_parlamentar, nome_fornecedor, valor_liquido) FROM {star}")
+    assert "Ana Lima Sol 126.00" in answer
+
 
 def test_checks(erario):
     assert "Analista" in erario("check-servant", "123.456.789-01")
