@@ -2,64 +2,78 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.money import TOTAL, ratio, total
+from erario.functions.text import null_to_blank
 from erario.operators.frames import empty
 from erario.operators.joins import join_on
-from erario.operators.ordered import numbered
-from erario.workspace import checkpoint, run_together
+from erario.workspace import checkpoint, run_together, spool
 
 PROFILES = 5
+MAX_AXES = 256
 
 _STARTS = 3
 # Centres that move by less than this share of spending count as settled.
 _TOLERANCE = 0.005
 
 
-def spending_profiles(expenses: DataFrame, k: int = PROFILES, seed: int = 0) -> DataFrame:
+def spending_profiles(expenses: DataFrame, k: int = PROFILES, max_axes: int = MAX_AXES) -> DataFrame:
     """Each deputy's positive ``total``, k-means ``profile`` and ``distance`` from the profile's mean.
 
-    A deputy is one vector of shares with a coordinate per category, so clustering runs on a table
-    the size of the deputies, whatever the number of expenses.
+    A deputy is a vector of shares, so clustering runs on a table the size of the deputies. Categories
+    are free text and may be many: beyond the ``max_axes`` commonest, they share one axis while
+    clustering. Distances are always measured over all categories.
     """
     spent = checkpoint(
         expenses.where(F.col("valor_liquido") > 0)
-        .groupBy("deputado_id", "tipo_despesa")
+        .groupBy("deputado_id", null_to_blank("tipo_despesa").alias("category"))
         .agg(total("valor_liquido").alias("spent"))
     )
-    axes = numbered(spent.select("tipo_despesa").distinct(), ["tipo_despesa"], "axis")
-    dimensions = axes.count()
-    if not dimensions:
+    commonest = spent.groupBy("category").count().orderBy(F.desc("count"), "category").take(max_axes)
+    if not commonest:
         return empty(expenses.sparkSession, f"deputado_id bigint, total {TOTAL}, profile int, distance double")
+    deputies = _with_profile(_vectors(spent, [row.category for row in commonest]), k)
+    return _with_distance(deputies, spent)
 
-    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "spent")))
-    shares = F.transform(
-        F.sequence(F.lit(1).cast("bigint"), F.lit(dimensions)),
-        lambda axis: F.coalesce(ratio(F.try_element_at("by_axis", axis), F.col("total")), F.lit(0.0)),
-    )
-    deputies = checkpoint(
-        join_on(spent, axes, "tipo_despesa")
-        .groupBy("deputado_id")
-        .agg(total("spent").alias("total"), by_axis.alias("by_axis"))
-        .select("deputado_id", "total", shares.alias("shares"))
-    ).withColumn("features", array_to_vector("shares"))
 
-    clustered = _best_model(deputies, k, seed).transform(deputies)
-    means = clustered.groupBy("profile").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = F.zip_with("shares", "mean", lambda share, mean: F.pow(share - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    # There are at most k means, which bounds the broadcast.
-    placed = clustered.join(F.broadcast(means), "profile")
-    return placed.select("deputado_id", "total", "profile", distance.alias("distance"))
+def _vectors(spent: DataFrame, axes: list[str]) -> DataFrame:
+    """Per deputy the ``total`` and, as ``features``, the shares of all other categories and of each of ``axes``."""
+    shares = ", ".join(f"sum(if(axis = {axis}, amount, 0)) / sum(amount)" for axis in range(len(axes) + 1))
+    return checkpoint(
+        spent.withColumns({"axis": F.array_position(F.lit(axes), F.col("category")), "amount": F.expr("double(spent)")})
+        .groupBy("deputado_id")
+        .agg(total("spent").alias("total"), array_to_vector(F.expr(f"array({shares})")).alias("features"))
+    )
 
 
-def _best_model(deputies: DataFrame, k: int, seed: int) -> KMeansModel:
+def _with_profile(deputies: DataFrame, k: int) -> DataFrame:
     """The tightest clustering from several starts, since one alone can settle on poor groups."""
     settings = {"k": k, "maxIter": 100, "tol": _TOLERANCE, "predictionCol": "profile"}
-    fits = {start: partial(KMeans(seed=start, **settings).fit, deputies) for start in range(seed, seed + _STARTS)}
-    return min(run_together(deputies.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)
+    fits = {seed: partial(KMeans(seed=seed, **settings).fit, deputies) for seed in range(_STARTS)}
+    best = min(run_together(deputies.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)
+    return checkpoint(best.transform(deputies).drop("features"))
+
+
+def _with_distance(deputies: DataFrame, spent: DataFrame) -> DataFrame:
+    """A squared distance is the mean's squared length, corrected for the categories that the deputy has."""
+    share, mean = ratio(F.col("spent"), F.col("total")), F.col("mean")
+    shares = join_on(spent, deputies, "deputado_id")
+    means = spool(
+        shares.groupBy("profile", "category")
+        .agg(F.sum(share).alias("shares"))
+        .transform(join_on, deputies.groupBy("profile").count(), "profile")
+        .selectExpr("profile", "category", "shares / count AS mean")
+    )
+    lengths = means.groupBy("profile").agg(F.sum(mean * mean).alias("squared_length"))
+    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0)))
+    return (
+        join_on(shares, means, ["profile", "category"])
+        .groupBy("deputado_id", "total", "profile")
+        .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
+        .transform(join_on, lengths, "profile")
+        .select("deputado_id", "total", "profile", distance.alias("distance"))
+    )

@@ -1,16 +1,19 @@
-"""An exact set-similarity join by prefix filtering (Bayardo et al. 2007, Xiao et al. 2008)."""
+"""An exact set-similarity join by prefix filtering (Bayardo et al. 2007, Wang et al. 2012)."""
 
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.frames import union_all
 from erario.operators.joins import join_on
 from erario.operators.ordered import numbered_within
 from erario.workspace import spool
 
+CROWD = 500
 
-def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
+
+def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1, crowd: int = CROWD) -> DataFrame:
     """The pairs of sets with a Jaccard similarity of at least ``min_jaccard``.
 
     ``members`` has the columns ``owner`` and ``item``. The result has ``owner_a`` below
@@ -22,7 +25,7 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
     members = spool(members.select("owner", "item").distinct())
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        _candidates(members, threshold, min_size)
+        _candidates(_signatures(members, threshold, min_size, crowd), threshold)
         .transform(join_on, members.withColumnRenamed("owner", "owner_a"), "owner_a")
         .transform(join_on, members.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"], "left_semi")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
@@ -37,25 +40,37 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
     )
 
 
-def _candidates(members: DataFrame, threshold: Column, min_size: int) -> DataFrame:
-    """The pairs that could be similar enough, with the smaller set as ``owner_a``.
+def _signatures(members: DataFrame, threshold: Column, min_size: int, crowd: int) -> DataFrame:
+    """Per set, the items that can be its first in common with a similar set, and how many are ``left`` from there.
 
     Each set is ordered from its rarest item to its most popular. Two sets share at most the items
-    from their first common one onward, so that one must come early in both. Popular items come
-    last and pair nobody, unless the sets consist of little else and are alike for that reason.
+    from their first common one onward, so that one must come early in both, and popular items
+    seldom do. Where an item of more than ``crowd`` sets does, these are split by the ``second``
+    common item, which must come nearly as early.
     """
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     popularity = members.groupBy("item").agg(F.count("*").alias("owners")).where(F.col("owners") > 1)
     shareable = join_on(join_on(members, sizes, "owner"), popularity, "item")
     ordered = numbered_within(shareable, ["owner"], [F.desc("owners"), "item"], "left")
-    prefixes = spool(ordered.where(F.col("left") >= threshold * F.col("size")))
+    left, needed, crowded = F.col("left"), threshold * F.col("size"), F.col("owners") > crowd
+    early = spool(ordered.where(left + 1 >= needed))
+
+    seconds = early.where(crowded).selectExpr("owner", "item AS second", "left + 1 AS left_with_first")
+    split = join_on(early.where(crowded), seconds, "owner").where(F.col("left_with_first") <= left)
+    whole = early.where(~crowded | (needed <= 1))
+    return union_all([whole, split.withColumn("left", F.col("left_with_first"))]).where(left >= needed)
+
+
+def _candidates(signatures: DataFrame, threshold: Column) -> DataFrame:
+    """The pairs with a common signature and enough items left after it, with the smaller set as ``owner_a``."""
 
     def side(suffix: str) -> DataFrame:
-        return prefixes.select("item", *(F.col(name).alias(name + suffix) for name in ("owner", "size", "left")))
+        own = (f"{name} AS {name}_{suffix}" for name in ("owner", "size", "left"))
+        return signatures.selectExpr("item", "second", *own)
 
-    smaller = side("_a").where(F.col("left_a") * (1 + threshold) >= 2 * threshold * F.col("size_a"))
+    smaller = side("a").where(F.col("left_a") * (1 + threshold) >= 2 * threshold * F.col("size_a"))
     return (
-        join_on(smaller, side("_b"), "item")
+        join_on(smaller, side("b"), ["item", "second"])
         .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
         .where(F.least("left_a", "left_b") * (1 + threshold) >= threshold * (F.col("size_a") + F.col("size_b")))
         .select("owner_a", "owner_b", "size_a", "size_b")

@@ -9,6 +9,7 @@ import pytest
 
 from erario.models.category import CategoryModel
 from erario.models.disallowance import DisallowanceModel
+from erario.models.profiles import MAX_AXES, spending_profiles
 from erario.queries import learned
 from erario.queries.inputs import Inputs
 from erario.sources.lake import Lake
@@ -68,8 +69,10 @@ def test_an_expense_without_any_trait_is_still_scored(spark, tmp_path, history):
     assert rows_of(learned.learn_expense_category(spark, data_dir), "predicted") == [("HOTEL" if history else None,)]
 
 
-def test_profiles_are_tight_and_settled(spark, data_dir, expenses):
-    found = learned.learn_spending_profiles(spark, data_dir).toPandas().set_index("deputado_id").sort_index()
+@pytest.mark.parametrize("max_axes", [MAX_AXES, 15])
+def test_profiles_are_tight_and_settled(spark, data_dir, expenses, max_axes):
+    profiles = spending_profiles(Inputs(spark, data_dir).expenses(), max_axes=max_axes)
+    found = profiles.toPandas().set_index("deputado_id").sort_index()
 
     spent = expenses.astype({"valor_liquido": float}).fillna({"tipo_despesa": ""}).query("valor_liquido > 0")
     totals = spent.pivot_table("valor_liquido", "deputado_id", "tipo_despesa", "sum", fill_value=0)

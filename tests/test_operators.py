@@ -16,7 +16,7 @@ from erario.operators.intervals import join_covering
 from erario.operators.joins import join_containing, join_on
 from erario.operators.ordered import OrderedGroups, numbered, numbered_within
 from erario.operators.ranking import firsts_among, keep_first, top_rows
-from erario.operators.similarity import similar_sets
+from erario.operators.similarity import CROWD, similar_sets
 from tests.support import assert_same_table, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -149,15 +149,16 @@ def test_clipping_equals_the_plain_loop_wherever_bands_end(spark, band_size):
         assert row.deviation == (pytest.approx(float(statistics.stdev(left))) if len(left) > 1 else None)
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 1])
-def test_similar_sets_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize("crowd", [CROWD, 30])
+@pytest.mark.parametrize("threshold", [0.2, 0.3, 0.5, 1])
+def test_similar_sets_misses_no_pair_whether_or_not_items_are_crowded(spark, threshold, crowd):
     random = Random(0)
     sets = [{0, *random.sample(range(12), random.randint(0, 9))} for _ in range(80)]
     sets += [sets[0], {0, 100, 101}, {0, 100, 102}]
     pairs = [(owner, item) for owner, items in enumerate(sets) for item in items]
     members = spark.createDataFrame(pairs * 2, "owner int, item int")
 
-    assert rows_of(similar_sets(members, threshold, min_size=3)) == [
+    assert rows_of(similar_sets(members, threshold, min_size=3, crowd=crowd)) == [
         (a, b, len(left & right), len(left & right) / len(left | right))
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
         if min(len(left), len(right)) >= 3 and len(left & right) / len(left | right) >= threshold
