@@ -1,8 +1,8 @@
-"""Numbering and running values in a given order, without a task that sees a whole group.
+"""Numbering and running values in a given order, without a task that sees a hot group whole.
 
-A window sends each group to one task, and a window without keys sends everything there. Here
-the rows are range-partitioned on keys and order together, which cuts a large group into slices.
-Every slice is processed alone and then corrected by a summary of the slices before it.
+A window sends each group to one task, and a window without keys sends everything there. Here such
+rows are range-partitioned on keys and order together, which cuts a hot group into slices. Every
+slice is processed alone and then corrected by a summary of the slices before it.
 
 The sliced rows are checkpointed: range bounds are sampled, so slices computed twice could differ.
 The order should have no ties if results are to be the same in every run.
@@ -11,15 +11,18 @@ The order should have no ties if results are to be the same in every run.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.joins import join_on
-from erario.workspace import checkpoint
+from erario.workspace import checkpoint, spool
+
+# A group of up to this many rows is never worth slicing, whatever its share of the table.
+_NEVER_HOT = 1_000
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -43,49 +46,79 @@ def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return OrderedGroups.of(rows, keys, order).with_running_total(name, F.lit(1)).rows
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``keys`` of the groups that outweigh an average shuffle partition, if there are any.
+
+    There are fewer of these than partitions, so they can always be broadcast.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    all_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
+    limit = max(_NEVER_HOT, all_rows / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return F.broadcast(spool(sizes.where(F.col("_size") > limit).select(*keys))) if largest > limit else None
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of ordered rows, to which running columns can be added one after another."""
+    """Groups of ordered rows, to which running columns can be added one after another.
+
+    The ``ordinary`` groups go through a plain window. Only the ``hot`` ones, if any, are sliced.
+    """
 
-    sliced: DataFrame
     keys: Sequence[str]
+    order: Sequence[Column | str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        return cls(_sliced(rows, [*keys, *order]), keys)
+        rows = checkpoint(rows)
+        hot_keys = _hot_keys(rows, keys)
+        if hot_keys is None:
+            return cls(keys, order, rows)
+        hot = _sliced(join_on(rows, hot_keys, keys, "left_semi"), [*keys, *order])
+        return cls(keys, order, join_on(rows, hot_keys, keys, "left_anti"), hot)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice", "_row")
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop("_slice", "_row"))
 
     def with_running_total(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of ``value``, which must not be null, up to and including each row."""
-        in_slice = F.sum(value).over(self._frame(Window.currentRow))
-        return self._with_carry(name, F.sum(value), F.sum, in_slice + F.coalesce("_carry", F.lit(0)))
+        summed = self._with_window(name, F.sum(value), Window.currentRow)
+        return summed._with_carry(name, F.sum(value), F.sum, F.col(name) + F.coalesce("_carry", F.lit(0)))
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` among the rows before each row."""
         last_known = partial(F.last, ignorenulls=True)
-        in_slice = last_known(value).over(self._frame(-1))
+        filled = self._with_window(name, last_known(value), -1)
         summary = F.max_by(value, F.when(value.isNotNull(), F.col("_row")))
-        return self._with_carry(name, summary, last_known, F.coalesce(in_slice, "_carry"))
+        return filled._with_carry(name, summary, last_known, F.coalesce(name, "_carry"))
+
+    def _with_window(self, name: str, aggregate: Column, end: int) -> OrderedGroups:
+        """Add ``aggregate`` from the start of an ordinary group, or of a slice, to the row offset ``end``."""
+
+        def within(rows: DataFrame, *part: str) -> DataFrame:
+            so_far = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, end)
+            return rows.withColumn(name, aggregate.over(so_far))
 
-    def _frame(self, end: int) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, end)
+        hot = None if self.hot is None else within(self.hot, *self.keys, "_slice")
+        return replace(self, ordinary=within(self.ordinary, *self.keys), hot=hot)
 
     def _with_carry(self, name: str, summary: Column, fold: Callable[[str], Column], result: Column) -> OrderedGroups:
-        """Add ``result``, which may read ``_carry``: the ``summary`` of the group's earlier slices, folded.
+        """In hot groups make ``name`` the ``result``, whose ``_carry`` is the folded ``summary`` of earlier slices.
 
         Only the first group of a slice can have begun in an earlier one, so there is at most one
         carry per partition. That bounds the broadcast.
         """
+        if self.hot is None:
+            return self
         part = [*self.keys, "_slice"]
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            self.sliced.groupBy(*part)
+            self.hot.groupBy(*part)
             .agg(summary.alias("_summary"))
             .select(*part, fold("_summary").over(earlier).alias("_carry"))
             .where(F.col("_carry").isNotNull())
         )
-        carried = join_on(self.sliced, F.broadcast(carries), part, "left")
-        return OrderedGroups(carried.withColumn(name, result).drop("_carry"), self.keys)
+        carried = join_on(self.hot, F.broadcast(carries), part, "left")
+        return replace(self, hot=carried.withColumn(name, result).drop("_carry"))

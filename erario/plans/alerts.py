@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from string import Formatter
@@ -103,7 +103,10 @@ PUNISHED_SUPPLIER = Rule(
     description="Fornecedor consta no CNEP (empresas punidas)",
     summary="{fornecedor} - CNEP ({tipo_sancao})",
 )
-RULES = (CONCENTRATION, OUTLIER, RECENT_SUPPLIER, CAPITAL_MISMATCH, BARRED_SUPPLIER, PUNISHED_SUPPLIER)
+SPENDING_RULES = (CONCENTRATION, OUTLIER)
+COMPANY_RULES = (RECENT_SUPPLIER, CAPITAL_MISMATCH)
+SANCTION_RULES = (BARRED_SUPPLIER, PUNISHED_SUPPLIER)
+RULES = (*SPENDING_RULES, *COMPANY_RULES, *SANCTION_RULES)
 
 
 @dataclass(frozen=True)
@@ -139,18 +142,8 @@ def findings(evidence: Evidence) -> DataFrame:
 
     Nothing is merged, so one supplier may alert under several codes.
     """
-    expenses, deputies = evidence.expenses, evidence.deputies
-    payments = rules.company_payments(expenses, evidence.companies)
-    recent, overpaid = rules.is_recent(), rules.exceeds_capital()
-    company_codes = F.array(F.when(recent, RECENT_SUPPLIER.code), F.when(overpaid, CAPITAL_MISMATCH.code))
-    listed = spending.paid_to(expenses, evidence.sanctions)
-    found = [
-        rules.supplier_concentration(evidence.spending, deputies).withColumn("code", F.lit(CONCENTRATION.code)),
-        rules.outlier_invoices(expenses, evidence.baseline, deputies).withColumn("code", F.lit(OUTLIER.code)),
-        payments.where(recent | overpaid).withColumn("code", F.explode(F.array_compact(company_codes))),
-        rules.sanctioned_suppliers(listed, evidence.sanctions).withColumn("code", sanction_code()),
-    ]
-    return union_all(found).withColumn("score", _by_rule(lambda rule: F.lit(rule.score)))
+    found = union_all(find(evidence) for find in (_spending_findings, _company_findings, _sanction_findings))
+    return found.withColumn("score", _by_rule(RULES, lambda rule: F.lit(rule.score)))
 
 
 def all_alerts(evidence: Evidence) -> DataFrame:
@@ -158,32 +151,57 @@ def all_alerts(evidence: Evidence) -> DataFrame:
 
     The two spending rules name a supplier as all reports do, the others as the deputy's invoices do.
     """
-    found = findings(evidence).withColumnRenamed("fornecedor", "as_invoiced")
-    name = F.when(F.col("code").isin(CONCENTRATION.code, OUTLIER.code), F.col("fornecedor"))
-    return (
-        spending.with_supplier_name(found, evidence.supplier_names)
-        .withColumn("fornecedor", name.otherwise(F.col("as_invoiced")))
-        .select("deputado_id", "code", "cnpj_cpf", "fornecedor", "cod_documento", "score", *_descriptions())
+    no_document = F.lit(None).cast("bigint")
+    families = {
+        SPENDING_RULES: spending.with_supplier_name(_spending_findings(evidence), evidence.supplier_names),
+        COMPANY_RULES: _company_findings(evidence).withColumn("cod_documento", no_document),
+        SANCTION_RULES: _sanction_findings(evidence).withColumn("cod_documento", no_document),
+    }
+    return union_all(
+        found.select("deputado_id", "code", "cnpj_cpf", "fornecedor", "cod_documento", *_descriptions(family))
+        for family, found in families.items()
     )
 
 
+def _spending_findings(evidence: Evidence) -> DataFrame:
+    found = {
+        CONCENTRATION: rules.supplier_concentration(evidence.spending, evidence.deputies),
+        OUTLIER: rules.outlier_invoices(evidence.expenses, evidence.baseline, evidence.deputies),
+    }
+    return union_all(rows.withColumn("code", F.lit(rule.code)) for rule, rows in found.items())
+
+
+def _company_findings(evidence: Evidence) -> DataFrame:
+    """Both company rules judge the same payments, so one row of these can give two findings."""
+    recent, overpaid = rules.is_recent(), rules.exceeds_capital()
+    codes = F.array(F.when(recent, RECENT_SUPPLIER.code), F.when(overpaid, CAPITAL_MISMATCH.code))
+    payments = rules.company_payments(evidence.expenses, evidence.companies)
+    return payments.where(recent | overpaid).withColumn("code", F.explode(F.array_compact(codes)))
+
+
+def _sanction_findings(evidence: Evidence) -> DataFrame:
+    listed = spending.paid_to(evidence.expenses, evidence.sanctions)
+    return rules.sanctioned_suppliers(listed, evidence.sanctions).withColumn("code", sanction_code())
+
+
 @cache
-def _descriptions() -> tuple[Column, ...]:
+def _descriptions(family: tuple[Rule, ...]) -> tuple[Column, ...]:
     def details(rule: Rule) -> Column:
         return F.to_json(F.struct(*rule.key, *rule.details), {"ignoreNullFields": "false"})
 
     return (
-        _by_rule(lambda rule: F.col(rule.measure).cast("double")).alias("measure"),
-        _by_rule(lambda rule: _filled(rule.description)).alias("descricao"),
-        _by_rule(lambda rule: _filled(rule.summary)).alias("detalhe"),
-        _by_rule(details).alias("details"),
+        _by_rule(family, lambda rule: F.lit(rule.score)).alias("score"),
+        _by_rule(family, lambda rule: F.col(rule.measure).cast("double")).alias("measure"),
+        _by_rule(family, lambda rule: _filled(rule.description)).alias("descricao"),
+        _by_rule(family, lambda rule: _filled(rule.summary)).alias("detalhe"),
+        _by_rule(family, details).alias("details"),
     )
 
 
-def _by_rule(value: Callable[[Rule], Column]) -> Column:
-    """The ``value`` for the rule that a row's ``code`` names."""
+def _by_rule(family: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
+    """The ``value`` for the rule of ``family`` that a row's ``code`` names."""
     code = F.col("code")
-    return F.coalesce(*(F.when(code == rule.code, value(rule)) for rule in RULES))
+    return F.coalesce(*(F.when(code == rule.code, value(rule)) for rule in family))
 
 
 def _filled(template: str) -> Column:

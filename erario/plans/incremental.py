@@ -21,7 +21,7 @@ def upsert_expenses(lake: Lake, records: DataFrame) -> DataFrame:
     its ``merge_action``: inserted, updated or kept.
     """
     before = silver.EXPENSES.read(lake)
-    changes = silver.EXPENSES.stored(lake).keep_first(silver.EXPENSES.typed(records), [F.desc("seq")])
+    changes = silver.EXPENSES.stored(lake).keep_last(silver.EXPENSES.typed(records), ["seq"])
     updated = spool(changes.where(F.col("sign") < 0).select("cod_documento"))
     kept = join_on(before, updated, "cod_documento", "left_anti").withColumn("merge_action", F.lit("kept"))
     added = changes.where(F.col("sign") > 0).drop("sign")

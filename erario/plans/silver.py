@@ -63,7 +63,7 @@ class SilverTable:
 
     def stored(self, lake: Lake) -> KeyedTable:
         """The stored table, to merge records into."""
-        return KeyedTable(lake.table(self.location), self.keys)
+        return KeyedTable(lake.table(self.location), self.keys, withdrawn_columns=["seq"])
 
     def exists(self, lake: Lake) -> bool:
         return lake.table(self.location).exists()

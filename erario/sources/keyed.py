@@ -3,13 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import gt, lt, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from erario.operators.frames import union_all
 from erario.operators.joins import join_on
 from erario.operators.ranking import keep_first
 from erario.sources.lake import Table, Write
@@ -45,11 +44,15 @@ class KeyedTable:
     returns these changes for the next table to build on. If its ``label`` is stored already, as
     after a restart, it only returns the stored changes. After ``max_updates`` the table is
     written in full again.
+
+    A wide table can name the ``withdrawn_columns`` that anyone needs of a replaced row, besides its
+    keys. :meth:`keep_first` and :meth:`keep_last` then read no others from the stored rows.
     """
 
     table: Table
     keys: Sequence[str]
     max_updates: int = 64
+    withdrawn_columns: Sequence[str] | None = None
 
     def current(self, scope: DataFrame | None = None) -> DataFrame:
         """The present rows, or only those that match ``scope`` in the key columns it has."""
@@ -69,47 +72,67 @@ class KeyedTable:
         return self.current(None if everything_is_new else changes.select(*group))
 
     def keep_first(self, rows: DataFrame, order: Sequence[Column | str], label: str | None = None) -> DataFrame:
-        """Merge ``rows`` in, so that each key keeps its first row in ``order`` among all ever seen."""
-
-        def merge(*tables: DataFrame) -> DataFrame:
-            return keep_first(union_all(tables), self.keys, order)
+        """Merge ``rows`` in, so that each key keeps the row with the lowest values of ``order`` ever seen."""
+        return self._upsert(rows, order, F.asc, lt, label)
 
-        return self._update(rows, rows.select(*self.keys), merge, label)
+    def keep_last(self, rows: DataFrame, order: Sequence[Column | str], label: str | None = None) -> DataFrame:
+        """Merge ``rows`` in, so that each key keeps the row with the highest values of ``order`` ever seen."""
+        return self._upsert(rows, order, F.desc, gt, label)
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the other columns of ``rows`` to the running sums of their keys."""
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in self.keys]
 
-        def merge(*tables: DataFrame) -> DataFrame:
-            return union_all(tables).groupBy(*self.keys).agg(*sums)
+        def changes() -> DataFrame:
+            before = spool(self.current(rows.select(*self.keys)))
+            return _difference(before, rows.unionByName(before).groupBy(*self.keys).agg(*sums))
 
-        return self._update(rows, rows.select(*self.keys), merge, label)
+        return self._update(rows.groupBy(*self.keys).agg(*sums), changes, label)
 
     def replace(self, rows: DataFrame, scope: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the only ones that match ``scope``."""
-        return self._update(rows, scope, lambda new, *stored: new, label)
-
-    def _update(
-        self, rows: DataFrame, scope: DataFrame, merge: Callable[..., DataFrame], label: str | None
+        return self._update(rows, lambda: _difference(self.current(scope), rows), label)
+
+    def _upsert(
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        direction: Callable[[Column | str], Column],
+        beats: Callable[[Column, Column], Column],
+        label: str | None,
     ) -> DataFrame:
+        """Insert the best of ``rows`` for a new key, and let it replace a stored row that it ``beats``."""
+        arrived, rank = keep_first(rows, self.keys, [*map(direction, order)]), F.struct(*order)
+        kept = rows.columns if self.withdrawn_columns is None else [*self.keys, *self.withdrawn_columns]
+
+        def signed_row(columns: Sequence[str], sign: int) -> Column:
+            fields = (name if name in columns else F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes)
+            return F.struct(*fields, F.lit(sign).alias("sign"))
+
+        def changes() -> DataFrame:
+            matched = self.current(rows.select(*self.keys))
+            stored = spool(matched.select(*self.keys, rank.alias("_rank"), signed_row(kept, -1).alias("_stored")))
+            return (
+                join_on(arrived, stored, self.keys, "left")
+                .where(F.isnull("_stored") | beats(rank, F.col("_rank")))
+                .select(F.inline(F.array("_stored", signed_row(rows.columns, 1))))
+                .where(F.isnotnull("sign"))
+            )
+
+        return self._update(arrived, changes, label)
+
+    def _update(self, first_rows: DataFrame, changes: Callable[[], DataFrame], label: str | None) -> DataFrame:
+        """Start the table with ``first_rows``, or else append the ``changes``."""
         writes = self.table.writes()
         for write in writes:
             if write.label == label:
                 return self._changes(write)
         if not writes:
-            return _signed(self.table.replace(merge(rows).sortWithinPartitions(*self.keys), label), 1)
+            return _signed(self.table.replace(first_rows.sortWithinPartitions(*self.keys), label), 1)
         if len(writes) > self.max_updates:
             self.table.replace(self.current().orderBy(*self.keys))
-
-        before = spool(self.current(scope))
-        changes = (
-            _signed(merge(rows, before), 1)
-            .unionByName(_signed(before, -1))
-            .groupBy(*before.columns)
-            .agg(F.sum("sign").cast("int").alias("sign"), F.lit(writes[-1].number).alias("update"))
-            .where(F.col("sign") != 0)
-        )
-        return self.table.append(changes.sortWithinPartitions(*self.keys), label).drop("update")
+        update = changes().withColumn("update", F.lit(writes[-1].number))
+        return self.table.append(update.sortWithinPartitions(*self.keys), label).drop("update")
 
     def _changes(self, write: Write) -> DataFrame:
         rows = self.table.read([write])
@@ -118,3 +141,14 @@ class KeyedTable:
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
+
+
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of the two has, with the ``sign`` that leads from ``before`` to ``after``."""
+    return (
+        _signed(after, 1)
+        .unionByName(_signed(before, -1))
+        .groupBy(*before.columns)
+        .agg(F.sum("sign").cast("int").alias("sign"))
+        .where(F.col("sign") != 0)
+    )

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        # The tables are tiny, so large memory pages and the optimizing compiler would cost more than they save.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -65,6 +65,18 @@ def test_a_merge_writes_and_returns_only_what_changes(lake, pairs):
     assert rows_of(table.current()) == [(1, 5), (2, 5), (3, 9), (None, 4)]
 
 
+def test_a_wide_table_withdraws_rows_by_key_and_version_alone(spark, lake):
+    def versions(*rows: tuple):
+        return spark.createDataFrame(rows, "key bigint, version bigint, text string")
+
+    table = KeyedTable(lake.table("texts"), ["key"], withdrawn_columns=["version"])
+    table.keep_last(versions((1, 1, "old"), (2, 5, "newest"), (None, 1, "same")), ["version"])
+    changes = table.keep_last(versions((1, 2, "passed"), (1, 3, "new"), (2, 4, "late"), (None, 1, "same")), ["version"])
+
+    assert rows_of(changes) == [(1, 1, None, -1), (1, 3, "new", 1)]
+    assert rows_of(table.current()) == [(1, 3, "new"), (2, 5, "newest"), (None, 1, "same")]
+
+
 def test_sums_survive_repeated_batches_and_compaction(lake, pairs):
     table = KeyedTable(lake.table("pairs"), ["key"], max_updates=2)
     for batch in range(5):

@@ -57,6 +57,12 @@ def test_running_columns_equal_those_of_a_plain_window(lopsided):
     assert_same_table(running.rows, lopsided.withColumns({"so_far": F.sum("seq").over(window), "before": earlier}))
 
 
+def test_only_hot_groups_are_sliced(lopsided):
+    assert rows_of(OrderedGroups.of(lopsided, ["key"], ["seq"]).hot.select("key").distinct()) == [(None,)]
+    even = numbered_within(lopsided.dropna(subset="key"), ["key"], ["seq"], "place")
+    assert plan_of(even).count("Exchange") == 1
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(lopsided):
     rows = numbered_within(lopsided, ["key"], ["seq"], "place")
     plain = F.row_number().over(Window.partitionBy("key").orderBy("seq")).cast("bigint")
