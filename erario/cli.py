@@ -33,6 +33,8 @@ _SHARED_PARAMETERS = ("spark", "data_dir", "lake_dir", "run_id")
 def _ingest(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
     """Validate the HTTP responses of one source and land the sound ones in the bronze layer."""
     responses = inputs.raw.responses()
+    if options.subjects:
+        responses = ingest.responses_about(responses, options.subjects)
     if options.source == "suppliers":
         return {"outcomes": ingest.ingest_suppliers(silver.EXPENSES.read(lake), responses, lake.bronze)}
     return {"outcomes": _LANDINGS[options.source](responses, lake.bronze)}
@@ -54,19 +56,14 @@ def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Res
         investigation.silver_from_records(lake, inputs.raw)
     elif not investigation.has_layers(lake):
         raise SystemExit(f"{lake.root} holds no finished layers: start from responses or records")
-    if not options.deputies:
+    if not options.deputies and options.year is None:
         verdicts = investigation.investigate_all(lake, inputs.sanctions())
         return {"verdicts": verdicts.orderBy("score_total", ascending=False)}
 
     if options.start != "lake":
         gold.build_from_silver(lake)
-    terms, deputies = lookups.as_terms(lake.spark, options.deputies), gold.DEPUTY.read(lake)
-    subjects = investigation.resolve_subjects(terms, deputies)
-    evidence = investigation.stored_evidence(lake, inputs.sanctions(), subjects)
-    # Other deputies may be asked for under the same run id, so their report is always written anew.
-    sections = investigation.write_report(Lake(lake.spark, lake.root), evidence, "inquiry")
-    matches = lookups.deputy_candidates(terms, deputies)
-    results = {"terms": terms.join(subjects, "watch_id"), "matches": matches, **sections}
+    terms = lookups.as_terms(lake.spark, options.deputies) if options.deputies else None
+    results = investigation.write_inquiry(lake, inputs.sanctions(), terms, options.year)
     return {name: _in_reading_order(rows) for name, rows in results.items()}
 
 
@@ -82,7 +79,8 @@ def _check_servant(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> R
 def _check_contracts(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
     """List the contracts of agencies, once per number."""
     records = registers.contract_records(inputs.raw.contracts())
-    contracts = lookups.filter_contracts(records, lookups.as_terms(lake.spark, options.agencies))
+    agencies = lookups.as_terms(lake.spark, options.agencies)
+    contracts = lookups.filter_contracts(records, agencies, options.since, options.until, options.contractor)
     return {"contracts": lookups.contract_listing(contracts)}
 
 
@@ -123,13 +121,25 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest).add_argument("source", choices=[*_LANDINGS, "suppliers"])
+    landing = command("ingest", _ingest)
+    landing.add_argument("source", choices=[*_LANDINGS, "suppliers"])
+    landing.add_argument("subjects", nargs="*", help="only these legislatures, deputy ids, authors or company ids")
+
     command("transform", _transform).add_argument("layer", choices=["silver", "gold"])
+
     investigate = command("investigate", _investigate)
     investigate.add_argument("deputies", nargs="*", metavar="ID_OR_NAME")
     investigate.add_argument("--from", dest="start", choices=["responses", "records", "lake"], default="records")
+    investigate.add_argument("--year", type=int, help="judge only the expenses charged to this year")
+
     command("check-servant", _check_servant).add_argument("cpfs", nargs="+", metavar="CPF")
-    command("check-contracts", _check_contracts).add_argument("agencies", nargs="+", metavar="AGENCY")
+
+    contracts = command("check-contracts", _check_contracts)
+    contracts.add_argument("agencies", nargs="+", metavar="AGENCY")
+    contracts.add_argument("--since", type=date.fromisoformat, help="the first day of signing")
+    contracts.add_argument("--until", type=date.fromisoformat, help="the last day of signing")
+    contracts.add_argument("--contractor", help="a CNPJ or CPF, with or without punctuation")
+
     command("sql", _sql).add_argument("statement")
     _add_queries(command("query", _query))
     return parser

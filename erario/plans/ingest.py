@@ -5,7 +5,7 @@ not stop the others.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from erario.functions import json
 from erario.functions.ids import is_company_id
 from erario.functions.text import blank_to_null
 from erario.operators.ranking import keep_first
-from erario.sources import bronze, paging
+from erario.sources import bronze, connectors, paging
 from erario.sources.connectors import AMENDMENTS, COMPANIES, DEPUTIES, EXPENSES, WHOLE, Connector, record_count
 from erario.workspace import checkpoint, spool
 
@@ -24,6 +24,12 @@ DEPUTY_PAGE_ATTEMPTS = 3
 PAGES_PER_DOCUMENT = 200
 
 
+def responses_about(responses: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """The responses to requests for some deputies' expenses, or for some legislatures, authors or companies."""
+    deputy = F.when(F.col("connector") == EXPENSES.name, F.col("deputado_id").cast("string"))
+    return responses.where(deputy.otherwise(F.col("termo")).isin(*subjects))
+
+
 def ingest_expenses(responses: DataFrame, bronze_root: str) -> DataFrame:
     """Land the complete expense requests, adding to each record the deputy that the source leaves out."""
 
@@ -85,6 +91,23 @@ def ingest_suppliers(expenses: DataFrame, responses: DataFrame, bronze_root: str
     return found.select("cnpj", outcome.alias("outcome"), "lookups", "valid.razao_social")
 
 
+def source_health(responses: DataFrame) -> DataFrame:
+    """Per source and UTC day, how its responses ended and how many records the sound ones brought."""
+    status, sound = F.col("http_status"), F.isnotnull("records")
+    return (
+        connectors.read_by_connector(responses, paging.accepted_body())
+        .groupBy("connector", F.col("fetched_at").cast("date").alias("fetch_day"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(status.isNull()).alias("timeouts"),
+            F.count_if(status != paging.HTTP_OK).alias("http_errors"),
+            F.count_if((status == paging.HTTP_OK) & ~sound).alias("malformed"),
+            F.count_if(sound).alias("sound"),
+            F.sum(record_count()).alias("records"),
+        )
+    )
+
+
 def _as_document() -> Column:
     """A response as a document to land, with its body unchanged."""
     return F.struct("fetched_at", F.format_string("%019d", "response_id").alias("name"), F.col("body").alias("content"))

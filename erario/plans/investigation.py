@@ -1,5 +1,6 @@
 """The whole audit: source records to silver, to gold, to alerts and the report."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from erario.sources.lake import Lake
 from erario.sources.raw import RawTables
 from erario.workspace import checkpoint, run_together, spool
 
+log = logging.getLogger(__name__)
+
 
 def silver_from_records(lake: Lake, raw: RawTables, tables: Sequence[silver.SilverTable] = silver.TABLES) -> None:
     """Write the silver layer, or some of its ``tables``, from the raw records."""
@@ -40,20 +43,23 @@ def has_layers(lake: Lake) -> bool:
 
 
 def ensure_layers(lake: Lake, raw: RawTables) -> None:
-    """Unless the layers are finished, write the silver tables that are absent and the star schema."""
+    """Write those of the silver tables that the rules read, and of the star schema, that ``lake`` lacks."""
     if not has_layers(lake):
-        silver_from_records(lake, raw, [table for table in silver.TABLES if not table.exists(lake)])
+        needed = (silver.EXPENSES, silver.DEPUTIES, silver.COMPANIES)
+        silver_from_records(lake, raw, [table for table in needed if not table.exists(lake)])
         gold.build_from_silver(lake)
 
 
-def stored_evidence(lake: Lake, sanctions: DataFrame, subjects: DataFrame | None = None) -> alerts.Evidence:
-    """The evidence in the stored layers, on all deputies or on the ``deputado_id`` values of ``subjects``.
+def stored_evidence(
+    lake: Lake, sanctions: DataFrame, subjects: DataFrame | None = None, year: int | None = None
+) -> alerts.Evidence:
+    """The evidence in the stored layers, or only that on the ``deputado_id`` values of ``subjects`` and one ``year``.
 
-    Subjects are picked before anything is summed. Supplier names and the outlier baseline still
-    come from all expenses, so a deputy gets the same alerts alone as among all others.
+    Expenses are picked before anything is summed. Supplier names and the outlier baseline still
+    come from all of them, so a deputy gets the same alerts alone as among all others.
     """
     all_expenses = silver.EXPENSES.read(lake)
-    expenses, deputies = all_expenses, gold.DEPUTY.read(lake)
+    expenses, deputies = lookups.filter_expenses(all_expenses, year), gold.DEPUTY.read(lake)
     if subjects is not None:
         ids = subjects.select("deputado_id").dropna()
         expenses = spool(join_on(expenses.select(*alerts.RULE_COLUMNS), ids, "deputado_id", "left_semi"))
@@ -85,6 +91,8 @@ def write_report(lake: Lake, evidence: alerts.Evidence, folder: str = "report")
     if silver.AMENDMENTS.exists(lake):
         builders["amendments"] = partial(report.paid_amendments, silver.AMENDMENTS.read(lake), deputies)
     builders["alerts"] = partial(alerts.all_alerts, evidence)
+    for name in sorted({"partners", "amendments"} - builders.keys()):
+        log.warning("%s holds no silver %s: the section is left out", lake.root, name)
 
     sections = run_together(
         lake.spark, {name: partial(lake.publish, f"{folder}/{name}", build) for name, build in builders.items()}
@@ -119,6 +127,24 @@ def resolve_subjects(terms: DataFrame, deputies: DataFrame) -> DataFrame:
     return spool(terms.select("watch_id").join(matches, "watch_id", "left").fillna("not_found", "outcome"))
 
 
+def write_inquiry(
+    lake: Lake, sanctions: DataFrame, terms: DataFrame | None = None, year: int | None = None
+) -> dict[str, DataFrame]:
+    """From the stored layers, write the report on the deputies that ``terms`` stand for, on one ``year``, or both.
+
+    It goes to the folder ``inquiry`` and leaves the report on everything as it is. With ``terms``, the
+    result also tells each one's outcome and the ``matches`` to choose from where it is ambiguous.
+    """
+    subjects, resolution = None, {}
+    if terms is not None:
+        deputies = gold.DEPUTY.read(lake)
+        subjects = resolve_subjects(terms, deputies)
+        resolution = {"terms": terms.join(subjects, "watch_id"), "matches": lookups.deputy_candidates(terms, deputies)}
+    # Another question may be asked under the same run id, so an inquiry is always written anew.
+    anew = Lake(lake.spark, lake.root)
+    return resolution | write_report(anew, stored_evidence(lake, sanctions, subjects, year), "inquiry")
+
+
 def investigate_terms(lake: Lake, sanctions: DataFrame, terms: DataFrame) -> DataFrame:
     """From the stored layers, the verdict on the deputy that each term, an id or a piece of a name, stands for."""
     subjects = resolve_subjects(terms, gold.DEPUTY.read(lake))

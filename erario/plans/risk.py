@@ -1,9 +1,10 @@
-"""From alerts to a risk class per deputy."""
+"""From alerts to a risk class per deputy, and to the parties and suppliers behind them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.plans.alerts import RULES
+from erario.plans.spending import payers
 
 # The risk classes with the highest score of each; the last one has no upper end.
 RISK_CLASSES = {"BAIXO": 3, "MÉDIO": 7, "ALTO": 12, "CRÍTICO": None}
@@ -17,15 +18,23 @@ def risk_class(score: Column) -> Column:
     )
 
 
+def _tallies() -> list[Column]:
+    """Aggregates: the number of alerts under each rule and in all, and their score."""
+    per_rule = [F.count_if(F.col("code") == rule.code).alias(rule.code.lower().replace("-", "_")) for rule in RULES]
+    return [*per_rule, F.count("*").alias("alertas"), F.sum("score").alias("score_total")]
+
+
 def classify(alerts: DataFrame) -> DataFrame:
     """Per deputy with alerts: their number under each rule and in all, their score and its class."""
-    per_rule = [F.count_if(F.col("code") == rule.code).alias(rule.code.lower().replace("-", "_")) for rule in RULES]
-    scores = alerts.groupBy("deputado_id").agg(
-        *per_rule, F.count("*").alias("alertas"), F.sum("score").alias("score_total")
-    )
+    scores = alerts.groupBy("deputado_id").agg(*_tallies())
     return scores.withColumn("classificacao", risk_class(F.col("score_total")))
 
 
+def by_supplier(alerts: DataFrame) -> DataFrame:
+    """Per supplier id with alerts: the deputies they concern, their number under each rule and their score."""
+    return alerts.dropna(subset="cnpj_cpf").groupBy("cnpj_cpf").agg(payers(), *_tallies())
+
+
 def with_risk(deputies: DataFrame, risks: DataFrame) -> DataFrame:
     """Add the alerts, score and class from :func:`classify`: 0, 0 and no class without alerts."""
     verdicts = risks.select("deputado_id", "alertas", "score_total", "classificacao")

@@ -53,15 +53,24 @@ def outlier_invoices(
     )
 
 
+def limits_per(rows: DataFrame, keys: Sequence[str], amount: str, deviations: float) -> DataFrame:
+    """Per group of ``keys``, the ``media``, ``desvio_padrao`` and outlier ``limite`` of its ``amount``."""
+    return rows.groupBy(*keys).agg(outlier_limit(amount, deviations).alias("limit")).select(*keys, "limit.*")
+
+
+def outliers_within(rows: DataFrame, keys: Sequence[str], amount: str, deviations: float) -> DataFrame:
+    """The ``rows`` above the :func:`limits_per` group of ``keys``, with these and their ``z_score``."""
+    return (
+        join_on(rows, limits_per(rows, keys, amount, deviations), keys)
+        .where(F.col(amount) > F.col("limite"))
+        .withColumn("z_score", F.try_divide(F.col(amount) - F.col("media"), F.col("desvio_padrao")))
+    )
+
+
 def outliers_per_deputy(expenses: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """The expenses more than ``deviations`` above the mean of their own deputy's amounts."""
     amounts = expenses.selectExpr("cod_documento", "deputado_id", "valor_liquido AS valor")
-    limits = amounts.groupBy("deputado_id").agg(outlier_limit("valor", deviations).alias("limit"))
-    return (
-        join_on(amounts, limits.select("deputado_id", "limit.*"), "deputado_id")
-        .where(F.col("valor") > F.col("limite"))
-        .withColumn("z_score", F.try_divide(F.col("valor") - F.col("media"), F.col("desvio_padrao")))
-    )
+    return outliers_within(amounts, ["deputado_id"], "valor", deviations)
 
 
 def company_payments(
@@ -97,13 +106,13 @@ def exceeds_capital() -> Column:
     return (capital > 0) & (F.col("total_recebido") > capital)
 
 
-def sanctioned_suppliers(expenses: DataFrame, sanctions: DataFrame) -> DataFrame:
-    """Each deputy's company suppliers that were ever on a sanction list, with their first entry per ``lista``.
+def sanctioned_suppliers(expenses: DataFrame, sanctions: DataFrame, per: Sequence[str] = ("deputado_id",)) -> DataFrame:
+    """The company suppliers that were ever on a sanction list, ``per`` group, with their first entry in each ``lista``.
 
     Few suppliers are listed, so it pays to pass only the expenses :func:`~erario.plans.spending.paid_to` them.
     """
     entries = keep_first(sanctions.where(is_company_id("cnpj_cpf")), ["cnpj_cpf", "lista"])
     details = entries.select("cnpj_cpf", "lista", "tipo_sancao", "data_inicio", "data_fim", "orgao_sancionador")
-    return join_on(by_supplier(expenses, "deputado_id", also=[first_name()]), details, "cnpj_cpf").withColumns(
+    return join_on(by_supplier(expenses, *per, also=[first_name()]), details, "cnpj_cpf").withColumns(
         {"cnpj": F.col("cnpj_cpf"), "total_recebido": or_zero("total_recebido")}
     )

@@ -96,11 +96,14 @@ def alert_capital_mismatch(spark: SparkSession, data_dir: str, lake_dir: str | N
     return alerts.CAPITAL_MISMATCH.table(payments.where(rules.exceeds_capital()))
 
 
+def _paid_to_listed(inputs: Inputs, entries: DataFrame) -> DataFrame:
+    columns = "deputado_id", "valor_liquido", *spending.NAME_COLUMNS
+    return inputs.some_expenses(partial(spending.paid_to, suppliers=entries), *columns)
+
+
 def _listed_suppliers(inputs: Inputs, sanction_list: str) -> DataFrame:
     entries = inputs.sanctions().where(F.col("lista") == sanction_list)
-    columns = "deputado_id", "valor_liquido", *spending.NAME_COLUMNS
-    expenses = inputs.some_expenses(partial(spending.paid_to, suppliers=entries), *columns)
-    return rules.sanctioned_suppliers(expenses, entries)
+    return rules.sanctioned_suppliers(_paid_to_listed(inputs, entries), entries)
 
 
 def alert_ceis_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -148,6 +151,14 @@ def risk_by_party(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     return risk.by_party(evidence.deputies, risk.classify(alerts.findings(evidence)))
 
 
+def risk_by_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Each supplier's alerts over all deputies, per rule and as a score.
+
+    One inquiry into a supplier that alerts for many deputies can settle all their cases.
+    """
+    return risk.by_supplier(alerts.findings(_evidence(spark, data_dir, lake_dir)))
+
+
 def recent_suppliers_overall(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, months: int = rules.MIN_COMPANY_MONTHS
 ) -> DataFrame:
@@ -169,6 +180,14 @@ def capital_mismatch_overall(spark: SparkSession, data_dir: str, lake_dir: str |
     return payments.where(rules.exceeds_capital()).select("cnpj", "razao_social", *alerts.CAPITAL_MISMATCH.details)
 
 
+def sanctioned_suppliers_overall(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """SUP-003 and SUP-004 over all deputies together: what each listed company received in all."""
+    inputs = Inputs(spark, data_dir, lake_dir)
+    entries = inputs.sanctions()
+    found = rules.sanctioned_suppliers(_paid_to_listed(inputs, entries), entries, per=())
+    return found.select("cnpj", alerts.sanction_code().alias("code"), "qtd_notas", *alerts.BARRED_SUPPLIER.details)
+
+
 def outliers_per_deputy(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, deviations: float = DEVIATIONS
 ) -> DataFrame:

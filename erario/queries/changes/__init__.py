@@ -15,6 +15,14 @@ def expense_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.expense_corrections(RawTables(spark, data_dir).expenses())
 
 
+def amendment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amendments whose amount paid has changed since the first fetch, which the silver table keeps.
+
+    Amendments are paid out over time, so ``difference`` is what the report does not show yet.
+    """
+    return history.amendment_corrections(RawTables(spark, data_dir).amendments())
+
+
 def expense_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw against cleaned expenses per year, with the defects that make the rules miss."""
     raw = RawTables(spark, data_dir)

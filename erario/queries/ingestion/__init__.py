@@ -66,6 +66,14 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.missing_pages(RawTables(spark, data_dir).responses())
 
 
+def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's responses per day: timeouts, error statuses, malformed bodies and sound ones.
+
+    A rise in the first two is an outage to fetch again after; in the third, a source that changed its format.
+    """
+    return ingest.source_health(RawTables(spark, data_dir).responses())
+
+
 def validate_bronze_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Whether each landed file has its source's shape, and if not, why it is unusable.
 

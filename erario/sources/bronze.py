@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from erario.functions import json
 from erario.operators.frames import empty, union_all
 from erario.sources import files, schemas
-from erario.sources.connectors import CONNECTORS, Connector, record_count
+from erario.sources.connectors import CONNECTORS, Connector, read_by_connector, record_count
 from erario.workspace import checkpoint, run_together
 
 _PACKED_SCHEMA = "file_path string, content string"
@@ -76,15 +76,12 @@ def _document_path(connector: Connector, below_folder: Column) -> Column:
 def validate(documents: DataFrame) -> DataFrame:
     """Each document's ``verdict`` (valid, wrong_shape or not_json) and its number of ``records``."""
     content = F.col("content")
-    for connector in CONNECTORS:
-        own_content = F.when(F.col("connector") == connector.name, content)
-        documents = connector.shape.read(documents, own_content).withColumnRenamed("records", connector.name)
     verdict = (
         F.when(F.isnotnull("records"), "valid")
         .when(json.as_variant(content).isNotNull(), "wrong_shape")
         .otherwise("not_json")
     )
-    return documents.withColumn("records", F.coalesce(*(connector.name for connector in CONNECTORS))).select(
+    return read_by_connector(documents, content).select(
         "file_path", "connector", verdict.alias("verdict"), record_count().alias("records")
     )
 

@@ -87,3 +87,12 @@ CONNECTORS = (EXPENSES, DEPUTIES, COMPANIES, AMENDMENTS)
 def record_count() -> Column:
     """The number of ``records`` of a row, 0 for an invalid document."""
     return F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint")
+
+
+def read_by_connector(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``records`` to count, which are null unless ``text`` has the shape of the row's ``connector``."""
+    names = [connector.name for connector in CONNECTORS]
+    for connector in CONNECTORS:
+        own_text = F.when(F.col("connector") == connector.name, text)
+        rows = connector.shape.read(rows, own_text).withColumnRenamed("records", connector.name)
+    return rows.withColumn("records", F.coalesce(*names)).drop("document", *names)

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from erario import cli
-from tests.support import cnpj, deputy, envelope, raw_folder, response, rows_of
+from erario.sources import bronze
+from tests.support import cnpj, deputy, envelope, expense, raw_folder, response, rows_of
 
 
 @pytest.fixture
@@ -23,9 +24,10 @@ def erario(spark, tmp_path, lake, capsys):
             response(3, 3, 1, json.dumps(registry), connector="empresas", termo=cnpj(1)),
             response(4, 4, 1, json.dumps(amendments), connector="emendas"),
         ],
+        raw_despesas=[expense(1, 10, deputado_id=5, ano=2023), expense(2, 20, deputado_id=5, ano=2024)],
         raw_deputados=[deputy(5, siglauf="RJ"), deputy(6, siglauf="SP")],
         raw_servidores=[{"cpf": "12345678901", "cargo": "Analista"}],
-        raw_contratos=[{"seq": 1, "codigoorgao": "26000", "objeto": "Limpeza"}],
+        raw_contratos=[{"seq": 1, "codigoorgao": "26000", "objeto": "Limpeza", "dataassinatura": "2024-05-01"}],
     )
 
     def run(*arguments: str) -> str:
@@ -56,9 +58,24 @@ def test_step_by_step_from_responses_to_one_deputys_report(erario, lake):
     assert "Ana Lima Sol 126.00" in answer
 
 
+def test_only_the_named_subjects_are_landed(erario, spark, lake):
+    erario("ingest", "expenses", "2")
+    assert bronze.read_folder(spark, lake.bronze).isEmpty()
+    erario("ingest", "expenses", "2", "1")
+    assert rows_of(bronze.read_folder(spark, lake.bronze), "connector") == [("despesas",)]
+
+
+def test_an_inquiry_into_one_year_leaves_out_the_others(erario, lake, caplog):
+    erario("investigate", "--year", "2023")
+    assert rows_of(lake.table("inquiry/summary").read(), "deputado_id", "total_gasto") == [(5, 10), (6, None)]
+    assert not lake.table("report/summary").exists()
+    assert "holds no silver partners" in caplog.text
+
+
 def test_checks(erario):
     assert "Analista" in erario("check-servant", "123.456.789-01")
     assert "Limpeza" in erario("check-contracts", "26000")
+    assert "Limpeza" not in erario("check-contracts", "26000", "--since", "2024-05-02")
 
 
 def test_a_query_takes_its_parameters_and_writes_its_result(erario, spark, tmp_path):
