@@ -14,7 +14,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import session
-from erario.plans import gold, ingest, investigation, lookups, registers, silver, views
+from erario.plans import gold, ingest, investigation, lookups, registers, silver, upkeep, views
 from erario.queries import catalog
 from erario.queries.inputs import Inputs, open_lake
 from erario.sources import bronze
@@ -90,6 +90,12 @@ def _sql(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
     return {"answer": lake.spark.sql(options.statement)}
 
 
+def _compact(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
+    """Fold merged corrections into the silver tables, and list the folders that no current table needs."""
+    upkeep.compact_silver(lake)
+    return {"superseded": upkeep.superseded_folders(lake)}
+
+
 def _query(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
     """Run one of the ready-made queries. The value 'none' switches an optional filter off."""
     query = catalog.all_queries()[options.query]
@@ -109,7 +115,7 @@ def _value_parser(annotation: type) -> Callable[[str], object]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="erario", description="An audit of public spending on Apache Spark.")
-    parser.add_argument("--data", dest="data_dir", required=True, help="folder of the raw tables")
+    parser.add_argument("--data", dest="data_dir", default=".", help="folder of the raw tables (default: this one)")
     parser.add_argument("--lake", dest="lake_dir", help="folder of the layers; without it nothing is kept")
     parser.add_argument("--run-id", help="a name for this run; a restart under it skips finished tables")
     parser.add_argument("--output", help="a new folder to write the whole results to, as Parquet")
@@ -141,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     contracts.add_argument("--contractor", help="a CNPJ or CPF, with or without punctuation")
 
     command("sql", _sql).add_argument("statement")
+    command("compact", _compact)
     _add_queries(command("query", _query))
     return parser
 
@@ -168,7 +175,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.run in (_transform, _sql, _compact) and not options.lake_dir:
+        parser.error("this command works on a stored lake: name it with --lake")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("erario").setLevel(logging.INFO)
     run(session.start(), options)

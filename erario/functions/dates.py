@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _ISO_DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}"
 _SLASHED_DAY = r"^(\d{2})/(\d{2})/(?!0000)(\d{4})\z"
+_DAY_FIRST, _MONTH_FIRST = "$3-$2-$1", "$3-$1-$2"
 
 
 def iso_date(text: Column) -> Column:
@@ -18,20 +19,21 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(rf"{_ISO_DAY}\z"), text.try_cast("date"))
 
 
-def _slashed_date(text: Column, as_iso: str) -> Column:
+def _slashed_date(text: Column, as_iso: Column | str) -> Column:
     return F.when(text.rlike(_SLASHED_DAY), F.regexp_replace(text, _SLASHED_DAY, as_iso).try_cast("date"))
 
 
 def day_first_date(text: Column) -> Column:
     """The date written as ``dd/MM/yyyy``; null for anything else or an impossible day."""
-    return _slashed_date(text, "$3-$2-$1")
+    return _slashed_date(text, _DAY_FIRST)
 
 
 @cache
 def document_time(column: str) -> Column:
     """The time on an invoice: ISO with an optional time of day, else month first, else day first."""
     text = F.trim(column)
-    slashed = F.coalesce(_slashed_date(text, "$3-$1-$2"), day_first_date(text))
+    # A cast that fails costs an exception, so the first number picks the layout instead of a trial.
+    slashed = _slashed_date(text, F.when(text < "13", _MONTH_FIRST).otherwise(_DAY_FIRST))
     is_iso = text.rlike(_ISO_DAY + r"(T\d{2}:\d{2}:\d{2})?\z")
     return F.when(is_iso, text.try_cast("timestamp_ntz")).otherwise(slashed.cast("timestamp_ntz"))
 

@@ -9,6 +9,8 @@ from erario.operators.frames import union_all
 from erario.operators.joins import join_on
 from erario.workspace import spool
 
+FEW_ROWS = 250_000
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
@@ -26,13 +28,15 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
-def firsts_among(picked: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def firsts_among(picked: DataFrame, rows: DataFrame, keys: Sequence[str], few: int = FEW_ROWS) -> DataFrame:
     """Of some rows ``picked`` from ``rows``, those that arrived first of all ``rows`` with their ``keys``.
 
     Spark cannot move a filter ahead of :func:`keep_first`, since a row that fails it may still come
-    first. Here the filter reaches the scan, and of the other rows only keys and ``seq`` are read.
+    first. Here the filter reaches the scan, and of the other rows only keys and ``seq`` are read. If
+    no more than ``few`` are picked, their keys are broadcast, and rows of other keys are not even shuffled.
     """
-    picked = spool(picked)
-    rivals = join_on(rows.select(*keys, "seq"), picked.select(*keys).distinct(), keys, "left_semi")
+    picked, rivals = spool(picked), rows.select(*keys, "seq")
+    if picked.count() <= few:
+        rivals = join_on(rivals, F.broadcast(picked.select(*keys)), keys, "left_semi")
     contest = union_all([picked.withColumn("_rival", F.lit(False)), rivals.withColumn("_rival", F.lit(True))])
     return keep_first(contest, keys, ["seq", "_rival"]).where(~F.col("_rival")).drop("_rival")

@@ -17,8 +17,8 @@ from erario.workspace import checkpoint, spool
 SPELLING = ["cnpj_cpf", "fornecedor"]
 
 _NAME_ONLY_PREFIX = "nome:"
-# A shorter name is too often one slip away from that of another supplier.
-_WORDS_TO_FORGIVE_A_SLIP = 3
+# A name of fewer words is too often one slip or word away from that of another supplier.
+_LONG_NAME_WORDS = 3
 
 
 def resolve_suppliers(expenses: DataFrame, companies: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def resolve_suppliers(expenses: DataFrame, companies: DataFrame) -> DataFrame:
 
     * ``id``: the id as it stands; ``repaired_id``: without punctuation, or with its zeros back;
     * ``similar_id``: an unregistered id one slip away from the registered company of the same name;
-    * ``name`` and ``similar_name``: no id, but the name, or a long one but for a slip, is one supplier's;
+    * ``name``: no id, but the name is one supplier's;
+    * ``short_name`` and ``similar_name``: it is a long name of one, less its last word or but for a slip;
     * ``name_only``: no id could be found, and the name stands in for it; ``none``: neither is given.
     """
     registry = checkpoint(
@@ -98,22 +99,34 @@ def _correct_ids(spellings: DataFrame, registry: DataFrame, registered_names: Da
 
 
 def _identify_by_name(spellings: DataFrame, known_names: DataFrame) -> DataFrame:
-    owners = checkpoint(_sole_owners(known_names, "name"))
+    owners = checkpoint(_owners_of_names(known_names))
     without_id = spellings.where(F.isnull("supplier_id"))
     unknown = without_id.select("name").dropna().distinct().join(owners, "name", "left_anti")
     named = (
         without_id.withColumn("matched_by", F.lit("none"))
         .transform(_adopt, F.concat(F.lit(_NAME_ONLY_PREFIX), "name"), "name_only")
-        .transform(join_on, _owners_of_similar_names(unknown, owners), "name", "left")
+        .transform(join_on, _owners_of_similar_names(unknown, owners.where("whole")), "name", "left")
         .transform(_adopt, F.col("owner"), "similar_name")
         .drop("owner")
         .transform(join_on, owners, "name", "left")
-        .transform(_adopt, F.col("owner"), "name")
-        .drop("owner")
+        .transform(_adopt, F.col("owner"), F.when(F.col("whole"), "name").otherwise("short_name"))
+        .drop("owner", "whole")
     )
     return spellings.dropna(subset="supplier_id").unionByName(named)
 
 
+def _owners_of_names(known_names: DataFrame) -> DataFrame:
+    """The sole ``owner``, or null, of each name: as a ``whole`` name or, failing that, as a long one cut short."""
+    words = F.size(F.split("name", " "))
+    short = F.when(words >= _LONG_NAME_WORDS, F.regexp_replace("name", r" [^ ]+\z", ""))
+    forms = known_names.select(
+        "supplier_id", F.stack(F.lit(2), "name", F.lit(True), short, F.lit(False)).alias("name", "whole")
+    )
+    whole, supplier = F.bool_or("whole"), F.col("supplier_id")
+    owner = F.when(whole, _sole(F.when(F.col("whole"), supplier))).otherwise(_sole(supplier))
+    return forms.dropna().groupBy("name").agg(owner.alias("owner"), whole.alias("whole"))
+
+
 def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame:
     """For each unknown name, the one ``owner`` of the known names that are one slip away.
 
@@ -124,7 +137,7 @@ def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame
     outlines = F.transform(words, lambda _, gap: F.xxhash64(gap, F.filter(words, lambda _, place: place != gap)))
 
     def with_outline(names: DataFrame) -> DataFrame:
-        return names.where(F.size(words) >= _WORDS_TO_FORGIVE_A_SLIP).withColumn("outline", F.explode(outlines))
+        return names.where(F.size(words) >= _LONG_NAME_WORDS).withColumn("outline", F.explode(outlines))
 
     wanted = spool(with_outline(unknown))
     offered = (
@@ -139,15 +152,20 @@ def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame
 
 def _sole_owners(rows: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the ``owner``: the ``supplier_id`` if all its rows have the same one, else null."""
-    agree = (F.min("supplier_id") == F.max("supplier_id")) & (F.count("supplier_id") == F.count("*"))
-    return rows.groupBy(key).agg(F.when(agree, F.min("supplier_id")).alias("owner"))
+    all_known = F.count("supplier_id") == F.count("*")
+    return rows.groupBy(key).agg(F.when(all_known, _sole(F.col("supplier_id"))).alias("owner"))
+
+
+def _sole(value: Column) -> Column:
+    """Aggregate: the one non-null ``value`` of a group; null if there are several."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
 
 
 def _within_one_slip(left: Column, right: Column) -> Column:
     return F.levenshtein(left, right, 1) >= 0
 
 
-def _adopt(spellings: DataFrame, supplier_id: Column, matched_by: str) -> DataFrame:
+def _adopt(spellings: DataFrame, supplier_id: Column, matched_by: Column | str) -> DataFrame:
     """Take ``supplier_id`` wherever it is not null, and note how it was found."""
     return spellings.withColumns(
         {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from erario.operators.frames import union_all
 from erario.operators.joins import join_on
 from erario.plans import gold, silver
+from erario.sources.keyed import restriction
 from erario.sources.lake import Lake, Table
 from erario.workspace import checkpoint, run_together, spool
 
@@ -38,7 +39,7 @@ def extend_star(lake: Lake, load: int, expenses: DataFrame, deputies: DataFrame)
     fact = lake.table(gold.FACT_LOCATION)
     if fact.has(_label(load)):
         return
-    new_expenses = checkpoint(_not_stored(expenses.select(*gold.EXPENSE_COLUMNS), fact, "cod_documento"))
+    new_expenses = checkpoint(_new_documents(expenses.select(*gold.EXPENSE_COLUMNS), fact))
     sources = {gold.DEPUTY: deputies, gold.SUPPLIER: new_expenses, gold.CATEGORY: new_expenses}
     jobs = {dimension: partial(_extend, lake, load, dimension, source) for dimension, source in sources.items()}
     dimensions = run_together(lake.spark, jobs)
@@ -59,7 +60,9 @@ def _label(load: int) -> str:
 def _extend(lake: Lake, load: int, dimension: gold.Dimension, source: DataFrame) -> DataFrame:
     table = lake.table(dimension.location)
     if not table.has(_label(load)):
-        members = _not_stored(dimension.members(source), table, dimension.natural_key)
+        members = dimension.members(source)
+        if table.exists():
+            members = join_on(members, table.read(), dimension.natural_key, "left_anti")
         table.append(dimension.with_keys(members, _next_key(table, dimension.key)), _label(load))
     return table.read()
 
@@ -68,5 +71,9 @@ def _next_key(table: Table, key: str) -> int:
     return (table.read().agg(F.max(key)).first()[0] or 0) + 1 if table.exists() else 1
 
 
-def _not_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:
-    return join_on(rows, table.read().select(key), key, "left_anti") if table.exists() else rows
+def _new_documents(expenses: DataFrame, fact: Table) -> DataFrame:
+    """The history is first cut down to the codes of this load, so a small load never shuffles it."""
+    if not fact.exists():
+        return expenses
+    in_this_load = restriction(expenses.select("cod_documento"))
+    return join_on(expenses, spool(in_this_load(fact.read().select("cod_documento"))), "cod_documento", "left_anti")

@@ -124,7 +124,7 @@ def _ingest_pages(
         F.min_by(F.struct("deputado_id", "termo", "fetched_at"), "response_id").alias("opening")
     )
     retries = F.sum(F.when(paging.is_wanted(), F.col("attempt") - 1)).alias("retries")
-    requests = checkpoint(paging.request_progress(pages, retries).join(openings, "request_id"))
+    requests = spool(paging.request_progress(pages, retries).join(openings, "request_id"))
     complete_pages = paging.pages_of_complete_requests(pages, requests, "opening")
     bronze.land(_envelopes(complete_pages, amend), bronze_root, connector)
     return requests.withColumnRenamed("complete", "landed").fillna(0, "records")

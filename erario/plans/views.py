@@ -1,7 +1,6 @@
 """The stored tables under their names, for questions that analysts ask in SQL."""
 
 from erario.plans import silver
-from erario.sources import files
 from erario.sources.lake import Lake
 
 
@@ -10,7 +9,5 @@ def register(lake: Lake) -> None:
     for table in silver.TABLES:
         table.read(lake).createOrReplaceTempView(table.name)
     for layer in ("gold", "report"):
-        for name in files.subfolders(lake.spark, f"{lake.root}/{layer}"):
-            stored = lake.table(f"{layer}/{name}")
-            if stored.exists():
-                stored.read().createOrReplaceTempView(name)
+        for name, stored in lake.tables(layer).items():
+            stored.read().createOrReplaceTempView(name)

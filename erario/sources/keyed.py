@@ -93,6 +93,11 @@ class KeyedTable:
         """Make ``rows`` the only ones that match ``scope``."""
         return self._update(rows, lambda: _difference(self.current(scope), rows), label)
 
+    def compact(self) -> None:
+        """Fold the updates, if there are any, into a new full write, so that readers need not apply them."""
+        if len(self.table.writes()) > 1:
+            self.table.replace(self.current().orderBy(*self.keys))
+
     def _upsert(
         self,
         rows: DataFrame,
@@ -130,7 +135,7 @@ class KeyedTable:
         if not writes:
             return _signed(self.table.replace(first_rows.sortWithinPartitions(*self.keys), label), 1)
         if len(writes) > self.max_updates:
-            self.table.replace(self.current().orderBy(*self.keys))
+            self.compact()
         update = changes().withColumn("update", F.lit(writes[-1].number))
         return self.table.append(update.sortWithinPartitions(*self.keys), label).drop("update")
 

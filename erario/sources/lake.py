@@ -106,6 +106,11 @@ class Lake:
         """The table ``layer/table``."""
         return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
 
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The tables of a layer that have a finished write, by name."""
+        found = {name: self.table(f"{layer}/{name}") for name in files.subfolders(self.spark, f"{self.root}/{layer}")}
+        return {name: table for name, table in found.items() if table.exists()}
+
     def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table by what ``build`` returns, unless this run already has; return the stored rows."""
         table = self.table(name)

@@ -61,7 +61,7 @@ class NewSuppliers(StreamJob):
 
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
-        self.registry = registry.select("cnpj", F.lit(True).alias("registered"))
+        self.registry = registry.select("cnpj", F.lit(True).alias("registered")).distinct()
         self.output = KeyedTable(self.table("seen"), ["cnpj"])
         self.queue = self.table("lookup_queue")
 
@@ -71,7 +71,7 @@ class NewSuppliers(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = spool(batch.groupBy("cnpj").agg(F.min("first_fetched_at").alias("first_fetched_at")))
-        registered = join_on(self.registry, arrived.select("cnpj"), "cnpj", "left_semi").distinct()
+        registered = join_on(self.registry, arrived.select("cnpj"), "cnpj", "left_semi")
         checked = arrived.join(registered, "cnpj", "left").fillna(False, "registered")
         changes = self.output.keep_first(checked, ["first_fetched_at"], label)
 

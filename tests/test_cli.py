@@ -1,6 +1,7 @@
 """The commands, one after another as an operator would run them. The responses are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -72,6 +73,14 @@ def test_an_inquiry_into_one_year_leaves_out_the_others(erario, lake, caplog):
     assert "holds no silver partners" in caplog.text
 
 
+def test_compacting_keeps_the_rows_and_lists_the_folders_it_replaces(erario, spark, tmp_path, lake):
+    erario("query", "upsert_expenses")
+    erario("--output", str(tmp_path / "out"), "compact")
+    assert rows_of(lake.table("silver/ceap_despesas").read(), "valor_liquido") == [(10,), (20,)]
+    folders = rows_of(spark.read.parquet(str(tmp_path / "out" / "superseded")), "folder")
+    assert [Path(folder).is_dir() for (folder,) in folders] == [True, True]
+
+
 def test_checks(erario):
     assert "Analista" in erario("check-servant", "123.456.789-01")
     assert "Limpeza" in erario("check-contracts", "26000")
@@ -81,3 +90,9 @@ def test_checks(erario):
 def test_a_query_takes_its_parameters_and_writes_its_result(erario, spark, tmp_path):
     erario("--output", str(tmp_path / "out"), "query", "filter_deputies", "--legislature", "none", "--state", "RJ")
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "filter_deputies")), "deputado_id") == [(5,)]
+
+
+def test_a_command_on_stored_tables_needs_a_lake(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["transform", "gold"])
+    assert "name it with --lake" in capsys.readouterr().err

@@ -24,6 +24,9 @@ def test_document_time_prefers_iso_then_month_first_then_day_first(spark):
         " 2024-03-01 ": datetime(2024, 3, 1),
         "01/02/2024": datetime(2024, 1, 2),
         "31/12/2024": datetime(2024, 12, 31),
+        "12/13/2024": datetime(2024, 12, 13),
+        "13/12/2024": datetime(2024, 12, 13),
+        **dict.fromkeys(["02/30/2024", "00/05/2024", "13/13/2024"]),
         "2018-11-04T00:30:00": datetime(2018, 11, 4, 0, 30),
         **dict.fromkeys([None, "", "junk", "2023-02-29", "31/02/2024", "2024-3-1", "2024", "2024-03-01T10:20:30Z"]),
     }

@@ -1,5 +1,10 @@
 """Supplier resolution on spellings whose true supplier is known. The misspellings are made up for the tests."""
 
+import re
+from random import Random
+
+import pyarrow.parquet as pq
+
 from erario.queries import networks
 from tests.support import company, expense, raw_folder, rows_of, run_sql
 
@@ -38,6 +43,38 @@ def test_spellings_find_their_supplier_and_namesakes_stay_apart(spark, tmp_path)
     assert {row[:2]: row[2:] for row in rows} == SPELLINGS
 
 
+def test_a_name_cut_short_counts_only_where_nobody_bears_it_in_full(spark, tmp_path):
+    known = [(PERSON, "Ana Lima Reis"), (HOTEL, "Posto Sol"), (NORTH, "Posto Sol Norte")]
+    known += [(NORTH, "Auto Mar Norte"), (SOUTH, "Auto Mar Sul")]
+    spellings = [*known, (None, "Ana Lima"), (None, "Auto Mar"), (None, "Posto Sol")]
+    data_dir = raw_folder(tmp_path, raw_despesas=[written(seq, spelling) for seq, spelling in enumerate(spellings)])
+    resolved = networks.resolve_supplier_identity(spark, data_dir).where("cnpj_cpf IS NULL")
+    assert rows_of(resolved, "fornecedor", "supplier_id", "matched_by") == [
+        ("Ana Lima", PERSON, "short_name"),
+        ("Auto Mar", "nome:AUTO MAR", "name_only"),
+        ("Posto Sol", HOTEL, "name"),
+    ]
+
+
+def test_hidden_ids_are_recovered_from_the_names(spark, sample_tables, tmp_path):
+    expenses, companies = (
+        pq.read_table(sample_tables / "sf0.01" / f"{name}.parquet").to_pylist()
+        for name in ("raw_despesas", "raw_empresas")
+    )
+    named = [row for row in expenses if row["nomefornecedor"]]
+    sound = [row for row in named if re.fullmatch(r"\d{14}", row["cnpjcpffornecedor"] or "")]
+    hidden = {}
+    for number, row in enumerate(Random(0).sample(sound, 1000), 1):
+        # A run of dashes is no id, but tells the invoices apart in the result.
+        hidden["-" * number], row["cnpjcpffornecedor"] = row["cnpjcpffornecedor"], "-" * number
+    data_dir = raw_folder(tmp_path, raw_despesas=expenses, raw_empresas=companies)
+
+    resolved = rows_of(networks.resolve_supplier_identity(spark, data_dir), "cnpj_cpf", "supplier_id", "matched_by")
+    asked = [(found == hidden[mark], way) for mark, found, way in resolved if mark in hidden]
+    answered = [right for right, way in asked if way != "name_only"]
+    assert sum(answered) >= 0.99 * len(answered) >= 0.95 * len(asked) > 0
+
+
 def test_every_invoice_belongs_to_exactly_one_spelling(spark, odd_dir):
     shown = "cnpj_cpf", "fornecedor", "qtd_notas", "total_recebido"
     resolved = networks.resolve_supplier_identity(spark, odd_dir)

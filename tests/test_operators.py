@@ -15,7 +15,7 @@ from erario.operators.clipping import BAND_SIZE, clip
 from erario.operators.intervals import join_covering
 from erario.operators.joins import join_containing, join_on
 from erario.operators.ordered import OrderedGroups, numbered, numbered_within
-from erario.operators.ranking import firsts_among, keep_first, top_rows
+from erario.operators.ranking import FEW_ROWS, firsts_among, keep_first, top_rows
 from erario.operators.similarity import CROWD, similar_sets
 from tests.support import assert_same_table, plan_of, rows_of
 
@@ -37,9 +37,12 @@ def test_first_rows_are_cut_before_the_shuffle(lopsided):
         assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(rows).splitlines())
 
 
-def test_picking_early_equals_filtering_the_first_rows(lopsided):
+@pytest.mark.parametrize("few", [FEW_ROWS, 10])
+def test_picking_early_equals_filtering_the_first_rows(lopsided, few):
     rows, wanted = lopsided.union(lopsided), F.col("seq") % 3 == 0
-    assert_same_table(firsts_among(rows.where(wanted), rows, ["key"]), keep_first(rows, ["key"]).where(wanted))
+    firsts = firsts_among(rows.where(wanted), rows, ["key"], few)
+    assert_same_table(firsts, keep_first(rows, ["key"]).where(wanted))
+    assert ("Broadcast" in plan_of(firsts)) == (few == FEW_ROWS)
 
 
 def test_numbering_has_no_gaps_and_stays_spread(lopsided):
