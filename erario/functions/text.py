@@ -10,6 +10,8 @@ _PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
 # Legal forms that end a company's name, as they read once punctuation is gone.
 _LEGAL_FORMS = ("LTDA", "ME", "EPP", "EIRELI", "SA", "S A", "CIA")
 
+_DIGEST_LENGTH = 64
+
 
 def blank_to_null(text: Column | str) -> Column:
     """Null for exactly the empty string; spaces are kept."""
@@ -21,6 +23,11 @@ def null_to_blank(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def short_key(text: Column | str) -> Column:
+    """What stands for ``text`` in joins: itself or, if that is no shorter, its SHA-256 digest."""
+    return F.coalesce(F.when(F.length(text) >= _DIGEST_LENGTH, F.sha2(text, 256)), text)
+
+
 def contains_ignoring_case(text: Column | str, piece: str) -> Column:
     """Whether ``piece`` occurs literally in ``text``; accents and spaces matter."""
     return F.contains(F.lower(text), F.lower(F.lit(piece)))

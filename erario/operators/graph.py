@@ -62,22 +62,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def shortest_routes(edges: DataFrame) -> DataFrame:
+def shortest_routes(edges: DataFrame, goals: DataFrame | None = None) -> DataFrame:
     """Every ``src`` with each other node ``dst`` that directed edges lead to, in the fewest ``hops``.
 
     The reach doubles per step: a longer shortest route begins with one of exactly the present reach.
+    With ``goals``, a table of ``dst``, only the routes to these are kept beyond the step that needs
+    them, so a long chain towards one goal is never expanded into all pairs of its nodes.
     """
-    not_a_loop = F.col("src") != F.col("dst")
-    routes = spool(edges.where(not_a_loop).select("src", "dst", F.lit(1).alias("hops")).distinct())
+    not_a_loop, hops, is_goal = F.col("src") != F.col("dst"), F.col("hops"), F.col("is_goal")
+    edges = edges.where(not_a_loop).select("src", "dst", F.lit(1).alias("hops")).distinct()
+    if goals is None:
+        routes = spool(edges.withColumn("is_goal", F.lit(True)))
+    else:
+        routes = spool(join_on(edges, goals.select("dst", F.lit(True).alias("is_goal")).distinct(), "dst", "left"))
+
     reach = 1
-    while not (longest := routes.where(F.col("hops") == reach)).isEmpty():
-        onward = routes.select(F.col("src").alias("via"), "dst", (F.col("hops") + reach).alias("hops"))
-        longer = join_on(longest.select("src", F.col("dst").alias("via")), onward, "via").drop("via")
-        routes = spool(
-            routes.unionByName(longer.where(not_a_loop)).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        )
+    while not routes.where(is_goal & (hops == reach)).isEmpty():
+        longest = routes.where(hops == reach).select("src", F.col("dst").alias("via"))
+        onward = routes.withColumnRenamed("src", "via").withColumn("hops", hops + reach)
+        longer = join_on(longest, onward, "via").drop("via").where(not_a_loop)
         reach *= 2
-    return routes
+        shortest = routes.unionByName(longer).groupBy("src", "dst", "is_goal").agg(F.min(hops).alias("hops"))
+        routes = spool(shortest.where(is_goal | (hops == reach)))
+    return routes.where(is_goal).select("src", "dst", "hops")
 
 
 def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -86,6 +93,7 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` are undirected, with ``src``, ``dst`` and a positive ``length``; ``origins`` has the
     column ``node``. Among equally near origins the smallest wins. Only nodes that improved in one
     step pass their distance on in the next (Bellman-Ford), and unbranched chains are crossed at once.
+    The search therefore takes one step per fork on its longest route.
     """
     origins = spool(origins.select("node").distinct())
     arcs = _both_ways(edges.where("src != dst"), "length")

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.text import short_key
 from erario.workspace import spool
 
 _ANCHOR_WIDTH = 4
+_STRIDE = 256
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,32 +32,38 @@ def join_containing(left: DataFrame, text: Column | str, right: DataFrame, piece
     Null and empty pieces match nothing. The search runs on distinct values, so a text or piece
     that fills most of its table is searched once.
     """
-    left = left.withColumn("_text", F.lower(text))
     right = right.withColumn("_piece", F.lower(piece))
     matches = _occurrences(
-        left.select("_text").where(F.col("_text") != "").distinct(),
+        left.select(F.lower(text).alias("text")).where(F.col("text") != "").distinct(),
         right.select("_piece").where(F.col("_piece") != "").distinct(),
     )
-    return join_on(join_on(left, spool(matches), "_text"), right, "_piece").drop("_text", "_piece")
+    matched = join_on(left.withColumn("_text_key", short_key(F.lower(text))), spool(matches), "_text_key")
+    return join_on(matched, right, "_piece").drop("_text_key", "_piece")
 
 
 def _occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The distinct pairs of ``_text`` and ``_piece`` where the piece occurs in the text.
+    """The distinct pairs of ``_text_key`` and ``_piece`` where the piece occurs in the text.
 
     The first characters at each position of a text tell which piece lengths can start there. A
     slice of each such length is then looked up among the pieces. Both steps are equi-joins, and
-    the work per position depends on the number of lengths, not on the number of pieces.
+    the work per position depends on the number of lengths, not on the number of pieces. A long
+    text is searched in stretches that overlap by the longest piece, so no position carries all of it.
     """
     length = F.length("_piece")
     width = F.when(length >= _ANCHOR_WIDTH, _ANCHOR_WIDTH).otherwise(1)
     lengths = spool(pieces.select(F.left("_piece", width).alias("anchor"), length.alias("length")).distinct())
+    overlap = lengths.agg(F.max("length")).first()[0] or 0
 
-    anchors = [F.substring("_text", F.col("start"), size) for size in (1, _ANCHOR_WIDTH)]
+    anchors = [F.substring("stretch", F.col("start"), size) for size in (1, _ANCHOR_WIDTH)]
+    offsets = F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(_STRIDE)))
     return (
-        texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("_text"))))
+        texts.withColumn("_text_key", short_key("text"))
+        .withColumn("offset", offsets)
+        .select("_text_key", F.substring("text", F.col("offset"), _STRIDE + overlap).alias("stretch"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.least(F.length("stretch"), F.lit(_STRIDE)))))
         .withColumn("anchor", F.explode(F.array(*anchors)))
         .transform(join_on, lengths, "anchor")
-        .select("_text", F.substring("_text", F.col("start"), F.col("length")).alias("_piece"))
+        .select("_text_key", F.substring("stretch", F.col("start"), F.col("length")).alias("_piece"))
         .transform(join_on, pieces, "_piece", "left_semi")
         .distinct()
     )

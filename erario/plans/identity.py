@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.ids import CNPJ_LENGTH, CPF_LENGTH
-from erario.functions.text import name_key
+from erario.functions.text import name_key, short_key
 from erario.operators.joins import join_on
 from erario.plans import spending
 from erario.workspace import checkpoint, spool
@@ -105,9 +105,10 @@ def _identify_by_name(spellings: DataFrame, known_names: DataFrame) -> DataFrame
     named = (
         without_id.withColumn("matched_by", F.lit("none"))
         .transform(_adopt, F.concat(F.lit(_NAME_ONLY_PREFIX), "name"), "name_only")
-        .transform(join_on, _owners_of_similar_names(unknown, owners.where("whole")), "name", "left")
+        .withColumn("name_id", short_key("name"))
+        .transform(join_on, _owners_of_similar_names(unknown, owners.where("whole")), "name_id", "left")
         .transform(_adopt, F.col("owner"), "similar_name")
-        .drop("owner")
+        .drop("owner", "name_id")
         .transform(join_on, owners, "name", "left")
         .transform(_adopt, F.col("owner"), F.when(F.col("whole"), "name").otherwise("short_name"))
         .drop("owner", "whole")
@@ -133,21 +134,30 @@ def _owners_of_similar_names(unknown: DataFrame, owners: DataFrame) -> DataFrame
     Two such names are equal once the misspelled word is left out, so they meet in an equi-join on
     these outlines. An outline that several known names share decides nothing, and pairs none of them.
     """
-    words = F.split("name", " ")
-    outlines = F.transform(words, lambda _, gap: F.xxhash64(gap, F.filter(words, lambda _, place: place != gap)))
-
-    def with_outline(names: DataFrame) -> DataFrame:
-        return names.where(F.size(words) >= _LONG_NAME_WORDS).withColumn("outline", F.explode(outlines))
-
-    wanted = spool(with_outline(unknown))
+    wanted = spool(_outlines(unknown))
     offered = (
-        join_on(with_outline(owners), wanted.select("outline"), "outline", "left_semi")
+        join_on(_outlines(owners), wanted.select("outline"), "outline", "left_semi")
         .groupBy("outline")
-        .agg(F.count("*").alias("names"), F.min("name").alias("known_name"), F.min("owner").alias("supplier_id"))
+        .agg(F.count("*").alias("names"), F.min("word").alias("known_word"), F.min("owner").alias("supplier_id"))
         .where(F.col("names") == 1)
     )
-    close = join_on(wanted, offered, "outline").where(_within_one_slip(F.col("name"), F.col("known_name")))
-    return _sole_owners(close, "name")
+    close = join_on(wanted, offered, "outline").where(_within_one_slip(F.col("word"), F.col("known_word")))
+    return _sole_owners(close, "name_id")
+
+
+def _outlines(names: DataFrame) -> DataFrame:
+    """A row per ``word`` of each long name, with the ``outline``: a hash of the other words in their places."""
+    hashes = F.transform("words", lambda word, place: F.xxhash64(word, place))
+    of_all_words = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, more: so_far.bitwiseXOR(more))
+    outline = F.xxhash64("place", F.col("hash").bitwiseXOR(F.xxhash64("word", "place")))
+    return (
+        names.withColumn("words", F.split("name", " "))
+        .where(F.size("words") >= _LONG_NAME_WORDS)
+        .withColumns({"name_id": short_key("name"), "hash": of_all_words})
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("outline", outline)
+        .drop("name", "words", "hash", "place")
+    )
 
 
 def _sole_owners(rows: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from erario.operators import graph
 from erario.operators.joins import join_on
 from erario.operators.ranking import keep_first
 from erario.plans.rules import MAX_SUPPLIER_SHARE
-from erario.workspace import checkpoint
+from erario.workspace import checkpoint, spool
 
 PARTNER = ["nome_socio", "cnpj_cpf_do_socio"]
 
@@ -98,13 +98,12 @@ def shared_partner_suppliers(spending: DataFrame, companies: DataFrame) -> DataF
 def ultimate_owners(companies: DataFrame) -> DataFrame:
     """The persons behind each company, directly (``depth`` 1) or through any chain of parent companies."""
     companies = checkpoint(companies)
-    persons = join_on(
-        memberships(companies).where(F.col("cnpj_cpf_do_socio").startswith(_MASKED_PERSON)),
-        companies.select(F.col("cnpj").alias("cnpj_cpf_do_socio")),
-        "cnpj_cpf_do_socio",
-        "left_anti",
-    )
-    inherited = join_on(graph.shortest_routes(_holdings(companies)), persons.withColumnRenamed("cnpj", "dst"), "dst")
+    masked = memberships(companies).where(F.col("cnpj_cpf_do_socio").startswith(_MASKED_PERSON))
+    # An id that a registered company bears names that company, however much it looks like a person's.
+    lookalikes = companies.where(F.col("cnpj").startswith(_MASKED_PERSON)).selectExpr("cnpj AS cnpj_cpf_do_socio")
+    persons = join_on(masked, spool(lookalikes), "cnpj_cpf_do_socio", "left_anti")
+    direct_owners = persons.withColumnRenamed("cnpj", "dst")
+    inherited = join_on(graph.shortest_routes(_holdings(companies), goals=direct_owners), direct_owners, "dst")
     return (
         inherited.select(F.col("src").alias("cnpj"), *PARTNER, "hops")
         .unionByName(persons.withColumn("hops", F.lit(0)))

@@ -51,6 +51,17 @@ def test_shortest_routes(spark, edges):
     assert rows_of(routes) == sorted(expected)
 
 
+def test_shortest_routes_to_goals_cross_chains_and_rings_of_other_nodes(spark, edges):
+    goals = [edges[68][1], 100, 203, 401, 417]
+    routes = graph.shortest_routes(
+        spark.createDataFrame(edges, "src int, dst int"),
+        spark.createDataFrame([(goal,) for goal in goals * 2], "dst int"),
+    )
+    starts = {source for source, _ in edges}
+    reached = [(start, *route) for start in starts for route in hops_from(start, edges).items()]
+    assert rows_of(routes) == sorted((start, end, hops) for start, end, hops in reached if hops and end in goals)
+
+
 def test_nearest_origin_breaks_ties_by_the_smaller_origin(spark, edges):
     origins = [3, 105, 104, 200, 204, 401, 417, 999]
     nearest = graph.nearest_origin(

@@ -56,6 +56,13 @@ def test_a_name_cut_short_counts_only_where_nobody_bears_it_in_full(spark, tmp_p
     ]
 
 
+def test_a_slip_at_the_end_of_a_very_long_name_is_forgiven(spark, tmp_path):
+    name = "Casa do Sol " * 5_000
+    expenses = [written(1, (HOTEL, name + "Norte")), written(2, (None, name + "Nort"))]
+    resolved = networks.resolve_supplier_identity(spark, raw_folder(tmp_path, raw_despesas=expenses))
+    assert rows_of(resolved, "supplier_id", "matched_by") == [(HOTEL, "id"), (HOTEL, "similar_name")]
+
+
 def test_hidden_ids_are_recovered_from_the_names(spark, sample_tables, tmp_path):
     expenses, companies = (
         pq.read_table(sample_tables / "sf0.01" / f"{name}.parquet").to_pylist()

@@ -111,6 +111,18 @@ def test_join_containing_finds_every_literal_occurrence(spark):
     ]
 
 
+def test_join_containing_searches_a_long_text_to_its_end(spark):
+    text = "".join(Random(0).choices("abcdé", k=60_000))
+    pieces = [*(text[start : start + 40] for start in range(200, 300)), text[500:1500], text[-40:], text[-40:] + "a"]
+    found = join_containing(
+        spark.createDataFrame([(1, text), (2, text[:-1] + "x")], "text_id int, text string"),
+        "text",
+        spark.createDataFrame(enumerate(pieces), "piece_id int, piece string"),
+        "piece",
+    )
+    assert rows_of(found.groupBy("text_id").agg(F.count("*"), F.max("piece_id"))) == [(1, 102, 101), (2, 101, 100)]
+
+
 def test_join_covering_counts_overlapping_open_and_reversed_periods(spark):
     random = Random(0)
     days = [None, *(date(2024, 1, 1) + timedelta(offset) for offset in range(25))]
