@@ -30,10 +30,15 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared space that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new, empty folder in the shared space.
+
+    It goes with the enclosing :func:`short_lived_scratch`. Outside one, or if ``lasting``, it stays
+    until the application ends.
+    """
     folder = TemporaryFolder(spark, _checkpoint_folder(spark))
-    _short_lived.get([]).append(folder)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     return folder.path
 
 
@@ -56,20 +61,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table, by default in a new folder, and read them back.
 
     Unlike a checkpoint, the table can be read column by column and has a measured size. If it is
     small, Spark therefore broadcasts it without first shuffling the other side of a join. Loops
     need it too: the size estimate that a checkpoint inherits is multiplied by every join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     # Dictionaries would slow the write and make the rows look smaller than they are in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Spool what ``steps`` return, and remove the scratch tables that they made on the way."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch():
+        return spool(steps(), folder)
+
+
 def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent jobs at the same time, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
