@@ -17,6 +17,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder ``path``, which must not exist yet, and return its full name with the scheme."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def escape_glob(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -35,10 +54,7 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/erario-{uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
-        if self._file_system.exists(self._location):
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._location)
+        self._file_system, self._location = _locate(spark, new_folder(spark, self.path))
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
