@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import packing, quality_rules, warc
+from erario.llm.jaccard import JaccardJoin
+from erario.llm.suffix_dedup import RepeatRemover
 from erario.llm.tasks import brief_shuffles
 from erario.llm.tokens import tokenizer_file
 from erario.workspace import scratch_folder
@@ -51,6 +53,23 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those that a chain of 80% overlaps in five-word shingles reaches."""
+    return JaccardJoin().components(_texts(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a digest of the bytes that remain."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return RepeatRemover().spans(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1024 tokens, with a checksum of its ids."""
     docs = _texts(spark, data_dir)
