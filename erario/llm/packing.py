@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from erario.llm import arrays
 from erario.llm.tasks import Columns, Output, slices, with_computed
 from erario.llm.tokens import text_encoder
+from erario.llm.wordwise import SLICE_BYTES
 
 WINDOW = 1024
 PIECES_PER_SHARD = 32_768
 
-# Large slices hold many repeats of each word, and these are tokenized once.
-_SLICE_BYTES = 4 << 20
 _SEQUENCE_BITS = 32
 _FULL_SHARDS_PER_SHARD = 64
 
@@ -111,7 +110,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], _SLICE_BYTES):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 yield output.batch(pieces_of(batch["doc_id"][done : done + len(texts)], texts))
                 done += len(texts)
 

@@ -7,6 +7,9 @@ import pyarrow as pa
 
 from erario.llm import arrays
 
+# Large slices hold many repeats of each word.
+SLICE_BYTES = 4 << 20
+
 Encoded = tuple[np.ndarray, np.ndarray]
 
 
