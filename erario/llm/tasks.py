@@ -115,7 +115,7 @@ def map_slices(
     rows: DataFrame,
     source: Column,
     work: Callable[[Iterator[pa.Array]], Iterable[Columns]],
-    columns: str,
+    columns: str | StructType,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``work`` makes of all slices of ``source`` in a partition."""
