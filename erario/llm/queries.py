@@ -4,17 +4,22 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``. Bulky
 by their digests, so that two runs can be compared row by row; the operators return them in full.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import packing, quality_rules, warc
+from erario.llm import packing, quality_rules, sentence_pieces, warc
 from erario.llm.jaccard import JaccardJoin
+from erario.llm.language_model import MaskedLanguageModel
+from erario.llm.neighbours import NeighbourSearch
+from erario.llm.quality_classifier import QualityClassifier
+from erario.llm.secret_scan import KINDS, SecretScanner
 from erario.llm.suffix_dedup import RepeatRemover
 from erario.llm.tasks import brief_shuffles
 from erario.llm.tokens import tokenizer_file
 from erario.workspace import scratch_folder
 
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +75,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. A third of the ids is ``held_out`` of training, to measure the model on."""
+    docs, held_out = _texts(spark, data_dir), (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    classifier = QualityClassifier.fit(docs, _table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts the words of each document."""
+    docs = _texts(spark, data_dir)
+    return MaskedLanguageModel.train(docs).score(docs)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1024 tokens, with a checksum of its ids."""
     docs = _texts(spark, data_dir)
@@ -78,8 +103,35 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing.best_fit(digests, packing.shards_for(docs))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is a multiple of 100."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return NeighbourSearch().nearest(embeddings, queries=embeddings.where(F.col("vec_id") % 100 == 0))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratio, whether the quality rules keep it, and else why not."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality_rules.judge(_texts(spark, data_dir))
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejection", "compression_ratio")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, their counts by kind, and a digest of those that patterns find."""
+    docs = _texts(spark, data_dir)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = {kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS}
+    tagged = counts.pop("tagged")
+    return SecretScanner.for_corpus(docs).scan(docs).select(
+        "doc_id",
+        *counts.values(),
+        F.sha2(listed(of_kind(*counts)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        tagged,
+    )
