@@ -3,55 +3,60 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario.functions.money import TOTAL, ratio, total
 from erario.functions.text import null_to_blank
 from erario.operators.frames import empty
 from erario.operators.joins import join_on
+from erario.operators.ordered import numbered
 from erario.workspace import checkpoint, run_together, spool
 
 PROFILES = 5
-MAX_AXES = 256
 
 _STARTS = 3
 # Centres that move by less than this share of spending count as settled.
 _TOLERANCE = 0.005
 
 
-def spending_profiles(expenses: DataFrame, k: int = PROFILES, max_axes: int = MAX_AXES) -> DataFrame:
+def spending_profiles(expenses: DataFrame, k: int = PROFILES) -> DataFrame:
     """Each deputy's positive ``total``, k-means ``profile`` and ``distance`` from the profile's mean.
 
-    A deputy is a vector of shares, so clustering runs on a table the size of the deputies. Categories
-    are free text and may be many: beyond the ``max_axes`` commonest, they share one axis while
-    clustering. Distances are always measured over all categories.
+    A deputy is a sparse vector with the share of every category, so clustering runs on a table the
+    size of the deputies. There are fewer than ``k`` profiles only if fewer vectors differ.
     """
     spent = checkpoint(
         expenses.where(F.col("valor_liquido") > 0)
         .groupBy("deputado_id", null_to_blank("tipo_despesa").alias("category"))
         .agg(total("valor_liquido").alias("spent"))
     )
-    commonest = spent.groupBy("category").count().orderBy(F.desc("count"), "category").take(max_axes)
-    if not commonest:
+    axes = numbered(spent.select("category").distinct(), ["category"], "axis", start=0)
+    if not (n_axes := axes.count()):
         return empty(expenses.sparkSession, f"deputado_id bigint, total {TOTAL}, profile int, distance double")
-    deputies = _with_profile(_vectors(spent, [row.category for row in commonest]), k)
+    deputies = _with_profile(_vectors(join_on(spent, axes, "category"), n_axes), k)
     return _with_distance(deputies, spent)
 
 
-def _vectors(spent: DataFrame, axes: list[str]) -> DataFrame:
-    """Per deputy the ``total`` and, as ``features``, the shares of all other categories and of each of ``axes``."""
-    shares = ", ".join(f"sum(if(axis = {axis}, amount, 0)) / sum(amount)" for axis in range(len(axes) + 1))
-    return checkpoint(
-        spent.withColumns({"axis": F.array_position(F.lit(axes), F.col("category")), "amount": F.expr("double(spent)")})
-        .groupBy("deputado_id")
-        .agg(total("spent").alias("total"), array_to_vector(F.expr(f"array({shares})")).alias("features"))
-    )
+def _vectors(spent: DataFrame, n_axes: int) -> DataFrame:
+    """Per deputy the ``total`` and, as ``features``, the share of each ``axis``."""
+    parts = F.sort_array(F.collect_list(F.struct("axis", "spent")))
+    shares = F.transform("parts.spent", lambda amount: ratio(amount, F.col("total")))
+    fields = {"type": F.lit(0), "size": F.lit(n_axes), "indices": F.col("parts.axis"), "values": shares}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items())).alias("features")
+    # No built-in function makes a sparse vector, but the JSON reader accepts one by its stored fields.
+    features = F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))["features"]
+    deputies = spent.groupBy("deputado_id").agg(total("spent").alias("total"), parts.alias("parts"))
+    return checkpoint(deputies.select("deputado_id", "total", features.alias("features")))
 
 
 def _with_profile(deputies: DataFrame, k: int) -> DataFrame:
     """The tightest clustering from several starts, since one alone can settle on poor groups."""
+    k = deputies.select("features").distinct().limit(k).count()
+    if k == 1:
+        return deputies.withColumn("profile", F.lit(0)).drop("features")
     settings = {"k": k, "maxIter": 100, "tol": _TOLERANCE, "predictionCol": "profile"}
     fits = {seed: partial(KMeans(seed=seed, **settings).fit, deputies) for seed in range(_STARTS)}
     best = min(run_together(deputies.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)

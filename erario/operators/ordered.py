@@ -36,9 +36,10 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: i
     sliced = _sliced(rows, order)
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in slices), initial=start)
-    shifts = {index: number - first_row for (index, first_row, _), number in zip(slices, first_numbers)}
-    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return sliced.withColumn(name, F.expr(f"_row + array({by_slice})[_slice]")).drop("_slice", "_row")
+    shifts = [f"{index}:{number - first_row}" for (index, first_row, _), number in zip(slices, first_numbers)]
+    entries = F.explode(F.str_to_map(F.lit(",".join(shifts) or None)).cast("map<int, bigint>")).alias("_slice", "_shift")
+    shifted = sliced.join(F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries)), "_slice")
+    return shifted.withColumn(name, F.col("_row") + F.col("_shift")).drop("_slice", "_row", "_shift")
 
 
 def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

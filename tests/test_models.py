@@ -9,7 +9,7 @@ import pytest
 
 from erario.models.category import CategoryModel
 from erario.models.disallowance import DisallowanceModel
-from erario.models.profiles import MAX_AXES, spending_profiles
+from erario.models.profiles import spending_profiles
 from erario.queries import learned
 from erario.queries.inputs import Inputs
 from erario.sources.lake import Lake
@@ -69,9 +69,8 @@ def test_an_expense_without_any_trait_is_still_scored(spark, tmp_path, history):
     assert rows_of(learned.learn_expense_category(spark, data_dir), "predicted") == [("HOTEL" if history else None,)]
 
 
-@pytest.mark.parametrize("max_axes", [MAX_AXES, 15])
-def test_profiles_are_tight_and_settled(spark, data_dir, expenses, max_axes):
-    profiles = spending_profiles(Inputs(spark, data_dir).expenses(), max_axes=max_axes)
+def test_profiles_are_tight_and_settled(spark, data_dir, expenses):
+    profiles = spending_profiles(Inputs(spark, data_dir).expenses())
     found = profiles.toPandas().set_index("deputado_id").sort_index()
 
     spent = expenses.astype({"valor_liquido": float}).fillna({"tipo_despesa": ""}).query("valor_liquido > 0")
@@ -86,6 +85,22 @@ def test_profiles_are_tight_and_settled(spark, data_dir, expenses, max_axes):
     assert (found.distance**2).sum() <= 0.7 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_profiles_see_large_categories_among_many_common_ones(spark):
+    common = [(payer, f"small {kind}", 1) for payer in range(100) for kind in range(256)]
+    claims = [*common, *((payer, f"large {payer % 5}", 10_000) for payer in range(100))]
+    claims = spark.createDataFrame(claims, "deputado_id bigint, tipo_despesa string, valor_liquido bigint")
+    found = rows_of(spending_profiles(claims), "deputado_id", "profile", "distance")
+    assert len({(payer % 5, profile) for payer, profile, _ in found}) == len({row[1] for row in found}) == 5
+    assert max(distance for _, _, distance in found) < 1e-6
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3, 4])
+def test_few_distinct_deputies_get_one_profile_per_kind(spark, kinds):
+    claims = spark.range(6).selectExpr("id AS deputado_id", f"string(id % {kinds}) AS tipo_despesa", "5 AS valor_liquido")
+    found = rows_of(spending_profiles(claims), "profile", "distance")
+    assert len(found) == 6 and set(found) == {(profile, 0) for profile in range(kinds)}
+
+
 def test_an_invoice_odd_in_several_ways_ranks_first(spark, tmp_path):
     def invoice(seq: int, amount: str, supplier: int = 1, day: str = "2024-01-10") -> dict:
         return expense(seq, amount, tipodespesa="HOTEL", cnpjcpffornecedor=cnpj(supplier), datadocumento=day)
