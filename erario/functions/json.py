@@ -1,37 +1,74 @@
 """JSON parsing that is strict about syntax and tolerant about the types of fields."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType, VariantType
 
-_END_MARK = "end of document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def as_variant(text: Column) -> Column:
-    """``text`` as a variant; null unless all of it is one well-formed JSON value.
+def is_well_formed(text: Column) -> Column:
+    """Whether all of ``text`` is one JSON value, of whatever size."""
+    skipped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')), "closed boolean", _STRICT)
+    return _is_one_value(text) & skipped["closed"].isNotNull()
+
+
+def parse(text: Column, schema: str, outline: str) -> Column:
+    """``text`` as a value of ``schema``; null unless all of it is one well-formed JSON value that fits ``outline``.
 
-    Spark's parsers stop after the first value and overlook what follows. Inside a list, trailing
-    text either breaks the list or displaces the mark that ends it.
+    ``outline`` is the schema with a variant for each record. A part of the wrong type within one
+    is null and leaves the rest intact. ``from_json`` can lose the rest, so a document that does not
+    fit is split by its outline and converted record by record, which is slower. The size limit of
+    a variant thus applies to a record and never to a document.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    by_record = _conformed(_fitting(text, outline), DataType.fromDDL(outline), DataType.fromDDL(schema))
+    return F.when(_is_one_value(text), F.coalesce(_fitting(text, schema), by_record))
 
 
-def parse(text: Column, schema: str) -> Column:
-    """``text`` as a value of ``schema``; null unless all of it is one well-formed JSON value.
+def _is_one_value(text: Column) -> Column:
+    """Spark's parsers overlook what follows the first value, so ``text`` is put into an object.
 
-    A part of the wrong type is null and leaves the rest intact. ``from_json`` can lose the rest, so
-    a document that does not fit goes through a variant, which takes about twice as long.
+    Whatever it holds beyond one value breaks that object, adds a key or ends it early. The last key
+    is a hash of the text, which the text cannot supply.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, closed boolean, misfit string", _STRICT)
+    mark = F.xxhash64(text).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"'), mark, F.lit('":0}')))
+    return keys.eqNullSafe(F.array(F.lit("value"), mark))
+
+
+def _fitting(text: Column, schema: str) -> Column:
+    """``text`` as a value of ``schema``; null if any part has another type."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    parsed = F.from_json(wrapped, f"value {schema}, closed boolean, misfit string", _STRICT)
+    return _once(parsed, lambda outer: F.when(outer["closed"] & outer["misfit"].isNull(), outer["value"]))
+
+
+def _conformed(value: Column, given: DataType, wanted: DataType) -> Column:
+    """``value`` with its variants converted to the ``wanted`` types. A fraction or a boolean is no integer."""
+    if given == wanted:
+        return value
+    is_variant = isinstance(given, VariantType)
+    if isinstance(wanted, ArrayType):
+        items = F.try_variant_get(value, "$", "array<variant>") if is_variant else value
+        return F.transform(items, lambda item: _conformed(item, VariantType(), wanted.elementType))
+    if isinstance(wanted, StructType):
+        if is_variant:
+            given = StructType.fromDDL(", ".join(f"{name} variant" for name in wanted.names) or "unused variant")
+            value = F.try_variant_get(value, "$", given.simpleString())
+
+        def fields(parts: Column) -> Column:
+            own = (_conformed(parts[name], given[name].dataType, wanted[name].dataType).alias(name) for name in wanted.names)
+            return F.when(parts.isNotNull(), F.struct(*own))
+
+        return _once(value, fields)
+    return F.try_variant_get(value, "$", "string" if isinstance(wanted, IntegralType) else wanted.simpleString()).try_cast(wanted)
 
-    def sole_value(outer: Column) -> Column:
-        fits = outer["closed"] & outer["misfit"].isNull() & (F.array_size(outer["values"]) == 1)
-        return F.when(fits, outer["values"][0])
 
-    return F.coalesce(F.transform(F.array(parsed), sole_value)[0], F.try_variant_get(as_variant(text), "$", schema))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def has_key(text: Column, key: str) -> Column:

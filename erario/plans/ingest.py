@@ -110,40 +110,53 @@ def source_health(responses: DataFrame) -> DataFrame:
 
 def _as_document() -> Column:
     """A response as a document to land, with its body unchanged."""
-    return F.struct("fetched_at", F.format_string("%019d", "response_id").alias("name"), F.col("body").alias("content"))
+    name, content = F.format_string("%019d", "response_id").alias("name"), F.col("body").alias("content")
+    return F.struct("fetched_at", name, F.lit(1).alias("part"), F.lit(1).alias("parts"), content)
 
 
 def _ingest_pages(
     responses: DataFrame, bronze_root: str, connector: Connector, attempts: int, amend: Callable[[Column], Column]
 ) -> DataFrame:
-    """Land the complete requests of a paged source; ``opening`` describes each request's first response."""
-    responses = connector.own(responses)
+    """Land the complete requests of a paged source; ``opening`` describes each request's first response.
+
+    Bodies are parsed where they lie, and all decisions are taken on the narrow columns beside them.
+    """
     as_text = F.transform("records", lambda record: F.coalesce(F.to_json(record), F.lit("null")))
-    pages = spool(paging.answers(responses, WHOLE, attempts).withColumn("records", as_text))
-    openings = responses.groupBy("request_id").agg(
+    inspected = spool(paging.inspect_pages(connector.own(responses), WHOLE).withColumn("records", as_text))
+    pages = paging.answers(inspected, attempts)
+    openings = inspected.groupBy("request_id").agg(
         F.min_by(F.struct("deputado_id", "termo", "fetched_at"), "response_id").alias("opening")
     )
     retries = F.sum(F.when(paging.is_wanted(), F.col("attempt") - 1)).alias("retries")
     requests = spool(paging.request_progress(pages, retries).join(openings, "request_id"))
     complete_pages = paging.pages_of_complete_requests(pages, requests, "opening")
-    bronze.land(_envelopes(complete_pages, amend), bronze_root, connector)
+    bronze.land(_envelopes(inspected, complete_pages, amend), bronze_root, connector)
     return requests.withColumnRenamed("complete", "landed").fillna(0, "records")
 
 
-def _envelopes(pages: DataFrame, amend: Callable[[Column], Column]) -> DataFrame:
-    """Each request's records in page order, in an envelope without links.
+def _envelopes(inspected: DataFrame, pages: DataFrame, amend: Callable[[Column], Column]) -> DataFrame:
+    """The records of each request's ``pages`` in order, in an envelope without links.
 
-    A request of more than ``PAGES_PER_DOCUMENT`` pages continues in further envelopes, whose
-    names keep the order. No task therefore holds more than that many pages at once.
+    A request of more than ``PAGES_PER_DOCUMENT`` pages becomes several parts, so no task holds more
+    than that many pages at once. The join and the grouping share one shuffle of the records.
     """
-    page_text = F.array_join(F.transform("records", amend), ",")
-    part = F.floor((F.col("pagina") - 1) / PAGES_PER_DOCUMENT)
+
+    def part_of(page: str) -> Column:
+        return F.ceil(F.col(page) / PAGES_PER_DOCUMENT)
+
+    part, parts = part_of("pagina").alias("part"), part_of("pages").alias("parts")
+    chosen = pages.groupBy("request_id", part, parts, "opening").agg(F.collect_list("response_id").alias("chosen"))
+    page_text = blank_to_null(F.array_join(F.transform("records", amend), ",")).alias("text")
     return (
-        pages.groupBy("request_id", F.col("opening.fetched_at").alias("fetched_at"), part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("pagina", blank_to_null(page_text).alias("text")))).alias("texts"))
-        .select(
-            "fetched_at",
-            F.format_string("%019d-%08d", "request_id", "part").alias("name"),
-            F.concat(F.lit('{"dados":['), F.array_join("texts.text", ","), F.lit('],"links":[]}')).alias("content"),
+        inspected.select("request_id", part, "response_id", "pagina", "deputado_id", "records")
+        .join(chosen, ["request_id", "part"])
+        .where(F.array_contains("chosen", F.col("response_id")))
+        .groupBy("request_id", "part", "parts", F.col("opening.fetched_at").alias("fetched_at"))
+        .agg(F.sort_array(F.collect_list(F.struct("pagina", page_text))).alias("texts"))
+        .withColumns(
+            {
+                "name": F.format_string("%019d", "request_id"),
+                "content": F.concat(F.lit('{"dados":['), F.array_join("texts.text", ","), F.lit('],"links":[]}')),
+            }
         )
     )

@@ -5,9 +5,10 @@ SELECT
     row_number() OVER (PARTITION BY connector, request_id, pagina ORDER BY response_id) AS attempt,
     coalesce(json_type(document, '$.dados') = 'ARRAY', false) AS sound,
     json_extract(document, '$.dados[*]') AS records,
-    greatest(1, try_cast(regexp_extract(
+    regexp_extract(
         [link ->> 'href' FOR link IN json_extract(document, '$.links[*]') IF (link ->> 'rel') = 'last'][1],
         'pagina=([0-9]+)', 1
-    ) AS integer)) AS announced
+    ) AS last_page,
+    if(regexp_matches(last_page, '[1-9]'), try_cast(last_page AS integer), 1) AS announced
 FROM parsed_responses
 WHERE connector IN ('despesas', 'deputados')

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON allows a key twice in one object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -5,6 +5,9 @@ file, such as ``despesas/2026-01-31/120000.json``. :func:`land` packs many docum
 splittable JSON-lines files, ``despesas/date=2026-01-31/part-*.json``, each line with a document's
 name and its unchanged text. :func:`read_folder` gives both as rows of ``file_path``, ``connector``
 and ``content``, and the text order of ``file_path`` is the order of fetching.
+
+The answer to a very long request lands in parts, which different tasks may write. They lie in a
+folder ``parts=N`` below their date, and are read only once all of them are there.
 """
 
 from collections.abc import Iterable
@@ -15,35 +18,47 @@ from pyspark.sql import functions as F
 
 from erario.functions import json
 from erario.operators.frames import empty, union_all
+from erario.operators.joins import join_on
 from erario.sources import files, schemas
 from erario.sources.connectors import CONNECTORS, Connector, read_by_connector, record_count
 from erario.workspace import checkpoint, run_together
 
 _PACKED_SCHEMA = "file_path string, content string"
 _PACKED_PREFIX = "part-"
+_PART_MARK = "-part-"
 _FILE_BYTES = 256 * 2**20
 
 
 def land(documents: DataFrame, root: str, connector: Connector) -> None:
-    """Append documents, given as ``fetched_at``, a ``name`` that tells them apart and ``content``.
+    """Append documents, given as ``fetched_at``, a ``name`` that tells them apart, ``part``, ``parts`` and ``content``.
 
     Earlier files are never touched. A document is one line, so it lands whole or not at all, and
     documents that have landed before are skipped: a restart adds exactly what a stop left out.
     """
     spark, folder = documents.sparkSession, f"{root}/{connector.name}"
+    is_whole = F.col("parts") == 1
     day_and_time = F.translate(F.substring(F.col("fetched_at").cast("string"), 1, 19), " :", "/")
-    path = _document_path(connector, F.concat(day_and_time, F.lit("-"), "name", F.lit(".json")))
-    packed = checkpoint(documents.select(F.col("fetched_at").cast("date").alias("date"), path, "content"))
-    day_sizes = dict(packed.groupBy("date").agg(F.sum(F.octet_length("content"))).collect())
-
-    if known_days := {f"date={day}" for day in day_sizes} & set(files.subfolders(spark, folder)):
-        landed = spark.read.json([files.escape_glob(f"{folder}/{day}") for day in known_days], _PACKED_SCHEMA)
+    ending = F.when(is_whole, ".json").otherwise(F.format_string(f"{_PART_MARK}%08d-of-%d.json", "part", "parts"))
+    path = _document_path(connector, F.concat(day_and_time, F.lit("-"), "name", ending))
+    packed = checkpoint(documents.select(F.col("fetched_at").cast("date").alias("date"), "parts", path, "content"))
+    days = packed.groupBy("date").agg(F.sum(F.octet_length("content")).alias("size"), F.max("parts").alias("parts"))
+    days = days.collect()
+
+    if known_days := {f"date={day.date}" for day in days} & set(files.subfolders(spark, folder)):
+        folders = [files.escape_glob(f"{folder}/{day}") for day in known_days]
+        landed = spark.read.json(folders, _PACKED_SCHEMA, recursiveFileLookup=True)
         packed = checkpoint(packed.join(landed, "file_path", "left_anti"))
     # Ranges of paths cut a large day into several files, and spread many small days over the cores.
-    tasks = max(sum(day_sizes.values()) // _FILE_BYTES + 1, min(len(day_sizes), spark.sparkContext.defaultParallelism))
-    writer = packed.repartitionByRange(tasks, "file_path").write.mode("append").partitionBy("date")
-    # The default commit would also publish the files that a stopped job left pending, and so land them twice.
-    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").json(folder)
+    tasks = max(sum(day.size for day in days) // _FILE_BYTES + 1, min(len(days), spark.sparkContext.defaultParallelism))
+
+    def append(rows: DataFrame, *subfolders: str) -> None:
+        writer = rows.repartitionByRange(tasks, "file_path").write.mode("append").partitionBy(*subfolders)
+        # The default commit would also publish the files that a stopped job left pending, and so land them twice.
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").json(folder)
+
+    append(packed.where(is_whole).drop("parts"), "date")
+    if any(day.parts > 1 for day in days):
+        append(packed.where(~is_whole), "date", "parts")
 
 
 def read_folder(spark: SparkSession, root: str, sources: Iterable[Connector] = CONNECTORS) -> DataFrame:
@@ -57,9 +72,11 @@ def read_connector(spark: SparkSession, folder: str, connector: Connector) -> Da
     if not files.exists(spark, folder):
         return empty(spark, schemas.BRONZE_FILES)
     pattern = files.escape_glob(folder)
-    packed = spark.read.json(
-        pattern, _PACKED_SCHEMA, recursiveFileLookup=True, pathGlobFilter=f"{_PACKED_PREFIX}*.json*"
-    )
+    packed = spark.read.json(pattern, _PACKED_SCHEMA, recursiveFileLookup=True, pathGlobFilter=f"{_PACKED_PREFIX}*.json*")
+    is_part = F.col("_metadata.file_path").rlike("/parts=[0-9]+/[^/]*$")
+    parts, packed = packed.where(is_part), packed.where(~is_part)
+    if files.matches(spark, folder, "*/parts=*"):
+        packed = packed.unionByName(_of_complete_requests(parts))
     day_and_name = F.substring_index("_metadata.file_path", "/", -2)
     single = (
         spark.read.text(pattern, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
@@ -69,6 +86,13 @@ def read_connector(spark: SparkSession, folder: str, connector: Connector) -> Da
     return packed.unionByName(single).select("file_path", F.lit(connector.name).alias("connector"), "content")
 
 
+def _of_complete_requests(parts: DataFrame) -> DataFrame:
+    parts = parts.withColumn("request", F.substring_index("file_path", _PART_MARK, 1))
+    announced = F.regexp_extract("file_path", r"-of-([0-9]+)\.json$", 1).cast("bigint")
+    arrived = parts.groupBy("request").agg((F.count_distinct("file_path") == F.max(announced)).alias("complete"))
+    return join_on(parts, arrived.where("complete"), "request", "left_semi").drop("request")
+
+
 def _document_path(connector: Connector, below_folder: Column) -> Column:
     return F.concat(F.lit(f"bronze/{connector.name}/"), below_folder).alias("file_path")
 
@@ -78,7 +102,7 @@ def validate(documents: DataFrame) -> DataFrame:
     content = F.col("content")
     verdict = (
         F.when(F.isnotnull("records"), "valid")
-        .when(json.as_variant(content).isNotNull(), "wrong_shape")
+        .when(json.is_well_formed(content), "wrong_shape")
         .otherwise("not_json")
     )
     return read_by_connector(documents, content).select(

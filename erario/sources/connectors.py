@@ -16,19 +16,26 @@ from erario.sources import schemas
 SKIPPED = "struct<>"
 WHOLE = "variant"
 
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 @dataclass(frozen=True)
 class Shape:
-    """A document's ``schema`` around its ``{record}``, and how to get from document and text to the records."""
+    """A document's ``schema`` around its ``{record}``, and how to get from document and text to the records.
+
+    The ``outline`` is what must fit even where records do not.
+    """
 
     schema: str
+    outline: str
     records_of: Callable[[Column, Column], Column]
 
     def read(self, rows: DataFrame, text: Column, record: str = SKIPPED) -> DataFrame:
         """Add the parsed ``document`` and its ``records``, which are null unless ``text`` has this shape."""
         # JSON allows a key twice in an object, and the last one counts; variants only have a session switch for it.
-        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        parsed = rows.withColumn("document", json.parse(text, self.schema.format(record=record)))
+        if rows.sparkSession.conf.get(_DUPLICATE_KEYS, None) is None:
+            rows.sparkSession.conf.set(_DUPLICATE_KEYS, "true")
+        parsed = rows.withColumn("document", json.parse(text, self.schema.format(record=record), self.outline))
         return parsed.withColumn("records", self.records_of(F.col("document"), text))
 
 
@@ -37,10 +44,12 @@ def _sole_company(document: Column, text: Column) -> Column:
 
 
 ENVELOPE = Shape(
-    "struct<dados array<{record}>, links array<struct<rel string, href string>>>", lambda document, _: document["dados"]
+    "struct<dados array<{record}>, links array<struct<rel string, href string>>>",
+    "struct<dados array<variant>, links variant>",
+    lambda document, _: document["dados"],
 )
-LIST = Shape("array<{record}>", lambda document, _: document)
-COMPANY = Shape("{record}", _sole_company)
+LIST = Shape("array<{record}>", "array<variant>", lambda document, _: document)
+COMPANY = Shape("{record}", "variant", _sole_company)
 
 
 @dataclass(frozen=True, eq=False)

@@ -41,12 +41,31 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matches(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, ...]]:
+    """What matches the glob ``pattern`` below ``path``, sorted, each as its names from there down."""
+    file_system, location = _locate(spark, f"{escape_glob(path)}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted(tuple(match.split("/")[-1 - pattern.count("/") :]) for match in found)
+
+
 def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> list[str]:
     """The sorted names of the folders in ``path``, or only of those that hold the file ``holding``."""
-    pattern = f"{escape_glob(path)}/*/{holding}" if holding else f"{escape_glob(path)}/*"
-    file_system, location = _locate(spark, pattern)
-    found = [status.getPath() for status in file_system.globStatus(location) or ()]
-    return sorted((match.getParent() if holding else match).getName() for match in found)
+    return [names[0] for names in matches(spark, path, f"*/{holding}" if holding else "*")]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder the name ``target``, which must not exist yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
 
 
 class TemporaryFolder:

@@ -25,9 +25,13 @@ def accepted_body() -> Column:
 
 
 def _announced_pages(links: Column) -> Column:
-    """The page number in an envelope's first ``last`` link; 1 without a usable one."""
+    """The page number in an envelope's first ``last`` link; 1 if that is missing or 0.
+
+    It is null for a number that no page can bear, since such a request can never be complete.
+    """
     last = F.get(F.filter(links, lambda link: link["rel"] == "last"), 0)
-    return F.greatest(F.regexp_extract(last["href"], r"pagina=(\d+)", 1).try_cast("int"), F.lit(1))
+    digits = F.regexp_extract(last["href"], r"pagina=(\d+)", 1)
+    return F.when(digits.rlike("[1-9]"), digits.try_cast("int")).otherwise(1)
 
 
 def inspect_pages(responses: DataFrame, record: str = SKIPPED) -> DataFrame:
@@ -51,13 +55,13 @@ def answer_order() -> list[Column]:
     return [~F.col("sound"), F.col("response_id")]
 
 
-def answers(responses: DataFrame, record: str, attempts: int = 1) -> DataFrame:
-    """One inspected row per page, with the number of the ``attempt`` that stands for it.
+def answers(inspected: DataFrame, attempts: int = 1) -> DataFrame:
+    """The inspected response that stands for each page, with the number of its ``attempt`` but without its records.
 
     The first page of a request has one attempt, and each later page up to ``attempts``.
     """
-    tried = top_rows(responses, PAGE, ["response_id"], attempts, "attempt")
-    allowed = inspect_pages(tried.where((F.col("pagina") != 1) | (F.col("attempt") == 1)), record)
+    tried = top_rows(inspected.drop("records"), PAGE, ["response_id"], attempts, "attempt")
+    allowed = tried.where((F.col("pagina") != 1) | (F.col("attempt") == 1))
     return allowed if attempts == 1 else keep_first(allowed, PAGE, answer_order())
 
 
@@ -97,17 +101,21 @@ def merged_records(responses: DataFrame, connector: Connector) -> DataFrame:
 
     Only the pages' sizes are sorted and summed; the records themselves join in afterwards.
     """
-    pages = spool(answers(connector.own(responses), connector.record))
-    page = ["request_id", "pagina"]
-    sizes = pages_of_complete_requests(pages, request_progress(pages)).select(*page, "entries")
+    inspected = spool(inspect_pages(connector.own(responses), connector.record))
+    pages, page = answers(inspected), ["request_id", "pagina"]
+    sizes = pages_of_complete_requests(pages, request_progress(pages)).select(*page, "response_id", "entries")
     counted = OrderedGroups.of(sizes, ["request_id"], ["pagina"]).with_running_total("so_far", F.col("entries"))
-    starts = counted.rows.select(*page, (F.col("so_far") - F.col("entries")).alias("before"))
-    records = connector.unnest(join_on(pages, starts, page), *page, "deputado_id", "before")
+    starts = counted.rows.select("response_id", (F.col("so_far") - F.col("entries")).alias("before"))
+    records = connector.unnest(inspected.join(starts, "response_id"), *page, "deputado_id", "before")
     return records.withColumn("posicao", F.col("before") + F.col("posicao")).drop("before")
 
 
 def missing_pages(responses: DataFrame) -> DataFrame:
-    """The announced pages without a sound answer in any attempt: what has to be fetched again."""
+    """The announced pages without a sound answer in any attempt: what has to be fetched again.
+
+    A request that announces too many pages to number has null ``pages``, and is listed up to the
+    page after its last sound one.
+    """
     seen = (
         inspect_pages(responses)
         .groupBy(*PAGE)
@@ -120,13 +128,16 @@ def missing_pages(responses: DataFrame) -> DataFrame:
         .transform(checkpoint)
     )
     # A request may announce any number of pages, so they are listed in ranges that spread over tasks.
-    pages, first = F.col("pages"), F.col("first")
+    is_opened = F.bool_or(F.col("sound") & (F.col("pagina") == 1))
+    pages = F.when(is_opened, F.max("announced")).otherwise(1)
+    last_sound = F.max(F.when(F.col("sound"), F.col("pagina")))
+    last, first = F.col("last"), F.col("first")
     expected = (
         seen.groupBy(*REQUEST)
-        .agg(F.coalesce(F.max("announced"), F.lit(1)).alias("pages"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), pages, F.lit(_PAGES_PER_RANGE))))
+        .agg(pages.alias("pages"), F.coalesce(pages, F.try_add(last_sound, F.lit(1)), last_sound).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_RANGE))))
         .repartition(*REQUEST, "first")
-        .withColumn("pagina", F.explode(F.sequence(first, first + F.least(pages - first, F.lit(_PAGES_PER_RANGE - 1)))))
+        .withColumn("pagina", F.explode(F.sequence(first, first + F.least(last - first, F.lit(_PAGES_PER_RANGE - 1)))))
     )
     return (
         expected.join(seen, PAGE, "left")

@@ -92,14 +92,18 @@ def test_spellings_of_a_name_share_a_key(spark):
 
 def test_json_must_be_whole_but_may_have_misfit_parts(spark):
     broken = ["", " ", '[{"a": 1}', "[] x", "[] []", "[], []", "[]]", "[]]}", "[{'a': 1}]", '[{"a": NaN}]', "[{},]"]
+    broken += ['[]],"x":[1', '[],"x":1', '[],"end of document"', '[],"closed":true}', '[],"value":[]', "[1]}"]
     cases = {
+        '[{"a": 3.9}, {"a": true}, {"a": 4000000000}, {"a": 3}]': [{"a": a, "b": None} for a in (None, None, None, 3)],
         ' [ {"a": 1, "other": {"a": 2}},\n{} ] ': [{"a": 1, "b": None}, {"a": None, "b": None}],
         '[{"a": [1], "b": "kept"}, 7, {"a": 2}]': [{"a": None, "b": "kept"}, None, {"a": 2, "b": None}],
         '[{"a": 1, "a": 2}]': [{"a": 2, "b": None}],
         "[]": [],
         **dict.fromkeys([None, "null", '{"a": 1}', *broken]),
     }
-    assert_maps(spark, "value string", json.parse(F.col("value"), "array<struct<a int, b string>>"), cases)
+    value = F.col("value")
+    assert_maps(spark, "value string", json.parse(value, "array<struct<a int, b string>>", "array<variant>"), cases)
+    assert_maps(spark, "value string", json.is_well_formed(value), {case: case not in [None, *broken] for case in cases})
 
 
 def test_a_number_is_added_only_to_json_objects(spark):

@@ -9,11 +9,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from erario.plans import ingest
-from erario.queries import ingestion, layers
-from erario.sources import bronze
-from tests.support import add_file, assert_same_table, cnpj, envelope, expense, raw_folder, response, rows_of, run_sql
+from erario.queries import catalog, ingestion, layers
+from erario.sources import bronze, connectors
+from tests.support import (
+    FETCHED,
+    add_file,
+    assert_same_table,
+    cnpj,
+    envelope,
+    expense,
+    raw_folder,
+    response,
+    rows_of,
+    run_sql,
+)
 
 
 def landed(lake) -> list[str]:
@@ -73,6 +85,33 @@ def test_a_long_request_continues_in_further_documents_in_order(spark, tmp_path,
     assert len({path for path, _, _ in records}) == 3
 
 
+def test_no_reader_sees_a_request_of_which_only_some_parts_have_landed(spark, lake):
+    parts = [(FETCHED, "request", part, 2, envelope([{"codDocumento": part}])) for part in (1, 2)]
+    parts = spark.createDataFrame(parts, "fetched_at timestamp_ntz, name string, part int, parts int, content string")
+    bronze.land(parts.where("part = 2"), lake.bronze, connectors.EXPENSES)
+    assert landed(lake) == []
+    bronze.land(parts, lake.bronze, connectors.EXPENSES)
+    assert landed(lake) == [content for (content,) in rows_of(parts, "content")]
+
+
+def test_a_page_count_beyond_all_page_numbers_leaves_the_request_incomplete(spark, tmp_path, lake):
+    responses = [response(page, 1, page, envelope([{"n": page}], last_page=3_000_000_000)) for page in (1, 3)]
+    data_dir = raw_folder(tmp_path, api_responses=responses)
+    assert rows_of(ingestion.ingest_expenses(spark, data_dir, lake.root)) == [(1, 1, False, None, 0)]
+    assert landed(lake) == [] and ingestion.merge_expense_pages(spark, data_dir).isEmpty()
+    assert rows_of(ingestion.missing_pages(spark, data_dir), "pagina", "pages") == [(2, None), (4, None)]
+    for name in ("ingest_expenses", "merge_expense_pages", "missing_pages", "stream_ingest_requests"):
+        assert_same_table(catalog.all_queries()[name](spark, data_dir), run_sql(name, data_dir))
+
+
+def test_one_bad_entry_does_not_cost_a_very_large_document(spark):
+    entries = F.repeat(F.lit(json.dumps({"codDocumento": 1, "urlDocumento": "x" * 150_000}) + ","), F.col("id").cast("int"))
+    content = F.concat(F.lit('{"dados":['), entries, F.lit("7]}")).alias("content")
+    documents = spark.range(1000, 1001).select(F.lit("a").alias("file_path"), F.lit("despesas").alias("connector"), content)
+    assert rows_of(bronze.validate(documents), "verdict", "records") == [("valid", 1001)]
+    assert rows_of(bronze.read_records(documents, connectors.EXPENSES).select("coddocumento")) == [(1,)] * 1000 + [(None,)]
+
+
 def test_a_restart_lands_what_is_missing_and_touches_no_earlier_file(spark, tmp_path, lake):
     bodies = ['[ {"valorPago": "1,00",\n "x": 1.50} ]', "[]", '[{"ano": 2024}]']
     days = [datetime(2024, 6, 1, 23, 59, 59), datetime(2024, 6, 1, 23, 59, 59), datetime(2024, 6, 2)]

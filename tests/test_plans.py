@@ -30,8 +30,10 @@ def test_filters_reach_the_scan(spark, odd_dir):
 
 
 @pytest.mark.parametrize("query", [ingestion.read_expense_files, ingestion.read_company_files])
-def test_a_document_is_parsed_once(spark, odd_dir, query):
-    assert plan_of(query(spark, odd_dir)).count("from_json") == 1
+def test_a_document_is_parsed_once_and_only_a_misfit_again(spark, odd_dir, query):
+    [step] = [line for line in plan_of(query(spark, odd_dir)).splitlines() if "from_json" in line]
+    assert re.findall(r"coalesce|from_json", step)[-3:] == ["coalesce", "from_json", "from_json"]
+    assert step.count("from_json") == 2
 
 
 def test_supplier_totals_and_deputy_totals_share_one_shuffle(spark, odd_dir):
