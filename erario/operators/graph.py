@@ -1,6 +1,7 @@
-"""Graph algorithms as loops of joins. None has a depth limit, and long chains cost few steps.
+"""Graph algorithms as loops of joins. None has a depth limit, and long chains and deep trees cost few steps.
 
 Every step is written to the shared scratch space, so a lost executor costs one step at most.
+The steps are removed once the result stands.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.workspace import spool
+from erario.operators.ranking import keep_first
+from erario.workspace import result_of, spool
 
 # Step results are folded into one table at this number, to keep the plan of a long search small.
 _MAX_OPEN_TABLES = 8
+# Most searches end within this many steps, and a step that also shrinks the graph costs several plain ones.
+PLAIN_STEPS = 16
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -26,6 +30,11 @@ def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *kept)
 
 
+def _rank(node: str, step: int) -> Column:
+    """A random order of the nodes. It is a hash, so a retried task makes the same choice."""
+    return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     followed = join_on(rows, leaders.selectExpr(f"node AS {column}", "leader AS next"), column, "left")
@@ -37,18 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz et al. 2020): every node merges into the best-ranked node
     within two edges of it (Łącki et al. 2018), and the edges between the merged nodes remain. Small
-    components vanish at once, and a chain shrinks to a third per step. Ranks are hashes, so a
-    retried task makes the same choice.
+    components vanish at once, and a chain shrinks to a third per step.
     """
+    return result_of(edges.sparkSession, lambda: _contracted(edges))
 
-    def rank(node: str, step: int) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
 
+def _contracted(edges: DataFrame) -> DataFrame:
     edges = spool(_simple(edges))
     merges = []
     for step in count():
         arcs = _both_ways(edges)
-        nearby = arcs.groupBy("dst").agg(F.least(F.min(rank("src", step)), rank("dst", step)).alias("best"))
+        nearby = arcs.groupBy("dst").agg(F.least(F.min(_rank("src", step)), _rank("dst", step)).alias("best"))
         reached = join_on(arcs, nearby, "dst").groupBy(F.col("src").alias("node"))
         leaders = spool(reached.agg(F.min("best")["node"].alias("leader")))
         merges.append(leaders)
@@ -65,85 +73,93 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_routes(edges: DataFrame, goals: DataFrame | None = None) -> DataFrame:
     """Every ``src`` with each other node ``dst`` that directed edges lead to, in the fewest ``hops``.
 
-    The reach doubles per step: a longer shortest route begins with one of exactly the present reach.
-    With ``goals``, a table of ``dst``, only the routes to these are kept beyond the step that needs
-    them, so a long chain towards one goal is never expanded into all pairs of its nodes.
+    With ``goals``, a table of ``dst``, only the routes to these are sought. They spread backwards
+    from the goals, so the work follows the result and a hub never pairs its children with its parents.
     """
-    not_a_loop, hops, is_goal = F.col("src") != F.col("dst"), F.col("hops"), F.col("is_goal")
-    edges = edges.where(not_a_loop).select("src", "dst", F.lit(1).alias("hops")).distinct()
-    if goals is None:
-        routes = spool(edges.withColumn("is_goal", F.lit(True)))
-    else:
-        routes = spool(join_on(edges, goals.select("dst", F.lit(True).alias("is_goal")).distinct(), "dst", "left"))
-
-    reach = 1
-    while not routes.where(is_goal & (hops == reach)).isEmpty():
-        longest = routes.where(hops == reach).select("src", F.col("dst").alias("via"))
-        onward = routes.withColumnRenamed("src", "via").withColumn("hops", hops + reach)
-        longer = join_on(longest, onward, "via").drop("via").where(not_a_loop)
-        reach *= 2
-        shortest = routes.unionByName(longer).groupBy("src", "dst", "is_goal").agg(F.min(hops).alias("hops"))
-        routes = spool(shortest.where(is_goal | (hops == reach)))
-    return routes.where(is_goal).select("src", "dst", "hops")
+
+    def search() -> DataFrame:
+        arcs = spool(_shortest(edges.withColumn("length", F.lit(1))))
+        ends = arcs.select("dst").distinct()
+        ends = ends if goals is None else join_on(ends, goals.select("dst").distinct(), "dst", "left_semi")
+        routes = _routes(arcs, ends.toDF("node"), ["node", "goal"]).where("node != goal")
+        return routes.selectExpr("node AS src", "goal AS dst", "int(distance) AS hops")
+
+    return result_of(edges.sparkSession, search)
 
 
 def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``origins``, with the ``distance`` to the nearest ``origin``.
 
     ``edges`` are undirected, with ``src``, ``dst`` and a positive ``length``; ``origins`` has the
-    column ``node``. Among equally near origins the smallest wins. Only nodes that improved in one
-    step pass their distance on in the next (Bellman-Ford), and unbranched chains are crossed at once.
-    The search therefore takes one step per fork on its longest route.
+    column ``node``. Among equally near origins the smallest wins.
     """
-    origins = spool(origins.select("node").distinct())
-    arcs = _both_ways(edges.where("src != dst"), "length")
-    arcs = spool(arcs.groupBy("src", "dst").agg(F.min("length").cast("bigint").alias("length")))
-    shortcuts = _chain_shortcuts(arcs, origins)
-
-    improved = origins.selectExpr("node", "struct(0L AS distance, node AS origin) AS route")
-    found = [improved]
-    while not improved.isEmpty():
-        offers = join_on(shortcuts, improved.withColumnRenamed("node", "end"), "end").selectExpr(
-            "start AS node", "struct(route.distance + length AS distance, route.origin AS origin) AS offer"
-        )
-        improved = spool(
-            union_all([offers, *found])
-            .groupBy("node")
-            .agg(F.min("offer").alias("offer"), F.min("route").alias("known"))
-            .where("known IS NULL OR offer < known")
-            .selectExpr("node", "offer AS route")
-        )
-        found.append(improved)
-        if len(found) > _MAX_OPEN_TABLES:
-            found = [spool(_best_routes(found))]
-    return _best_routes(found).select("node", "route.*")
-
-
-def _best_routes(tables: Sequence[DataFrame]) -> DataFrame:
-    return union_all(tables).groupBy("node").agg(F.min("route").alias("route"))
-
-
-def _chain_shortcuts(arcs: DataFrame, stops: DataFrame) -> DataFrame:
-    """Extend every arc from its ``start`` to the ``end`` of its chain: a fork, a dead end or a stop.
-
-    Unfinished walks double in each step, by taking over the walk that leaves their end in the other
-    direction. A step that finishes no walk leaves only rings without any stop, which lead nowhere.
+
+    def search() -> DataFrame:
+        routes = _routes(spool(_shortest(_both_ways(edges, "length"))), origins.select("node").distinct(), ["node"])
+        return routes.selectExpr("node", "distance", "goal AS origin")
+
+    return result_of(edges.sparkSession, search)
+
+
+def _shortest(arcs: DataFrame) -> DataFrame:
+    return arcs.where("src != dst").groupBy("src", "dst").agg(F.min("length").cast("bigint").alias("length"))
+
+
+def _routes(arcs: DataFrame, goals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per value of ``keys``, the best route from a ``node`` to a ``goal``, with its ``distance``.
+
+    Only the routes that improved in one step are offered onward in the next (Bellman-Ford). In a
+    long search, each step also bypasses a share of the thinly linked nodes, as contraction
+    hierarchies do (Geisberger et al. 2008), so chains, trees and ladders take a logarithmic number
+    of steps. Bypassed nodes get their routes afterwards, the last ones first.
+    """
+
+    def best(routes: DataFrame) -> DataFrame:
+        return keep_first(routes, keys, ["distance", "goal"])
+
+    def offers_along(some_arcs: DataFrame, routes: DataFrame) -> DataFrame:
+        longer = join_on(some_arcs, routes.withColumnRenamed("node", "dst"), "dst")
+        return spool(best(longer.selectExpr("src AS node", "goal", "distance + length AS distance")))
+
+    def remembering(routes: DataFrame) -> list[DataFrame]:
+        return [*known, routes] if len(known) < _MAX_OPEN_TABLES else [spool(best(union_all([*known, routes])))]
+
+    improved = spool(goals.selectExpr("node", "node AS goal", "0L AS distance"))
+    known, all_exits, route = [improved], [], F.struct("distance", "goal")
+    for step in count():
+        usable = arcs
+        if step >= PLAIN_STEPS:
+            entries, exits, arcs = _bypass(arcs, step)
+            usable = arcs.unionByName(entries)
+            all_exits.append(exits)
+        offers = offers_along(usable, improved)
+        if offers.isEmpty():
+            break
+        rivals = best(join_on(union_all(known), offers.select(*keys), keys, "left_semi"))
+        compared = join_on(offers, rivals.select(*keys, route.alias("rival")), keys, "left")
+        improved = compared.where(F.isnull("rival") | (route < F.col("rival"))).drop("rival")
+        known = remembering(offers)
+    for exits in reversed(all_exits):
+        known = remembering(offers_along(exits, union_all(known)))
+    return best(union_all(known))
+
+
+def _bypass(arcs: DataFrame, step: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Take out some nodes of which no two are neighbours: the arcs into them, those out of them, and the new graph.
+
+    A node qualifies if the shortcuts around it are hardly more than the arcs that they replace.
     """
-    two_way = arcs.groupBy(F.col("src").alias("node")).count().where(F.col("count") == 2)
-    passages = two_way.join(stops, "node", "left_anti").select(F.col("node").alias("dst"), F.lit(True).alias("open"))
-    walks = spool(
-        join_on(arcs, passages, "dst", "left").selectExpr(
-            "src AS start", "dst AS via", "src AS before_end", "dst AS end", "length", "open IS NOT NULL AS open"
-        )
-    )
-    finished = [walks.where(~F.col("open"))]
-    while walks.agg(F.bool_or("open") & ~F.bool_and("open")).first()[0]:
-        unfinished = walks.where("open")
-        onward = union_all([unfinished, *finished]).select(F.col("start").alias("end"), F.struct("*").alias("next"))
-        walks = spool(
-            join_on(unfinished, onward, "end")
-            .where(F.col("next.via") != F.col("before_end"))
-            .selectExpr("start", "via", "next.before_end", "next.end", "length + next.length AS length", "next.open")
-        )
-        finished.append(walks.where(~F.col("open")))
-    return spool(union_all(finished).select("start", "end", "length"))
+    ends = arcs.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (node, entry, exit)")
+    degrees = ends.groupBy("node").agg(F.sum("entry").alias("entries"), F.sum("exit").alias("exits"))
+    thin = spool(degrees.where("double(entries) * exits <= entries + exits + 3").select("node"))
+    between = join_on(join_on(arcs, thin.toDF("src"), "src", "left_semi"), thin.toDF("dst"), "dst", "left_semi")
+    waiting = between.select(F.greatest(_rank("src", step), _rank("dst", step))["node"].alias("node"))
+    leaving = spool(thin.join(waiting, "node", "left_anti"))
+
+    def at(end: str, some_arcs: DataFrame, how: str) -> DataFrame:
+        return join_on(some_arcs, leaving.toDF(end), end, how)
+
+    entries, exits = at("dst", arcs, "left_semi"), at("src", arcs, "left_semi")
+    around = join_on(entries.toDF("src", "via", "before"), exits.toDF("via", "dst", "after"), "via")
+    others = at("src", at("dst", arcs, "left_anti"), "left_anti")
+    return entries, exits, spool(_shortest(others.union(around.selectExpr("src", "dst", "before + after"))))

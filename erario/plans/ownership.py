@@ -55,7 +55,7 @@ def company_groups(companies: DataFrame) -> DataFrame:
     """Each company with its group, named by the smallest id among all companies linked to it at any distance."""
     companies = checkpoint(companies)
     stars = _shared_memberships(companies).select(F.col("cnpj").alias("src"), F.col("first_cnpj").alias("dst"))
-    components = checkpoint(graph.connected_components(stars.unionByName(_holdings(companies))))
+    components = graph.connected_components(stars.unionByName(_holdings(companies)))
     groups = components.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = join_on(components, groups, "leader").withColumnRenamed("node", "cnpj")
     return companies.join(linked, "cnpj", "left").select(
@@ -82,16 +82,19 @@ def group_concentration(spending: DataFrame, groups: DataFrame, share: float = M
 
 
 def shared_partner_suppliers(spending: DataFrame, companies: DataFrame) -> DataFrame:
-    """The partners behind two or more suppliers of one deputy; ``spending`` is per deputy and supplier id."""
+    """The partners behind two or more suppliers of one deputy; ``spending`` is per deputy and supplier id.
+
+    Most groups have one company. They are counted out first, so only those that are reported get a list.
+    """
+    group = ["deputado_id", *PARTNER]
+    paid = spending.selectExpr("deputado_id", "cnpj_cpf AS cnpj", "total_recebido")
+    paid = spool(join_on(paid, _shared_memberships(companies).select("cnpj", *PARTNER), "cnpj"))
+    sizes = paid.groupBy(*group).agg(F.count("*").alias("empresas"), total("total_recebido").alias("total"))
     return (
-        join_on(spending.withColumnRenamed("cnpj_cpf", "cnpj"), _shared_memberships(companies), "cnpj")
-        .groupBy("deputado_id", *PARTNER)
-        .agg(
-            F.count("*").alias("empresas"),
-            F.sort_array(F.collect_list("cnpj")).alias("cnpjs"),
-            total("total_recebido").alias("total"),
-        )
-        .where(F.col("empresas") > 1)
+        join_on(paid, sizes.where(F.col("empresas") > 1), group)
+        .groupBy(*group, "empresas", "total")
+        .agg(F.sort_array(F.collect_list("cnpj")).alias("cnpjs"))
+        .select(*group, "empresas", "cnpjs", "total")
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from math import log2
 from random import Random
 
 import pytest
@@ -73,3 +74,41 @@ def test_nearest_origin_breaks_ties_by_the_smaller_origin(spark, edges):
         for node, hops in hops_from(origin, both_ways(edges)).items():
             offers[node].append((2 * hops, origin))
     assert rows_of(nearest) == sorted((node, *min(routes)) for node, routes in offers.items())
+
+
+@pytest.fixture
+def spooled(monkeypatch) -> list[int]:
+    """The number of rows in each table that a search writes on its way."""
+    sizes, spool = [], graph.spool
+
+    def counting(rows):
+        stored = spool(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "spool", counting)
+    return sizes
+
+
+def test_a_hub_does_not_pair_its_children_with_its_parents(spark, spooled):
+    children, parents = range(1, 1001), range(1001, 2001)
+    edges = [*((child, 0) for child in children), *((0, parent) for parent in parents)]
+    edges += [(parent, -1) for parent in parents[:500]]
+    routes = graph.shortest_routes(
+        spark.createDataFrame(edges, "src int, dst int"), spark.createDataFrame([(-1,)], "dst int")
+    )
+    assert routes.count() == 1501
+    assert sum(spooled) <= len(edges) + 1502
+
+
+def test_a_chain_with_a_leaf_on_every_node_takes_a_logarithmic_number_of_steps(spark, monkeypatch):
+    steps, bypass = [], graph._bypass
+    monkeypatch.setattr(graph, "PLAIN_STEPS", 0)
+    monkeypatch.setattr(graph, "_bypass", lambda arcs, step: steps.append(step) or bypass(arcs, step))
+    edges = [*pairwise(range(200)), *((node, 1000 + node) for node in range(200))]
+    nearest = graph.nearest_origin(
+        spark.createDataFrame([(*edge, 1) for edge in edges], "src int, dst int, length int"),
+        spark.createDataFrame([(0,)], "node int"),
+    )
+    assert dict(rows_of(nearest, "node", "distance")) == hops_from(0, edges)
+    assert len(steps) <= 2 * log2(400)
