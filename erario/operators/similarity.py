@@ -1,33 +1,52 @@
-"""An exact set-similarity join by prefix filtering (Bayardo et al. 2007, Wang et al. 2012)."""
+"""A set-similarity join by banded MinHash signatures (Broder 1997), with an exact check of each candidate."""
 
 from decimal import Decimal
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.operators.ordered import numbered_within
 from erario.workspace import spool
 
-CROWD = 500
+# With this many hashes in a band, a few items that nearly all sets hold seldom fill one.
+_HASHES_PER_BAND = 5
+_MISSED = 0.02
 
 
-def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1, crowd: int = CROWD) -> DataFrame:
-    """The pairs of sets with a Jaccard similarity of at least ``min_jaccard``.
+def bands_for(jaccard: float) -> int:
+    """The number of bands that finds 98% of the pairs with this similarity, and more of those above it."""
+    return ceil(log(_MISSED) / log(1 - jaccard**_HASHES_PER_BAND)) if jaccard < 1 else 1
 
-    ``members`` has the columns ``owner`` and ``item``. The result has ``owner_a`` below
-    ``owner_b``, the number of ``shared`` items and the ``jaccard`` similarity. No pair is missed.
+
+def similar_sets(members: DataFrame, min_jaccard: float, sure_jaccard: float, min_size: int = 1) -> DataFrame:
+    """Pairs of sets with a Jaccard similarity of at least ``min_jaccard``; from ``sure_jaccard`` on, nearly all.
+
+    ``members`` has the columns ``owner`` and ``item``. The result has ``owner_a`` below ``owner_b``,
+    the exact number of ``shared`` items and the exact ``jaccard`` similarity.
     """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError("min_jaccard must be above 0 and at most 1")
+    if not 0 < min_jaccard <= sure_jaccard <= 1:
+        raise ValueError("the similarities must lie above 0 and at most at 1, the sure one not below the least")
     threshold = F.lit(Decimal(str(min_jaccard)))
     members = spool(members.select("owner", "item").distinct())
+    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
+    sets = (
+        join_on(members, holders, "item")
+        .groupBy("owner")
+        .agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shareable"))
+        .where((F.col("size") >= min_size) & (F.col("shareable") >= threshold * F.col("size")))
+    )
+    members = spool(join_on(members, sets.drop("shareable"), "owner"))
+    signed = spool(signatures(members, bands_for(sure_jaccard)))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        _candidates(_signatures(members, threshold, min_size, crowd), threshold)
-        .transform(join_on, members.withColumnRenamed("owner", "owner_a"), "owner_a")
-        .transform(join_on, members.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"], "left_semi")
+        join_on(signed.toDF("owner_a", "size_a", "signature"), signed.toDF("owner_b", "size_b", "signature"), "signature")
+        .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
+        .where(F.col("size_a") >= threshold * F.col("size_b"))
+        .drop("signature")
+        .distinct()
+        .transform(join_on, members.selectExpr("owner AS owner_a", "item"), "owner_a")
+        .transform(join_on, members.selectExpr("owner AS owner_b", "item"), ["owner_b", "item"], "left_semi")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= threshold * union)
@@ -40,39 +59,13 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1, crow
     )
 
 
-def _signatures(members: DataFrame, threshold: Column, min_size: int, crowd: int) -> DataFrame:
-    """Per set, the items that can be its first in common with a similar set, and how many are ``left`` from there.
-
-    Each set is ordered from its rarest item to its most popular. Two sets share at most the items
-    from their first common one onward, so that one must come early in both, and popular items
-    seldom do. Where an item of more than ``crowd`` sets does, these are split by the ``second``
-    common item, which must come nearly as early.
-    """
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    popularity = members.groupBy("item").agg(F.count("*").alias("owners")).where(F.col("owners") > 1)
-    shareable = join_on(join_on(members, sizes, "owner"), popularity, "item")
-    ordered = numbered_within(shareable, ["owner"], [F.desc("owners"), "item"], "left")
-    left, needed, crowded = F.col("left"), threshold * F.col("size"), F.col("owners") > crowd
-    early = spool(ordered.where(left + 1 >= needed))
-
-    seconds = early.where(crowded).selectExpr("owner", "item AS second", "left + 1 AS left_with_first")
-    split = join_on(early.where(crowded), seconds, "owner").where(F.col("left_with_first") <= left)
-    whole = early.where(~crowded | (needed <= 1))
-    return union_all([whole, split.withColumn("left", F.col("left_with_first"))]).where(left >= needed)
-
-
-def _candidates(signatures: DataFrame, threshold: Column) -> DataFrame:
-    """The pairs with a common signature and enough items left after it, with the smaller set as ``owner_a``."""
-
-    def side(suffix: str) -> DataFrame:
-        own = (f"{name} AS {name}_{suffix}" for name in ("owner", "size", "left"))
-        return signatures.selectExpr("item", "second", *own)
-
-    smaller = side("a").where(F.col("left_a") * (1 + threshold) >= 2 * threshold * F.col("size_a"))
+def signatures(members: DataFrame, bands: int) -> DataFrame:
+    """``owner``, ``size`` and one ``signature`` per band, however large the set. Minima are taken on the map side."""
+    least = [F.min(F.xxhash64("code", "band", F.lit(number))) for number in range(_HASHES_PER_BAND)]
     return (
-        join_on(smaller, side("b"), ["item", "second"])
-        .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
-        .where(F.least("left_a", "left_b") * (1 + threshold) >= threshold * (F.col("size_a") + F.col("size_b")))
-        .select("owner_a", "owner_b", "size_a", "size_b")
-        .distinct()
+        members.select("owner", "size", F.xxhash64("item").alias("code"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*least).alias("signature"))
+        .drop("band")
     )

@@ -67,10 +67,12 @@ def frequent_suppliers(expenses: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def similar_deputies(expenses: DataFrame, min_jaccard: float = 0.5, min_suppliers: int = 10) -> DataFrame:
-    """The pairs of deputies whose sets of supplier ids largely overlap, with exact figures."""
+def similar_deputies(
+    expenses: DataFrame, min_jaccard: float = 0.5, sure_jaccard: float = 0.6, min_suppliers: int = 10
+) -> DataFrame:
+    """Pairs of deputies whose sets of supplier ids largely overlap, with exact figures; a few may be missed."""
     purchases = expenses.select(F.col("deputado_id").alias("owner"), F.col("cnpj_cpf_fornecedor").alias("item"))
-    pairs = similar_sets(purchases.dropna(), min_jaccard, min_suppliers)
+    pairs = similar_sets(purchases.dropna(), min_jaccard, sure_jaccard, min_suppliers)
     return pairs.withColumnsRenamed({"owner_a": "deputado_a", "owner_b": "deputado_b"})
 
 

@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -12,7 +12,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,6 +100,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that is written or checkpointed inside, by any thread."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def recording_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def recording_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", recording_write),
+        patch.object(ClassicDataFrame, "checkpoint", recording_checkpoint),
+    ):
+        yield plans
+
+
 def run_sql(name: str, data_dir: str | Path) -> pa.Table:
     """The result of the library's DuckDB statement ``name`` on the raw tables in a folder."""
     with duckdb.connect() as connection:

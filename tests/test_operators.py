@@ -16,7 +16,7 @@ from erario.operators.intervals import join_covering
 from erario.operators.joins import join_containing, join_on
 from erario.operators.ordered import OrderedGroups, numbered, numbered_within
 from erario.operators.ranking import FEW_ROWS, firsts_among, keep_first, top_rows
-from erario.operators.similarity import CROWD, similar_sets
+from erario.operators.similarity import bands_for, signatures, similar_sets
 from tests.support import assert_same_table, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -170,17 +170,30 @@ def test_clipping_equals_the_plain_loop_wherever_bands_end(spark, band_size):
         assert row.deviation == (pytest.approx(float(statistics.stdev(left))) if len(left) > 1 else None)
 
 
-@pytest.mark.parametrize("crowd", [CROWD, 30])
-@pytest.mark.parametrize("threshold", [0.2, 0.3, 0.5, 1])
-def test_similar_sets_misses_no_pair_whether_or_not_items_are_crowded(spark, threshold, crowd):
+@pytest.mark.parametrize(("least", "sure"), [(0.3, 0.5), (0.5, 0.6), (1, 1)])
+def test_similar_sets_are_exact_and_few_are_missed(spark, least, sure):
     random = Random(0)
     sets = [{0, *random.sample(range(12), random.randint(0, 9))} for _ in range(80)]
     sets += [sets[0], {0, 100, 101}, {0, 100, 102}]
     pairs = [(owner, item) for owner, items in enumerate(sets) for item in items]
-    members = spark.createDataFrame(pairs * 2, "owner int, item int")
+    found = rows_of(similar_sets(spark.createDataFrame(pairs * 2, "owner int, item int"), least, sure, min_size=3))
 
-    assert rows_of(similar_sets(members, threshold, min_size=3, crowd=crowd)) == [
+    exact = {
         (a, b, len(left & right), len(left & right) / len(left | right))
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
-        if min(len(left), len(right)) >= 3 and len(left & right) / len(left | right) >= threshold
-    ]
+        if min(len(left), len(right)) >= 3 and len(left & right) / len(left | right) >= least
+    }
+    wanted = {pair for pair in exact if pair[-1] >= sure}
+    assert len(found) == len(exact.intersection(found))
+    assert len(wanted.intersection(found)) >= 0.9 * len(wanted) > 0
+
+
+def test_pairs_right_at_the_sure_similarity_are_found(spark):
+    members = spark.range(500 * 2 * 16).selectExpr("id div 16 AS owner", "id div 32 * 20 + id div 16 % 2 * 4 + id % 16 AS item")
+    found = rows_of(similar_sets(members, 0.5, 0.6), "jaccard")
+    assert set(found) == {(0.6,)} and len(found) >= 0.95 * 500
+
+
+def test_a_set_has_as_many_signatures_as_bands_however_large_and_popular(spark):
+    members = spark.range(6000).selectExpr("id % 3 AS owner", "2000 AS size", "id div 3 AS item")
+    assert signatures(members, bands_for(0.6)).count() == 3 * 49

@@ -1,11 +1,11 @@
 """Every query against the SQL statement beside it, on sample, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from erario.queries import catalog
-from tests.support import assert_same_table, plan_of, raw_folder, run_sql
+from tests.support import assert_same_table, plan_of, raw_folder, recorded_plans, rows_of, run_sql
 
 QUERIES = catalog.all_queries()
 UNBOUNDED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -22,14 +22,20 @@ def folders(sample_tables, odd_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def inner_plans():
+    with recorded_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, inner_plans):
     """The result and plan of each selected case. Small jobs leave most cores idle, so several run at once."""
 
     def run(tables: str, name: str):
         result = QUERIES[name](spark, folders[tables])
         return result.toArrow(), plan_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -43,5 +49,14 @@ def test_query(outcomes, folders, tables, name):
     assert not [step for step in UNBOUNDED_STEPS if step in plan]
     if tables == "sample":
         assert result.num_rows > 0
-    if catalog.has_sql(name):
+    if name == "approx_similar_deputies":
+        found, exact = set(rows_of(result)), set(rows_of(run_sql(name, folders[tables])))
+        sure = {pair for pair in exact if pair[-1] >= 0.6}
+        assert found <= exact and len(sure - found) <= max(1, 0.1 * len(sure))
+    elif catalog.has_sql(name):
         assert_same_table(result, run_sql(name, folders[tables]))
+
+
+def test_no_step_on_the_way_pairs_all_rows_or_runs_python(outcomes, inner_plans):
+    wait(outcomes.values())
+    assert not [plan for plan in inner_plans for step in UNBOUNDED_STEPS if step in plan]
