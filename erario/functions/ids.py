@@ -25,6 +25,22 @@ def bare_id(taxpayer_id: Column | str) -> Column:
     return blank_to_null(F.translate(taxpayer_id, "./-", ""))
 
 
+def repaired_id(taxpayer_id: Column | str) -> Column:
+    """An id's digits with lost leading zeros put back; null for a placeholder without any other digit.
+
+    Eleven digits or fewer read as a CPF, though they can also be a CNPJ that lost three zeros or more.
+    """
+    digits = F.regexp_replace(taxpayer_id, "[^0-9]", "")
+    length = F.length(digits)
+    width = F.when(length <= CPF_LENGTH, CPF_LENGTH).otherwise(F.greatest(length, F.lit(CNPJ_LENGTH)))
+    return F.when(digits.rlike("[1-9]"), F.lpad(digits, width, "0"))
+
+
+def as_cnpj(digits: Column | str) -> Column:
+    """Digits read as a company's id, with as many leading zeros as that takes."""
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(CNPJ_LENGTH)), "0")
+
+
 def bare_cpf(cpf: Column | str) -> Column:
     """A CPF without its dots and dash; null if nothing is left."""
     return blank_to_null(F.translate(cpf, ".-", ""))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.dates import day_first_date
-from erario.functions.ids import CPF_LENGTH, bare_cpf, is_digits, masked_cpf
+from erario.functions.ids import CPF_LENGTH, as_cnpj, bare_cpf, is_company_id, is_digits, masked_cpf, repaired_id
 from erario.functions.money import TOTAL, total
 from erario.functions.text import blank_to_null
 from erario.operators.intervals import join_covering
@@ -61,12 +61,20 @@ def duplicate_invoices(expenses: DataFrame) -> DataFrame:
 
 
 def captive_suppliers(expenses: DataFrame, min_invoices: int = MIN_CAPTIVE_INVOICES) -> DataFrame:
-    """The companies with at least ``min_invoices`` expenses, all of them one deputy's."""
-    payer_range = [F.min("deputado_id").alias("deputado_id"), F.max("deputado_id").alias("last_payer")]
+    """The companies with at least ``min_invoices`` expenses, all of them one deputy's, however their id is written."""
+    payer_range = [F.min("deputado_id").alias("first_payer"), F.max("deputado_id").alias("last_payer")]
     return (
-        spending.by_supplier(spending.paid_to_companies(expenses), also=payer_range)
-        .where((F.col("qtd_notas") >= min_invoices) & (F.col("deputado_id") == F.col("last_payer")))
-        .selectExpr("cnpj_cpf AS cnpj", "deputado_id", "qtd_notas", "total_recebido")
+        spending.by_supplier(expenses, also=payer_range)
+        .withColumn("repaired", repaired_id("cnpj_cpf"))
+        .groupBy(as_cnpj("repaired").alias("cnpj"))
+        .agg(
+            F.min("first_payer").alias("deputado_id"),
+            F.sum("qtd_notas").alias("qtd_notas"),
+            total("total_recebido").alias("total_recebido"),
+            (F.bool_or(is_company_id("repaired")) & (F.min("first_payer") == F.max("last_payer"))).alias("captive"),
+        )
+        .where(F.col("captive") & (F.col("qtd_notas") >= min_invoices))
+        .drop("captive")
     )
 
 

@@ -8,7 +8,7 @@ to exactly one supplier, and two sound ids are never merged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.ids import CNPJ_LENGTH, CPF_LENGTH
+from erario.functions.ids import as_cnpj, is_company_id, repaired_id
 from erario.functions.text import name_key, short_key
 from erario.operators.joins import join_on
 from erario.plans import spending
@@ -77,19 +77,23 @@ def with_resolved_ids(expenses: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def _repair_ids(spellings: DataFrame) -> DataFrame:
-    """Keep an id's digits and put lost zeros back. An id without any other digit is a placeholder."""
-    digits = F.regexp_replace("cnpj_cpf", "[^0-9]", "")
-    length = F.length(digits)
-    width = F.when(length <= CPF_LENGTH, CPF_LENGTH).otherwise(F.greatest(length, F.lit(CNPJ_LENGTH)))
-    supplier_id = F.when(digits.rlike("[1-9]"), F.lpad(digits, width, "0"))
+    """Keep an id's digits and put lost zeros back. What reads as a CPF is a CNPJ if the same name bears that too."""
+    spellings = spool(spellings.withColumns({"supplier_id": repaired_id("cnpj_cpf"), "name": name_key("fornecedor")}))
+    supplier_id, company = F.col("supplier_id"), ["cnpj", "name"]
+    zero_led = spellings.where(is_company_id(supplier_id) & supplier_id.startswith("000")).dropna(subset="name")
+    in_full = zero_led.select(supplier_id.alias("cnpj"), "name", supplier_id.alias("full_id")).distinct()
     matched_by = F.when(supplier_id == F.col("cnpj_cpf"), "id").when(supplier_id.isNotNull(), "repaired_id")
-    return spellings.withColumns({"supplier_id": supplier_id, "matched_by": matched_by, "name": name_key("fornecedor")})
+    return (
+        join_on(spellings.withColumn("cnpj", as_cnpj(supplier_id)), in_full, company, "left")
+        .withColumn("matched_by", matched_by)
+        .transform(_adopt, F.nullif("full_id", supplier_id), "repaired_id")
+        .drop("cnpj", "full_id")
+    )
 
 
 def _correct_ids(spellings: DataFrame, registry: DataFrame, registered_names: DataFrame) -> DataFrame:
     """Move an unregistered id to the registered company of the same name, if the two ids nearly agree."""
-    as_cnpj = F.lpad("supplier_id", F.greatest(F.length("supplier_id"), F.lit(CNPJ_LENGTH)), "0")
-    slip = F.isnull("registered") & _within_one_slip(as_cnpj, F.col("owner"))
+    slip = F.isnull("registered") & _within_one_slip(as_cnpj("supplier_id"), F.col("owner"))
     return (
         join_on(spellings, registry.select("supplier_id", F.lit(True).alias("registered")), "supplier_id", "left")
         .transform(join_on, _sole_owners(registered_names, "name"), "name", "left")

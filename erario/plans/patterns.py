@@ -5,7 +5,7 @@ from math import log10
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.money import total
+from erario.functions.money import ratio, total
 from erario.functions.statistics import DEVIATIONS
 from erario.operators.joins import join_on
 from erario.plans import rules, spending
@@ -13,6 +13,10 @@ from erario.workspace import checkpoint
 
 # From this many invoices on, even the rarest first digit is expected five times, as the test needs.
 MIN_DIGIT_INVOICES = 110
+MIN_PEERS = 4
+
+# Peers who happen to spend alike are taken to vary by at least this share of their mean.
+_LEAST_SPREAD = 0.1
 
 # Benford's law: how often each digit leads in amounts that span several orders of magnitude.
 _FIRST_DIGIT_SHARES = {digit: log10(1 + 1 / digit) for digit in range(1, 10)}
@@ -64,8 +68,13 @@ def first_digit_test(expenses: DataFrame, min_invoices: int = MIN_DIGIT_INVOICES
     )
 
 
-def peer_outliers(expenses: DataFrame, deputies: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
-    """The deputies whose yearly total in a category lies ``deviations`` above the mean of their state's claimants."""
+def peer_outliers(
+    expenses: DataFrame, deputies: DataFrame, deviations: float = DEVIATIONS, min_peers: int = MIN_PEERS
+) -> DataFrame:
+    """The deputies whose yearly total in a category lies ``deviations`` above those of their state's other claimants.
+
+    The deputy is left out of the mean and the deviation, or else nobody in a small state could stand out.
+    """
     peers = ["sigla_uf", "ano", "tipo_despesa"]
     yearly = checkpoint(
         expenses.groupBy("deputado_id", F.col("ano_referencia").alias("ano"), "tipo_despesa")
@@ -73,4 +82,19 @@ def peer_outliers(expenses: DataFrame, deputies: DataFrame, deviations: float =
         .transform(join_on, deputies.select("deputado_id", "sigla_uf"), "deputado_id")
         .dropna()
     )
-    return rules.outliers_within(yearly.select("deputado_id", *peers, "qtd_notas", "total"), peers, "total", deviations)
+    own = F.col("total")
+    cents = (own * 100).try_cast("decimal(18,0)")
+    sums = yearly.groupBy(*peers).agg(
+        (F.count("*") - 1).alias("others"), total(own).alias("sum"), F.try_sum(cents * cents).alias("squares")
+    )
+    others, mean, spread = F.col("others"), F.col("media"), F.col("desvio_padrao")
+    squares = (F.col("squares") - cents * cents).cast("double") / 100**2
+    deviation = F.sqrt(F.greatest(F.try_divide(squares - others * mean**2, others - 1), (_LEAST_SPREAD * mean) ** 2))
+    return (
+        join_on(yearly, sums.where(others >= min_peers), peers)
+        .withColumn("media", ratio(F.col("sum") - own, others))
+        .withColumn("desvio_padrao", deviation)
+        .withColumns({"limite": mean + deviations * spread, "z_score": F.try_divide(own - mean, spread)})
+        .where(F.col("z_score") > deviations)
+        .select("deputado_id", *peers, "qtd_notas", "total", "media", "desvio_padrao", "limite", "z_score")
+    )

@@ -58,19 +58,14 @@ def limits_per(rows: DataFrame, keys: Sequence[str], amount: str, deviations: fl
     return rows.groupBy(*keys).agg(outlier_limit(amount, deviations).alias("limit")).select(*keys, "limit.*")
 
 
-def outliers_within(rows: DataFrame, keys: Sequence[str], amount: str, deviations: float) -> DataFrame:
-    """The ``rows`` above the :func:`limits_per` group of ``keys``, with these and their ``z_score``."""
-    return (
-        join_on(rows, limits_per(rows, keys, amount, deviations), keys)
-        .where(F.col(amount) > F.col("limite"))
-        .withColumn("z_score", F.try_divide(F.col(amount) - F.col("media"), F.col("desvio_padrao")))
-    )
-
-
 def outliers_per_deputy(expenses: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """The expenses more than ``deviations`` above the mean of their own deputy's amounts."""
     amounts = expenses.selectExpr("cod_documento", "deputado_id", "valor_liquido AS valor")
-    return outliers_within(amounts, ["deputado_id"], "valor", deviations)
+    return (
+        join_on(amounts, limits_per(amounts, ["deputado_id"], "valor", deviations), "deputado_id")
+        .where(F.col("valor") > F.col("limite"))
+        .withColumn("z_score", F.try_divide(F.col("valor") - F.col("media"), F.col("desvio_padrao")))
+    )
 
 
 def company_payments(

@@ -43,6 +43,16 @@ def test_spellings_find_their_supplier_and_namesakes_stay_apart(spark, tmp_path)
     assert {row[:2]: row[2:] for row in rows} == SPELLINGS
 
 
+def test_a_company_id_cut_to_a_persons_length_joins_the_company_of_its_name(spark, tmp_path):
+    spellings = [("00012345000191", "Gráfica Aurora"), ("12345000191", "GRAFICA AURORA"), ("12345000191", "Rui Dias")]
+    data_dir = raw_folder(tmp_path, raw_despesas=[written(seq, spelling) for seq, spelling in enumerate(spellings)])
+    assert rows_of(networks.resolve_supplier_identity(spark, data_dir), "fornecedor", "supplier_id", "matched_by") == [
+        ("GRAFICA AURORA", "00012345000191", "repaired_id"),
+        ("Gráfica Aurora", "00012345000191", "id"),
+        ("Rui Dias", "12345000191", "id"),
+    ]
+
+
 def test_a_name_cut_short_counts_only_where_nobody_bears_it_in_full(spark, tmp_path):
     known = [(PERSON, "Ana Lima Reis"), (HOTEL, "Posto Sol"), (NORTH, "Posto Sol Norte")]
     known += [(NORTH, "Auto Mar Norte"), (SOUTH, "Auto Mar Sul")]

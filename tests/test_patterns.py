@@ -38,4 +38,12 @@ def test_a_deputy_is_compared_only_with_those_of_the_same_state(spark, tmp_path)
     payers = [*range(1, 20), *[20, 21] * 10]
     expenses = [expense(seq, 100, deputado_id=payer, tipodespesa="VOOS") for seq, payer in enumerate(payers)]
     found = patterns.peer_spending_outliers(spark, raw_folder(tmp_path, raw_despesas=expenses, raw_deputados=deputies))
-    assert rows_of(found, "deputado_id", "total", "media") == [(20, 1000, 145.0)]
+    assert rows_of(found, "deputado_id", "total", "media") == [(20, 1000, 100.0)]
+
+
+def test_a_big_spender_stands_out_in_a_state_of_ten(spark, tmp_path):
+    amounts = [*range(60, 150, 10), 1_000_000]
+    expenses = [expense(payer, amount, deputado_id=payer, tipodespesa="VOOS") for payer, amount in enumerate(amounts)]
+    deputies = [deputy(number, siglauf="AC") for number in range(10)]
+    found = patterns.peer_spending_outliers(spark, raw_folder(tmp_path, raw_despesas=expenses, raw_deputados=deputies))
+    assert rows_of(found, "deputado_id", "media", "desvio_padrao") == [(9, 100.0, 750**0.5)]
