@@ -50,7 +50,7 @@ def test_query(outcomes, folders, tables, name):
     if tables == "sample":
         assert result.num_rows > 0
     if name == "approx_similar_deputies":
-        found, exact = set(rows_of(result)), set(rows_of(run_sql(name, folders[tables])))
+        found, exact = set(rows_of(result)), set(rows_of(run_sql("all_similar_deputies", folders[tables])))
         sure = {pair for pair in exact if pair[-1] >= 0.6}
         assert found <= exact and len(sure - found) <= max(1, 0.1 * len(sure))
     elif catalog.has_sql(name):
