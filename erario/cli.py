@@ -14,10 +14,12 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import session
-from erario.plans import gold, ingest, investigation, lookups, registers, silver, upkeep, views
+from erario.operators.frames import union_all, where_given
+from erario.plans import alerts, gold, ingest, investigation, lookups, publishing, registers, silver, upkeep, views
 from erario.queries import catalog
 from erario.queries.inputs import Inputs, open_lake
 from erario.sources import bronze
+from erario.sources.connectors import DEPUTIES
 from erario.sources.lake import Lake
 
 Results = dict[str, DataFrame]
@@ -56,19 +58,30 @@ def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Res
         investigation.silver_from_records(lake, inputs.raw)
     elif not investigation.has_layers(lake):
         raise SystemExit(f"{lake.root} holds no finished layers: start from responses or records")
-    if not options.deputies and options.year is None:
+    if not options.deputies and options.year is None and options.legislature is None:
         verdicts = investigation.investigate_all(lake, inputs.sanctions())
         return {"verdicts": verdicts.orderBy("score_total", ascending=False)}
 
     if options.start != "lake":
         gold.build_from_silver(lake)
     terms = lookups.as_terms(lake.spark, options.deputies) if options.deputies else None
-    results = investigation.write_inquiry(lake, inputs.sanctions(), terms, options.year)
+    results = investigation.write_inquiry(lake, inputs.sanctions(), terms, options.year, _members(options, inputs, lake))
     return {name: _in_reading_order(rows) for name, rows in results.items()}
 
 
+def _members(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> DataFrame | None:
+    """The deputies of the legislature asked for. Silver keeps only a first listing, so all listings are searched."""
+    if options.legislature is None:
+        return None
+    landed = bronze.read_records(bronze.read_folder(lake.spark, lake.bronze, [DEPUTIES]), DEPUTIES)
+    listings = [*map(silver.DEPUTIES.typed, (landed, inputs.raw.deputies(optional=True))), silver.DEPUTIES.read(lake)]
+    members = (where_given(rows, id_legislatura=options.legislature).select("deputado_id") for rows in listings)
+    return union_all(members).distinct()
+
+
 def _in_reading_order(rows: DataFrame) -> DataFrame:
-    return rows.orderBy(*(name for name in ("watch_id", "deputado_id", "posicao", "code") if name in rows.columns))
+    order = [name for name in ("watch_id", "deputado_id", "posicao") if name in rows.columns]
+    return rows.orderBy(*order, *(alerts.worst_first() if "measure" in rows.columns else ()))
 
 
 def _check_servant(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
@@ -96,6 +109,20 @@ def _compact(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results
     return {"superseded": upkeep.superseded_folders(lake)}
 
 
+def _publish(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
+    """Copy the silver and gold tables into fixed folders that other tools can read."""
+    published = publishing.Publication(lake.spark, options.root, options.format)
+    published.refresh(lake)
+    return {"catalogue": published.catalogue()}
+
+
+def _tables(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
+    """List the current folders of the lake's tables, or of published ones."""
+    if options.published:
+        return {"folders": publishing.Publication(lake.spark, options.published).folders()}
+    return {"folders": upkeep.current_folders(lake)}
+
+
 def _query(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Results:
     """Run one of the ready-made queries. The value 'none' switches an optional filter off."""
     query = catalog.all_queries()[options.query]
@@ -137,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     investigate.add_argument("deputies", nargs="*", metavar="ID_OR_NAME")
     investigate.add_argument("--from", dest="start", choices=["responses", "records", "lake"], default="records")
     investigate.add_argument("--year", type=int, help="judge only the expenses charged to this year")
+    investigate.add_argument("--legislature", type=int, help="consider only the deputies listed in this legislature")
 
     command("check-servant", _check_servant).add_argument("cpfs", nargs="+", metavar="CPF")
 
@@ -148,6 +176,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("sql", _sql).add_argument("statement")
     command("compact", _compact)
+
+    publish = command("publish", _publish)
+    publish.add_argument("root", help="the folder below which each table gets its own")
+    publish.add_argument("--format", default="parquet", help="any format that Spark can write (default: parquet)")
+    command("tables", _tables).add_argument("--published", metavar="ROOT", help="list what was published here instead")
     _add_queries(command("query", _query))
     return parser
 
@@ -171,13 +204,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             rows.write.parquet(f"{options.output}/{name}")
             rows = spark.read.parquet(f"{options.output}/{name}")
         print(name)
-        rows.show(options.rows, truncate=60)
+        rows.show(options.rows, truncate=False if "folder" in rows.columns else 60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if options.run in (_transform, _sql, _compact) and not options.lake_dir:
+    if options.run in (_transform, _sql, _compact, _publish) and not options.lake_dir:
         parser.error("this command works on a stored lake: name it with --lake")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("erario").setLevel(logging.INFO)

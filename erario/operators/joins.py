@@ -10,6 +10,7 @@ from erario.workspace import spool
 
 _ANCHOR_WIDTH = 4
 _STRIDE = 256
+_PUSHED_VALUES = 1_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +27,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the non-null values in the only column of ``wanted``.
+
+    A short list becomes a filter, which reaches the scan and skips data there; a longer one is joined.
+    """
+    [key], wanted = wanted.columns, wanted.dropna()
+    values = [value for (value,) in wanted.take(_PUSHED_VALUES + 1)]
+    return rows.where(F.col(key).isin(values)) if len(values) <= _PUSHED_VALUES else join_on(rows, wanted, key, "left_semi")
+
+
 def join_containing(left: DataFrame, text: Column | str, right: DataFrame, piece: Column | str) -> DataFrame:
     """Pair the rows where ``text`` contains ``piece`` literally, both in lower case.
 

@@ -21,25 +21,51 @@ from pyspark.sql import functions as F
 from erario.operators.joins import join_on
 from erario.workspace import checkpoint, spool
 
+# The column of :func:`placed`: the number of a row's slice, above 33 bits of its position there.
+PLACE = "_row"
+
+_POSITION_BITS = 33
 # A group of up to this many rows is never worth slicing, whatever its share of the table.
 _NEVER_HOT = 1_000
 
 
+def placed(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` in order, each with its :data:`PLACE`. Once they are stored, :class:`Numbering` needs no sort."""
+    return rows.orderBy(*order).withColumn(PLACE, F.monotonically_increasing_id())
+
+
+def _slice() -> Column:
+    return F.shiftright(PLACE, _POSITION_BITS).cast("int")
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``rows`` in order, with their ``_slice`` and a ``_row`` id that rises by one within a slice."""
-    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(marks))
+    return checkpoint(placed(rows, order)).withColumn("_slice", _slice())
+
+
+class Numbering:
+    """The ranks of stored rows that were :func:`placed`. Only one count per slice is collected."""
+
+    def __init__(self, rows: DataFrame):
+        self._sizes = dict(sorted(rows.groupBy(_slice()).count().collect()))
+
+    def apply(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+        """Turn the places of ``rows`` into numbers from ``start`` without gaps."""
+        firsts = zip(self._sizes, accumulate(self._sizes.values(), initial=start))
+        shifts = ",".join(f"{index}:{first - (index << _POSITION_BITS)}" for index, first in firsts) or None
+        entries = F.explode(F.str_to_map(F.lit(shifts)).cast("map<int, bigint>")).alias("_index", "_shift")
+        shifted = rows.join(F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries)), _slice() == F.col("_index"))
+        return shifted.withColumn(name, F.col(PLACE) + F.col("_shift")).drop("_index", "_shift", PLACE)
+
+    def apply_in_order(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+        """Also restore the order. The rows go straight back to their slices, which spares a sort its sampling pass."""
+        rows = rows.repartitionById(max(self._sizes, default=0) + 1, _slice())
+        return self.apply(rows, name, start).sortWithinPartitions(name)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """``rows`` sorted and numbered from ``start`` without gaps. Only one count per slice is collected."""
-    sliced = _sliced(rows, order)
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
-    first_numbers = accumulate((size for _, _, size in slices), initial=start)
-    shifts = [f"{index}:{number - first_row}" for (index, first_row, _), number in zip(slices, first_numbers)]
-    entries = F.explode(F.str_to_map(F.lit(",".join(shifts) or None)).cast("map<int, bigint>")).alias("_slice", "_shift")
-    shifted = sliced.join(F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries)), "_slice")
-    return shifted.withColumn(name, F.col("_row") + F.col("_shift")).drop("_slice", "_row", "_shift")
+    """``rows`` sorted and numbered from ``start`` without gaps."""
+    rows = checkpoint(placed(rows, order))
+    return Numbering(rows).apply(rows, name, start)
 
 
 def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -113,23 +113,33 @@ RULES = (*SPENDING_RULES, *COMPANY_RULES, *SANCTION_RULES)
 class Evidence:
     """Everything that the rules read.
 
-    ``spending`` sums ``expenses`` by deputy and supplier id. The ``supplier_names`` and the
-    ``baseline``, the amounts that define an outlier, always cover all deputies.
+    The sanction rules read the silver ``expenses``, and the outlier rule the ``invoices``, which are
+    the same or come from the fact. ``spending`` sums them by deputy and supplier id, and ``by_spelling``
+    also by name. The ``supplier_names`` and the outlier ``limit`` always cover all deputies.
     """
 
     expenses: DataFrame
+    invoices: DataFrame
     spending: DataFrame
+    by_spelling: DataFrame
     deputies: DataFrame
     companies: DataFrame
     sanctions: DataFrame
     supplier_names: DataFrame
-    baseline: DataFrame
+    limit: DataFrame
 
     @classmethod
     def gather(cls, expenses: DataFrame, deputies: DataFrame, companies: DataFrame, sanctions: DataFrame) -> Evidence:
         """Evidence from silver tables. Every rule reads ``expenses``, so they should be stored or a checkpoint."""
-        summed = spending.by_supplier(expenses, "deputado_id")
-        return cls(expenses, summed, deputies, companies, sanctions, spending.supplier_names(expenses), expenses)
+        sums = spending.by_supplier(expenses, "deputado_id"), spending.by_spelling(expenses)
+        overall = spending.supplier_names(expenses), rules.common_limit(expenses)
+        return cls(expenses, expenses, *sums, deputies, companies, sanctions, *overall)
+
+
+def worst_first() -> list[Column]:
+    """The order in which to read a deputy's alerts: by rule, then the largest figure or the youngest company."""
+    severity = F.when(F.col("code") == RECENT_SUPPLIER.code, -F.col("measure")).otherwise(F.col("measure"))
+    return [F.asc("code"), severity.desc_nulls_last(), *map(F.asc_nulls_last, ("cnpj_cpf", "fornecedor", "cod_documento"))]
 
 
 def sanction_code() -> Column:
@@ -166,7 +176,7 @@ def all_alerts(evidence: Evidence) -> DataFrame:
 def _spending_findings(evidence: Evidence) -> DataFrame:
     found = {
         CONCENTRATION: rules.supplier_concentration(evidence.spending, evidence.deputies),
-        OUTLIER: rules.outlier_invoices(evidence.expenses, evidence.baseline, evidence.deputies),
+        OUTLIER: rules.outlier_invoices(evidence.invoices, evidence.limit, evidence.deputies),
     }
     return union_all(rows.withColumn("code", F.lit(rule.code)) for rule, rows in found.items())
 
@@ -175,7 +185,7 @@ def _company_findings(evidence: Evidence) -> DataFrame:
     """Both company rules judge the same payments, so one row of these can give two findings."""
     recent, overpaid = rules.is_recent(), rules.exceeds_capital()
     codes = F.array(F.when(recent, RECENT_SUPPLIER.code), F.when(overpaid, CAPITAL_MISMATCH.code))
-    payments = rules.company_payments(evidence.expenses, evidence.companies)
+    payments = rules.company_payments(evidence.by_spelling, evidence.companies)
     return payments.where(recent | overpaid).withColumn("code", F.explode(F.array_compact(codes)))
 
 

@@ -6,24 +6,77 @@ from pyspark.sql import functions as F
 from erario.functions.dates import calendar_months, iso_date, month_number
 from erario.functions.money import TOTAL, or_zero, ratio, total
 from erario.operators.joins import join_on
+from erario.plans.gold import CATEGORY, DEPUTY, SUPPLIER, Star
 from erario.plans.rules import MIN_COMPANY_MONTHS
+from erario.plans.spending import with_short_names
 
 
-def spend_by_deputy_name(expenses: DataFrame, deputies: DataFrame) -> DataFrame:
-    """Total spending per name of a listed deputy; namesakes share a row."""
-    spent = expenses.groupBy("deputado_id").agg(total("valor_liquido").alias("total"))
-    return spent.join(deputies, "deputado_id").groupBy("nome_parlamentar").agg(total("total").alias("total"))
+def spend_by_deputy_name(expenses: DataFrame, deputies: DataFrame, key: str = "deputado_id") -> DataFrame:
+    """Total spending per name of a listed deputy; namesakes share a row. ``key`` links the two tables."""
+    spent = expenses.groupBy(key).agg(total("valor_liquido").alias("total"))
+    return spent.join(deputies, key).groupBy("nome_parlamentar").agg(total("total").alias("total"))
 
 
-def spend_rollup(expenses: DataFrame, deputies: DataFrame) -> DataFrame:
+def yearly_sums(expenses: DataFrame, *keys: str) -> DataFrame:
+    """Invoices, amounts paid and amounts disallowed per year and ``keys``."""
+    return expenses.groupBy(F.col("ano_referencia").alias("ano"), *keys).agg(
+        F.count("*").alias("qtd_notas"), total("valor_liquido").alias("liquido"), total("valor_glosa").alias("glosa")
+    )
+
+
+def yearly_sums_of_star(star: Star, claimants: DataFrame) -> DataFrame:
+    """The fact's :func:`yearly_sums` per deputy and category.
+
+    The fact cannot tell unlisted deputies apart, so for their documents it asks ``claimants``.
+    """
+    is_listed = F.col(DEPUTY.key).isNotNull()
+    listed = star.look_up(yearly_sums(star.fact.where(is_listed), DEPUTY.key, CATEGORY.key), DEPUTY, "deputado_id")
+    unlisted = join_on(star.fact.where(~is_listed), claimants.select("cod_documento", "deputado_id"), "cod_documento", "left")
+    sums = listed.drop(DEPUTY.key).unionByName(yearly_sums(unlisted, "deputado_id", CATEGORY.key))
+    return star.look_up(sums, CATEGORY, "descricao_despesa").withColumnRenamed("descricao_despesa", "tipo_despesa")
+
+
+def category_leaders(star: Star) -> DataFrame:
+    """Per year and category, the supplier that listed deputies paid most, its share, and who paid it.
+
+    Expenses without a supplier id are left out, missing amounts count as 0, and ties go to the
+    smaller id. The leader is picked by an aggregate, so no category is ever sorted in one task.
+    """
+    market = ["ano", CATEGORY.key]
+    paid = star.look_up(yearly_sums(star.fact, CATEGORY.key, SUPPLIER.key, DEPUTY.key), DEPUTY, "sigla_partido")
+    by_party = paid.groupBy(*market, SUPPLIER.key, "sigla_partido").agg(
+        F.count("*").alias("deputados"), total("liquido").alias("liquido")
+    )
+    suppliers = by_party.groupBy(*market, SUPPLIER.key).agg(
+        or_zero(F.sum("liquido")).alias("total_fornecedor"),
+        F.sum("deputados").alias("deputados"),
+        F.count("sigla_partido").alias("partidos"),
+    )
+    named = with_short_names(star.look_up(suppliers, SUPPLIER, "cnpj_cpf_fornecedor", "nome_fornecedor"))
+    leader = F.struct(-F.col("total_fornecedor"), "cnpj_cpf", "fornecedor", "total_fornecedor", "deputados", "partidos")
+    markets = named.dropna(subset="cnpj_cpf").groupBy(*market).agg(
+        F.count("*").alias("fornecedores"), total("total_fornecedor").alias("total"), F.min(leader).alias("leader")
+    )
+    return star.look_up(markets, CATEGORY, "descricao_despesa").select(
+        "ano",
+        F.col("descricao_despesa").alias("tipo_despesa"),
+        "fornecedores",
+        "total",
+        "leader.cnpj_cpf",
+        "leader.fornecedor",
+        "leader.total_fornecedor",
+        ratio(F.col("leader.total_fornecedor"), F.col("total")).alias("share"),
+        "leader.deputados",
+        "leader.partidos",
+    )
+
+
+def spend_rollup(spent: DataFrame, deputies: DataFrame) -> DataFrame:
     """Spending by year, party and category with all subtotals; ``depth`` counts the columns in use.
 
-    Expenses are summed per deputy first, so the join and the four levels work on that aggregate.
+    ``spent`` holds the :func:`yearly_sums` per deputy and category, so the join and the four levels work on few rows.
     """
     levels = ("ano", "sigla_partido", "tipo_despesa")
-    spent = expenses.groupBy("deputado_id", F.col("ano_referencia").alias("ano"), "tipo_despesa").agg(
-        F.count("*").alias("qtd_notas"), total("valor_liquido").alias("liquido"), total("valor_glosa").alias("glosa")
-    )
     return (
         join_on(spent, deputies.select("deputado_id", "sigla_partido"), "deputado_id", "left")
         .rollup(*levels)

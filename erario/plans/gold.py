@@ -5,6 +5,8 @@ always gets the same keys. A missing supplier or category is a member like any o
 unlisted deputy leaves a null key in the fact.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from erario.functions.money import TOTAL, total
 from erario.operators.frames import union_all
 from erario.operators.joins import join_on
-from erario.operators.ordered import numbered
+from erario.operators.ordered import PLACE, Numbering, numbered
 from erario.plans import silver
 from erario.sources.lake import Lake
 from erario.workspace import run_together
@@ -96,12 +98,19 @@ EXPENSE_COLUMNS = (*(each.expense_column for each in DIMENSIONS), "nome_forneced
 
 
 def expense_fact(expenses: DataFrame, dimensions: Mapping[Dimension, DataFrame], start: int = 1) -> DataFrame:
-    """One fact row per silver expense, sorted by period and numbered from ``start``."""
+    """One fact row per silver expense, sorted by period and numbered from ``start``.
+
+    Expenses that were stored with their places are not sorted again.
+    """
+    numbering = Numbering(expenses) if PLACE in expenses.columns else None
     for dimension, members in dimensions.items():
         keys = members.select(F.col(dimension.natural_key).alias(dimension.expense_column), dimension.key)
         expenses = join_on(expenses, keys, dimension.expense_column, "left")
     columns = [*(dimension.key for dimension in DIMENSIONS), *FACT_ATTRIBUTES]
-    fact = numbered(expenses.select(*columns, "seq"), silver.expense_order(), FACT_KEY, start)
+    if numbering:
+        fact = numbering.apply_in_order(expenses.select(*columns, PLACE), FACT_KEY, start)
+    else:
+        fact = numbered(expenses.select(*columns, "seq"), silver.expense_order(), FACT_KEY, start)
     return fact.select(FACT_KEY, *columns)
 
 
@@ -128,13 +137,34 @@ def write_layer(lake: Lake, expenses: DataFrame, deputies: DataFrame) -> DataFra
 
 def build_from_silver(lake: Lake) -> None:
     """Write the star schema of the stored silver tables."""
-    write_layer(lake, silver.EXPENSES.read(lake), silver.DEPUTIES.read(lake))
+    write_layer(lake, silver.EXPENSES.read_with_places(lake), silver.DEPUTIES.read(lake))
 
 
 def read_fact(lake: Lake) -> DataFrame:
     return lake.table(FACT_LOCATION).read()
 
 
+@dataclass(frozen=True)
+class Star:
+    """The stored star schema. Questions sum the ``fact`` by its keys first, and look members up afterwards."""
+
+    fact: DataFrame
+    members: Mapping[Dimension, DataFrame]
+
+    @staticmethod
+    def exists(lake: Lake) -> bool:
+        """The fact is written last, so it shows that the schema is finished."""
+        return lake.table(FACT_LOCATION).exists()
+
+    @classmethod
+    def read(cls, lake: Lake) -> Star:
+        return cls(read_fact(lake), {dimension: dimension.read(lake) for dimension in DIMENSIONS})
+
+    def look_up(self, rows: DataFrame, dimension: Dimension, *columns: str, how: str = "inner") -> DataFrame:
+        """Add these ``columns`` of the member whose key each row has."""
+        return join_on(rows, self.members[dimension].select(dimension.key, *columns), dimension.key, how)
+
+
 def reconcile(lake: Lake) -> DataFrame:
     """Per stored table its rows and range of keys; for the fact also the unmatched rows and the sum."""
 

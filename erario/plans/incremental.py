@@ -1,6 +1,7 @@
 """Loads that add to the stored layers instead of rebuilding them. Repeating a load changes nothing."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from erario.operators.joins import join_on
 from erario.plans import gold, silver
 from erario.sources.keyed import restriction
 from erario.sources.lake import Lake, Table
+from erario.streaming.job import is_fed_by_a_stream
 from erario.workspace import checkpoint, run_together, spool
 
 _LOAD_PREFIX = "load"
@@ -19,10 +21,13 @@ def upsert_expenses(lake: Lake, records: DataFrame) -> DataFrame:
     """Merge raw ``records`` into the silver expenses, so that the latest version of a document wins.
 
     Only the documents that change are written. Returns the table after the merge, each row with
-    its ``merge_action``: inserted, updated or kept.
+    its ``merge_action``: inserted, updated or kept. A table that a stream feeds is refused.
     """
+    stored = silver.EXPENSES.stored(lake)
+    if is_fed_by_a_stream(stored.table):
+        raise ValueError(f"{stored.table.path} keeps the first version of each document, and corrections the last")
     before = silver.EXPENSES.read(lake)
-    changes = silver.EXPENSES.stored(lake).keep_last(silver.EXPENSES.typed(records), ["seq"])
+    changes = stored.keep_last(silver.EXPENSES.typed(records), ["seq"], f"{silver.CORRECTIONS_LABEL}{uuid4().hex}")
     updated = spool(changes.where(F.col("sign") < 0).select("cod_documento"))
     kept = join_on(before, updated, "cod_documento", "left_anti").withColumn("merge_action", F.lit("kept"))
     added = changes.where(F.col("sign") > 0).drop("sign")

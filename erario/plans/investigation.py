@@ -1,22 +1,28 @@
 """The whole audit: source records to silver, to gold, to alerts and the report."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import join_on
-from erario.plans import alerts, gold, ingest, lookups, report, risk, silver, spending
+from erario.operators.frames import where_given
+from erario.operators.joins import among, join_on
+from erario.plans import alerts, gold, ingest, lookups, report, risk, rules, silver, spending
 from erario.sources import bronze
 from erario.sources.connectors import AMENDMENTS, COMPANIES, DEPUTIES, EXPENSES
 from erario.sources.lake import Lake
 from erario.sources.raw import RawTables
-from erario.workspace import checkpoint, run_together, spool
+from erario.workspace import Result, checkpoint, run_together, spool
 
 log = logging.getLogger(__name__)
 
+RULE_TABLES = (silver.EXPENSES, silver.DEPUTIES, silver.COMPANIES)
+
+_LIMIT_LOCATION = "models/outlier_limit"
+_OPTIONAL_SECTIONS = ("partners", "amendments")
+
 
 def silver_from_records(lake: Lake, raw: RawTables, tables: Sequence[silver.SilverTable] = silver.TABLES) -> None:
     """Write the silver layer, or some of its ``tables``, from the raw records."""
@@ -32,68 +38,110 @@ def silver_from_responses(lake: Lake, responses: DataFrame) -> None:
     spark = lake.spark
     jobs = {EXPENSES: ingest.ingest_expenses, DEPUTIES: ingest.ingest_deputies, AMENDMENTS: ingest.ingest_amendments}
     run_together(spark, {source: partial(job, responses, lake.bronze) for source, job in jobs.items()})
-    silver.build_from_bronze(lake, bronze.read_folder(spark, lake.bronze, jobs), jobs)
+    silver.build_from_bronze(lake, bronze.read_folder(spark, lake.bronze, jobs), jobs, skip_empty=False)
     ingest.ingest_suppliers(silver.EXPENSES.read(lake), responses, lake.bronze)
-    silver.build_from_bronze(lake, bronze.read_folder(spark, lake.bronze, [COMPANIES]), [COMPANIES])
+    silver.build_from_bronze(lake, bronze.read_folder(spark, lake.bronze, [COMPANIES]), [COMPANIES], skip_empty=False)
 
 
 def has_layers(lake: Lake) -> bool:
-    """Whether an earlier run has finished silver and gold, which the fact, written last, shows."""
-    return silver.EXPENSES.exists(lake) and lake.table(gold.FACT_LOCATION).exists()
+    """Whether an earlier run has finished silver and gold."""
+    return silver.EXPENSES.exists(lake) and gold.Star.exists(lake)
 
 
-def ensure_layers(lake: Lake, raw: RawTables) -> None:
-    """Write those of the silver tables that the rules read, and of the star schema, that ``lake`` lacks."""
-    if not has_layers(lake):
-        needed = (silver.EXPENSES, silver.DEPUTIES, silver.COMPANIES)
-        silver_from_records(lake, raw, [table for table in needed if not table.exists(lake)])
+def ensure_layers(lake: Lake, raw: RawTables, tables: Sequence[silver.SilverTable] = RULE_TABLES) -> None:
+    """Write those of the silver ``tables`` that ``lake`` lacks, and the star schema if it lacks that or its source."""
+    finished = has_layers(lake)
+    silver_from_records(lake, raw, [table for table in tables if not table.exists(lake)])
+    if not finished:
         gold.build_from_silver(lake)
 
 
+def stored_limit(lake: Lake) -> DataFrame:
+    """The outlier limit of the silver expenses. It is computed once for each version of them, and read after that."""
+    table, version = lake.table(_LIMIT_LOCATION), silver.EXPENSES.version(lake)
+    if table.exists() and (stored := table.read()).first().version == version:
+        return stored
+    return table.replace(rules.common_limit(silver.EXPENSES.read(lake)).withColumn("version", F.lit(version)), lake.run_id)
+
+
 def stored_evidence(
     lake: Lake, sanctions: DataFrame, subjects: DataFrame | None = None, year: int | None = None
 ) -> alerts.Evidence:
     """The evidence in the stored layers, or only that on the ``deputado_id`` values of ``subjects`` and one ``year``.
 
-    Expenses are picked before anything is summed. Supplier names and the outlier baseline still
-    come from all of them, so a deputy gets the same alerts alone as among all others.
+    Expenses are picked in the scan, before anything is summed. Supplier names and the outlier limit
+    still stem from all of them, so a deputy gets the same alerts alone as among all others.
     """
-    all_expenses = silver.EXPENSES.read(lake)
-    expenses, deputies = lookups.filter_expenses(all_expenses, year), gold.DEPUTY.read(lake)
+    expenses, deputies = lookups.filter_expenses(silver.EXPENSES.read(lake), year), gold.DEPUTY.read(lake)
     if subjects is not None:
-        ids = subjects.select("deputado_id").dropna()
-        expenses = spool(join_on(expenses.select(*alerts.RULE_COLUMNS), ids, "deputado_id", "left_semi"))
+        ids = subjects.select("deputado_id")
+        expenses = spool(among(expenses.select(*alerts.RULE_COLUMNS), ids))
         deputies = join_on(deputies, ids, "deputado_id", "left_semi")
+    jobs = {"limit": partial(stored_limit, lake), "sums": lambda: checkpoint(spending.by_spelling(expenses))}
+    limit, by_spelling = run_together(lake.spark, jobs).values()
     return alerts.Evidence(
         expenses=expenses,
-        spending=checkpoint(spending.by_supplier(expenses, "deputado_id")),
+        invoices=expenses,
+        spending=checkpoint(spending.rolled_up(by_spelling, "deputado_id")),
+        by_spelling=by_spelling,
         deputies=deputies,
         companies=silver.COMPANIES.read(lake),
         sanctions=sanctions,
         supplier_names=spending.with_short_names(gold.SUPPLIER.read(lake)),
-        baseline=all_expenses,
+        limit=limit,
     )
 
 
-def write_report(lake: Lake, evidence: alerts.Evidence, folder: str = "report") -> dict[str, DataFrame]:
-    """Write the report's sections and the alerts below ``folder``, and return them by name.
+def star_evidence(lake: Lake, sanctions: DataFrame, deputy_id: int | None = None) -> alerts.Evidence:
+    """The evidence on all listed deputies, or on one, with the spending and the invoices taken from the fact."""
+    star, expenses = gold.Star.read(lake), lookups.filter_expenses(silver.EXPENSES.read(lake), deputy_id=deputy_id)
+    fact, deputies = star.fact, where_given(star.members[gold.DEPUTY], deputado_id=deputy_id)
+    if deputy_id is not None:
+        fact = among(fact, deputies.select(gold.DEPUTY.key))
 
-    The sections on partners and amendments are left out where the lake has no such data.
-    """
+    def identified(rows: DataFrame) -> DataFrame:
+        return star.look_up(star.look_up(rows, gold.DEPUTY, "deputado_id"), gold.SUPPLIER, "cnpj_cpf_fornecedor")
+
+    summed = fact.groupBy(gold.DEPUTY.key, gold.SUPPLIER.key).agg(*spending.invoice_totals())
+    return alerts.Evidence(
+        expenses=expenses,
+        invoices=identified(fact),
+        spending=checkpoint(spending.with_short_names(identified(summed))),
+        by_spelling=spending.by_spelling(expenses),
+        deputies=deputies,
+        companies=silver.COMPANIES.read(lake),
+        sanctions=sanctions,
+        supplier_names=spending.with_short_names(star.members[gold.SUPPLIER]),
+        limit=rules.common_limit(star.fact),
+    )
+
+
+def _section_builders(lake: Lake, evidence: alerts.Evidence) -> dict[str, Callable[[], DataFrame]]:
+    """The sections on partners and amendments are left out where the lake has no such data."""
     summed, deputies = evidence.spending, evidence.deputies
+    partners, amendments = silver.PARTNERS.read(lake), silver.AMENDMENTS.read(lake)
     builders = {
         "summary": partial(report.summary, summed, deputies),
         "top_suppliers": partial(report.top_suppliers, summed, deputies, evidence.supplier_names),
+        "partners": partial(report.supplier_partners, summed, deputies, evidence.companies, partners),
+        "amendments": partial(report.paid_amendments, amendments, deputies),
+        "alerts": partial(alerts.all_alerts, evidence),
     }
-    if silver.PARTNERS.exists(lake):
-        partners = silver.PARTNERS.read(lake)
-        builders["partners"] = partial(report.supplier_partners, summed, deputies, evidence.companies, partners)
-    if silver.AMENDMENTS.exists(lake):
-        builders["amendments"] = partial(report.paid_amendments, silver.AMENDMENTS.read(lake), deputies)
-    builders["alerts"] = partial(alerts.all_alerts, evidence)
-    for name in sorted({"partners", "amendments"} - builders.keys()):
-        log.warning("%s holds no silver %s: the section is left out", lake.root, name)
+    for name, source in zip(_OPTIONAL_SECTIONS, (partners, amendments)):
+        if source.isEmpty():
+            log.warning("%s holds no silver %s: the section is left out", lake.root, name)
+            del builders[name]
+    return builders
+
+
+def write_report(lake: Lake, evidence: alerts.Evidence, folder: str = "report") -> dict[str, DataFrame]:
+    """Write the report's sections and the alerts below ``folder``, and return them by name.
 
+    A section that is left out is retired, so that none of an earlier report stays beside the new ones.
+    """
+    builders = _section_builders(lake, evidence)
+    for name in _OPTIONAL_SECTIONS - builders.keys():
+        lake.table(f"{folder}/{name}").retire(lake.run_id)
     sections = run_together(
         lake.spark, {name: partial(lake.publish, f"{folder}/{name}", build) for name, build in builders.items()}
     )
@@ -101,15 +149,32 @@ def write_report(lake: Lake, evidence: alerts.Evidence, folder: str = "report")
     return sections
 
 
+def export_reports(lake: Lake, sanctions: DataFrame, deputy_id: int | None = None) -> DataFrame:
+    """From the stored layers, write the report of every listed deputy, or of one, line by line."""
+    builders = _section_builders(lake, star_evidence(lake, sanctions, deputy_id))
+    sections = run_together(lake.spark, {name: lambda build=build: spool(build()) for name, build in builders.items()})
+    lines = report.as_lines(sections | {"risk": risk.classify(sections["alerts"])})
+    table = lake.table("exports/reports" if deputy_id is None else f"exports/report_{deputy_id}")
+    return table.replace(lines.orderBy("deputado_id", "linha"))
+
+
+def record_run(lake: Lake, raw: RawTables, sanctions: DataFrame, name: str) -> DataFrame:
+    """Replace the layers that the rules need by those of ``raw``, and keep the alerts as ``runs/<name>``."""
+    silver_from_records(lake, raw, RULE_TABLES)
+    store = lake.table(f"runs/{name}").replace
+    return _beside_the_star(lake, lambda: store(alerts.all_alerts(stored_evidence(lake, sanctions))))
+
+
+def _beside_the_star(lake: Lake, job: Callable[[], Result]) -> Result:
+    """Write the dimensions, then run ``job``, which may read them, while the fact is written."""
+    expenses = silver.EXPENSES.read_with_places(lake)
+    dimensions = gold.write_dimensions(lake, expenses, silver.DEPUTIES.read(lake))
+    return run_together(lake.spark, {"fact": lambda: gold.write_fact(lake, expenses, dimensions), "job": job})["job"]
+
+
 def investigate_all(lake: Lake, sanctions: DataFrame) -> DataFrame:
     """From the stored silver layer, write the star schema and the report; return each deputy's verdict."""
-    expenses = silver.EXPENSES.read(lake)
-    dimensions = gold.write_dimensions(lake, expenses, silver.DEPUTIES.read(lake))
-    jobs = {
-        "fact": lambda: gold.write_fact(lake, expenses, dimensions),
-        "report": lambda: write_report(lake, stored_evidence(lake, sanctions)),
-    }
-    sections = run_together(lake.spark, jobs)["report"]
+    sections = _beside_the_star(lake, lambda: write_report(lake, stored_evidence(lake, sanctions)))
     return risk.with_risk(sections["summary"].drop("media_gasto"), sections["risk"])
 
 
@@ -128,16 +193,22 @@ def resolve_subjects(terms: DataFrame, deputies: DataFrame) -> DataFrame:
 
 
 def write_inquiry(
-    lake: Lake, sanctions: DataFrame, terms: DataFrame | None = None, year: int | None = None
+    lake: Lake,
+    sanctions: DataFrame,
+    terms: DataFrame | None = None,
+    year: int | None = None,
+    members: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """From the stored layers, write the report on the deputies that ``terms`` stand for, on one ``year``, or both.
 
-    It goes to the folder ``inquiry`` and leaves the report on everything as it is. With ``terms``, the
-    result also tells each one's outcome and the ``matches`` to choose from where it is ambiguous.
+    With ``members``, a table of ``deputado_id``, names are sought only among these, and without
+    terms all of them are reported on. The report goes to the folder ``inquiry`` and leaves that on
+    everything as it is. With ``terms``, the result also tells each one's outcome and the ``matches``
+    to choose from where it is ambiguous.
     """
-    subjects, resolution = None, {}
+    subjects, resolution = members, {}
     if terms is not None:
-        deputies = gold.DEPUTY.read(lake)
+        deputies = gold.DEPUTY.read(lake) if members is None else among(gold.DEPUTY.read(lake), members)
         subjects = resolve_subjects(terms, deputies)
         resolution = {"terms": terms.join(subjects, "watch_id"), "matches": lookups.deputy_candidates(terms, deputies)}
     # Another question may be asked under the same run id, so an inquiry is always written anew.

@@ -4,21 +4,35 @@
 supplier id.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.ids import is_company_id
 from erario.functions.money import AMOUNT, TOTAL, rounded_quotient, total
 from erario.functions.text import null_to_blank
+from erario.operators.frames import union_all
 from erario.operators.joins import join_containing, join_on
 from erario.operators.ordered import numbered_within
 from erario.operators.ranking import top_rows
+from erario.plans.alerts import worst_first
 from erario.plans.spending import with_supplier_name
 from erario.workspace import checkpoint, spool
 
 TOP_SUPPLIERS = 10
 LISTED_PARTNERS = 20
 
+# The sections in reading order: each one's heading, and the columns that give a line its key, text and figure.
+_LAYOUT = {
+    "summary": ("resumo", None, "nome_parlamentar", "total_gasto"),
+    "top_suppliers": ("fornecedores", "cnpj_cpf", "fornecedor", "total"),
+    "partners": ("socios", "cnpj", "nome_socio", None),
+    "amendments": ("emendas", "codigo_emenda", "localidade_gasto", "valor_pago"),
+    "risk": ("risco", None, "classificacao", "score_total"),
+    "alerts": ("alertas", "cnpj_cpf", "fornecedor", "measure"),
+}
+
 
 def summary(spending: DataFrame, deputies: DataFrame) -> DataFrame:
     """Who each deputy is, and the count, total, mean and number of suppliers of the expenses."""
@@ -84,3 +98,36 @@ def paid_amendments(amendments: DataFrame, deputies: DataFrame) -> DataFrame:
     return join_on(ranked, totals, "deputado_id").select(
         "deputado_id", "codigo_emenda", "posicao", "localidade_gasto", "funcao", "valor_pago", "total_pago"
     )
+
+
+def as_lines(sections: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all ``sections`` as the numbered lines of each summarised deputy's report.
+
+    Each line has a ``chave``, a ``texto`` and a ``valor`` for a quick reading, and all columns of its
+    section in the struct that is named after that.
+    """
+
+    def lines_of(order: int, name: str) -> DataFrame:
+        heading, *sources = _LAYOUT[name]
+        shown = zip(sources, ("string", "string", "double"), ("cnpj_cpf", "fornecedor", "measure"))
+        return sections[name].select(
+            *(column for column in ("deputado_id", "posicao", "code", "cod_documento") if column in sections[name].columns),
+            F.lit(order).alias("section_order"),
+            F.lit(heading).alias("secao"),
+            *((F.col(source) if source else F.lit(None)).cast(kind).alias(alias) for source, kind, alias in shown),
+            F.struct(*sections[name].drop("deputado_id").columns).alias(heading),
+        )
+
+    lines = union_all(lines_of(order, name) for order, name in enumerate(_LAYOUT) if name in sections)
+    listed = join_on(lines, sections["summary"].select("deputado_id"), "deputado_id", "left_semi")
+    return numbered_within(listed, ["deputado_id"], ["section_order", "posicao", *worst_first()], "linha").selectExpr(
+        "deputado_id",
+        "linha",
+        "secao",
+        "code",
+        "cnpj_cpf AS chave",
+        "cod_documento",
+        "fornecedor AS texto",
+        "measure AS valor",
+        *(heading for name, (heading, *_) in _LAYOUT.items() if name in sections),
+    )

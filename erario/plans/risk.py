@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.plans.alerts import RULES
+from erario.operators.joins import join_on
+from erario.plans.alerts import COMPANY_RULES, RULES
 from erario.plans.spending import payers
 
 # The risk classes with the highest score of each; the last one has no upper end.
@@ -41,6 +42,27 @@ def with_risk(deputies: DataFrame, risks: DataFrame) -> DataFrame:
     return deputies.join(verdicts, "deputado_id", "left").fillna(0, ["alertas", "score_total"])
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The alerts that only one of two runs has, as ``new`` or ``withdrawn``, with the deputy's score and class in both.
+
+    An alert stays the same if only its figure moves, or the name under which reports show its
+    supplier. The company rules judge each spelling apart, so there the name does tell alerts apart.
+    """
+    alert = ["deputado_id", "code", "cnpj_cpf", "fornecedor", "cod_documento"]
+    spelling = F.when(F.col("code").isin(*(rule.code for rule in COMPANY_RULES)), F.col("fornecedor"))
+    identity = [*(name for name in alert if name != "fornecedor"), "spelling"]
+
+    def only_in(own: DataFrame, other: DataFrame, change: str) -> DataFrame:
+        own, other = own.withColumn("spelling", spelling), other.withColumn("spelling", spelling).select(*identity)
+        return join_on(own, other, identity, "left_anti").select(*alert, F.lit(change).alias("change"), "measure")
+
+    moved = only_in(after, before, "new").union(only_in(before, after, "withdrawn"))
+    for when, run in {"before": before, "after": after}.items():
+        verdicts = classify(run).selectExpr("deputado_id", f"score_total AS score_{when}", f"classificacao AS class_{when}")
+        moved = join_on(moved, verdicts, "deputado_id", "left").fillna(0, f"score_{when}")
+    return moved
+
+
 def by_party(deputies: DataFrame, risks: DataFrame) -> DataFrame:
     """How the deputies of each party and state spread over the classes, and who scores highest."""
     score = F.col("score_total")

@@ -11,7 +11,7 @@ from erario.functions.money import exceeds_share, or_zero, percent, total
 from erario.functions.statistics import DEVIATIONS, outlier_limit
 from erario.operators.joins import join_on
 from erario.operators.ranking import keep_first
-from erario.plans.spending import by_supplier, first_date, first_name, with_short_names
+from erario.plans.spending import by_supplier, first_name, with_short_names
 
 MAX_SUPPLIER_SHARE = 0.40
 MIN_COMPANY_MONTHS = 12
@@ -38,15 +38,17 @@ def supplier_concentration(spending: DataFrame, deputies: DataFrame, share: floa
     return dominant_suppliers(spending, share).join(listed, "deputado_id")
 
 
-def outlier_invoices(
-    expenses: DataFrame, baseline: DataFrame, deputies: DataFrame, deviations: float = DEVIATIONS
-) -> DataFrame:
-    """The listed deputies' ``expenses`` more than ``deviations`` above the mean amount of ``baseline``."""
-    limit = baseline.agg(outlier_limit("valor_liquido", deviations)).scalar()
+def common_limit(expenses: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+    """One row with the ``limit`` that lies ``deviations`` above the mean amount of all ``expenses``."""
+    return expenses.agg(outlier_limit("valor_liquido", deviations).alias("limit"))
+
+
+def outlier_invoices(expenses: DataFrame, limit: DataFrame, deputies: DataFrame) -> DataFrame:
+    """The listed deputies' ``expenses`` above the :func:`common_limit`."""
     figures = [F.round(f"limit.{name}", 2).alias(name) for name in ("media", "desvio_padrao", "limite")]
     return (
         with_short_names(expenses)
-        .withColumns({"valor": F.col("valor_liquido"), "limit": limit})
+        .withColumns({"valor": F.col("valor_liquido"), "limit": limit.select("limit").scalar()})
         .where(F.col("valor") > F.col("limit.limite"))
         .select("cod_documento", "deputado_id", "valor", "cnpj_cpf", *figures)
         .transform(join_on, deputies.select("deputado_id"), "deputado_id", "left_semi")
@@ -69,20 +71,16 @@ def outliers_per_deputy(expenses: DataFrame, deviations: float = DEVIATIONS) ->
 
 
 def company_payments(
-    expenses: DataFrame,
-    companies: DataFrame,
-    per: Sequence[str] = ("deputado_id", "fornecedor"),
-    count_months: Callable[[Column, Column], Column] = calendar_months,
+    paid: DataFrame, companies: DataFrame, count_months: Callable[[Column, Column], Column] = calendar_months
 ) -> DataFrame:
-    """What each registered company received ``per`` group, measured against its age and its capital.
+    """What registered companies were ``paid``, with its first date, measured against their age and their capital.
 
     :func:`is_recent` and :func:`exceeds_capital` pick the findings, so one join serves both rules.
     """
     registered = companies.dropna(subset="cnpj").select(
         "cnpj", "razao_social", "capital_social", iso_date(F.col("data_abertura")).alias("data_abertura")
     )
-    paid = by_supplier(expenses, *per, also=[first_date()]).withColumn("cnpj", F.col("cnpj_cpf"))
-    return join_on(paid, registered, "cnpj").withColumns(
+    return join_on(paid.withColumn("cnpj", F.col("cnpj_cpf")), registered, "cnpj").withColumns(
         {
             "meses_diferenca": count_months(F.col("data_abertura"), F.col("primeira_despesa")),
             "percentual_do_capital": percent(F.col("total_recebido"), F.col("capital_social")),

@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from erario.functions.dates import document_time
 from erario.functions.money import brazilian_amount
 from erario.operators.frames import blanks_to_null, empty, union_all
+from erario.operators.ordered import PLACE, placed
 from erario.operators.ranking import firsts_among, keep_first
 from erario.sources import bronze, connectors, schemas
 from erario.sources.connectors import Connector
-from erario.sources.keyed import KeyedTable
+from erario.sources.keyed import CODE_STRIDE, KeyedTable
 from erario.sources.lake import Lake
 from erario.workspace import checkpoint, run_together
 
 log = logging.getLogger(__name__)
 
+CORRECTIONS_LABEL = "last-wins-"
+
 
 @dataclass(frozen=True)
 class SilverTable:
@@ -34,7 +37,8 @@ class SilverTable:
     connector: Connector
     typed: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...] = ()
-    stored_order: Callable[[], list[Column]] | None = None
+    arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key_stride: int = 1
 
     @property
     def location(self) -> str:
@@ -49,21 +53,28 @@ class SilverTable:
         typed = self.typed(records)
         return firsts_among(pick(typed).select(*dict.fromkeys([*self.keys, "seq", *columns])), typed, self.keys)
 
-    def write(self, lake: Lake, records: DataFrame) -> DataFrame:
-        """Replace the stored table and return what was written; without records, write nothing.
+    def write(self, lake: Lake, records: DataFrame, skip_empty: bool = False) -> DataFrame:
+        """Replace the stored table, also by an empty one unless ``skip_empty``, and return what was written.
 
         Stored orders end in a unique column, so no value can make one file grow.
         """
         typed = self.typed(records)
-        if typed.isEmpty():
+        if skip_empty and typed.isEmpty():
             log.warning("no records for %s: skipped", self.location)
             return typed.limit(0)
-        rows = self._once_each(typed)
-        return lake.publish(self.location, lambda: rows.orderBy(*self.stored_order()) if self.stored_order else rows)
+        return lake.publish(self.location, lambda: self.arranged(self._once_each(typed))).drop(PLACE)
 
     def stored(self, lake: Lake) -> KeyedTable:
         """The stored table, to merge records into."""
-        return KeyedTable(lake.table(self.location), self.keys, withdrawn_columns=["seq"])
+        return KeyedTable(lake.table(self.location), self.keys, withdrawn_columns=["seq"], stride=self.key_stride)
+
+    def version(self, lake: Lake) -> str:
+        """A name that changes whenever the stored table does."""
+        return max((write.folder for write in lake.table(self.location).writes()), default="")
+
+    def has_corrections(self, lake: Lake) -> bool:
+        """Whether later versions of records were merged in, against the rule that the first one wins."""
+        return any(write.label.startswith(CORRECTIONS_LABEL) for write in lake.table(self.location).writes())
 
     def exists(self, lake: Lake) -> bool:
         return lake.table(self.location).exists()
@@ -74,6 +85,13 @@ class SilverTable:
             return self.stored(lake).current()
         return self.typed(empty(lake.spark, schemas.raw_table(self.connector.fields)))
 
+    def read_with_places(self, lake: Lake) -> DataFrame:
+        """Like :meth:`read`, with the rows' places if they were stored and nothing was merged in since."""
+        table = lake.table(self.location)
+        if len(table.writes()) == 1 and PLACE in (rows := table.read()).columns:
+            return rows
+        return self.read(lake)
+
     def _once_each(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys) if self.keys else rows.distinct()
 
@@ -185,24 +203,39 @@ def amendment_order() -> list[Column]:
     return [F.asc_nulls_last("ano"), F.desc_nulls_last("valor_pago"), F.asc("seq")]
 
 
-EXPENSES = SilverTable("ceap_despesas", connectors.EXPENSES, _typed_expenses, ("cod_documento",), expense_order)
-DEPUTIES = SilverTable("deputados", connectors.DEPUTIES, _typed_deputies, ("deputado_id",), deputy_order)
-COMPANIES = SilverTable("cnpj_empresas", connectors.COMPANIES, _typed_companies, ("cnpj",), company_order)
+def _arranged_expenses(expenses: DataFrame) -> DataFrame:
+    """Each month's expenses lie by deputy, so that a scan for one skips the rest; their places keep the order."""
+    *period, arrival = expense_order()
+    return placed(expenses, expense_order()).sortWithinPartitions(*period, "deputado_id", arrival)
+
+
+def _sorted_by(order: Callable[[], list[Column]]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.orderBy(*order())
+
+
+EXPENSES = SilverTable(
+    "ceap_despesas", connectors.EXPENSES, _typed_expenses, ("cod_documento",), _arranged_expenses, CODE_STRIDE
+)
+DEPUTIES = SilverTable("deputados", connectors.DEPUTIES, _typed_deputies, ("deputado_id",), _sorted_by(deputy_order))
+COMPANIES = SilverTable("cnpj_empresas", connectors.COMPANIES, _typed_companies, ("cnpj",), _sorted_by(company_order))
 PARTNERS = SilverTable("cnpj_socios", connectors.COMPANIES, _typed_partners)
-AMENDMENTS = SilverTable("emendas", connectors.AMENDMENTS, _typed_amendments, ("codigo_emenda",), amendment_order)
+AMENDMENTS = SilverTable(
+    "emendas", connectors.AMENDMENTS, _typed_amendments, ("codigo_emenda",), _sorted_by(amendment_order)
+)
 TABLES = (EXPENSES, DEPUTIES, COMPANIES, PARTNERS, AMENDMENTS)
 
 
 def write_layer(
-    lake: Lake, records: Mapping[Connector, DataFrame], tables: Iterable[SilverTable] = TABLES
+    lake: Lake, records: Mapping[Connector, DataFrame], tables: Iterable[SilverTable] = TABLES, skip_empty: bool = False
 ) -> dict[SilverTable, DataFrame]:
     """Write those ``tables`` whose connector has raw ``records``, and return them as stored."""
     fed = [table for table in tables if table.connector in records]
-    return run_together(lake.spark, {table: partial(table.write, lake, records[table.connector]) for table in fed})
+    jobs = {table: partial(table.write, lake, records[table.connector], skip_empty) for table in fed}
+    return run_together(lake.spark, jobs)
 
 
 def build_from_bronze(
-    lake: Lake, documents: DataFrame, sources: Iterable[Connector] = connectors.CONNECTORS
+    lake: Lake, documents: DataFrame, sources: Iterable[Connector] = connectors.CONNECTORS, skip_empty: bool = True
 ) -> DataFrame:
     """Turn the landed documents of ``sources`` into their tables, parsing each once. Returns the run log."""
 
@@ -210,7 +243,7 @@ def build_from_bronze(
         return checkpoint(bronze.read_records(documents, connector))
 
     records = run_together(lake.spark, {source: partial(parse, source) for source in sources})
-    written = write_layer(lake, records)
+    written = write_layer(lake, records, skip_empty=skip_empty)
 
     def log_entry(table: SilverTable) -> DataFrame:
         return table.typed(records[table.connector]).agg(

@@ -37,14 +37,29 @@ def payers() -> Column:
     return F.count_distinct("deputado_id").alias("deputados")
 
 
+def invoice_totals() -> list[Column]:
+    """Aggregates: the number of invoices, of those with an amount, and their total."""
+    amounts = F.count("valor_liquido").alias("qtd_valores"), total("valor_liquido").alias("total_recebido")
+    return [F.count("*").alias("qtd_notas"), *amounts]
+
+
 def by_supplier(expenses: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
     """Invoices, amounts and their total per supplier id (``cnpj_cpf``) and further ``keys``.
 
     ``also`` adds aggregates such as those above.
     """
-    counts = F.count("*").alias("qtd_notas"), F.count("valor_liquido").alias("qtd_valores")
-    groups = with_short_names(expenses).groupBy("cnpj_cpf", *keys)
-    return groups.agg(*counts, total("valor_liquido").alias("total_recebido"), *also)
+    return with_short_names(expenses).groupBy("cnpj_cpf", *keys).agg(*invoice_totals(), *also)
+
+
+def rolled_up(summed: DataFrame, *keys: str) -> DataFrame:
+    """A result of :func:`by_supplier` with fewer ``keys``, without reading the expenses again."""
+    counts = (F.sum(name).alias(name) for name in ("qtd_notas", "qtd_valores"))
+    return summed.groupBy("cnpj_cpf", *keys).agg(*counts, total("total_recebido").alias("total_recebido"))
+
+
+def by_spelling(expenses: DataFrame) -> DataFrame:
+    """:func:`by_supplier` per deputy and spelling of the supplier's name, with the first date."""
+    return by_supplier(expenses, "deputado_id", "fornecedor", also=[first_date()])
 
 
 def paid_to_companies(expenses: DataFrame) -> DataFrame:

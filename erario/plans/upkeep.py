@@ -1,12 +1,14 @@
-"""Keeping a lake quick to read, and telling what it no longer needs. Nothing is removed here."""
+"""Keeping a lake quick to read, and telling which of its folders count. Nothing is removed here."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from erario.plans import silver
 from erario.sources import files
-from erario.sources.lake import Lake
+from erario.sources.lake import Lake, Table
 
-_LAYERS = ("silver", "gold", "report", "inquiry", "models")
+_LAYERS = ("silver", "gold", "report", "inquiry", "exports", "runs", "models")
 
 
 def compact_silver(lake: Lake) -> None:
@@ -15,13 +17,22 @@ def compact_silver(lake: Lake) -> None:
         table.stored(lake).compact()
 
 
+def current_folders(lake: Lake) -> DataFrame:
+    """Each ``folder`` of each table's current version. A table with merged changes must be compacted to be read so."""
+    return _folders(lake, Table.folders)
+
+
 def superseded_folders(lake: Lake) -> DataFrame:
     """Each ``folder`` of an earlier version or a stopped write, for a retention job to remove once nobody reads it."""
+    return _folders(lake, Table.superseded)
+
+
+def _folders(lake: Lake, folders_of: Callable[[Table], list[str]]) -> DataFrame:
     streams = [f"streams/{name}" for name in files.subfolders(lake.spark, f"{lake.root}/streams")]
     folders = [
         (f"{layer}/{name}", folder)
         for layer in (*_LAYERS, *streams)
         for name, table in lake.tables(layer).items()
-        for folder in table.superseded()
+        for folder in folders_of(table)
     ]
     return lake.spark.createDataFrame(folders, "table_name string, folder string")

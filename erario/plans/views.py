@@ -10,4 +10,5 @@ def register(lake: Lake) -> None:
         table.read(lake).createOrReplaceTempView(table.name)
     for layer in ("gold", "report"):
         for name, stored in lake.tables(layer).items():
-            stored.read().createOrReplaceTempView(name)
+            if stored.exists():
+                stored.read().createOrReplaceTempView(name)

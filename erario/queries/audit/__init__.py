@@ -1,5 +1,6 @@
 """Queries that run the anomaly rules, score their alerts and investigate deputies."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from erario.functions.dates import completed_months
 from erario.functions.statistics import DEVIATIONS
-from erario.plans import alerts, investigation, risk, rules, spending
+from erario.plans import alerts, investigation, risk, rules, silver, spending
 from erario.plans.registers import BARRED_LIST, PUNISHED_LIST
-from erario.queries.inputs import Inputs, open_lake
+from erario.queries.inputs import INCREMENT_START, Inputs, open_lake
+from erario.sources.raw import RawTables
 
 
 def investigate_all(
@@ -45,6 +47,35 @@ def investigate_watchlist(spark: SparkSession, data_dir: str, lake_dir: str | No
     return investigation.investigate_terms(lake, inputs.sanctions(), inputs.raw.watchlist("deputado"))
 
 
+def export_reports(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, deputy_id: int | None = None
+) -> DataFrame:
+    """Write each deputy's whole report as numbered lines, with every rule's worst alerts first.
+
+    The layers are built only where the lake lacks them. The stored table, in the lake's folder
+    ``exports``, also holds all columns of each section and the alerts' texts.
+    """
+    inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir)
+    investigation.ensure_layers(lake, inputs.raw, silver.TABLES)
+    lines = investigation.export_reports(lake, inputs.sanctions(), deputy_id)
+    return lines.select("deputado_id", "linha", "secao", "code", "chave", "cod_documento", "texto", "valor")
+
+
+def alert_changes(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = INCREMENT_START
+) -> DataFrame:
+    """The alerts that the fetches since a cutoff have raised or withdrawn, and how each risk class moved.
+
+    The earlier run's alerts stay in the lake, so asking again repeats only the later run.
+    """
+    inputs, lake = Inputs(spark, data_dir), open_lake(spark, lake_dir)
+    earlier = f"before-{cutoff}"
+    if not lake.table(f"runs/{earlier}").exists():
+        investigation.record_run(lake, RawTables(spark, data_dir, cutoff), inputs.sanctions(), earlier)
+    latest = investigation.record_run(lake, inputs.raw, inputs.sanctions(), "latest")
+    return lake.table("runs/changes").replace(risk.changes(lake.table(f"runs/{earlier}").read(), latest))
+
+
 def alert_supplier_concentration(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, share: float = rules.MAX_SUPPLIER_SHARE
 ) -> DataFrame:
@@ -68,7 +99,7 @@ def alert_outlier_invoice(
     """
     inputs = Inputs(spark, data_dir, lake_dir)
     expenses = inputs.shared_expenses("cod_documento", "deputado_id", "valor_liquido", *spending.NAME_COLUMNS)
-    found = rules.outlier_invoices(expenses, expenses, inputs.deputies(), deviations)
+    found = rules.outlier_invoices(expenses, rules.common_limit(expenses, deviations), inputs.deputies())
     return alerts.OUTLIER.table(spending.with_supplier_name(found, spending.supplier_names(expenses)))
 
 
@@ -81,7 +112,7 @@ def alert_recent_supplier(
     company's name is judged apart.
     """
     inputs = Inputs(spark, data_dir, lake_dir)
-    payments = rules.company_payments(inputs.expenses(), inputs.companies())
+    payments = rules.company_payments(spending.by_spelling(inputs.expenses()), inputs.companies())
     return alerts.RECENT_SUPPLIER.table(payments.where(rules.is_recent(months)))
 
 
@@ -92,7 +123,7 @@ def alert_capital_mismatch(spark: SparkSession, data_dir: str, lake_dir: str | N
     company's name is judged apart.
     """
     inputs = Inputs(spark, data_dir, lake_dir)
-    payments = rules.company_payments(inputs.expenses(), inputs.companies())
+    payments = rules.company_payments(spending.by_spelling(inputs.expenses()), inputs.companies())
     return alerts.CAPITAL_MISMATCH.table(payments.where(rules.exceeds_capital()))
 
 
@@ -159,13 +190,16 @@ def risk_by_supplier(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return risk.by_supplier(alerts.findings(_evidence(spark, data_dir, lake_dir)))
 
 
+def _paid_to_each_company(inputs: Inputs) -> DataFrame:
+    return spending.by_supplier(spending.paid_to_companies(inputs.expenses()), also=[spending.first_date()])
+
+
 def recent_suppliers_overall(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, months: int = rules.MIN_COMPANY_MONTHS
 ) -> DataFrame:
     """SUP-001 over all deputies together, counted in completed months."""
     inputs = Inputs(spark, data_dir, lake_dir)
-    expenses = spending.paid_to_companies(inputs.expenses())
-    payments = rules.company_payments(expenses, inputs.companies(), per=(), count_months=completed_months)
+    payments = rules.company_payments(_paid_to_each_company(inputs), inputs.companies(), completed_months)
     by_day = payments.withColumn("primeira_despesa", F.col("primeira_despesa").cast("date"))
     return by_day.where(rules.is_recent(months)).select("cnpj", *alerts.RECENT_SUPPLIER.details)
 
@@ -176,7 +210,7 @@ def capital_mismatch_overall(spark: SparkSession, data_dir: str, lake_dir: str |
     It also finds a company that stays below its capital with each single deputy.
     """
     inputs = Inputs(spark, data_dir, lake_dir)
-    payments = rules.company_payments(spending.paid_to_companies(inputs.expenses()), inputs.companies(), per=())
+    payments = rules.company_payments(_paid_to_each_company(inputs), inputs.companies())
     return payments.where(rules.exceeds_capital()).select("cnpj", "razao_social", *alerts.CAPITAL_MISMATCH.details)
 
 

@@ -2,20 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans import dashboards
-from erario.queries.inputs import Inputs
+from erario.operators.joins import join_on
+from erario.plans import dashboards, gold
+from erario.queries.inputs import Inputs, open_lake, write_star
 
 
 def spend_by_deputy_name(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Total spending by deputy name."""
+    """Total spending by deputy name, from the stored star schema if there is one."""
     inputs = Inputs(spark, data_dir, lake_dir)
+    if star := inputs.star():
+        return dashboards.spend_by_deputy_name(star.fact, star.members[gold.DEPUTY], gold.DEPUTY.key)
     return dashboards.spend_by_deputy_name(inputs.expenses(), inputs.deputies())
 
 
 def spend_rollup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Spending by year, party and category, with subtotals and a grand total."""
+    """Spending by year, party and category with all subtotals, from the stored star schema if there is one."""
     inputs = Inputs(spark, data_dir, lake_dir)
-    return dashboards.spend_rollup(inputs.expenses(), inputs.deputies())
+    if star := inputs.star():
+        deputies = star.members[gold.DEPUTY]
+        listed = deputies.select("deputado_id")
+        unlisted = inputs.some_expenses(lambda rows: join_on(rows, listed, "deputado_id", "left_anti"), "deputado_id")
+        return dashboards.spend_rollup(dashboards.yearly_sums_of_star(star, unlisted), deputies)
+    spent = dashboards.yearly_sums(inputs.expenses(), "deputado_id", "tipo_despesa")
+    return dashboards.spend_rollup(spent, inputs.deputies())
+
+
+def category_leaders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The supplier that dominates each category in each year, and how many deputies and parties pay it.
+
+    It reads only the star schema, which is built first if the lake has none.
+    """
+    lake = open_lake(spark, lake_dir)
+    if not gold.Star.exists(lake):
+        write_star(data_dir, lake)
+    return dashboards.category_leaders(gold.Star.read(lake))
 
 
 def monthly_spend_trend(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

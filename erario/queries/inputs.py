@@ -3,10 +3,9 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans import ownership, registers, silver
+from erario.plans import gold, ownership, registers, silver
 from erario.sources import bronze
 from erario.sources.lake import Lake
 from erario.sources.raw import RawTables
@@ -48,6 +47,10 @@ class Inputs:
     def amendments(self) -> DataFrame:
         return self._silver(silver.AMENDMENTS, self.raw.amendments)
 
+    def star(self) -> gold.Star | None:
+        """The stored star schema, if there is one."""
+        return gold.Star.read(self._lake) if self._lake and gold.Star.exists(self._lake) else None
+
     def partner_lists(self) -> DataFrame:
         return ownership.partner_lists(self.raw.companies())
 
@@ -74,6 +77,9 @@ def open_lake(spark: SparkSession, lake_dir: str | None, run_id: str | None = No
     return Lake(spark, lake_dir or scratch_folder(spark), run_id)
 
 
-def fetched_before(day: date) -> Column:
-    """Whether a raw record was fetched before the start of ``day``, in UTC."""
-    return F.col("fetched_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+def write_star(data_dir: str, lake: Lake) -> DataFrame:
+    """Write the star schema of the lake's silver tables, or else of the raw records, and return the fact."""
+    inputs = Inputs(lake.spark, data_dir, lake.root)
+    if silver.EXPENSES.exists(lake):
+        return gold.write_layer(lake, silver.EXPENSES.read_with_places(lake), inputs.deputies())
+    return gold.write_layer(lake, inputs.shared_expenses(*gold.EXPENSE_COLUMNS), inputs.deputies())

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.money import total
-from erario.plans import gold, incremental, silver
-from erario.queries.inputs import INCREMENT_START, Inputs, fetched_before, landed_files, open_lake
-from erario.sources.lake import Lake
-from erario.sources.raw import RawTables
+from erario.plans import gold, incremental, investigation, publishing, silver
+from erario.queries.inputs import INCREMENT_START, Inputs, landed_files, open_lake, write_star
+from erario.sources.raw import RawTables, fetched_before
+from erario.workspace import spool
 
 
 def transform_silver(
@@ -38,8 +38,8 @@ def silver_companies(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def silver_partners(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Write the silver partners: the distinct entries of all registry records."""
-    return silver.PARTNERS.write(open_lake(spark, lake_dir), RawTables(spark, data_dir).companies())
+    """Write the silver partners: the distinct entries of all registry records. Without any, write nothing."""
+    return silver.PARTNERS.write(open_lake(spark, lake_dir), RawTables(spark, data_dir).companies(), skip_empty=True)
 
 
 def silver_amendments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -62,14 +62,9 @@ def gold_dim_category(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return gold.CATEGORY.write(open_lake(spark, lake_dir), Inputs(spark, data_dir, lake_dir).expenses())
 
 
-def _write_star(data_dir: str, lake: Lake) -> DataFrame:
-    inputs = Inputs(lake.spark, data_dir, lake.root)
-    return gold.write_layer(lake, inputs.shared_expenses(*gold.EXPENSE_COLUMNS), inputs.deputies())
-
-
 def gold_fact_expenses(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the star schema; returns the expense fact."""
-    return _write_star(data_dir, open_lake(spark, lake_dir))
+    return write_star(data_dir, open_lake(spark, lake_dir))
 
 
 def transform_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -78,7 +73,7 @@ def transform_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     It shows that the keys have no gaps, how many expenses lack a listed deputy, and the money in the fact.
     """
     lake = open_lake(spark, lake_dir)
-    _write_star(data_dir, lake)
+    write_star(data_dir, lake)
     return gold.reconcile(lake)
 
 
@@ -119,3 +114,30 @@ def gold_incremental_load(
     invoices = gold.read_fact(lake).groupBy(gold.SUPPLIER.key)
     totals = invoices.agg(F.count("*").alias("qtd_notas"), total("valor_liquido").alias("total"))
     return incremental.members_by_load(lake, gold.SUPPLIER).join(totals, gold.SUPPLIER.key)
+
+
+def publish_tables(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    root: str | None = None,
+    table_format: str = "parquet",
+    cutoff: date = INCREMENT_START,
+) -> DataFrame:
+    """Publish silver and gold for other tools as of a cutoff, refresh them, and return the catalogue.
+
+    Each table has a fixed folder below ``root``, by default the lake's folder ``published``. The
+    counts before and after the refresh, and the money, are read back from there.
+    """
+    lake = open_lake(spark, lake_dir)
+    published = publishing.Publication(spark, root or f"{lake.root}/published", table_format)
+
+    def refresh(as_of: date | None) -> DataFrame:
+        investigation.silver_from_records(lake, RawTables(spark, data_dir, as_of))
+        gold.build_from_silver(lake)
+        published.refresh(lake)
+        return spool(published.catalogue())
+
+    before = refresh(cutoff).select("table_name", F.col("row_count").alias("rows_before"))
+    columns = "table_name", "layer", "folder", "format", "rows_before", "row_count", "valor_liquido"
+    return refresh(None).join(before, "table_name").select(*columns)

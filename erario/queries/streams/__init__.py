@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.plans import silver
-from erario.queries.inputs import INCREMENT_START, Inputs, fetched_before, open_lake
-from erario.sources.raw import RawTables
+from erario.queries.inputs import INCREMENT_START, Inputs, open_lake
+from erario.sources.raw import RawTables, fetched_before
 from erario.streaming.ingestion import DailyLandings, NewSuppliers, RequestTracker, SilverExpenses
 from erario.streaming.screening import ConcentrationAlerts, OutlierAlerts, SanctionHits
 

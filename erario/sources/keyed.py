@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from erario.operators.joins import join_on
+from erario.operators.ordered import PLACE
 from erario.operators.ranking import keep_first
+from erario.sources import files
 from erario.sources.lake import Table, Write
 from erario.workspace import spool
 
+BUCKET_BYTES = 128 << 20
+# Codes that are handed out one after another stay together in runs of this length.
+CODE_STRIDE = 4096
+
 _KEY_RANGES = 32
+_BUCKET = "bucket_of_"
 
 
 def restriction(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -23,7 +30,10 @@ def restriction(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
     The values of the scope's first column are summarised as a bounded number of ranges. These
     reach the Parquet scan, which skips the parts of the history that the scope does not touch.
     """
-    scope = spool(scope.distinct())
+    return _restriction(spool(scope.distinct()))
+
+
+def _restriction(scope: DataFrame) -> Callable[[DataFrame], DataFrame]:
     lead = F.col(scope.columns[0])
     bucket = lead.isNull()
     if isinstance(scope.schema[0].dataType, NumericType):
@@ -42,8 +52,11 @@ class KeyedTable:
 
     An update appends the rows it withdraws with ``sign`` -1 and those it adds with ``sign`` 1, and
     returns these changes for the next table to build on. If its ``label`` is stored already, as
-    after a restart, it only returns the stored changes. After ``max_updates`` the table is
-    written in full again.
+    after a restart, it only returns the stored changes.
+
+    Once a table outgrows ``bucket_bytes``, it is stored in buckets of about that size, by a hash of
+    its first key, or of that number's run of ``stride``. An update then reads only the buckets of its
+    keys, and after ``max_updates`` only the buckets that these touched are written again.
 
     A wide table can name the ``withdrawn_columns`` that anyone needs of a replaced row, besides its
     keys. :meth:`keep_first` and :meth:`keep_last` then read no others from the stored rows.
@@ -53,18 +66,12 @@ class KeyedTable:
     keys: Sequence[str]
     max_updates: int = 64
     withdrawn_columns: Sequence[str] | None = None
+    stride: int = 1
+    bucket_bytes: int = BUCKET_BYTES
 
     def current(self, scope: DataFrame | None = None) -> DataFrame:
-        """The present rows, or only those that match ``scope`` in the key columns it has."""
-        within = (lambda rows: rows) if scope is None else restriction(scope)
-        writes = self.table.writes()
-        base = within(self.table.read(writes[:1]))
-        if len(writes) == 1:
-            return base
-        log = within(self.table.read(writes[1:]))
-        withdrawn = spool(log.where(F.col("sign") < 0).select(*self.keys))
-        added = keep_first(log, self.keys, [F.desc("update"), F.desc("sign")]).where(F.col("sign") > 0)
-        return join_on(base, withdrawn, self.keys, "left_anti").unionByName(added.drop("sign", "update"))
+        """The present rows, or only those that match ``scope`` in the leading key columns that it has."""
+        return self._present(None if scope is None else spool(scope.distinct()))
 
     def groups_of(self, changes: DataFrame, group: Sequence[str]) -> DataFrame:
         """The present rows of each ``group`` that the ``changes`` of the latest update touch."""
@@ -94,9 +101,68 @@ class KeyedTable:
         return self._update(rows, lambda: _difference(self.current(scope), rows), label)
 
     def compact(self) -> None:
-        """Fold the updates, if there are any, into a new full write, so that readers need not apply them."""
-        if len(self.table.writes()) > 1:
-            self.table.replace(self.current().orderBy(*self.keys))
+        """Fold the updates, if there are any, into the rows before them, so that readers need not apply them."""
+        if (log := self._log()) is None:
+            return
+        if buckets := self._bucket_count():
+            self._store_in_buckets(self._applied(self._base(log), log), buckets, touched_by=log)
+        else:
+            self.table.replace(self.current().orderBy(*self.keys), self._rewrite_label())
+
+    def _present(self, scope: DataFrame | None) -> DataFrame:
+        within = (lambda rows: rows) if scope is None else _restriction(scope)
+        base, log = within(self._base(scope)), self._log()
+        return base if log is None else self._applied(base, within(log))
+
+    def _updates(self) -> list[Write]:
+        return [write for write in self.table.writes()[1:] if write.kind == "add"]
+
+    def _log(self) -> DataFrame | None:
+        updates = self._updates()
+        return self.table.read(updates) if updates else None
+
+    def _base(self, scope: DataFrame | None) -> DataFrame:
+        """The rows before the updates; of a table in buckets, only the buckets that ``scope`` touches."""
+        if not (folders := self.table.partitions()):
+            return self.table.read(self.table.writes()[:1]).drop(PLACE)
+        if scope is not None:
+            buckets = len(folders)
+            touched = [number for (number,) in scope.select(self._bucket(buckets)).distinct().collect()] or [0]
+            folders = {number: folders[f"{_BUCKET}{buckets}={number}"] for number in touched}
+        return self.table.spark.read.parquet(*map(files.escape_glob, folders.values())).where("present").drop("present")
+
+    def _applied(self, base: DataFrame, log: DataFrame) -> DataFrame:
+        withdrawn = spool(log.where(F.col("sign") < 0).select(*self.keys))
+        added = keep_first(log, self.keys, [F.desc("update"), F.desc("sign")]).where(F.col("sign") > 0)
+        return join_on(base, withdrawn, self.keys, "left_anti").unionByName(added.drop("sign", "update"))
+
+    def _bucket_count(self) -> int:
+        return len(self.table.partitions())
+
+    def _bucket(self, buckets: int) -> Column:
+        run = F.expr(f"{self.keys[0]} div {self.stride}") if self.stride > 1 else F.col(self.keys[0])
+        return F.pmod(F.xxhash64(run), F.lit(buckets))
+
+    def _store_in_buckets(self, rows: DataFrame, buckets: int, touched_by: DataFrame | None = None) -> None:
+        """Each bucket also gets one row that is not ``present``, so that an emptied one still replaces its old rows."""
+        column, is_whole = f"{_BUCKET}{buckets}", touched_by is None
+        numbers = self.table.spark.range(buckets) if is_whole else touched_by.select(self._bucket(buckets)).distinct()
+        rows = rows.withColumns({"present": F.lit(True), column: self._bucket(buckets)})
+        rows = rows.unionByName(numbers.toDF(column), allowMissingColumns=True).hint("rebalance", column)
+        self.table.replace_partitions(rows.sortWithinPartitions(column, *self.keys), column, self._rewrite_label(), is_whole)
+
+    def _rewrite_label(self) -> str:
+        """A rewrite is named after the last write that it holds, so it stays known who feeds the table."""
+        return f"{self.table.writes()[-1].label.removesuffix('.rewritten')}.rewritten"
+
+    def _make_room(self) -> None:
+        """Deal the table anew once its buckets have doubled in size, so that all rewrites together cost two."""
+        folders = list(self.table.partitions().values()) or self.table.folders()[:1]
+        usual_bytes = min(files.size(self.table.spark, folder) for folder in folders[:3])
+        if usual_bytes > 2 * self.bucket_bytes:
+            self._store_in_buckets(self.current(), len(folders) * usual_bytes // self.bucket_bytes)
+        elif len(self._updates()) >= self.max_updates:
+            self.compact()
 
     def _upsert(
         self,
@@ -115,10 +181,11 @@ class KeyedTable:
             return F.struct(*fields, F.lit(sign).alias("sign"))
 
         def changes() -> DataFrame:
-            matched = self.current(rows.select(*self.keys))
+            increment = spool(arrived)
+            matched = self._present(increment.select(*self.keys))
             stored = spool(matched.select(*self.keys, rank.alias("_rank"), signed_row(kept, -1).alias("_stored")))
             return (
-                join_on(arrived, stored, self.keys, "left")
+                join_on(increment, stored, self.keys, "left")
                 .where(F.isnull("_stored") | beats(rank, F.col("_rank")))
                 .select(F.inline(F.array("_stored", signed_row(rows.columns, 1))))
                 .where(F.isnotnull("sign"))
@@ -134,8 +201,7 @@ class KeyedTable:
                 return self._changes(write)
         if not writes:
             return _signed(self.table.replace(first_rows.sortWithinPartitions(*self.keys), label), 1)
-        if len(writes) > self.max_updates:
-            self.compact()
+        self._make_room()
         update = changes().withColumn("update", F.lit(writes[-1].number))
         return self.table.append(update.sortWithinPartitions(*self.keys), label).drop("update")
 

@@ -3,6 +3,9 @@
 Every write goes to a new numbered folder and counts once Spark has put its success marker there.
 A table is its latest full write plus the additions after it. Nothing is overwritten or deleted,
 so readers keep their version while the next one is written. A table has one writer at a time.
+
+A partitioned table can also be rewritten in part: the new partitions replace their namesakes and
+all additions so far.
 """
 
 import re
@@ -14,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from erario.sources import files
 
-_WRITE_FOLDER = re.compile(r"(\d{8})-(full|add)-([\w.-]+)")
+_WRITE_FOLDER = re.compile(r"(\d{8})-(full|add|part|retired)-([\w.-]+)")
 _UNLABELLED = "write"
 
 
@@ -40,9 +43,21 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The finished writes that make up the current version, oldest first."""
-        finished = self._list(holding="_SUCCESS")
-        last_full = max((place for place, write in enumerate(finished) if write.kind == "full"), default=0)
-        return finished[last_full:]
+        current = []
+        for write in self._list(holding="_SUCCESS"):
+            kept = {"add": current, "part": [earlier for earlier in current if earlier.kind != "add"]}
+            current = [] if write.kind == "retired" else [*kept.get(write.kind, ()), write]
+        return current
+
+    def partitions(self) -> dict[str, str]:
+        """The folder that holds each partition of the current version, by its name ``column=value``."""
+        return {name: f"{self.path}/{write}/{name}" for write, name in self._partition_folders()}
+
+    def folders(self) -> list[str]:
+        """The folders that the current version consists of."""
+        partitioned = {write for write, _ in self._partition_folders()}
+        whole = [f"{self.path}/{write.folder}" for write in self.writes() if write.folder not in partitioned]
+        return [*self.partitions().values(), *whole]
 
     def exists(self) -> bool:
         return bool(self.writes())
@@ -68,17 +83,31 @@ class Table:
         """Add ``rows`` to the table, and return them as stored."""
         return self._write(rows, "add", label)
 
+    def replace_partitions(self, rows: DataFrame, column: str, label: str, all_of_them: bool) -> None:
+        """Store ``rows`` by ``column``, in place of the whole table or of these partitions and all additions."""
+        self._write(rows, "full" if all_of_them else "part", label, column)
+
+    def retire(self, label: str | None = None) -> None:
+        """End the current version, if there is one, so that the table reads as never written."""
+        if self.exists():
+            self._write(self.read().limit(0), "retired", label)
+
     def superseded(self) -> list[str]:
         """The folders of earlier versions and stopped writes, which a retention job may remove."""
-        current = self.writes()
-        older = [write for write in self._list() if current and write < current[-1]]
-        return [f"{self.path}/{write.folder}" for write in older if write not in current]
+        current, finished = self.writes(), self._list(holding="_SUCCESS")
+        older = [write.folder for write in self._list() if finished and write < finished[-1] and write not in current]
+        folders = {f"{self.path}/{folder}" for folder in (*older, *map("/".join, self._partition_folders()))}
+        return sorted(folders - set(self.partitions().values()))
+
+    def _partition_folders(self) -> list[tuple[str, ...]]:
+        current = {write.folder for write in self.writes()}
+        return [names for names in files.matches(self.spark, self.path, "*/*=*") if names[0] in current]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, *partition_by: str) -> DataFrame:
         write = Write(max((write.number for write in self._list()), default=0) + 1, kind, label or _UNLABELLED)
         if not _WRITE_FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{write.folder}")
         self._schemas[write] = rows.schema
         return self.read([write])
@@ -107,9 +136,8 @@ class Lake:
         return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
 
     def tables(self, layer: str) -> dict[str, Table]:
-        """The tables of a layer that have a finished write, by name."""
-        found = {name: self.table(f"{layer}/{name}") for name in files.subfolders(self.spark, f"{self.root}/{layer}")}
-        return {name: table for name, table in found.items() if table.exists()}
+        """The tables that have a folder in a layer, by name, whether or not they have a current version."""
+        return {name: self.table(f"{layer}/{name}") for name in files.subfolders(self.spark, f"{self.root}/{layer}")}
 
     def publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table by what ``build`` returns, unless this run already has; return the stored rows."""

@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.frames import empty
@@ -12,15 +13,22 @@ from erario.sources import files, schemas
 log = logging.getLogger(__name__)
 
 
+def fetched_before(day: date) -> Column:
+    """Whether a raw record was fetched before the start of ``day``, in UTC."""
+    return F.col("fetched_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class RawTables:
     """Readers for the tables ``NAME.parquet`` in ``folder``, each a single file or a folder of files.
 
     Companies and amendments only enrich an audit, so they read as empty where they are missing.
+    With a day ``as_of``, the tables that know their fetch times read as they stood before it.
     """
 
     spark: SparkSession
     folder: str
+    as_of: date | None = None
 
     def expenses(self, optional: bool = False) -> DataFrame:
         return self._read("raw_despesas", schemas.RAW_EXPENSES, optional)
@@ -71,7 +79,8 @@ class RawTables:
         if optional and not files.exists(self.spark, path):
             log.warning("%s is missing and reads as an empty table", path)
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows.where(fetched_before(self.as_of)) if self.as_of and "fetched_at" in rows.columns else rows
 
     def _stream(self, name: str, schema: str, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(schema)

@@ -9,7 +9,7 @@ from erario.functions.money import TOTAL, total
 from erario.operators.joins import join_on
 from erario.plans import silver
 from erario.sources import paging
-from erario.sources.keyed import KeyedTable
+from erario.sources.keyed import CODE_STRIDE, KeyedTable
 from erario.sources.lake import Lake
 from erario.streaming.job import StreamJob
 from erario.workspace import spool
@@ -24,7 +24,7 @@ class RequestTracker(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.pages = KeyedTable(self.table("pages"), ["request_id", "connector", "pagina"])
+        self.intake = self.pages = KeyedTable(self.table("pages"), ["request_id", "connector", "pagina"])
         self.output = KeyedTable(self.table("requests"), ["request_id", "connector"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -45,7 +45,9 @@ class SilverExpenses(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.output = silver.EXPENSES.stored(lake)
+        self.intake = self.output = silver.EXPENSES.stored(lake)
+        if silver.EXPENSES.has_corrections(lake):
+            raise ValueError(f"{self.output.table.path} keeps the last version of each document, and this stream the first")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return silver.EXPENSES.typed(records)
@@ -62,7 +64,7 @@ class NewSuppliers(StreamJob):
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
         self.registry = registry.select("cnpj", F.lit(True).alias("registered")).distinct()
-        self.output = KeyedTable(self.table("seen"), ["cnpj"])
+        self.intake = self.output = KeyedTable(self.table("seen"), ["cnpj"])
         self.queue = self.table("lookup_queue")
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ class DailyLandings(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.records = KeyedTable(self.table("records"), ["seq"])
+        self.intake = self.records = KeyedTable(self.table("records"), ["seq"], stride=CODE_STRIDE)
         self.deputy_days = KeyedTable(self.table("deputy_days"), ["fetch_day", "deputado_id"])
         self.output = KeyedTable(self.table("days"), ["fetch_day"])
 

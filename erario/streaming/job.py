@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folder in the lake, their start and their restart."""
 
+import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,25 @@ from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake, Table
 from erario.workspace import short_lived_scratch
 
+_BATCH_LABEL = re.compile(r"batch\d+-of-(?P<stream>[0-9a-f-]{36})")
+
+
+def is_fed_by_a_stream(table: Table) -> bool:
+    return any(_BATCH_LABEL.match(write.label) for write in table.writes())
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint share the folder ``streams/<name>`` of a lake.
 
     Started again on the same lake, it goes on where it stopped. Spark then repeats the unfinished
-    batch under the same id. That id labels every write, so a table skips a batch it has stored.
+    batch under the same id. That id and the checkpoint's label every write, so a table skips a batch
+    it has stored. With a new checkpoint all files are read again, and change only what was missing.
+
+    A batch first goes into the table ``intake``, whose changes drive all others.
     """
 
     name: str
+    intake: KeyedTable
     output: KeyedTable
 
     def __init__(self, lake: Lake):
@@ -54,5 +65,14 @@ class StreamJob(ABC):
         return self.output.current()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        stream = self.lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch():
-            self.process(batch, f"batch{batch_id}")
+            if batch_id == 0:
+                self._finish_abandoned_batch(batch.limit(0), stream)
+            self.process(batch, f"batch{batch_id}-of-{stream}")
+
+    def _finish_abandoned_batch(self, no_rows: DataFrame, stream: str) -> None:
+        """Pass on the last changes of a stream whose checkpoint is gone, since Spark will not repeat that batch."""
+        for write in self.intake.table.writes()[-1:]:
+            if (earlier := _BATCH_LABEL.fullmatch(write.label)) and earlier["stream"] != stream:
+                self.process(no_rows, write.label)

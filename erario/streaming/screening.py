@@ -13,7 +13,7 @@ from erario.functions.statistics import DEVIATIONS, outlier_limit
 from erario.functions.text import blank_to_null
 from erario.operators.joins import join_on
 from erario.plans import alerts, rules
-from erario.sources.keyed import KeyedTable
+from erario.sources.keyed import CODE_STRIDE, KeyedTable
 from erario.sources.lake import Lake
 from erario.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class _DocumentJob(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.documents = KeyedTable(self.table("documents"), ["cod_documento"])
+        self.intake = KeyedTable(self.table("documents"), ["cod_documento"], stride=CODE_STRIDE)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(
@@ -36,7 +36,7 @@ class _DocumentJob(StreamJob):
         )
 
     def changed_documents(self, batch: DataFrame, label: str) -> DataFrame:
-        return self.documents.keep_first(batch, ["seq"], label)
+        return self.intake.keep_first(batch, ["seq"], label)
 
 
 class ConcentrationAlerts(_DocumentJob):
@@ -70,10 +70,10 @@ class OutlierAlerts(_DocumentJob):
     def __init__(self, lake: Lake, history: DataFrame, deviations: float = DEVIATIONS):
         super().__init__(lake)
         self.output = KeyedTable(self.table("alerts"), ["cod_documento"])
-        self.history = KeyedTable(self.table("history"), ["cod_documento"])
+        self.history = KeyedTable(self.table("history"), ["cod_documento"], stride=CODE_STRIDE)
         limits = self.table("limit")
         if not limits.exists():
-            amounts = self.history.table.replace(history.select("cod_documento", "valor_liquido"))
+            amounts = self.history.table.replace(history.select("cod_documento", "valor_liquido").orderBy("cod_documento"))
             limits.replace(amounts.agg(outlier_limit("valor_liquido", deviations).alias("limit")).select("limit.*"))
         self.limit = F.lit(limits.read().first().limite).cast("double")
 

@@ -82,14 +82,14 @@ def response(response_id: int, request_id: int, page: int, body: str | None, **f
 
 
 @contextmanager
-def stop_at(table: str, label: str | None = None) -> Iterator[None]:
+def stop_at(table: str, label: str = "") -> Iterator[None]:
     """Expect the job inside to stop, just before it writes to the table whose path ends in ``table``."""
     write = Table._write
 
-    def failing_write(self: Table, rows: DataFrame, kind: str, own_label: str | None) -> DataFrame:
-        if self.path.endswith(table) and label in (None, own_label):
+    def failing_write(self: Table, rows: DataFrame, kind: str, own_label: str | None, *partition_by: str) -> DataFrame:
+        if self.path.endswith(table) and (own_label or "").startswith(label):
             raise OSError("stopped by the test")
-        return write(self, rows, kind, own_label)
+        return write(self, rows, kind, own_label, *partition_by)
 
     with patch.object(Table, "_write", failing_write), pytest.raises(Exception, match="stopped by the test"):
         yield

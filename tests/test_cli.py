@@ -26,7 +26,7 @@ def erario(spark, tmp_path, lake, capsys):
             response(4, 4, 1, json.dumps(amendments), connector="emendas"),
         ],
         raw_despesas=[expense(1, 10, deputado_id=5, ano=2023), expense(2, 20, deputado_id=5, ano=2024)],
-        raw_deputados=[deputy(5, siglauf="RJ"), deputy(6, siglauf="SP")],
+        raw_deputados=[deputy(5, siglauf="RJ"), deputy(6, siglauf="SP"), deputy(6, seq=7, idlegislatura=57)],
         raw_servidores=[{"cpf": "12345678901", "cargo": "Analista"}],
         raw_contratos=[{"seq": 1, "codigoorgao": "26000", "objeto": "Limpeza", "dataassinatura": "2024-05-01"}],
     )
@@ -81,6 +81,27 @@ def test_compacting_keeps_the_rows_and_lists_the_folders_it_replaces(erario, spa
     assert [Path(folder).is_dir() for (folder,) in folders] == [True, True]
 
 
+def test_an_inquiry_into_a_legislature_finds_deputies_first_listed_in_another(erario, lake):
+    erario("investigate", "--legislature", "57", "ana")
+    assert rows_of(lake.table("inquiry/summary").read(), "deputado_id") == [(6,)]
+
+
+def test_the_worst_alerts_of_each_rule_are_printed_first(spark):
+    found = [("SPD-002", 900.0), ("SPD-002", 5.0), ("SPD-002", None), ("SUP-001", -2.0), ("SUP-001", 11.0)]
+    alerts = spark.createDataFrame(found[::-1], "code string, measure double")
+    alerts = alerts.selectExpr("*", "1 AS deputado_id", "'' AS cnpj_cpf", "'' AS fornecedor", "1 AS cod_documento")
+    assert [row[:2] for row in cli._in_reading_order(alerts).collect()] == found
+
+
+def test_current_and_published_folders_are_listed(erario, tmp_path, lake):
+    for _ in range(2):
+        erario("query", "gold_fact_expenses")
+    listed = erario("tables")
+    assert f"{lake.root}/gold/fact_despesas_ceap/00000002-full-write" in listed and "00000001" not in listed
+    assert "30.00" in erario("publish", str(tmp_path / "public"), "--format", "orc")
+    assert f"{tmp_path}/public/gold/dim_fornecedor" in erario("tables", "--published", str(tmp_path / "public"))
+
+
 def test_checks(erario):
     assert "Analista" in erario("check-servant", "123.456.789-01")
     assert "Limpeza" in erario("check-contracts", "26000")

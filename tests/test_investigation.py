@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal, InvalidOperation
 from pathlib import Path
 
@@ -9,11 +10,14 @@ import pyarrow.parquet as pq
 
 from erario.plans import gold, silver
 from erario.queries import audit
+from erario.sources.lake import Lake
 from tests.support import (
     FETCHED,
+    RAW_SCHEMAS,
     add_file,
     assert_same_table,
     cnpj,
+    company,
     deputy,
     expense,
     raw_folder,
@@ -62,6 +66,57 @@ def test_missing_companies_and_amendments_drop_their_rules_and_sections(spark, t
     assert rows_of(audit.alerts_all(spark, str(tmp_path)), "code") == [("SPD-001",)]
 
 
+def test_a_reused_lake_gives_what_a_fresh_one_gives(spark, tmp_path, lake):
+    claims = {"raw_despesas": [expense(1, cnpjcpffornecedor=cnpj(1))], "raw_deputados": [deputy(1)]}
+    registry = [company(1, capital_social=Decimal(1), qsa=[{"nome_socio": "Rui"}])]
+    amendments = [{"seq": 1, "nomeautor": "ANA", "valorpago": "1,00"}]
+    full = raw_folder(tmp_path / "full", raw_empresas=registry, raw_emendas=amendments, **claims)
+    assert rows_of(audit.investigate_all(spark, full, lake.root, "monday"), "alertas") == [(2,)]
+
+    def outcome(own: Lake) -> tuple:
+        verdicts = audit.investigate_all(spark, raw_folder(tmp_path / "bare", **claims), own.root, "tuesday")
+        tables = own.tables("silver") | own.tables("report")
+        return rows_of(verdicts), {name: rows_of(table.read()) for name, table in tables.items() if table.exists()}
+
+    assert outcome(lake) == outcome(Lake(spark, str(tmp_path / "fresh")))
+
+
+def test_one_deputys_export_is_their_part_of_the_whole_with_the_alert_texts(spark, odd_dir, lake):
+    everyone = audit.export_reports(spark, odd_dir, lake.root)
+    chosen = everyone.where("code = 'SPD-002'").first().deputado_id
+    assert_same_table(audit.export_reports(spark, odd_dir, lake.root, chosen), everyone.where(f"deputado_id = {chosen}"))
+
+    lines = pq.read_table(lake.table(f"exports/report_{chosen}").folders()[0]).to_pylist()
+    assert [line["linha"] for line in lines] == list(range(1, len(lines) + 1))
+    assert lines[0]["resumo"]["total_despesas"] > 0 and lines[-1]["alertas"]["descricao"]
+    assert len(list(Path(lake.root).glob("gold/*/*"))) == 4
+
+
+def test_changes_are_the_difference_between_two_fresh_runs_even_after_a_stop(spark, odd_dir, tmp_path, lake):
+    def fetched_early(table: str) -> list[dict]:
+        rows = pq.read_table(f"{odd_dir}/{table}.parquet").to_pylist()
+        return [row for row in rows if row.get("fetched_at", FETCHED) < datetime(2025, 1, 1)]
+
+    def run_on(folder: str) -> tuple[dict, dict]:
+        found = rows_of(run_sql("alerts_all", folder), "deputado_id", "code", "cnpj_cpf", "fornecedor", "cod_documento", "measure")
+        risks = rows_of(run_sql("risk_classification", folder), "deputado_id", "score_total", "classificacao")
+        by_identity = {(*row[:3], row[1] in ("SUP-001", "SUP-002") and row[3], row[4]): row for row in found}
+        return by_identity, defaultdict(lambda: (0, None), {row[0]: row[1:] for row in risks})
+
+    before, risk_before = run_on(raw_folder(tmp_path, **{table: fetched_early(table) for table in RAW_SCHEMAS}))
+    after, risk_after = run_on(odd_dir)
+    expected = [
+        (*row[:5], change, row[5], *risk_before[row[0]], *risk_after[row[0]])
+        for change, own, other in [("new", after, before), ("withdrawn", before, after)]
+        for row in map(own.get, own.keys() - other.keys())
+    ]
+    with stop_at("runs/changes"):
+        audit.alert_changes(spark, odd_dir, lake.root)
+    assert sorted(rows_of(audit.alert_changes(spark, odd_dir, lake.root)), key=repr) == sorted(expected, key=repr)
+    assert {row[5] for row in expected} == {"new", "withdrawn"}
+    assert len(list(Path(lake.root).glob("runs/before-*/*"))) == 1
+
+
 def as_raw(record: dict, seq: int) -> dict:
     """A JSON record as a row of its raw table."""
     row = {key.lower(): value for key, value in record.items()}

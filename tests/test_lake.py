@@ -104,6 +104,40 @@ def test_a_scope_reaches_the_scan_as_key_ranges(spark, lake, pairs):
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(key," in plan_of(rows)
 
 
+def test_a_small_update_reads_and_rewrites_only_its_buckets(spark, lake):
+    def named(numbers):
+        return numbers.selectExpr("md5(string(id)) AS key", "id AS value")
+
+    def buckets_in(paths) -> set[str]:
+        return {part for path in paths for part in Path(path).parts if part.startswith("bucket_of_")}
+
+    table, few = KeyedTable(lake.table("names"), ["key"], max_updates=2, bucket_bytes=40_000), named(spark.range(1, 3))
+    table.keep_first(named(spark.range(20_000)), ["value"])
+    table.add(few, "first")
+    before = table.table.partitions()
+    touched = buckets_in(table.current(few.select("key")).inputFiles())
+    assert len(before) > 10 and 1 <= len(touched) <= 2
+
+    table.add(few, "second")
+    table.add(few, "third")
+    assert {name for name, folder in table.table.partitions().items() if folder != before[name]} == touched
+    assert buckets_in(table.table.superseded()) == touched
+    assert rows_of(table.current(), "value") == sorted((4 * number if number < 3 else number,) for number in range(20_000))
+
+    table.replace(few, named(spark.range(20_000)).select("key"))
+    table.compact()
+    assert rows_of(table.current()) == rows_of(few)
+
+
+def test_a_retired_table_reads_as_never_written_until_it_is_written_again(lake, pairs):
+    table = lake.table("report/pairs")
+    table.replace(pairs((1, 1)))
+    table.retire()
+    assert not table.exists() and table.folders() == [] and len(table.superseded()) == 1
+    table.replace(pairs((2, 2)))
+    assert rows_of(table.read()) == [(2, 2)]
+
+
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark, pairs):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in spool(pairs((1, 1))).inputFiles())

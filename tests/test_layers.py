@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.dataset import dataset
 
 from erario.plans import gold, incremental, investigation, silver
 from erario.queries import catalog, layers
@@ -68,6 +69,36 @@ def test_a_source_without_records_is_skipped_and_a_rerun_replaces_the_rest(spark
     assert "no records for silver/emendas" in caplog.text
 
 
+def test_a_source_that_became_empty_replaces_its_table(spark, tmp_path, lake):
+    layers.silver_companies(spark, raw_folder(tmp_path / "some", raw_empresas=[company(1)]), lake.root)
+    layers.silver_companies(spark, raw_folder(tmp_path / "none"), lake.root)
+    assert silver.COMPANIES.read(lake).isEmpty()
+
+
+def test_dashboards_answer_from_the_stored_star(spark, odd_dir, tmp_path, lake):
+    layers.transform_gold(spark, odd_dir, lake.root)
+    no_records = raw_folder(tmp_path)
+    for name, data_dir in {"spend_by_deputy_name": no_records, "category_leaders": no_records, "spend_rollup": odd_dir}.items():
+        answer = catalog.all_queries()[name](spark, data_dir, lake.root)
+        assert any(gold.FACT_NAME in path for path in answer.inputFiles())
+        assert_same_table(answer, run_sql(name, odd_dir))
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "csv"])
+def test_published_folders_hold_only_the_latest_rows_for_any_reader(spark, tmp_path, table_format):
+    records = [expense(1, 10, nomefornecedor='Two\n"lines"'), expense(2, 5, fetched_at=datetime(2025, 1, 1))]
+    data_dir, root = raw_folder(tmp_path / "raw", raw_despesas=records, raw_deputados=[deputy(1)]), tmp_path / "public"
+    catalogue = layers.publish_tables(spark, data_dir, root=str(root), table_format=table_format)
+
+    counts = {row[0]: row[1:] for row in rows_of(catalogue, "folder", "rows_before", "row_count", "valor_liquido")}
+    assert counts == {
+        **dict.fromkeys(["silver/ceap_despesas", "gold/fact_despesas_ceap"], (1, 2, 15)),
+        **dict.fromkeys(["silver/deputados", *(dimension.location for dimension in gold.DIMENSIONS)], (1, 1, None)),
+        **dict.fromkeys(["silver/cnpj_empresas", "silver/cnpj_socios", "silver/emendas"], (0, 0, None)),
+    }
+    assert dataset(root / "gold/fact_despesas_ceap", format=table_format).to_table()["despesa_key"].to_pylist() == [1, 2]
+
+
 def test_nothing_is_written_without_partners(spark, tmp_path, lake):
     data_dir = raw_folder(tmp_path, raw_empresas=[company(1, qsa=None), company(2, qsa=[])])
     assert layers.silver_partners(spark, data_dir, lake.root).isEmpty()

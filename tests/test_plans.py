@@ -5,7 +5,7 @@ import re
 import pytest
 
 from erario.queries import audit, dashboards, ingestion, layers, searches
-from tests.support import plan_of
+from tests.support import plan_of, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -45,3 +45,14 @@ def test_supplier_totals_and_deputy_totals_share_one_shuffle(spark, odd_dir):
 def test_stored_expenses_are_not_deduplicated_again(spark, odd_dir, lake):
     layers.silver_expenses(spark, odd_dir, lake.root)
     assert "Window" not in plan_of(audit.outliers_per_deputy(spark, odd_dir, lake.root))
+
+
+def test_an_investigation_sorts_the_expenses_once_and_an_inquiry_reads_only_its_deputies(spark, odd_dir, lake):
+    with recorded_plans() as plans:
+        audit.investigate_all(spark, odd_dir, lake.root)
+    assert sum("rangepartitioning(ano_referencia" in plan for plan in plans) == 1
+
+    with recorded_plans() as plans:
+        plans.append(plan_of(audit.investigate_watchlist(spark, odd_dir, lake.root)))
+    [scan] = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "ceap_despesas" in line]
+    assert "PushedFilters: [In(deputado_id" in scan

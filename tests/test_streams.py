@@ -1,10 +1,13 @@
 """Batch boundaries, arrival order and restarts must not change what a stream ends up with."""
 
+import shutil
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
-from erario.queries import catalog, streams
+from erario.plans import upkeep
+from erario.queries import catalog, layers, streams
 from tests.support import add_file, assert_same_table, expense, raw_folder, rows_of, run_sql, stop_at
 
 # Each stream with the table it writes last in a batch.
@@ -33,6 +36,28 @@ def test_three_batches_and_a_stop_give_the_same_result_as_one_batch(spark, odd_d
         assert rows_of(queue) == rows_of(result.where("NOT registered"), "cnpj") != []
 
 
+@pytest.mark.parametrize("name", ["stream_silver_expenses", "stream_concentration_alerts"])
+def test_a_stream_that_lost_its_checkpoint_in_the_middle_of_a_batch_loses_no_row(spark, tmp_path, lake, name):
+    query, data_dir = catalog.all_queries()[name], raw_folder(tmp_path, raw_despesas=[expense(1, 10, cnpjcpffornecedor="a")])
+    query(spark, data_dir, lake.root)
+    add_file(tmp_path, "raw_despesas", [expense(2, 50, cnpjcpffornecedor="b")])
+    with stop_at(STREAMS[name], label="batch1"):
+        query(spark, data_dir, lake.root)
+
+    restored = shutil.copytree(lake.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    add_file(tmp_path, "raw_despesas", [expense(3, 45, cnpjcpffornecedor="c")])
+    assert_same_table(query(spark, data_dir, str(restored)), run_sql(name, data_dir))
+
+
+@pytest.mark.parametrize("writers", [*permutations([streams.stream_silver_expenses, layers.upsert_expenses])])
+def test_first_wins_and_last_wins_are_not_mixed_in_one_table(spark, tmp_path, lake, writers):
+    data_dir = raw_folder(tmp_path, raw_despesas=[expense(1)])
+    writers[0](spark, data_dir, lake.root)
+    upkeep.compact_silver(lake)
+    with pytest.raises(ValueError, match="version of each document"):
+        writers[1](spark, data_dir, lake.root)
+
+
 def test_a_late_record_withdraws_an_alert(spark, tmp_path, lake):
     def alerts() -> list:
         return rows_of(streams.stream_concentration_alerts(spark, data_dir, lake.root), "cnpj_cpf", "percentual")
