@@ -65,7 +65,8 @@ def _investigate(options: argparse.Namespace, inputs: Inputs, lake: Lake) -> Res
     if options.start != "lake":
         gold.build_from_silver(lake)
     terms = lookups.as_terms(lake.spark, options.deputies) if options.deputies else None
-    results = investigation.write_inquiry(lake, inputs.sanctions(), terms, options.year, _members(options, inputs, lake))
+    members = _members(options, inputs, lake)
+    results = investigation.write_inquiry(lake, inputs.sanctions(), terms, options.year, members)
     return {name: _in_reading_order(rows) for name, rows in results.items()}
 
 

@@ -59,11 +59,13 @@ def _conformed(value: Column, given: DataType, wanted: DataType) -> Column:
             value = F.try_variant_get(value, "$", given.simpleString())
 
         def fields(parts: Column) -> Column:
-            own = (_conformed(parts[name], given[name].dataType, wanted[name].dataType).alias(name) for name in wanted.names)
-            return F.when(parts.isNotNull(), F.struct(*own))
+            own = {name: _conformed(parts[name], given[name].dataType, wanted[name].dataType) for name in wanted.names}
+            return F.when(parts.isNotNull(), F.struct(*(field.alias(name) for name, field in own.items())))
 
         return _once(value, fields)
-    return F.try_variant_get(value, "$", "string" if isinstance(wanted, IntegralType) else wanted.simpleString()).try_cast(wanted)
+    if isinstance(wanted, IntegralType):
+        return F.try_variant_get(value, "$", "string").try_cast(wanted)
+    return F.try_variant_get(value, "$", wanted.simpleString())
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

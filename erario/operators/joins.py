@@ -34,7 +34,9 @@ def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     [key], wanted = wanted.columns, wanted.dropna()
     values = [value for (value,) in wanted.take(_PUSHED_VALUES + 1)]
-    return rows.where(F.col(key).isin(values)) if len(values) <= _PUSHED_VALUES else join_on(rows, wanted, key, "left_semi")
+    if len(values) > _PUSHED_VALUES:
+        return join_on(rows, wanted, key, "left_semi")
+    return rows.where(F.col(key).isin(values))
 
 
 def join_containing(left: DataFrame, text: Column | str, right: DataFrame, piece: Column | str) -> DataFrame:

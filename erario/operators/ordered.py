@@ -53,7 +53,8 @@ class Numbering:
         firsts = zip(self._sizes, accumulate(self._sizes.values(), initial=start))
         shifts = ",".join(f"{index}:{first - (index << _POSITION_BITS)}" for index, first in firsts) or None
         entries = F.explode(F.str_to_map(F.lit(shifts)).cast("map<int, bigint>")).alias("_index", "_shift")
-        shifted = rows.join(F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(entries)), _slice() == F.col("_index"))
+        per_slice = rows.sparkSession.range(1, numPartitions=1).select(entries)
+        shifted = rows.join(F.broadcast(per_slice), _slice() == F.col("_index"))
         return shifted.withColumn(name, F.col(PLACE) + F.col("_shift")).drop("_index", "_shift", PLACE)
 
     def apply_in_order(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:

@@ -38,9 +38,10 @@ def similar_sets(members: DataFrame, min_jaccard: float, sure_jaccard: float, mi
     )
     members = spool(join_on(members, sets.drop("shareable"), "owner"))
     signed = spool(signatures(members, bands_for(sure_jaccard)))
+    smaller, larger = (signed.toDF(f"owner_{side}", f"size_{side}", "signature") for side in "ab")
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        join_on(signed.toDF("owner_a", "size_a", "signature"), signed.toDF("owner_b", "size_b", "signature"), "signature")
+        join_on(smaller, larger, "signature")
         .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
         .where(F.col("size_a") >= threshold * F.col("size_b"))
         .drop("signature")

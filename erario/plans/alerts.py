@@ -139,7 +139,8 @@ class Evidence:
 def worst_first() -> list[Column]:
     """The order in which to read a deputy's alerts: by rule, then the largest figure or the youngest company."""
     severity = F.when(F.col("code") == RECENT_SUPPLIER.code, -F.col("measure")).otherwise(F.col("measure"))
-    return [F.asc("code"), severity.desc_nulls_last(), *map(F.asc_nulls_last, ("cnpj_cpf", "fornecedor", "cod_documento"))]
+    ties = map(F.asc_nulls_last, ("cnpj_cpf", "fornecedor", "cod_documento"))
+    return [F.asc("code"), severity.desc_nulls_last(), *ties]
 
 
 def sanction_code() -> Column:

@@ -31,7 +31,8 @@ def yearly_sums_of_star(star: Star, claimants: DataFrame) -> DataFrame:
     """
     is_listed = F.col(DEPUTY.key).isNotNull()
     listed = star.look_up(yearly_sums(star.fact.where(is_listed), DEPUTY.key, CATEGORY.key), DEPUTY, "deputado_id")
-    unlisted = join_on(star.fact.where(~is_listed), claimants.select("cod_documento", "deputado_id"), "cod_documento", "left")
+    claimants = claimants.select("cod_documento", "deputado_id")
+    unlisted = join_on(star.fact.where(~is_listed), claimants, "cod_documento", "left")
     sums = listed.drop(DEPUTY.key).unionByName(yearly_sums(unlisted, "deputado_id", CATEGORY.key))
     return star.look_up(sums, CATEGORY, "descricao_despesa").withColumnRenamed("descricao_despesa", "tipo_despesa")
 

@@ -61,7 +61,8 @@ def stored_limit(lake: Lake) -> DataFrame:
     table, version = lake.table(_LIMIT_LOCATION), silver.EXPENSES.version(lake)
     if table.exists() and (stored := table.read()).first().version == version:
         return stored
-    return table.replace(rules.common_limit(silver.EXPENSES.read(lake)).withColumn("version", F.lit(version)), lake.run_id)
+    limit = rules.common_limit(silver.EXPENSES.read(lake))
+    return table.replace(limit.withColumn("version", F.lit(version)), lake.run_id)
 
 
 def stored_evidence(

@@ -66,7 +66,8 @@ class Publication:
     def _entry(self, location: str) -> DataFrame:
         rows = empty(self.spark, f"valor_liquido {AMOUNT}")
         if self._holds(location):
-            rows = self.spark.read.load(files.escape_glob(f"{self.root}/{location}"), self.table_format, **self._options)
+            folder = files.escape_glob(f"{self.root}/{location}")
+            rows = self.spark.read.load(folder, self.table_format, **self._options)
         layer, name = location.split("/")
         labels = {"table_name": name, "layer": layer, "folder": location, "format": self.table_format}
         amount = F.col("valor_liquido") if "valor_liquido" in rows.columns else F.lit(None)

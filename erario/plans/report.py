@@ -108,14 +108,14 @@ def as_lines(sections: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def lines_of(order: int, name: str) -> DataFrame:
-        heading, *sources = _LAYOUT[name]
+        rows, (heading, *sources) = sections[name], _LAYOUT[name]
         shown = zip(sources, ("string", "string", "double"), ("cnpj_cpf", "fornecedor", "measure"))
-        return sections[name].select(
-            *(column for column in ("deputado_id", "posicao", "code", "cod_documento") if column in sections[name].columns),
+        return rows.select(
+            *(column for column in ("deputado_id", "posicao", "code", "cod_documento") if column in rows.columns),
             F.lit(order).alias("section_order"),
             F.lit(heading).alias("secao"),
             *((F.col(source) if source else F.lit(None)).cast(kind).alias(alias) for source, kind, alias in shown),
-            F.struct(*sections[name].drop("deputado_id").columns).alias(heading),
+            F.struct(*rows.drop("deputado_id").columns).alias(heading),
         )
 
     lines = union_all(lines_of(order, name) for order, name in enumerate(_LAYOUT) if name in sections)

@@ -58,7 +58,8 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     moved = only_in(after, before, "new").union(only_in(before, after, "withdrawn"))
     for when, run in {"before": before, "after": after}.items():
-        verdicts = classify(run).selectExpr("deputado_id", f"score_total AS score_{when}", f"classificacao AS class_{when}")
+        figures = f"score_total AS score_{when}", f"classificacao AS class_{when}"
+        verdicts = classify(run).selectExpr("deputado_id", *figures)
         moved = join_on(moved, verdicts, "deputado_id", "left").fillna(0, f"score_{when}")
     return moved
 

@@ -149,7 +149,8 @@ class KeyedTable:
         numbers = self.table.spark.range(buckets) if is_whole else touched_by.select(self._bucket(buckets)).distinct()
         rows = rows.withColumns({"present": F.lit(True), column: self._bucket(buckets)})
         rows = rows.unionByName(numbers.toDF(column), allowMissingColumns=True).hint("rebalance", column)
-        self.table.replace_partitions(rows.sortWithinPartitions(column, *self.keys), column, self._rewrite_label(), is_whole)
+        rows = rows.sortWithinPartitions(column, *self.keys)
+        self.table.replace_partitions(rows, column, self._rewrite_label(), is_whole)
 
     def _rewrite_label(self) -> str:
         """A rewrite is named after the last write that it holds, so it stays known who feeds the table."""

@@ -107,8 +107,8 @@ class Table:
         write = Write(max((write.number for write in self._list()), default=0) + 1, kind, label or _UNLABELLED)
         if not _WRITE_FOLDER.fullmatch(write.folder):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        writer = rows.write.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{write.folder}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{write.folder}")
         self._schemas[write] = rows.schema
         return self.read([write])
 

@@ -47,7 +47,7 @@ class SilverExpenses(StreamJob):
         super().__init__(lake)
         self.intake = self.output = silver.EXPENSES.stored(lake)
         if silver.EXPENSES.has_corrections(lake):
-            raise ValueError(f"{self.output.table.path} keeps the last version of each document, and this stream the first")
+            raise ValueError(f"{self.output.table.path} keeps the last version of each document, not the first")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return silver.EXPENSES.typed(records)

@@ -73,7 +73,8 @@ class OutlierAlerts(_DocumentJob):
         self.history = KeyedTable(self.table("history"), ["cod_documento"], stride=CODE_STRIDE)
         limits = self.table("limit")
         if not limits.exists():
-            amounts = self.history.table.replace(history.select("cod_documento", "valor_liquido").orderBy("cod_documento"))
+            known = history.select("cod_documento", "valor_liquido").orderBy("cod_documento")
+            amounts = self.history.table.replace(known)
             limits.replace(amounts.agg(outlier_limit("valor_liquido", deviations).alias("limit")).select("limit.*"))
         self.limit = F.lit(limits.read().first().limite).cast("double")
 

@@ -103,7 +103,8 @@ def test_json_must_be_whole_but_may_have_misfit_parts(spark):
     }
     value = F.col("value")
     assert_maps(spark, "value string", json.parse(value, "array<struct<a int, b string>>", "array<variant>"), cases)
-    assert_maps(spark, "value string", json.is_well_formed(value), {case: case not in [None, *broken] for case in cases})
+    verdicts = {case: case not in [None, *broken] for case in cases}
+    assert_maps(spark, "value string", json.is_well_formed(value), verdicts)
 
 
 def test_a_number_is_added_only_to_json_objects(spark):

@@ -105,11 +105,13 @@ def test_a_page_count_beyond_all_page_numbers_leaves_the_request_incomplete(spar
 
 
 def test_one_bad_entry_does_not_cost_a_very_large_document(spark):
-    entries = F.repeat(F.lit(json.dumps({"codDocumento": 1, "urlDocumento": "x" * 150_000}) + ","), F.col("id").cast("int"))
-    content = F.concat(F.lit('{"dados":['), entries, F.lit("7]}")).alias("content")
-    documents = spark.range(1000, 1001).select(F.lit("a").alias("file_path"), F.lit("despesas").alias("connector"), content)
+    entry = json.dumps({"codDocumento": 1, "urlDocumento": "x" * 150_000})
+    content = F.concat(F.lit('{"dados":['), F.repeat(F.lit(f"{entry},"), F.col("id").cast("int")), F.lit("7]}"))
+    columns = {"file_path": F.lit("a"), "connector": F.lit("despesas"), "content": content}
+    documents = spark.range(1000, 1001).withColumns(columns)
     assert rows_of(bronze.validate(documents), "verdict", "records") == [("valid", 1001)]
-    assert rows_of(bronze.read_records(documents, connectors.EXPENSES).select("coddocumento")) == [(1,)] * 1000 + [(None,)]
+    codes = bronze.read_records(documents, connectors.EXPENSES).select("coddocumento")
+    assert rows_of(codes) == [(1,)] * 1000 + [(None,)]
 
 
 def test_a_restart_lands_what_is_missing_and_touches_no_earlier_file(spark, tmp_path, lake):

@@ -84,7 +84,8 @@ def test_a_reused_lake_gives_what_a_fresh_one_gives(spark, tmp_path, lake):
 def test_one_deputys_export_is_their_part_of_the_whole_with_the_alert_texts(spark, odd_dir, lake):
     everyone = audit.export_reports(spark, odd_dir, lake.root)
     chosen = everyone.where("code = 'SPD-002'").first().deputado_id
-    assert_same_table(audit.export_reports(spark, odd_dir, lake.root, chosen), everyone.where(f"deputado_id = {chosen}"))
+    alone = audit.export_reports(spark, odd_dir, lake.root, chosen)
+    assert_same_table(alone, everyone.where(f"deputado_id = {chosen}"))
 
     lines = pq.read_table(lake.table(f"exports/report_{chosen}").folders()[0]).to_pylist()
     assert [line["linha"] for line in lines] == list(range(1, len(lines) + 1))
@@ -98,7 +99,7 @@ def test_changes_are_the_difference_between_two_fresh_runs_even_after_a_stop(spa
         return [row for row in rows if row.get("fetched_at", FETCHED) < datetime(2025, 1, 1)]
 
     def run_on(folder: str) -> tuple[dict, dict]:
-        found = rows_of(run_sql("alerts_all", folder), "deputado_id", "code", "cnpj_cpf", "fornecedor", "cod_documento", "measure")
+        found = rows_of(run_sql("alerts_all", folder).drop_columns("score"))
         risks = rows_of(run_sql("risk_classification", folder), "deputado_id", "score_total", "classificacao")
         by_identity = {(*row[:3], row[1] in ("SUP-001", "SUP-002") and row[3], row[4]): row for row in found}
         return by_identity, defaultdict(lambda: (0, None), {row[0]: row[1:] for row in risks})

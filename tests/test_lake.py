@@ -122,7 +122,7 @@ def test_a_small_update_reads_and_rewrites_only_its_buckets(spark, lake):
     table.add(few, "third")
     assert {name for name, folder in table.table.partitions().items() if folder != before[name]} == touched
     assert buckets_in(table.table.superseded()) == touched
-    assert rows_of(table.current(), "value") == sorted((4 * number if number < 3 else number,) for number in range(20_000))
+    assert rows_of(table.current(), "value") == sorted((value,) for value in [0, 4, 8, *range(3, 20_000)])
 
     table.replace(few, named(spark.range(20_000)).select("key"))
     table.compact()

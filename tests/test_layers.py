@@ -77,8 +77,8 @@ def test_a_source_that_became_empty_replaces_its_table(spark, tmp_path, lake):
 
 def test_dashboards_answer_from_the_stored_star(spark, odd_dir, tmp_path, lake):
     layers.transform_gold(spark, odd_dir, lake.root)
-    no_records = raw_folder(tmp_path)
-    for name, data_dir in {"spend_by_deputy_name": no_records, "category_leaders": no_records, "spend_rollup": odd_dir}.items():
+    without_records = dict.fromkeys(["spend_by_deputy_name", "category_leaders"], raw_folder(tmp_path))
+    for name, data_dir in {**without_records, "spend_rollup": odd_dir}.items():
         answer = catalog.all_queries()[name](spark, data_dir, lake.root)
         assert any(gold.FACT_NAME in path for path in answer.inputFiles())
         assert_same_table(answer, run_sql(name, odd_dir))
@@ -96,7 +96,8 @@ def test_published_folders_hold_only_the_latest_rows_for_any_reader(spark, tmp_p
         **dict.fromkeys(["silver/deputados", *(dimension.location for dimension in gold.DIMENSIONS)], (1, 1, None)),
         **dict.fromkeys(["silver/cnpj_empresas", "silver/cnpj_socios", "silver/emendas"], (0, 0, None)),
     }
-    assert dataset(root / "gold/fact_despesas_ceap", format=table_format).to_table()["despesa_key"].to_pylist() == [1, 2]
+    fact = dataset(root / "gold/fact_despesas_ceap", format=table_format).to_table()
+    assert fact["despesa_key"].to_pylist() == [1, 2]
 
 
 def test_nothing_is_written_without_partners(spark, tmp_path, lake):

@@ -96,7 +96,8 @@ def test_profiles_see_large_categories_among_many_common_ones(spark):
 
 @pytest.mark.parametrize("kinds", [1, 2, 3, 4])
 def test_few_distinct_deputies_get_one_profile_per_kind(spark, kinds):
-    claims = spark.range(6).selectExpr("id AS deputado_id", f"string(id % {kinds}) AS tipo_despesa", "5 AS valor_liquido")
+    claims = [(payer, str(payer % kinds), 5) for payer in range(6)]
+    claims = spark.createDataFrame(claims, "deputado_id bigint, tipo_despesa string, valor_liquido bigint")
     found = rows_of(spending_profiles(claims), "profile", "distance")
     assert len(found) == 6 and set(found) == {(profile, 0) for profile in range(kinds)}
 

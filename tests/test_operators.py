@@ -189,7 +189,8 @@ def test_similar_sets_are_exact_and_few_are_missed(spark, least, sure):
 
 
 def test_pairs_right_at_the_sure_similarity_are_found(spark):
-    members = spark.range(500 * 2 * 16).selectExpr("id div 16 AS owner", "id div 32 * 20 + id div 16 % 2 * 4 + id % 16 AS item")
+    members = [(owner, owner // 2 * 20 + owner % 2 * 4 + place) for owner in range(1000) for place in range(16)]
+    members = spark.createDataFrame(members, "owner int, item int")
     found = rows_of(similar_sets(members, 0.5, 0.6), "jaccard")
     assert set(found) == {(0.6,)} and len(found) >= 0.95 * 500
 

@@ -38,7 +38,8 @@ def test_three_batches_and_a_stop_give_the_same_result_as_one_batch(spark, odd_d
 
 @pytest.mark.parametrize("name", ["stream_silver_expenses", "stream_concentration_alerts"])
 def test_a_stream_that_lost_its_checkpoint_in_the_middle_of_a_batch_loses_no_row(spark, tmp_path, lake, name):
-    query, data_dir = catalog.all_queries()[name], raw_folder(tmp_path, raw_despesas=[expense(1, 10, cnpjcpffornecedor="a")])
+    query = catalog.all_queries()[name]
+    data_dir = raw_folder(tmp_path, raw_despesas=[expense(1, 10, cnpjcpffornecedor="a")])
     query(spark, data_dir, lake.root)
     add_file(tmp_path, "raw_despesas", [expense(2, 50, cnpjcpffornecedor="b")])
     with stop_at(STREAMS[name], label="batch1"):

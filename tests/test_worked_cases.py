@@ -24,7 +24,7 @@ def month(number: int) -> datetime:
 
 def listings(*parties: str | None) -> list[dict]:
     """One deputy's listings, a month apart, which arrived in the opposite order."""
-    return [deputy(1, seq=-number, siglapartido=party, fetched_at=month(number)) for number, party in enumerate(parties, 1)]
+    return [deputy(1, seq=-n, siglapartido=party, fetched_at=month(n)) for n, party in enumerate(parties, 1)]
 
 
 def test_defects_are_counted_among_the_kept_expenses(run):
@@ -45,7 +45,9 @@ def test_defects_are_counted_among_the_kept_expenses(run):
 def test_a_correction_is_a_difference_between_the_first_and_the_last_version(run):
     versions = [(1, 10, "a"), (1, 99, "a"), (1, 10, "a"), (2, 10, "a"), (2, 25, "a"), (3, None, ""), (3, None, None)]
     versions += [(4, None, "a"), (4, 5, "b"), (0, 1, "a"), (0, 2, "a")]
-    records = [expense(seq, paid, coddocumento=code, cnpjcpffornecedor=to) for seq, (code, paid, to) in enumerate(versions)]
+    records = [
+        expense(seq, paid, coddocumento=code, cnpjcpffornecedor=to) for seq, (code, paid, to) in enumerate(versions)
+    ]
     assert run("expense_corrections", raw_despesas=records * 2) == [
         (2, 1, 2, 10, 25, None, None, 15, False),
         (4, 1, 2, None, 5, None, None, None, True),
@@ -55,7 +57,7 @@ def test_a_correction_is_a_difference_between_the_first_and_the_last_version(run
 def test_a_company_record_is_compared_with_the_one_before(run):
     states = [(10, partners("Ana", "Rui")), (10, partners("Rui", "Ana", "Ana")), (10, partners("Ana", "Eva", "Ivo"))]
     states += [(20, None)]
-    records = [company(1, seq=seq, capital_social=Decimal(capital), qsa=qsa) for seq, (capital, qsa) in enumerate(states)]
+    records = [company(1, seq=seq, capital_social=Decimal(held), qsa=qsa) for seq, (held, qsa) in enumerate(states)]
     assert run("company_changes", raw_empresas=[*records, company(7)]) == [
         (cnpj(1), 2, 10, 10, None, None, 2, 1),
         (cnpj(1), 3, 10, 20, None, None, 0, 3),
@@ -81,7 +83,8 @@ def test_an_expense_counts_for_the_party_of_its_day(run):
 
 
 def test_an_invoice_is_double_only_under_two_document_codes(run):
-    claims = [(1, "7", 1), (2, "7", 2), (3, "7", 2), (4, "07", 1), (5, "8", 1), (5, "8", 1), (6, "s/n", 1), (7, "s/n", 1)]
+    claims = [(1, "7", 1), (2, "7", 2), (3, "7", 2), (4, "07", 1), (5, "8", 1), (5, "8", 1)]
+    claims += [(6, "s/n", 1), (7, "s/n", 1)]
     records = [
         expense(seq, 50, coddocumento=code, numdocumento=number, deputado_id=payer, cnpjcpffornecedor="a")
         for seq, (code, number, payer) in enumerate(claims)
@@ -90,16 +93,17 @@ def test_an_invoice_is_double_only_under_two_document_codes(run):
 
 
 def test_companies_linked_through_an_unpaid_one_count_together(run):
-    registry = [company(1, qsa=partners("Ana", "Rui")), company(2, qsa=partners("Ana")), company(3, qsa=partners("Rui"))]
+    registry = [company(n, qsa=partners(*names)) for n, names in enumerate([("Ana", "Rui"), ("Ana",), ("Rui",)], 1)]
     claims = [(1, 2, 25), (1, 3, 25), (1, 9, 50), (2, 2, 20), (2, 3, 20), (2, 9, 60), (3, 2, 100)]
     records = [
-        expense(seq, paid, deputado_id=payer, cnpjcpffornecedor=cnpj(to)) for seq, (payer, to, paid) in enumerate(claims)
+        expense(seq, paid, deputado_id=payer, cnpjcpffornecedor=cnpj(to))
+        for seq, (payer, to, paid) in enumerate(claims)
     ]
     assert run("group_concentration", raw_despesas=records, raw_empresas=registry) == [(1, cnpj(1), 2, 50, 100, 50.0)]
 
 
 def test_a_partner_is_a_civil_servant_if_name_and_visible_digits_agree(run):
-    posts = [("123.456.789-01", " josé dias ", "A"), ("12345678901", "JOSÉ DIAS", "B"), ("12345678901", "JOSÉ DIAS", "B")]
+    posts = [("123.456.789-01", " josé dias ", "A"), *[("12345678901", "JOSÉ DIAS", "B")] * 2]
     posts += [("99945678999", "JOSE DIAS", "A"), ("12300000001", "JOSÉ DIAS", "A")]
     found = run(
         "partners_in_civil_service",
