@@ -11,8 +11,8 @@ that could be equal are first brought together in small *lanes*:
    smallest ``doc_id`` are reported to their blocks.
 
 A frequent anchor gets as many lanes as it needs. Those lanes each elect the first holder of every
-distinct window, and the elected meet in one more aggregation. Hashes only route the work: windows
-are compared byte for byte, so the result is exact.
+distinct window, and the elected meet in a run-off, in buckets by their content. Hashes only route
+the work: windows are compared byte for byte, so the result is exact.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.llm import arrays, census
-from erario.llm.blocks import BLOCK_BYTES, Block, Blocks
+from erario.llm.blocks import BLOCK_BYTES, LAST_ID, Block, Blocks
 from erario.llm.suffix_array import sort_suffixes
 from erario.llm.tasks import Columns, Output, brief_shuffles, cuts, whole_groups
 from erario.llm.texts import Spans, Texts
@@ -40,7 +40,10 @@ WINDOW = 50
 _HOME_BYTES = 512
 _EXCERPT_BYTES = 2048
 _SORTED_TOGETHER = 1 << 20
-_FINDINGS = "blocks array<long>, starts array<long>, ends array<long>, window binary, doc_id long"
+_ELECTED_TOGETHER = 1 << 17
+_SPANS = "blocks array<long>, starts array<long>, ends array<long>"
+# A row holds either spans that are repeats, or the elected windows that go to one bucket of the run-off.
+_FINDINGS = f"{_SPANS}, bucket long, windows binary, doc_ids array<long>"
 
 
 class _Anchors(NamedTuple):
@@ -98,12 +101,14 @@ class _Lanes:
         lane_starts = offsets[:-1][begins_lane[self._first]]
         gaps = np.sort(np.concatenate([lane_starts, offsets[1:]]))
         self._data = np.insert(data, gaps, 0)
+        self._words = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
+        self._word_offsets = [*range(0, window - 8, 8), window - 8]
         self._begins = offsets[:-1] + gaps.searchsorted(offsets[:-1], "right")
         self._counts = np.diff(offsets) - window + 1
         lane_offsets = np.append(self._begins[begins_lane[self._first]] - 1, len(self._data))
         self._order = sort_suffixes(self._data, gaps + np.arange(len(gaps)), lane_offsets)
 
-    def findings(self) -> Iterator[Columns]:
+    def findings(self, buckets: int) -> Iterator[Columns]:
         """The spans that are repeats, then the windows that were first in one of several lanes."""
         positions = arrays.ranges(self._begins, self._counts)
         excerpts = np.arange(len(self._counts)).repeat(self._counts)
@@ -116,10 +121,11 @@ class _Lanes:
         starts = self._starts[rows] + positions[first] - self._begins[excerpts[first]]
 
         late = self._doc_ids[rows] > earliest[first]
-        yield self._spans(rows[late], starts[late], counts[late])
+        repeats = _spans(self._blocks[rows[late]], starts[late], (starts + counts + self._window - 1)[late])
+        yield repeats | dict.fromkeys(("bucket", "windows", "doc_ids"), [None])
         elected = ~late & self._is_split[rows]
-        for part in cuts(counts[elected], _SORTED_TOGETHER // self._window):
-            yield self._elected(*(values[elected][part] for values in (rows, starts, positions[first], counts)))
+        for part in cuts(counts[elected], _ELECTED_TOGETHER):
+            yield self._elected(buckets, *(values[elected][part] for values in (rows, starts, positions[first], counts)))
 
     def _earliest_ids(self, positions: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """For the window at each position, the least id among its equal neighbours in the suffix array."""
@@ -128,10 +134,9 @@ class _Lanes:
         ranked = numbers[self._order]
         ranked = ranked[ranked >= 0]
         suffixes = positions[ranked]
-        words = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
         alike = np.arange(1, len(suffixes))
-        for offset in [*range(0, self._window - 8, 8), self._window - 8]:
-            alike = alike[words[suffixes[alike] + offset] == words[suffixes[alike - 1] + offset]]
+        for offset in self._word_offsets:
+            alike = alike[self._words[suffixes[alike] + offset] == self._words[suffixes[alike - 1] + offset]]
         differs = np.ones(len(suffixes), bool)
         differs[alike] = False
         starts, sizes = arrays.runs_from(differs)
@@ -139,18 +144,39 @@ class _Lanes:
         earliest[ranked] = np.minimum.reduceat(doc_ids[ranked], starts).repeat(sizes)
         return earliest
 
-    def _spans(self, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Columns:
-        lists = {"blocks": self._blocks[rows], "starts": starts, "ends": starts + counts + self._window - 1}
-        spans = {name: arrays.to_lists(values, np.array([0, len(rows)])) for name, values in lists.items()}
-        return spans | {"window": [None], "doc_id": [None]}
+    def _elected(
+        self, buckets: int, rows: np.ndarray, starts: np.ndarray, positions: np.ndarray, counts: np.ndarray
+    ) -> Columns:
+        rows, starts, positions = rows.repeat(counts), arrays.ranges(starts, counts), arrays.ranges(positions, counts)
+        hashes = np.zeros(len(positions), np.uint64)
+        for offset in self._word_offsets:
+            hashes = arrays.mix(hashes ^ self._words[positions + offset])
+        receivers = (hashes % np.uint64(buckets)).astype(np.int64)
+        order = receivers.argsort(kind="stable")
+        first, sizes = arrays.runs(receivers[order])
+        offsets, contents = arrays.offsets_of(sizes), sliding_window_view(self._data, self._window)[positions[order]]
+        lists = {"blocks": self._blocks[rows], "starts": starts, "doc_ids": self._doc_ids[rows]}
+        return {name: arrays.to_lists(values[order], offsets) for name, values in lists.items()} | {
+            "ends": [None] * len(first),
+            "bucket": receivers[order[first]],
+            "windows": arrays.to_binaries(contents, offsets * self._window),
+        }
+
+
+def _spans(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
+    lists = {"blocks": blocks, "starts": starts, "ends": ends}
+    return {name: arrays.to_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
+
 
-    def _elected(self, rows: np.ndarray, starts: np.ndarray, positions: np.ndarray, counts: np.ndarray) -> Columns:
-        rows, starts = rows.repeat(counts), arrays.ranges(starts, counts)
-        each = np.arange(len(rows) + 1)
-        contents = sliding_window_view(self._data, self._window)[arrays.ranges(positions, counts)]
-        lists = {"blocks": self._blocks[rows], "starts": starts, "ends": starts + self._window}
-        spans = {name: arrays.to_lists(values, each) for name, values in lists.items()}
-        return spans | {"window": arrays.to_binaries(contents, each * self._window), "doc_id": self._doc_ids[rows]}
+def _run_off(elected: pa.Table, window: int) -> Columns:
+    """The spans of those elected windows of a bucket whose equal was elected with a smaller id elsewhere."""
+    blocks, starts, doc_ids = (arrays.from_lists(elected[name])[0] for name in ("blocks", "starts", "doc_ids"))
+    contents = arrays.to_binaries(arrays.from_binaries(elected["windows"])[0], np.arange(len(starts) + 1) * window)
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(kinds), LAST_ID)
+    np.minimum.at(earliest, kinds, doc_ids)
+    late = doc_ids > earliest[kinds]
+    return _spans(blocks[late], starts[late], starts[late] + window)
 
 
 def _changed(contents: pa.Array) -> np.ndarray:
@@ -195,7 +221,7 @@ class RepeatRemover:
     def _repeats(self, blocks: Blocks) -> DataFrame:
         """``block``, ``start`` and ``end`` of spans that cover all repeats."""
         spark = blocks.rows.sparkSession
-        output = Output(spark, _FINDINGS)
+        output, spans = Output(spark, _FINDINGS), Output(spark, _SPANS)
         buckets = blocks.count
 
         def occurrences(block: Block) -> census.Occurrences:
@@ -206,15 +232,14 @@ class RepeatRemover:
             excerpts = blocks.map_with(
                 census.census(blocks, occurrences, "smallint"),
                 lambda block, findings: self._excerpts(block, findings, buckets),
-                "lane long, crowd int, is_split boolean, content binary, doc_id long, block long, start long",
+                "lane long, is_split boolean, content binary, doc_id long, block long, start long",
             )
             # Crowded lanes take many steps, which they share if they are sorted together.
-            lanes = excerpts.repartition("lane").sortWithinPartitions("crowd", "lane", "content", "doc_id")
-            found = spool(lanes.mapInArrow(lambda batches: map(output.batch, self._search(batches)), output.type))
-            elected = found.where("window IS NOT NULL")
-            firsts = elected.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rivals"))
-            beaten = join_on(elected, firsts.where("rivals > 1"), "window").where("doc_id > first_id")
-            repeats = found.where("window IS NULL").unionByName(beaten.drop("first_id", "rivals"))
+            lanes = excerpts.repartition("lane").sortWithinPartitions("is_split", "lane", "content", "doc_id")
+            found = spool(lanes.mapInArrow(lambda batches: map(output.batch, self._search(batches, buckets)), output.type))
+            elected = found.where("bucket IS NOT NULL").groupBy("bucket")
+            beaten = elected.applyInArrow(lambda rows: spans.table(_run_off(rows, self.window)), spans.type)
+            repeats = found.where("bucket IS NULL").select(*spans.type.names).union(beaten)
             return repeats.select(F.inline(F.arrays_zip("blocks", "starts", "ends")).alias("block", "start", "end"))
 
         with brief_shuffles(spark):
@@ -235,7 +260,6 @@ class RepeatRemover:
         view = memoryview(block.texts.data)
         return {
             "lane": lanes.view(np.int64),
-            "crowd": doublings.astype(np.int32),
             "is_split": doublings > 0,
             "content": [view[start:end].tobytes() for start, end in zip(starts.tolist(), (starts + lengths).tolist())],
             "doc_id": block.doc_ids[owners[heads]],
@@ -243,7 +267,7 @@ class RepeatRemover:
             "start": starts,
         }
 
-    def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def _search(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
         for excerpts in whole_groups(batches, "lane", 8 * _SORTED_TOGETHER):
             contents, begins_lane = arrays.whole(excerpts["content"]), arrays.changes(excerpts["lane"].to_numpy())
             first, counts = arrays.runs_from(begins_lane)
@@ -253,7 +277,7 @@ class RepeatRemover:
             by_size = sizes.argsort()
             for part in cuts(sizes[by_size], _SORTED_TOGETHER):
                 rows = arrays.ranges(first[by_size[part]], counts[by_size[part]])
-                yield from _Lanes(excerpts.take(rows), self.window).findings()
+                yield from _Lanes(excerpts.take(rows), self.window).findings(buckets)
 
 
 def _removed(block: Block, repeats: pa.Table) -> Spans:
