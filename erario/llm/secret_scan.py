@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays, crf
+from erario.llm.sampling import bounded_sample
 from erario.llm.secret_examples import Example, ExampleMaker
 from erario.llm.secret_features import N_FEATURES, features, tokens_of
 from erario.llm.tasks import Columns, utf8, with_computed
@@ -65,11 +66,11 @@ class SecretScanner:
 
         Only those excerpts are collected. Without documents, stock sentences stand in for them.
         """
-        text = F.make_valid_utf8(F.col("text").cast("string"))
-        lot = F.xxhash64(text, F.lit(seed))
+        text, lot = F.make_valid_utf8(F.col("text").cast("string")), F.col("lot")
         start = F.pmod(lot, F.greatest(F.length(text) - _CONTEXT_CHARACTERS, F.lit(1))).cast("int") + 1
-        excerpts = docs.where(text != "").select(lot.alias("lot"), F.substring(text, start, _CONTEXT_CHARACTERS))
-        prose = [excerpt for _, excerpt in excerpts.orderBy("lot").limit(n_examples).collect()]
+        drawn = docs.select(F.xxhash64("text", F.lit(seed)).alias("lot"), "text").dropna()
+        excerpts = drawn.withColumn("text", F.substring(text, start, _CONTEXT_CHARACTERS))
+        prose = [row.text for row in bounded_sample(excerpts, lot, n_examples, docs.count()).collect()]
         prose = [own for own in dict.fromkeys(prose) if not any(_pattern_matches(Texts.of(pa.array([own]))))] + [""]
         maker = ExampleMaker(seed)
         examples = [maker.in_prose(prose[number % len(prose)]) for number in range(n_examples)]
