@@ -1,8 +1,7 @@
-"""The list of all queries, and the DuckDB statements that lie beside them."""
+"""The list of all queries."""
 
 import inspect
 import pkgutil
-import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
@@ -10,7 +9,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 _FOLDER = Path(__file__).parent
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -23,33 +21,3 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(subject).items()
         if inspect.isfunction(function) and function.__module__ == subject.__name__ and not name.startswith("_")
     }
-
-
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in _FOLDER.glob("*/*.sql")}
-
-
-def has_sql(name: str) -> bool:
-    """Whether the result of a query is stated in SQL; that of an estimate or a model cannot be."""
-    return name in _sql_files()
-
-
-def sql_of(name: str) -> str:
-    """The statement ``name`` on views named like the raw tables.
-
-    A line ``-- uses: a, b`` in a file names other statements that it reads as tables. They are put
-    in front of it as common table expressions.
-    """
-    paths = _sql_files()
-    bodies: dict[str, str] = {}
-
-    def include(statement: str) -> None:
-        text = paths[statement].read_text(encoding="utf-8")
-        for line in _USES.findall(text):
-            for used in line.split(", "):
-                include(used)
-        bodies.setdefault(statement, text)
-
-    include(name)
-    tables = ",\n".join(f"{statement} AS (\n{text})" for statement, text in bodies.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"

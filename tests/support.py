@@ -17,7 +17,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from erario.queries import catalog
+from erario.queries import statements
 from erario.sources import schemas
 from erario.sources.lake import Table
 
@@ -126,7 +126,7 @@ def run_sql(name: str, data_dir: str | Path) -> pa.Table:
         for table in RAW_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(catalog.sql_of(name)).to_arrow_table()
+        return connection.sql(statements.sql_of(name)).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from erario.queries import catalog
+from erario.queries import catalog, statements
 from tests.support import assert_same_table, plan_of, raw_folder, recorded_plans, rows_of, run_sql
 
 QUERIES = catalog.all_queries()
@@ -53,7 +53,7 @@ def test_query(outcomes, folders, tables, name):
         found, exact = set(rows_of(result)), set(rows_of(run_sql("all_similar_deputies", folders[tables])))
         sure = {pair for pair in exact if pair[-1] >= 0.6}
         assert found <= exact and len(sure - found) <= max(1, 0.1 * len(sure))
-    elif catalog.has_sql(name):
+    elif statements.has_sql(name):
         assert_same_table(result, run_sql(name, folders[tables]))
 
 
