@@ -24,7 +24,7 @@ WINDOW = 1024
 PIECES_PER_SHARD = 32_768
 
 _SEQUENCE_BITS = 32
-_FULL_SHARDS_PER_SHARD = 64
+_BYTES_PER_TOKEN = 3
 
 
 class OpenWindows:
@@ -126,10 +126,7 @@ def best_fit(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
     Sequence ids are unique but not consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    lot = F.xxhash64("doc_id", "start", "length")
-    # Full windows need no partners, so they are spread over many more shards.
-    apart = shards + F.pmod(lot, F.lit(shards * _FULL_SHARDS_PER_SHARD))
-    shard = F.when(F.col("length") < window, F.pmod(lot, F.lit(shards))).otherwise(apart)
+    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards))
     placed = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long")))
     output = Output(pieces.sparkSession, placed.schema)
 
@@ -151,9 +148,10 @@ def best_fit(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
     return ordered.mapInArrow(pack, output.type)
 
 
-def shards_for(docs: DataFrame, pieces_per_shard: int = PIECES_PER_SHARD) -> int:
-    """The number of shards for :func:`best_fit`. A document leaves one piece at most that needs packing."""
-    return docs.count() // pieces_per_shard + 1
+def shards_for(docs: DataFrame, window: int = WINDOW, pieces_per_shard: int = PIECES_PER_SHARD) -> int:
+    """The number of shards for :func:`best_fit`, from a rest per document and an estimate of the full windows."""
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return (count + (size or 0) // (window * _BYTES_PER_TOKEN)) // pieces_per_shard + 1
 
 
 def sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0, id_type: str = "<u4") -> DataFrame:
@@ -188,4 +186,4 @@ def pack(
 ) -> DataFrame:
     """The training :func:`sequences` that hold every token of ``docs`` exactly once, padded with ``end_id``."""
     pieces = cut_pieces(docs, tokenizer_path, window, end_id, id_type)
-    return sequences(best_fit(pieces, shards_for(docs), window), window, end_id, id_type)
+    return sequences(best_fit(pieces, shards_for(docs, window), window), window, end_id, id_type)
