@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from erario.llm import arrays
 from erario.llm.additive_model import AdditiveModel, Boosting, Term
 from erario.llm.quality_rules import compression_ratios, word_counts
+from erario.llm.sampling import bounded_sample
 from erario.llm.tasks import Columns, utf8, with_computed
 from erario.llm.texts import Texts, repeats_within
 
@@ -84,7 +85,7 @@ class QualityClassifier:
         """
         known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
         votes = known.agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
-        sample = votes.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+        sample = bounded_sample(votes, F.xxhash64("doc_id"), max_rows, votes.count())
 
         def measure(column: pa.Array) -> Columns:
             return {"features": arrays.to_lists(_matrix(column).ravel(), np.arange(len(column) + 1) * len(FEATURES))}
