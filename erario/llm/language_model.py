@@ -44,6 +44,7 @@ _EMBEDDED_WORDS = 4096
 _EDGE = _EMBEDDED_WORDS + 2 * 256
 _COUNTING_BYTES = 4 << 20
 _COUNTS_HELD = 2_000_000
+_LEVELS_PER_DOUBLING = 16
 _WEIGHTS_PER_ROW = 512
 
 
@@ -114,10 +115,7 @@ class MaskedLanguageModel:
         with brief_shuffles(spark):
             partial = map_slices(docs, utf8(), _count_words, "word long, count long", _COUNTING_BYTES)
             counts = spool(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
-            common = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-            by_form = dict(counts.groupBy(F.pmod("word", F.lit(_FORMS))).sum("count").collect())
-            totals = np.array([by_form.get(form, 0) for form in range(_FORMS)])
-            lexicon = _Lexicon(common["word"].to_numpy(), common["count"].to_numpy(), totals)
+            lexicon = _lexicon(counts, common_words)
             network = WindowNetwork.untrained(Shape(_EDGE + 1, _BANDS * _FORMS, 2 * reach), lexicon.class_counts, seed)
             lexicon = spark.sparkContext.broadcast(lexicon)
             lot = F.pmod(F.xxhash64(utf8(), F.lit(seed)), F.lit(2**rounds - 1)) + 1
@@ -172,6 +170,17 @@ def _count_words(slices: Iterator[pa.Array]) -> Iterator[Columns]:
     yield {"word": words, "count": counts}
 
 
+def _lexicon(counts: DataFrame, most: int) -> _Lexicon:
+    """A histogram of the counts tells from which count on there are no more than ``most`` words to collect."""
+    level, form = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.pmod("word", F.lit(_FORMS))
+    by_form = [F.sum(F.when(form == own, F.col("count")).otherwise(0)) for own in range(_FORMS)]
+    levels = counts.groupBy(level.alias("level")).agg(F.min("count"), F.count("*"), *by_form).drop("level").collect()
+    levels = np.array(sorted(levels, reverse=True), np.int64).reshape(-1, 2 + _FORMS)
+    least = levels[levels[:, 1].cumsum() <= most, 0].min(initial=np.iinfo(np.int64).max)
+    common = counts.where(F.col("count") >= int(least)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return _Lexicon(common["word"].to_numpy(), common["count"].to_numpy(), levels[:, 2:].sum(axis=0))
+
+
 def _trained(network: WindowNetwork, lexicon: Broadcast, docs: DataFrame, rate: float) -> WindowNetwork:
     """The mean of the networks that the partitions learn from ``network`` on, weighted by their words.
 
