@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays
+from erario.llm.sampling import bounded_sample
 from erario.llm.stable_hashing import HashFamily, HashTables, distances
 from erario.llm.tasks import Output
 from erario.operators.ranking import top_rows
@@ -45,16 +46,17 @@ class NeighbourSearch:
         """
         vectors = _usable(vectors)
         queries = spool(_usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
-        shards = vectors.count() // self.shard_rows + 1
-        found = spool(self._search(vectors, shards, queries, self._tuned(vectors)))
+        count = vectors.count()
+        shards = count // self.shard_rows + 1
+        found = spool(self._search(vectors, shards, queries, self._tuned(vectors, count)))
         served = found.where(F.col("rank") == self.k).select("query")
         lonely = spool(queries.join(served, "query", "left_anti"))
         if not lonely.isEmpty():
             found = found.join(served, "query", "left_semi").unionByName(self._search(vectors, shards, lonely, None))
         return found.select("query_id", "rank", "vec_id", "score")
 
-    def _tuned(self, vectors: DataFrame) -> HashFamily:
-        sample = vectors.orderBy(_lot()).limit(self.sample_rows).toArrow()
+    def _tuned(self, vectors: DataFrame, count: int) -> HashFamily:
+        sample = bounded_sample(vectors, _lot(), self.sample_rows, count).toArrow()
         if not len(sample):
             return self.family
         usual_length = pc.mode(pc.list_value_length(sample["embedding"]))[0]["mode"].as_py()
