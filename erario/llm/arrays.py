@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+# The odd number nearest to 2**64 divided by the golden ratio; multiples of it spread evenly.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one (the SplitMix64 finalizer)."""

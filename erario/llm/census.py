@@ -60,8 +60,7 @@ def census(blocks: Blocks, occurrences_in: Callable[[Block], Occurrences], spot_
 
 def _shared_keys(reports: pa.Table) -> Columns:
     reports = reports.sort_by("block")
-    (keys, offsets), (counts, _), (spots, _) = (arrays.from_lists(reports[name]) for name in ("keys", "counts", "spots"))
-    blocks = reports["block"].to_numpy().repeat(np.diff(offsets))
+    blocks, keys, counts, spots = _entries(reports, "block", "keys", "counts", "spots")
     ranked = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     order = ranked & 0xFFFFFFFF
     starts, lengths = arrays.runs(ranked >> 32)
@@ -84,8 +83,8 @@ def look_up(findings: pa.Table, buckets: int, hashes: np.ndarray) -> tuple[np.nd
     all holders of a key, and mostly the same for the keys of one copied passage. Work that is
     gathered by home therefore meets its partners while it travels in a few large pieces.
     """
-    (keys, offsets), (counts, _), (homes, _) = (arrays.from_lists(findings[name]) for name in ("keys", "counts", "homes"))
-    known = findings["bucket"].to_numpy().repeat(np.diff(offsets)) << 32 | keys.astype(np.uint32)
+    own_buckets, keys, counts, homes = _entries(findings, "bucket", "keys", "counts", "homes")
+    known = own_buckets << 32 | keys.astype(np.uint32)
     order = known.argsort()
     places = arrays.find(known[order], _keys(hashes, buckets))
     shared = (places >= 0).nonzero()[0]
@@ -103,3 +102,9 @@ def _parcels(receivers: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray,
     starts, lengths = arrays.runs(receivers)
     offsets = arrays.offsets_of(lengths)
     return receivers[starts], {name: arrays.to_lists(values, offsets) for name, values in columns.items()}
+
+
+def _entries(parcels: pa.Table, sender: str, *columns: str) -> list[np.ndarray]:
+    """Unpack parcels: the ``sender`` of each entry, then the entries of each of ``columns``."""
+    values, offsets = zip(*(arrays.from_lists(parcels[name]) for name in columns))
+    return [parcels[sender].to_numpy().repeat(np.diff(offsets[0])), *values]

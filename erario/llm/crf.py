@@ -84,7 +84,8 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) ->
         best[tokens] += (best[tokens - 1, :, None] + transitions).max(axis=1) if number else transitions[OUTSIDE]
     following = np.full(len(offsets) - 1, OUTSIDE)
     for tokens in reversed(steps):
-        tags[tokens] = following[: len(tokens)] = (best[tokens] + transitions.T[following[: len(tokens)]]).argmax(axis=1)
+        chains = slice(len(tokens))
+        tags[tokens] = following[chains] = (best[tokens] + transitions.T[following[chains]]).argmax(axis=1)
     return tags
 
 

@@ -197,7 +197,7 @@ class JaccardJoin:
         members = self._members(nodes)
         seats = _first_seats(members.withColumn("label", F.col("node")))
         leaders = connected_components(self._search(seats, profiles, spanning=True))
-        nodes = spool(_relabelled(nodes.select("digest", "node", "first", "copies", F.col("node").alias("label")), leaders))
+        nodes = spool(_relabelled(nodes.selectExpr("digest", "node", "first", "copies", "node AS label"), leaders))
 
         crowds = members.where("parts > 1")
         if not crowds.isEmpty():

@@ -120,7 +120,8 @@ class MaskedLanguageModel:
             lexicon = spark.sparkContext.broadcast(lexicon)
             lot = F.pmod(F.xxhash64(utf8(), F.lit(seed)), F.lit(2**rounds - 1)) + 1
             for number in range(rounds):
-                network = _trained(network, lexicon, docs.where(lot.between(2**number, 2 ** (number + 1) - 1)), learning_rate)
+                share = docs.where(lot.between(2**number, 2 ** (number + 1) - 1))
+                network = _trained(network, lexicon, share, learning_rate)
         return cls(network, lexicon, counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -142,8 +143,9 @@ class MaskedLanguageModel:
                 "rare": arrays.to_lists(keys[ranks < 0], arrays.offsets_of(texts.words.total(ranks < 0))),
             }
 
-        predicted = with_computed(docs, utf8(), predict, "n_words long, partial double, rare array<long>")
-        rows = spool(predicted.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "partial", "rare"))
+        rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+        predicted = with_computed(rows, utf8(), predict, "n_words long, partial double, rare array<long>")
+        rows = spool(predicted.drop("text"))
         rare = join_on(rows.select("row", F.explode("rare").alias("word")), self.counts.where("count > 1"), "word")
         rests = rare.groupBy("row").agg(F.sum(F.log("count")).alias("rest"))
         total = F.col("partial") + F.coalesce("rest", F.lit(0.0))
@@ -177,7 +179,8 @@ def _lexicon(counts: DataFrame, most: int) -> _Lexicon:
     levels = counts.groupBy(level.alias("level")).agg(F.min("count"), F.count("*"), *by_form).drop("level").collect()
     levels = np.array(sorted(levels, reverse=True), np.int64).reshape(-1, 2 + _FORMS)
     least = levels[levels[:, 1].cumsum() <= most, 0].min(initial=np.iinfo(np.int64).max)
-    common = counts.where(F.col("count") >= int(least)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    common = counts.where(F.col("count") >= int(least)).toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     return _Lexicon(common["word"].to_numpy(), common["count"].to_numpy(), levels[:, 2:].sum(axis=0))
 
 
@@ -197,8 +200,8 @@ def _trained(network: WindowNetwork, lexicon: Broadcast, docs: DataFrame, rate:
             local.learn(examples.windows, examples.classes, rate)
             seen += len(examples.classes)
         if seen:
-            stretches = np.arange(len(bounds) - 1)
-            yield {"stretch": stretches, "words": [seen] * len(stretches), "weights": arrays.to_lists(local.weights, bounds)}
+            stretches = arrays.to_lists(local.weights, bounds)
+            yield {"stretch": np.arange(len(stretches)), "words": [seen] * len(stretches), "weights": stretches}
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, seen = defaultdict(float), defaultdict(int)

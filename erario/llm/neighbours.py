@@ -6,6 +6,7 @@ The candidates from all tables are ranked by their exact distance, and the shard
 """
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from erario.llm import arrays
 from erario.llm.sampling import bounded_sample
 from erario.llm.stable_hashing import HashFamily, HashTables, distances
-from erario.llm.tasks import Output
+from erario.llm.tasks import Columns, Output
 from erario.operators.ranking import top_rows
 from erario.workspace import spool
 
@@ -66,37 +67,41 @@ class NeighbourSearch:
         blocks, output = queries.count() // self.block_rows + 1, Output(vectors.sparkSession, _FOUND)
 
         def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
-            batches = []
-            for length in pc.unique(pc.list_value_length(asked["embedding"])).to_pylist():
-                rows, points = _of_length(stored, length)
-                askers, targets = _of_length(asked, length)
-                if not len(rows):
-                    continue
-                ids = rows["vec_id"].to_numpy()
-                offers = HashTables(family, points).candidates(targets) if family else [np.arange(len(ids))] * len(askers)
-                found = [
-                    self._closest(ids, points, offered[ids[offered] != own], target)
-                    for offered, own, target in zip(offers, askers["vec_id"].to_pylist(), targets)
-                ]
-                askers = askers.select(["query", "vec_id"]).take(np.arange(len(found)).repeat([len(own) for own, _ in found]))
-                vec_ids, scores = map(np.concatenate, zip(*found))
-                batches.append({"query": askers["query"], "query_id": askers["vec_id"], "vec_id": vec_ids, "score": scores})
-            return pa.Table.from_batches(map(output.batch, batches), output.schema)
+            lengths = np.intersect1d(*(pc.list_value_length(rows["embedding"]) for rows in (stored, asked)))
+            found = (self._answers(*_of_length(stored, own), *_of_length(asked, own), family) for own in lengths)
+            return pa.Table.from_batches(map(output.batch, found), output.schema)
 
         stored = vectors.withColumns({"shard": _one_of(shards), "block": _all_of(blocks)}).groupBy("shard", "block")
         asked = queries.withColumns({"shard": _all_of(shards), "block": _one_of(blocks)}).groupBy("shard", "block")
         offered = stored.cogroup(asked).applyInArrow(search, output.type)
         return top_rows(offered, ["query"], ["score", "vec_id"], self.k, "rank")
 
-    def _closest(
-        self, ids: np.ndarray, points: np.ndarray, offered: np.ndarray, target: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        scores = distances(points[offered], target)
-        if len(scores) > self.k:
-            close = scores <= np.partition(scores, self.k - 1)[self.k - 1]
-            offered, scores = offered[close], scores[close]
-        best = np.lexsort([ids[offered], scores])[: self.k]
-        return ids[offered[best]], scores[best]
+    def _answers(
+        self, stored: pa.Table, points: np.ndarray, asked: pa.Table, targets: np.ndarray, family: HashFamily | None
+    ) -> Columns:
+        """The nearest of one shard's candidates for each query; without a ``family``, all vectors are candidates."""
+        ids, vec_ids, scores = stored["vec_id"].to_numpy(), [], []
+        offers = HashTables(family, points).candidates(targets) if family else repeat(np.arange(len(ids)))
+        for own_id, target, offered in zip(asked["vec_id"].to_pylist(), targets, offers):
+            offered = offered[ids[offered] != own_id]
+            gaps = distances(points[offered], target)
+            best = _least(gaps, ids[offered], self.k)
+            vec_ids.append(ids[offered[best]])
+            scores.append(gaps[best])
+        askers = np.arange(len(asked)).repeat([len(own) for own in scores])
+        return {
+            "query": asked["query"].take(askers),
+            "query_id": asked["vec_id"].take(askers),
+            "vec_id": np.concatenate(vec_ids),
+            "score": np.concatenate(scores),
+        }
+
+
+def _least(values: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` least values in order, ties going to the smaller id."""
+    limit = np.partition(values, k - 1)[k - 1] if len(values) > k else np.inf
+    close = (values <= limit).nonzero()[0]
+    return close[np.lexsort([ids[close], values[close]])[:k]]
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -103,4 +103,8 @@ class QualityClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of good quality, without a shuffle. A null text scores as an empty one."""
-        return with_computed(docs, utf8(), lambda texts: {"score": self.model.probabilities(_matrix(texts))}, "score double")
+
+        def scored(column: pa.Array) -> Columns:
+            return {"score": self.model.probabilities(_matrix(column))}
+
+        return with_computed(docs, utf8(), scored, "score double")

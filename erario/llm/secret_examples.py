@@ -26,11 +26,11 @@ _ISSUED = (
     ("sk_live_", _ALPHANUMERIC, 24),
     ("xoxb-", _ALPHANUMERIC + "-", 40),
 )
-_SECRET_NAMES = "password passwd pwd passphrase secret token api_key apikey access_key private_key credential auth".split()
+_SECRET_NAMES = "password passwd pwd passphrase secret token api_key apikey access_key private_key auth".split()
 _PLAIN_NAMES = "name host path user version region id commit checksum etag class title url color image timeout".split()
 _OWNERS = ("", "", "db_", "client_", "app.", "service-", "admin_")
 _ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), (' = "', '"'), ('="', '"'), ("='", "'"), ('": "', '",'))
-_SECRET_PHRASES = ("Authorization: Bearer ", "Authorization: Basic ", "the password is ", "with the token ", "--password ")
+_SECRET_PHRASES = ("Authorization: Bearer ", "Authorization: Basic ", "the password is ", "with token ", "--password ")
 _PLAIN_PHRASES = ("see commit ", "order number ", "request id ", "in the file ", "by calling ", "")
 _HARMLESS = (
     "Please choose a new password before signing in again.",
@@ -64,7 +64,9 @@ class ExampleMaker:
         pick = self._rng.choice
         before, after = self._assignment(_SECRET_NAMES)
         key_kind = pick(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY-----"
-        key_lines = [self._random(_BASE64, 64, 64) for _ in range(self._rng.randint(1, 4))] + [self._random(_BASE64, 8, 60)]
+        key_lines = [self._random(_BASE64, 64, 64) for _ in range(self._rng.randint(1, 4))]
+        key_lines.append(self._random(_BASE64, 8, 60))
+        address = f"{pick(['postgres', 'mysql', 'https'])}://{self._word()}:"
         before, secret, after = pick(
             [
                 (before, self._password(), after),
@@ -72,7 +74,7 @@ class ExampleMaker:
                 (before, self._issued(), after),
                 (pick(_SECRET_PHRASES), pick([self._key, self._issued, self._password])(), ""),
                 ("", self._issued(), ""),
-                (f"{pick(['postgres', 'mysql', 'https'])}://{self._word()}:", self._password(), f"@{self._word()}.example"),
+                (address, self._password(), f"@{self._word()}.example"),
                 (f"-----BEGIN {key_kind}\n", "\n".join(key_lines), f"\n-----END {key_kind}"),
             ]
         )

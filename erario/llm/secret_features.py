@@ -84,6 +84,8 @@ def _templates(texts: Texts, tokens: Spans) -> Iterator[np.ndarray]:
     yield shifted(ending, -1)
 
     # The file: how much of it is assignments and how much holds digits tell settings from prose.
-    marked = (after & _ASSIGNMENT > 0, present & _DIGIT > 0)
-    assigning, numeric = (np.searchsorted(_SHARE_CLASSES, tokens.total(own) / np.maximum(tokens.counts, 1)) for own in marked)
+    assigning, numeric = (
+        np.searchsorted(_SHARE_CLASSES, tokens.total(marked) / np.maximum(tokens.counts, 1))
+        for marked in (after & _ASSIGNMENT > 0, present & _DIGIT > 0)
+    )
     yield (assigning << 2 | numeric).repeat(tokens.counts) << 6 | outline

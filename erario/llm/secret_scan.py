@@ -51,8 +51,8 @@ class SecretScanner:
     @classmethod
     def fit(cls, examples: Sequence[Example]) -> SecretScanner:
         """Learn from texts that are given as stretches, each marked as a secret or not."""
-        stretches = [(text.encode(), is_secret) for example in examples for text, is_secret in (*example, ("\n", False))]
-        bounds = arrays.offsets_of([len(text) for text, _ in stretches])
+        stretches = [stretch for example in examples for stretch in (*example, ("\n", False))]
+        bounds = arrays.offsets_of([len(text.encode()) for text, _ in stretches])
         texts = Texts.of(pa.array(["".join(text for text, _ in example) for example in examples], pa.string()))
         tokens = tokens_of(texts)
         stretch = bounds.searchsorted(tokens.ends) - 1
@@ -91,9 +91,11 @@ class SecretScanner:
             texts = Texts.of(column)
             starts, ends, kinds = self._find(texts)
             found, trailing = texts.spans(starts, ends), (~texts.begins_character).nonzero()[0]
-            origin, starts, ends = (at - trailing.searchsorted(at) for at in (texts.offsets[found.owners], starts, ends))
-            fields = [pa.array(KINDS).take(kinds), starts - origin, ends - origin]
-            return {"secrets": arrays.to_lists(pa.StructArray.from_arrays(fields, ["kind", "start", "end"]), found.offsets)}
+            places = np.stack([texts.offsets[found.owners], starts, ends])
+            origins, starts, ends = places - trailing.searchsorted(places)
+            fields = [pa.array(KINDS).take(kinds), starts - origins, ends - origins]
+            spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end"])
+            return {"secrets": arrays.to_lists(spans, found.offsets)}
 
         return with_computed(docs, utf8(), report, "secrets array<struct<kind string, start long, end long>>")
 

@@ -97,7 +97,8 @@ class HashTables:
     def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, the rising numbers of the vectors in any bucket that it visits."""
         for start in range(0, len(queries), _QUERIES_TOGETHER):
-            for visited in arrays.find(self._keys, self._family.probe_order(queries[start : start + _QUERIES_TOGETHER])):
+            probes = self._family.probe_order(queries[start : start + _QUERIES_TOGETHER])
+            for visited in arrays.find(self._keys, probes):
                 visited = visited[visited >= 0]
                 seen = np.zeros(len(self._rows) // self._family.tables, bool)
                 seen[self._rows[arrays.ranges(self._starts[visited], self._sizes[visited])]] = True

@@ -3,35 +3,30 @@
 No machine can sort the suffixes of a whole corpus, and most of them repeat nothing. So the windows
 that could be equal are first brought together in small *lanes*:
 
-1. Every window has an *anchor*, the half of it that a hash of its content picks (Schleimer et al.
-   2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs.
+1. Every window has an *anchor*, a part of it that equal windows have in common.
 2. A census finds the anchors that several documents hold. The windows around them are cut out as
    *excerpts* and sent to the lane of the anchor's home, so a copied passage travels in long pieces.
 3. Each lane gets a suffix array. Equal windows are neighbours in it, and all but those of the
    smallest ``doc_id`` are reported to their blocks.
 
-A frequent anchor gets as many lanes as it needs. Those lanes each elect the first holder of every
-distinct window, and the elected meet in a run-off, in buckets by their content. Hashes only route
-the work: windows are compared byte for byte, so the result is exact.
+A frequent anchor gets as many lanes as it needs, and their first holders meet in a run-off. Hashes
+only route the work: windows are compared byte for byte, so the result is exact.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erario.llm import arrays, census
-from erario.llm.blocks import BLOCK_BYTES, LAST_ID, Block, Blocks
-from erario.llm.suffix_array import sort_suffixes
-from erario.llm.tasks import Columns, Output, brief_shuffles, cuts, whole_groups
-from erario.llm.texts import Spans, Texts
-from erario.operators.joins import join_on
+from erario.llm import arrays, census, lanes
+from erario.llm.anchors import anchors_of
+from erario.llm.blocks import BLOCK_BYTES, Block, Blocks
+from erario.llm.tasks import Columns, Output, brief_shuffles
+from erario.llm.texts import Spans
 from erario.workspace import result_of, spool
 
 WINDOW = 50
@@ -39,148 +34,7 @@ WINDOW = 50
 # A home is a stretch of this many bytes. Longer ones overlap less, but make lanes with more groups.
 _HOME_BYTES = 512
 _EXCERPT_BYTES = 2048
-_SORTED_TOGETHER = 1 << 20
-_ELECTED_TOGETHER = 1 << 17
-_SPANS = "blocks array<long>, starts array<long>, ends array<long>"
-# A row holds either spans that are repeats, or the elected windows that go to one bucket of the run-off.
-_FINDINGS = f"{_SPANS}, bucket long, windows binary, doc_ids array<long>"
-
-
-class _Anchors(NamedTuple):
-    """Anchors in text order; each serves the windows that start from ``first`` up to ``last``."""
-
-    hashes: np.ndarray
-    owners: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-
-
-def _anchors(texts: Texts, window: int) -> _Anchors:
-    width = window // 2
-    chosen = _least_positions(texts.eight_bytes, window - width + 1)
-    first, counts = arrays.runs(chosen)
-    positions = chosen[first].astype(np.int64)
-    owners = texts.offsets.searchsorted(positions, "right") - 1
-    last = np.minimum(first + counts, texts.offsets[owners + 1] - window) - 1
-    first = np.maximum(first, texts.offsets[owners])
-    inside = first <= last
-    positions = positions[inside]
-    return _Anchors(texts.hashes(texts.spans(positions, positions + width)), owners[inside], first[inside], last[inside])
-
-
-def _least_positions(words: np.ndarray, choices: int) -> np.ndarray:
-    """Of every ``choices`` consecutive positions, the first whose word has the least hash."""
-    chosen = np.empty(max(len(words) - choices + 1, 0), np.uint32)
-    # Within a stretch of this length, a position fits below its hash in 32 bits.
-    places = np.arange(1 << 16, dtype=np.uint32)
-    for start in range(0, len(chosen), len(places) - choices + 1):
-        part = words[start : start + len(places)]
-        least = (part * np.uint64(0x9E3779B97F4A7C15) >> 48).astype(np.uint32) << 16 | places[: len(part)]
-        covered = 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least = np.minimum(least[:-step], least[step:])
-            covered += step
-        chosen[start : start + len(least)] = (least & 0xFFFF) + start
-    return chosen
-
-
-class _Lanes:
-    """Excerpts in the order of their lanes, with the distinct ones of each lane laid out for sorting."""
-
-    def __init__(self, excerpts: pa.Table, window: int):
-        self._window = window
-        self._doc_ids, self._blocks, self._starts, self._is_split, lanes = (
-            excerpts[name].to_numpy() for name in ("doc_id", "block", "start", "is_split", "lane")
-        )
-        contents = arrays.whole(excerpts["content"])
-        begins_lane = arrays.changes(lanes)
-        # The holders of an excerpt come in the order of their ids, so the first is the earliest.
-        self._first, self._holders = arrays.runs_from(begins_lane | _changed(contents))
-        data, offsets = arrays.from_binaries(contents.take(self._first))
-        lane_starts = offsets[:-1][begins_lane[self._first]]
-        gaps = np.sort(np.concatenate([lane_starts, offsets[1:]]))
-        self._data = np.insert(data, gaps, 0)
-        self._words = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        self._word_offsets = [*range(0, window - 8, 8), window - 8]
-        self._begins = offsets[:-1] + gaps.searchsorted(offsets[:-1], "right")
-        self._counts = np.diff(offsets) - window + 1
-        lane_offsets = np.append(self._begins[begins_lane[self._first]] - 1, len(self._data))
-        self._order = sort_suffixes(self._data, gaps + np.arange(len(gaps)), lane_offsets)
-
-    def findings(self, buckets: int) -> Iterator[Columns]:
-        """The spans that are repeats, then the windows that were first in one of several lanes."""
-        positions = arrays.ranges(self._begins, self._counts)
-        excerpts = np.arange(len(self._counts)).repeat(self._counts)
-        earliest = self._earliest_ids(positions, self._doc_ids[self._first][excerpts])
-        # Windows in a row that have the same earliest holder share their fate.
-        first, counts = arrays.runs_from(arrays.changes(excerpts) | arrays.changes(earliest))
-        holders = self._holders[excerpts[first]]
-        rows = arrays.ranges(self._first[excerpts[first]], holders)
-        first, counts = first.repeat(holders), counts.repeat(holders)
-        starts = self._starts[rows] + positions[first] - self._begins[excerpts[first]]
-
-        late = self._doc_ids[rows] > earliest[first]
-        repeats = _spans(self._blocks[rows[late]], starts[late], (starts + counts + self._window - 1)[late])
-        yield repeats | dict.fromkeys(("bucket", "windows", "doc_ids"), [None])
-        elected = ~late & self._is_split[rows]
-        for part in cuts(counts[elected], _ELECTED_TOGETHER):
-            yield self._elected(buckets, *(values[elected][part] for values in (rows, starts, positions[first], counts)))
-
-    def _earliest_ids(self, positions: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        """For the window at each position, the least id among its equal neighbours in the suffix array."""
-        numbers = np.full(len(self._data), -1)
-        numbers[positions] = np.arange(len(positions))
-        ranked = numbers[self._order]
-        ranked = ranked[ranked >= 0]
-        suffixes = positions[ranked]
-        alike = np.arange(1, len(suffixes))
-        for offset in self._word_offsets:
-            alike = alike[self._words[suffixes[alike] + offset] == self._words[suffixes[alike - 1] + offset]]
-        differs = np.ones(len(suffixes), bool)
-        differs[alike] = False
-        starts, sizes = arrays.runs_from(differs)
-        earliest = np.empty_like(doc_ids)
-        earliest[ranked] = np.minimum.reduceat(doc_ids[ranked], starts).repeat(sizes)
-        return earliest
-
-    def _elected(
-        self, buckets: int, rows: np.ndarray, starts: np.ndarray, positions: np.ndarray, counts: np.ndarray
-    ) -> Columns:
-        rows, starts, positions = rows.repeat(counts), arrays.ranges(starts, counts), arrays.ranges(positions, counts)
-        hashes = np.zeros(len(positions), np.uint64)
-        for offset in self._word_offsets:
-            hashes = arrays.mix(hashes ^ self._words[positions + offset])
-        receivers = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = receivers.argsort(kind="stable")
-        first, sizes = arrays.runs(receivers[order])
-        offsets, contents = arrays.offsets_of(sizes), sliding_window_view(self._data, self._window)[positions[order]]
-        lists = {"blocks": self._blocks[rows], "starts": starts, "doc_ids": self._doc_ids[rows]}
-        return {name: arrays.to_lists(values[order], offsets) for name, values in lists.items()} | {
-            "ends": [None] * len(first),
-            "bucket": receivers[order[first]],
-            "windows": arrays.to_binaries(contents, offsets * self._window),
-        }
-
-
-def _spans(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
-    lists = {"blocks": blocks, "starts": starts, "ends": ends}
-    return {name: arrays.to_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
-
-
-def _run_off(elected: pa.Table, window: int) -> Columns:
-    """The spans of those elected windows of a bucket whose equal was elected with a smaller id elsewhere."""
-    blocks, starts, doc_ids = (arrays.from_lists(elected[name])[0] for name in ("blocks", "starts", "doc_ids"))
-    contents = arrays.to_binaries(arrays.from_binaries(elected["windows"])[0], np.arange(len(starts) + 1) * window)
-    kinds = contents.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(kinds), LAST_ID)
-    np.minimum.at(earliest, kinds, doc_ids)
-    late = doc_ids > earliest[kinds]
-    return _spans(blocks[late], starts[late], starts[late] + window)
-
-
-def _changed(contents: pa.Array) -> np.ndarray:
-    return arrays.changes(contents.dictionary_encode().indices.to_numpy())
+_EXCERPTS = "lane long, is_split boolean, content binary, doc_id long, block long, start long"
 
 
 @dataclass(frozen=True)
@@ -220,33 +74,20 @@ class RepeatRemover:
 
     def _repeats(self, blocks: Blocks) -> DataFrame:
         """``block``, ``start`` and ``end`` of spans that cover all repeats."""
-        spark = blocks.rows.sparkSession
-        output, spans = Output(spark, _FINDINGS), Output(spark, _SPANS)
-        buckets = blocks.count
+        spark, buckets = blocks.rows.sparkSession, blocks.count
 
         def occurrences(block: Block) -> census.Occurrences:
-            anchors = _anchors(block.texts, self.window)
+            anchors = anchors_of(block.texts, self.window)
             return census.Occurrences(anchors.hashes, anchors.owners, anchors.first // _HOME_BYTES)
 
-        def steps() -> DataFrame:
-            excerpts = blocks.map_with(
-                census.census(blocks, occurrences, "smallint"),
-                lambda block, findings: self._excerpts(block, findings, buckets),
-                "lane long, is_split boolean, content binary, doc_id long, block long, start long",
-            )
-            # Crowded lanes take many steps, which they share if they are sorted together.
-            lanes = excerpts.repartition("lane").sortWithinPartitions("is_split", "lane", "content", "doc_id")
-            found = spool(lanes.mapInArrow(lambda batches: map(output.batch, self._search(batches, buckets)), output.type))
-            elected = found.where("bucket IS NOT NULL").groupBy("bucket")
-            beaten = elected.applyInArrow(lambda rows: spans.table(_run_off(rows, self.window)), spans.type)
-            repeats = found.where("bucket IS NULL").select(*spans.type.names).union(beaten)
-            return repeats.select(F.inline(F.arrays_zip("blocks", "starts", "ends")).alias("block", "start", "end"))
-
+        shared = census.census(blocks, occurrences, "smallint")
+        excerpts = blocks.map_with(shared, lambda block, own: self._excerpts(block, own, buckets), _EXCERPTS)
         with brief_shuffles(spark):
-            return result_of(spark, steps)
+            return result_of(spark, lambda: self._search(excerpts, buckets))
 
     def _excerpts(self, block: Block, findings: pa.Table, buckets: int) -> Columns:
-        anchors = _anchors(block.texts, self.window)
+        """The runs of windows whose anchors are shared, have one home, and need equally many lanes."""
+        anchors = anchors_of(block.texts, self.window)
         shared, counts, homes = census.look_up(findings, buckets, anchors.hashes)
         owners, first, last = anchors.owners[shared], anchors.first[shared], anchors.last[shared]
         doublings = np.ceil(np.log2(np.maximum(counts / self.lane_holders, 1))).astype(np.uint64)
@@ -256,10 +97,9 @@ class RepeatRemover:
         starts, doublings = first[heads], doublings[heads]
         lengths = last[heads + sizes - 1] + self.window - starts
         parts = arrays.mix((block.addresses[0] + starts).astype(np.uint64)) % (1 << doublings)
-        lanes = arrays.mix(arrays.mix(homes[heads].astype(np.uint64)) + (1 << doublings) + parts)
         view = memoryview(block.texts.data)
         return {
-            "lane": lanes.view(np.int64),
+            "lane": arrays.mix(arrays.mix(homes[heads].astype(np.uint64)) + (1 << doublings) + parts).view(np.int64),
             "is_split": doublings > 0,
             "content": [view[start:end].tobytes() for start, end in zip(starts.tolist(), (starts + lengths).tolist())],
             "doc_id": block.doc_ids[owners[heads]],
@@ -267,17 +107,19 @@ class RepeatRemover:
             "start": starts,
         }
 
-    def _search(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
-        for excerpts in whole_groups(batches, "lane", 8 * _SORTED_TOGETHER):
-            contents, begins_lane = arrays.whole(excerpts["content"]), arrays.changes(excerpts["lane"].to_numpy())
-            first, counts = arrays.runs_from(begins_lane)
-            distinct_bytes = np.diff(arrays.from_binaries(contents)[1]) * (begins_lane | _changed(contents))
-            sizes = np.add.reduceat(distinct_bytes, first)
-            # The largest lane sets the number of steps, so lanes are sorted together with their like.
-            by_size = sizes.argsort()
-            for part in cuts(sizes[by_size], _SORTED_TOGETHER):
-                rows = arrays.ranges(first[by_size[part]], counts[by_size[part]])
-                yield from _Lanes(excerpts.take(rows), self.window).findings(buckets)
+    def _search(self, excerpts: DataFrame, buckets: int) -> DataFrame:
+        findings, spans = Output(excerpts.sparkSession, lanes.FINDINGS), Output(excerpts.sparkSession, lanes.SPANS)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(findings.batch, lanes.search(batches, self.window, buckets))
+
+        # Split lanes are the large ones, and they share their many steps if they come together.
+        arranged = excerpts.repartition("lane").sortWithinPartitions("is_split", "lane", "content", "doc_id")
+        found = spool(arranged.mapInArrow(search, findings.type))
+        elected = found.where("bucket IS NOT NULL").groupBy("bucket")
+        beaten = elected.applyInArrow(lambda rows: spans.table(lanes.run_off(rows, self.window)), spans.type)
+        repeats = found.where("bucket IS NULL").select(*spans.type.names).union(beaten)
+        return repeats.select(F.inline(F.arrays_zip(*spans.type.names)).alias("block", "start", "end"))
 
 
 def _removed(block: Block, repeats: pa.Table) -> Spans:
@@ -290,13 +132,13 @@ def _report(block: Block, repeats: pa.Table) -> Columns:
     edges[removed.starts] = edges[removed.ends] = True
     stays = ~np.logical_xor.accumulate(edges)
     stays[texts.offsets[1:] - 1] = False
-    origins = texts.offsets[removed.owners]
+    origins, kept_lengths = texts.offsets[removed.owners], texts.lengths - removed.total(removed.lengths)
     spans = pa.StructArray.from_arrays([removed.starts - origins, removed.ends - origins], ["start", "end"])
     return {
         "doc_id": block.rows["doc_id"],
         "n_bytes": texts.lengths,
         "removed": arrays.to_lists(spans, removed.offsets),
-        "kept": arrays.to_binaries(texts.data[stays], arrays.offsets_of(texts.lengths - removed.total(removed.lengths))),
+        "kept": arrays.to_binaries(texts.data[stays], arrays.offsets_of(kept_lengths)),
     }
 
 

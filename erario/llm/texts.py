@@ -120,7 +120,7 @@ class Texts:
     def hashes(self, spans: Spans) -> np.ndarray:
         """A 64-bit hash of each span's bytes that is the same in every process."""
         starts, lengths = spans.starts, spans.lengths
-        hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = lengths.astype(np.uint64) * arrays.GOLDEN_RATIO
         hashes = arrays.mix(hashes ^ self.eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         rest = (lengths > 8).nonzero()[0]
         for done in range(8, _SHORT_SPAN, 8):

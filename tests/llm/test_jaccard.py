@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from erario.llm import jaccard, queries
+from erario.llm import queries
 from erario.llm.divide_skip import divide_skip, merge_skip
 from erario.llm.jaccard import JaccardJoin
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows
@@ -23,7 +23,7 @@ IN_SMALL_PARTS = JaccardJoin(block_bytes=30_000, part_weight=10_000)
 @given(st.lists(st.sets(st.integers(0, 15), min_size=1), max_size=14), st.integers(1, 8), st.sets(st.integers(0, 15)))
 def test_searches_find_the_wanted_ids_in_enough_lists(search, sets, threshold, unwanted):
     counts = Counter(member for members in sets for member in members - unwanted)
-    found = search([sorted(members) for members in sets], threshold, lambda at: min({*range(at, 16)} - unwanted, default=None))
+    found = search([*map(sorted, sets)], threshold, lambda start: min({*range(start, 16)} - unwanted, default=None))
     assert list(found) == sorted((member, count) for member, count in counts.items() if count >= threshold)
 
 
@@ -55,7 +55,8 @@ def texts() -> list:
     """Odd texts, copies, a crowd whose members lie around the limit, two crowds that meet, and a long chain."""
     base, cousin, long_text = prose(1, 150), edited(prose(1, 150), 4, 0), prose(2, 20_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO words", "É b", "é b", long_text, edited(long_text, 100, 1)]
-    texts += [edited(base, seed % 6, seed) for seed in range(1, 60)] + [edited(cousin, 1, seed) for seed in range(60, 80)]
+    texts += [edited(base, seed % 6, seed) for seed in range(1, 60)]
+    texts += [edited(cousin, 1, seed) for seed in range(60, 80)]
     texts += [f"{prose(seed, seed % 30)} {prose(3, 80)}" for seed in range(100, 150)]
     texts += [numbered_words(start, start + 100) for start in range(0, 300, 10)]
     random.Random(1).shuffle(texts)
@@ -84,9 +85,12 @@ def test_the_limit_itself_links(spark):
 
 def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     seated, search = [], JaccardJoin._search
-    monkeypatch.setattr(
-        jaccard.JaccardJoin, "_search", lambda join, seats, *a, **k: seated.append(seats.count()) or search(join, seats, *a, **k)
-    )
+
+    def counting(join, seats, *arguments, **options):
+        seated.append(seats.count())
+        return search(join, seats, *arguments, **options)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
     crowd = documents(spark, [edited(prose(1, 200), 1, seed) for seed in range(1000)])
     assert {row.component_size for row in JaccardJoin().components(crowd).collect()} == {1000}
     assert sum(seated) < 3500
@@ -98,7 +102,7 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     docs = rows(spark, pairs).withColumns({"address": F.lit("mine"), "block": F.lit(None).cast("date")})
     kept = JaccardJoin().deduplicate(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(((*pair, "mine", None) for pair in [pairs[0], *pairs[4:]]), key=repr)
+    assert Counter(map(tuple, kept.collect())) == Counter((*pair, "mine", None) for pair in [pairs[0], *pairs[4:]])
 
 
 def test_an_empty_table_stays_empty(spark):

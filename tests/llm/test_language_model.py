@@ -82,17 +82,19 @@ def test_scores_are_sums_of_class_and_word_probabilities(spark, model, corpus):
         shares = [counts.get(word, 1) / in_class[own] for word, own in zip(words_of(text), classes)]
         return (model.network.log_probabilities(windows, classes) + np.log(shares)).sum()
 
-    pairs = [*enumerate([*ODD_TEXTS, prose(1), sentences(-1, 70_000)]), (50, "A noun1"), (50, "A noun1"), (None, "end7.")]
+    pairs = [*enumerate([*ODD_TEXTS, prose(1), sentences(-1, 70_000)])]
+    pairs += [(50, "A noun1"), (50, "A noun1"), (None, "end7.")]
     scored = by_id(model.score(rows(spark, pairs).withColumns({"row": F.lit(1), "n_words": F.lit("old")})))
     assert [(row.doc_id, row.n_words) for row in scored] == [(doc_id, len(words_of(text))) for doc_id, text in pairs]
-    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx([by_hand(text) for _, text in pairs], rel=1e-5)
+    expected = [by_hand(text) for _, text in pairs]
+    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, rel=1e-5)
     assert [row.pseudo_perplexity for row in scored[:3]] == [None] * 3
 
 
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_words_trains_and_scores(spark, texts):
     docs = documents(spark, texts)
-    assert [tuple(row) for row in MaskedLanguageModel.train(docs).score(docs).collect()] == [(0, 0, 0.0, None)] * len(texts)
+    assert MaskedLanguageModel.train(docs).score(docs).collect() == [(0, 0, 0.0, None)] * len(texts)
 
 
 def test_every_sample_document_is_scored(spark, sample_tables):

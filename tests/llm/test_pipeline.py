@@ -31,9 +31,12 @@ def test_the_decisions_of_all_stages_reach_the_sequences(spark, tmp_path):
     assert unpacked(corpus_pipeline.run(spark, str(tmp_path)).collect()) == expected
 
 
-@pytest.mark.parametrize(("name", "n_rows"), {"quality_rules": 3, "near_copies": 13, "repeated_passages": 14, "secrets": 14}.items())
+@pytest.mark.parametrize(
+    ("name", "n_rows"), [("quality_rules", 3), ("near_copies", 13), ("repeated_passages", 14), ("secrets", 14)]
+)
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, name, n_rows):
-    pairs = [*enumerate(ODD_TEXTS), (20, prose(1)), (20, prose(1)), (None, f"{prose(1, 30)} {prose(2, 30_000)} {'0' * 16}")]
+    pairs = [*enumerate(ODD_TEXTS), (20, prose(1)), (20, prose(1))]
+    pairs.append((None, f"{prose(1, 30)} {prose(2, 30_000)} {'0' * 16}"))
     extras = dict.fromkeys(("lang", "source", "kept", "block", "others", "row", "secrets"), F.lit(None).cast("string"))
     docs = rows(spark, pairs).withColumns(extras | {"n_chars": F.length("text").cast("long")})
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")

@@ -21,8 +21,13 @@ PATTERNS = [
 
 
 def by_patterns(text: str | None) -> list[tuple]:
-    matches = [(kind, match.span(group), least) for kind, rule, group, least in PATTERNS for match in re.finditer(rule, text or "")]
-    return sorted(((kind, start, end) for kind, (start, end), least in matches if end - start >= least), key=lambda span: span[1])
+    spans = [
+        (kind, *match.span(group))
+        for kind, rule, group, shortest in PATTERNS
+        for match in re.finditer(rule, text or "")
+        if len(match[group]) >= shortest
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def made_up_key(seed: int, length: int = 40) -> str:
@@ -67,7 +72,8 @@ def test_pattern_spans_count_code_points_and_always_stay(spark, scanner):
     # The credentials are made up for the test.
     pieces = ["é🙂 ", "Token", "API_KEY'", "ſecret", "=", " : ", '"', "AKIA", "A1B2C3D", "0123abcd", "x.y-z=", "\n", " "]
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=300)) for _ in range(100)), prose(1, 200_000) + " " + "ab12" * 4]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=300)) for _ in range(100))]
+    texts.append(f"{prose(1, 200_000)} {'ab12' * 4}")
     scanned = by_id(scanner.scan(documents(spark, texts).withColumn("secrets", F.lit(0))).drop("text"))
     found = [[tuple(span) for span in row.secrets if span.kind != "tagged"] for row in scanned]
     assert found == [by_patterns(text) for text in texts]

@@ -20,7 +20,8 @@ def test_suffixes_come_in_sorted_order(lanes):
     joined = ["|" + "|".join(texts) + "|" for texts in lanes]
     data, offsets = np.frombuffer("".join(joined).encode(), np.uint8), arrays.offsets_of([*map(len, joined)])
     symbols = [-place - 1 if byte == ord("|") else int(byte) for place, byte in enumerate(data)]
-    expected = [at for start, end in zip(offsets, offsets[1:]) for at in sorted(range(start, end), key=lambda p: symbols[p:])]
+    lane_of = arrays.owners_of(offsets)
+    expected = sorted(range(len(data)), key=lambda place: (lane_of[place], symbols[place:]))
     assert sort_suffixes(data, (data == ord("|")).nonzero()[0], offsets).tolist() == expected
 
 
@@ -72,9 +73,8 @@ def test_cleaned_texts_are_valid_and_other_columns_stay(spark):
     docs = docs.withColumns({"block": F.lit("mine"), "others": F.array(F.lit(1)), "a.b": F.lit(None).cast("int")})
     cleaned = RepeatRemover().apply(docs)
     assert cleaned.dtypes == docs.dtypes
-    assert [tuple(row) for row in by_id(cleaned)] == [
-        (doc_id, text, "mine", [1], None) for doc_id, text in [(0, f"á{passage}é"), (1, "Keep  this"), (3, None), (4, "")]
-    ]
+    expected = {0: f"á{passage}é", 1: "Keep  this", 3: None, 4: ""}
+    assert by_id(cleaned) == [(doc_id, text, "mine", [1], None) for doc_id, text in expected.items()]
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["short"]])
