@@ -28,17 +28,16 @@ class Automaton:
         self._failure = np.array([longest_suffix(prefix, state_of) for prefix in prefixes])
         self._output = np.array([longest_suffix(prefix, patterns) for prefix in prefixes])
         edges = np.array([state_of[prefix[:-1]] << _CHARACTER_BITS | ord(prefix[-1]) for prefix in prefixes[1:]], int)
-        order = edges.argsort()
-        self._edges, self._targets = edges[order], np.append(order + 1, ROOT)
+        # Every state but the root has one edge that leads to it, and these lie in the order of the states.
+        self._edges = arrays.KeyIndex(edges)
 
     def advance(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The states after reading one more code point each."""
         following = np.empty_like(states)
         unsettled = np.arange(len(states))
         while len(unsettled):
-            edges = arrays.find(self._edges, states << _CHARACTER_BITS | characters[unsettled])
-            following[unsettled] = self._targets[edges]
-            falls_back = (edges < 0) & (states != ROOT)
+            following[unsettled] = targets = self._edges.find(states << _CHARACTER_BITS | characters[unsettled]) + 1
+            falls_back = (targets == ROOT) & (states != ROOT)
             unsettled, states = unsettled[falls_back], self._failure[states[falls_back]]
         return following
 

@@ -76,12 +76,31 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[first], reach[first + count - 1]
 
 
-def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The place of each key in the sorted ``table``, or -1."""
-    if not len(table):
-        return np.full(keys.shape, -1)
-    places = np.minimum(table.searchsorted(keys), len(table) - 1)
-    return np.where(table[places] == keys, places, -1)
+class KeyIndex:
+    """A hash table of distinct 64-bit integers that answers whole arrays, several times faster than binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._bits = (2 * len(keys) + 1).bit_length()
+        slots = self._slots(keys)
+        self._places = slots.argsort()
+        self._keys = keys[self._places]
+        self._offsets = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among those that were indexed, or -1."""
+        places, slots = np.full(len(keys), -1), self._slots(keys)
+        asked, tried, ends = np.arange(len(keys)), self._offsets.take(slots), self._offsets[1:].take(slots)
+        going_on = (tried < ends).nonzero()[0]
+        while len(going_on):
+            asked, tried, ends = asked.take(going_on), tried.take(going_on), ends.take(going_on)
+            hits = self._keys.take(tried) == keys.take(asked)
+            places[asked[hits]] = self._places.take(tried[hits])
+            tried += 1
+            going_on = (~hits & (tried < ends)).nonzero()[0]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN_RATIO >> 64 - self._bits).view(np.int64)
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -85,10 +85,9 @@ def look_up(findings: pa.Table, buckets: int, hashes: np.ndarray) -> tuple[np.nd
     """
     own_buckets, keys, counts, homes = _entries(findings, "bucket", "keys", "counts", "homes")
     known = own_buckets << 32 | keys.astype(np.uint32)
-    order = known.argsort()
-    places = arrays.find(known[order], _keys(hashes, buckets))
+    places = arrays.KeyIndex(known).find(_keys(hashes, buckets))
     shared = (places >= 0).nonzero()[0]
-    entries = order[places[shared]]
+    entries = places[shared]
     return shared, counts[entries].astype(np.int64), homes[entries]
 
 

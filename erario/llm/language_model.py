@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +66,7 @@ class _Lexicon:
     """The common words, given by falling count, and the total count of each class."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, words_by_form: np.ndarray):
-        self._keys = keys
+        self._index = arrays.KeyIndex(keys)
         bands = arrays.offsets_of(counts)[:-1] / max(counts.sum(), 1) * (_BANDS - 1)
         self._bands = np.append(bands, _BANDS - 1).astype(np.int8)
         self.log_counts = np.append(np.log(counts), 0)
@@ -78,7 +77,7 @@ class _Lexicon:
     def examples(self, texts: Texts, reach: int) -> _Examples:
         words, keys = texts.words, _word_keys(texts)
         forms = keys & _FORMS - 1
-        ranks = pc.index_in(keys, pa.array(self._keys)).fill_null(-1).to_numpy()
+        ranks = self._index.find(keys)
         outlines = _EMBEDDED_WORDS + 256 * (forms >> 1) + texts.data[words.ends - 1]
         places = np.arange(len(keys)) + reach * (words.owners + 1)
         tokens = np.full(len(keys) + reach * (len(texts) + 1), _EDGE)

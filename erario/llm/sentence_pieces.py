@@ -33,7 +33,7 @@ class PieceCodec:
         self._is_piece = np.zeros(0x110000, bool)
         self._is_piece[[ord(piece) for piece in model.ids if len(piece) == 1]] = True
         joined = {pair for piece in model.ids for pair in zip(piece, piece[1:])}
-        self._joined = np.array(sorted(ord(a) << 32 | ord(b) for a, b in joined), np.int64)
+        self._joined = arrays.KeyIndex(np.array([ord(a) << 32 | ord(b) for a, b in joined], np.int64))
         self._spans_words = SPACE_MARK not in model.ids or any(a != SPACE_MARK == b for a, b in joined)
         self._memo = WordMemo(self._encode_words)
 
@@ -68,7 +68,7 @@ class PieceCodec:
         begins_word[places.searchsorted(offsets)] = True
         # No piece spans two characters that no piece holds side by side, which splits texts without spaces.
         cuts = begins_word.copy()
-        cuts[1:-1] |= arrays.find(self._joined, characters[:-1] << 32 | characters[1:]) < 0
+        cuts[1:-1] |= self._joined.find(characters[:-1] << 32 | characters[1:]) < 0
         pieces = self._best_paths(characters, cuts.nonzero()[0])
 
         unknown, ids = pieces == self._model.unknown, np.full(len(data), -1)

@@ -85,20 +85,21 @@ class HashFamily:
 
 
 class HashTables:
-    """The tables of a family over some vectors, as one sorted list of bucket keys."""
+    """The tables of a family over some vectors, with the members of all buckets in one list."""
 
     def __init__(self, family: HashFamily, vectors: np.ndarray):
         parts = [family.buckets(vectors[start : start + 1024]) for start in range(0, len(vectors), 1024)]
         keys = np.concatenate(parts).ravel()
         order = keys.argsort()
         self._starts, self._sizes = arrays.runs(keys[order])
-        self._family, self._keys, self._rows = family, keys[order[self._starts]], order // family.tables
+        self._buckets = arrays.KeyIndex(keys[order[self._starts]])
+        self._family, self._rows = family, order // family.tables
 
     def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, the rising numbers of the vectors in any bucket that it visits."""
         for start in range(0, len(queries), _QUERIES_TOGETHER):
             probes = self._family.probe_order(queries[start : start + _QUERIES_TOGETHER])
-            for visited in arrays.find(self._keys, probes):
+            for visited in self._buckets.find(probes.ravel()).reshape(probes.shape):
                 visited = visited[visited >= 0]
                 seen = np.zeros(len(self._rows) // self._family.tables, bool)
                 seen[self._rows[arrays.ranges(self._starts[visited], self._sizes[visited])]] = True
