@@ -145,8 +145,8 @@ def _arranged(pages: DataFrame, archive_bytes: int, min_revisit_bytes: int) -> D
     pages = pages.select(F.col("page_id").cast("long"), utf8("url").alias("url"), utf8("html").alias("payload"))
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
     index = spool(pages.select("page_id", "digest", F.octet_length("payload").alias("size")))
-    total = index.agg(F.sum(F.col("size") + _HEADER_BYTES)).first()[0] or 0
-    archive = F.pmod(F.xxhash64("page_id", "digest"), F.lit(total // archive_bytes + 1)).alias("archive")
+    archives = (index.agg(F.sum(F.col("size") + _HEADER_BYTES)).first()[0] or 0) // archive_bytes + 1
+    archive = F.pmod(F.xxhash64("page_id", "digest"), F.lit(archives)).cast("int").alias("archive")
 
     copies = index.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     copies = copies.agg(F.struct(F.max("page_id").alias("page_id")).alias("response"), F.count("*").alias("copies"))
@@ -159,7 +159,7 @@ def _arranged(pages: DataFrame, archive_bytes: int, min_revisit_bytes: int) -> D
     return (
         pages.select(archive, "*")
         .unionByName(notices, allowMissingColumns=True)
-        .repartition("archive")
+        .repartitionById(archives, "archive")
         .withColumns({"response": F.first("response").over(so_far), "copy": F.count_if(is_page).over(so_far)})
         .where(is_page)
     )

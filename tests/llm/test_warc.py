@@ -1,7 +1,6 @@
 import io
 import struct
 from datetime import UTC, datetime
-from importlib.resources import files
 
 import duckdb
 import pytest
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from erario.llm import queries, warc, warc_records
 from erario.llm.zstd_frames import FrameReader
+from erario.queries import statements
 from tests.llm.corpus import ODD_TEXTS, prose
-from tests.support import assert_same_table
+from tests.support import assert_same_table, recorded_plans
 
 PAGES = "page_id long, url string, html string"
 HEADERS = {
@@ -101,9 +101,11 @@ def test_payloads_come_back_from_several_archives(spark, tmp_path):
     bodies = [*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\n", prose(0, 400_000), *(prose(seed) for seed in range(1, 300))]
     pages = spark.createDataFrame([(n, f"https://example.org/é {n}\r\n", html) for n, html in enumerate(bodies)], PAGES)
     pages, folder = pages.withColumns({"payload": F.lit(1), "archive": F.lit(2)}), tmp_path / "crawl 100%"
-    written = warc.write_archives(pages, str(folder), archive_bytes=1 << 20).collect()
+    with recorded_plans() as plans:
+        written = warc.write_archives(pages, str(folder), archive_bytes=1 << 20).collect()
     read = warc.read_archives(spark, str(folder)).collect()
 
+    assert plans[-1].partition("Union")[0].count("Exchange") == 1
     assert len(written) > 1 and sum(row.n_records for row in written) == len(bodies)
     assert {path.read_bytes()[:4] for path in folder.iterdir()} == {struct.pack("<I", 0x184D2A5D)}
     assert {int(row.headers["page-id"]): row.payload.decode() for row in read} == dict(enumerate(bodies))
@@ -132,5 +134,5 @@ def test_the_round_trip_matches_its_sql(spark, sample_tables, tmp_path, tables):
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     with duckdb.connect() as connection:
         connection.register("pages", pages.toArrow())
-        expected = connection.sql((files("erario.llm") / "warc_round_trip.sql").read_text()).to_arrow_table()
+        expected = connection.sql(statements.sql_of("warc_round_trip")).to_arrow_table()
     assert_same_table(queries.warc_round_trip(spark, str(tmp_path)), expected)
