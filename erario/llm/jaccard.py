@@ -8,7 +8,10 @@
 
 A large neighbourhood is cut into parts, and its most typical node is seated in all of them, which
 ties a crowd of near copies together in linear time. Only the nodes left outside its largest
-component are then searched in every part. No link that could join two components is lost.
+component are then searched in other parts, and only in those whose sizes they can reach. A node's
+*reach* in a home is the number of its shared shingles from that home's rarest on, which bounds its
+overlap with any partner that it first meets there (Xiao et al. 2008). No link that could join two
+components is lost.
 
 Shingles are compared by 64-bit hashes, and sets by 128-bit hashes of those.
 """
@@ -34,10 +37,12 @@ from erario.operators.graph import connected_components
 from erario.operators.joins import join_on
 from erario.workspace import result_of, spool
 
-_PROFILES = """address long, doc_id long, n_shingles long, digest binary, homes array<long>, shared binary,
-    n_shared long, typicality double"""
+_PROFILES = """address long, doc_id long, n_shingles long, digest binary, homes array<long>, reaches array<long>,
+    shared binary, n_shared long, typicality double"""
 # A node weighs at least as much as this many shingles, which bounds the nodes in a part.
-_LEAST_WEIGHT = 2048
+_LEAST_WEIGHT = 4096
+# The sizes of the sets on one shelf differ by less than this factor.
+_SHELF_WIDTH = 1.02
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +67,8 @@ class _Cell:
 
     def __init__(self, seats: list[dict], percent: int):
         self._seats, self._percent = seats, percent
-        self._sizes, self._shared, self._groups = (
-            np.array([seat[name] for seat in seats]) for name in ("n_shingles", "n_shared", "label")
+        self._sizes, self._reaches, self._groups = (
+            np.array([seat[name] for seat in seats]) for name in ("n_shingles", "reach", "label")
         )
         self._answers = np.array([seat["answers"] for seat in seats])
         self._index: dict[int, list[int]] = defaultdict(list)
@@ -81,7 +86,7 @@ class _Cell:
     def _partners(self, own: int, shingles: list[int], spanning: bool) -> Iterator[tuple[int, int, float]]:
         totals, groups = self._sizes[:own] + self._sizes[own], self._groups
         needed = -(-totals * self._percent // (100 + self._percent))
-        possible = self._answers[:own] & (np.minimum(self._shared[:own], self._shared[own]) >= needed)
+        possible = self._answers[:own] & (np.minimum(self._reaches[:own], self._reaches[own]) >= needed)
         wanted = (possible & (groups[:own] != groups[own])).nonzero()[0].tolist()
         if not wanted:
             return
@@ -111,7 +116,7 @@ class JaccardJoin:
     words: int = 5
     percent: int = 80
     block_bytes: int = BLOCK_BYTES
-    part_weight: int = 128 * _LEAST_WEIGHT
+    part_weight: int = 64 * _LEAST_WEIGHT
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -180,12 +185,13 @@ class JaccardJoin:
         sizes, bounds = np.diff(offsets), places.searchsorted(offsets)
         # Rarest first, a partner must hold one of the shingles before the last ``overlap - 1``.
         prefixes = np.diff(bounds) - np.maximum(-(-sizes * self.percent // 100), 1) + 1
-        details = {name: [None] * len(sizes) for name in ("digest", "homes", "shared", "typicality")}
+        details = {name: [None] * len(sizes) for name in ("digest", "homes", "reaches", "shared", "typicality")}
         for row in (prefixes > 0).nonzero()[0]:
             own = slice(bounds[row], bounds[row + 1])
             rarest = counts[own].argsort(kind="stable")[: prefixes[row]]
             details["digest"][row] = xxhash.xxh3_128_digest(hashes[offsets[row] : offsets[row + 1]])
-            details["homes"][row] = np.unique(homes[own][rarest])
+            details["homes"][row], rarer = np.unique(homes[own][rarest], return_index=True)
+            details["reaches"][row] = own.stop - own.start - rarer
             details["shared"][row] = hashes[places[own]].tobytes()
             details["typicality"][row] = np.log(counts[own]).sum() / sizes[row]
         identity = {"address": block.addresses, "doc_id": block.rows["doc_id"]}
@@ -225,7 +231,8 @@ class JaccardJoin:
 
     def _members(self, nodes: DataFrame) -> DataFrame:
         """The nodes of each ``home`` that has several, with its number of ``parts`` and its typical node."""
-        members = nodes.select("node", "weight", "typicality", F.explode("homes").alias("home"))
+        homes = F.inline(F.arrays_zip("homes", "reaches")).alias("home", "reach")
+        members = nodes.select("node", "n_shingles", "weight", "typicality", homes)
         neighbourhoods = members.groupBy("home").agg(
             F.count("*").alias("nodes"),
             self._parts().alias("parts"),
@@ -237,10 +244,22 @@ class JaccardJoin:
         return F.least(F.ceil(F.sum("weight") / self.part_weight), F.ceil(F.count("*") / 2))
 
     def _second_seats(self, asking: DataFrame, answering: DataFrame) -> DataFrame:
-        """Seats at which each of the ``asking`` nodes meets all ``answering`` ones of its home, in bounded turns."""
-        turns = asking.groupBy("home").agg(self._parts().alias("turns"))
-        asking = join_on(asking, turns, "home").withColumns({"part": _every("parts"), "turn": _own("turns")})
-        answering = join_on(answering, turns, "home").withColumns({"part": _own("parts"), "turn": _every("turns")})
+        """Seats at which each of the ``asking`` nodes meets all ``answering`` ones of its home that it can link to.
+
+        The answering nodes lie on shelves by size, in parts, and a shelf's visitors come in turns.
+        """
+        shelf = ["home", "shelf"]
+        answering = answering.drop("parts").withColumn("shelf", F.floor(F.log(_SHELF_WIDTH, "n_shingles")))
+        shelves = answering.groupBy(*shelf).agg(
+            self._parts().alias("parts"), F.min("n_shingles").alias("smallest"), F.max("reach").alias("widest")
+        )
+        overlap, sizes = F.least("reach", "widest"), F.col("n_shingles") + F.col("smallest")
+        visits = join_on(asking.drop("parts"), shelves, "home")
+        visits = spool(visits.where(overlap * (100 + self.percent) >= sizes * self.percent))
+        turns = visits.groupBy(*shelf, "parts").agg(self._parts().alias("turns"))
+        asking = join_on(visits, turns.drop("parts"), shelf)
+        asking = asking.withColumns({"part": _every("parts"), "turn": _own("turns")})
+        answering = join_on(answering, turns, shelf).withColumns({"part": _own("parts"), "turn": _every("turns")})
         return _seats(asking, asks=True, answers=False).unionByName(_seats(answering, asks=False, answers=True))
 
     def _search(self, seats: DataFrame, profiles: DataFrame, spanning: bool) -> DataFrame:
@@ -253,7 +272,7 @@ class JaccardJoin:
                 if links := [link for cell in cells for link in _Cell(cell, self.percent).links(spanning)]:
                     yield output.batch(dict(zip(output.type.names, zip(*links))))
 
-        sets = profiles.where("shared IS NOT NULL").selectExpr("address AS node", "n_shingles", "n_shared", "shared")
+        sets = profiles.where("shared IS NOT NULL").selectExpr("address AS node", "shared")
         seated = join_on(seats, sets, "node").repartition("cell")
         return seated.sortWithinPartitions("cell", "asks", "node").mapInArrow(search, output.type)
 
@@ -269,8 +288,7 @@ def _nodes(profiles: DataFrame) -> DataFrame:
         F.min(_precedence()).alias("first"),
         F.count("*").alias("copies"),
         F.greatest(F.max("n_shared"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-        F.max("typicality").alias("typicality"),
-        F.first("homes").alias("homes"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "typicality", "homes", "reaches")),
     )
     return spool(nodes.withColumn("node", F.col("first.address")))
 
@@ -284,15 +302,17 @@ def _every(count: str) -> Column:
 
 
 def _seats(members: DataFrame, asks: Column | bool, answers: bool) -> DataFrame:
-    cell = F.xxhash64("home", "part", "turn").alias("cell")
-    return members.select(cell, "node", "label", F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+    cell = F.xxhash64("home", "shelf", "part", "turn").alias("cell")
+    roles = F.lit(asks).alias("asks"), F.lit(answers).alias("answers")
+    return members.select(cell, "node", "label", "n_shingles", "reach", *roles)
 
 
 def _first_seats(members: DataFrame) -> DataFrame:
     """Every node in one part of each of its homes, and the typical node ahead of the others in all parts."""
     is_typical = F.col("node") == F.col("typical")
     parts = F.when(is_typical, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(_own("parts")))
-    return _seats(members.withColumns({"part": F.explode(parts), "turn": F.lit(-1)}), asks=~is_typical, answers=True)
+    seated = members.withColumns({"shelf": F.lit(-1), "part": F.explode(parts), "turn": F.lit(-1)})
+    return _seats(seated, asks=~is_typical, answers=True)
 
 
 def _relabelled(nodes: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from importlib.resources import files
 from itertools import combinations
 
 import duckdb
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from erario.llm import queries
 from erario.llm.divide_skip import divide_skip, merge_skip
 from erario.llm.jaccard import JaccardJoin
+from erario.queries import statements
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows
 from tests.support import assert_same_table
 
@@ -91,9 +91,15 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
         return search(join, seats, *arguments, **options)
 
     monkeypatch.setattr(JaccardJoin, "_search", counting)
-    crowd = documents(spark, [edited(prose(1, 200), 1, seed) for seed in range(1000)])
-    assert {row.component_size for row in JaccardJoin().components(crowd).collect()} == {1000}
-    assert sum(seated) < 3500
+    near = [edited(prose(1, 200), 1, seed) for seed in range(1000)]
+    words = prose(1, 200).split()
+    too_far = [
+        " ".join(f"own{seed}" if place % 33 == 5 + seed % 20 else word for place, word in enumerate(words))
+        for seed in range(1000)
+    ]
+    sizes = [row.component_size for row in by_id(JaccardJoin().components(documents(spark, near + too_far)))]
+    assert sizes == [1000] * 1000 + [1] * 1000
+    assert sum(seated) < 3.5 * len(sizes)
 
 
 def test_one_row_of_each_component_stays_with_its_columns(spark):
@@ -113,5 +119,5 @@ def test_the_sample_matches_its_sql(spark, sample_tables):
     folder = sample_tables / "sf0.01"
     with duckdb.connect() as connection:
         connection.read_parquet(str(folder / "documents.parquet")).create_view("documents")
-        expected = connection.sql((files("erario.llm") / "jaccard_components.sql").read_text()).to_arrow_table()
+        expected = connection.sql(statements.sql_of("jaccard_components")).to_arrow_table()
     assert_same_table(queries.jaccard_components(spark, str(folder)), expected)
