@@ -26,7 +26,7 @@ _FOUND = "query long, query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds the ``k`` nearest. The slot width is tuned for ``recall`` on a sample of up to ``sample_rows``.
+    """Finds the ``k`` nearest. The slot width is tuned for ``recall`` on up to ``tuning_queries`` random vectors.
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or
     non-finite number. Only vectors of equal length are compared. A query never finds its own id, and
@@ -34,8 +34,8 @@ class NeighbourSearch:
     """
 
     k: int = 10
-    recall: float = 0.98
-    sample_rows: int = 4096
+    recall: float = 0.97
+    tuning_queries: int = 100
     shard_rows: int = 16_384
     block_rows: int = 8192
     family: HashFamily = HashFamily()
@@ -46,22 +46,31 @@ class NeighbourSearch:
         A query whose buckets hold fewer than ``k`` vectors is compared with all vectors instead.
         """
         vectors = _usable(vectors)
-        queries = spool(_usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
+        queries = _numbered(_usable(queries).distinct())
         count = vectors.count()
         shards = count // self.shard_rows + 1
-        found = spool(self._search(vectors, shards, queries, self._tuned(vectors, count)))
+        found = spool(self._search(vectors, shards, queries, self._tuned(vectors, count, shards)))
         served = found.where(F.col("rank") == self.k).select("query")
         lonely = spool(queries.join(served, "query", "left_anti"))
         if not lonely.isEmpty():
             found = found.join(served, "query", "left_semi").unionByName(self._search(vectors, shards, lonely, None))
         return found.select("query_id", "rank", "vec_id", "score")
 
-    def _tuned(self, vectors: DataFrame, count: int) -> HashFamily:
-        sample = bounded_sample(vectors, _lot(), self.sample_rows, count).toArrow()
-        if not len(sample):
+    def _tuned(self, vectors: DataFrame, count: int, shards: int) -> HashFamily:
+        """Neighbours come nearer as the data grows, so the sample's true ones are sought among all vectors.
+
+        No more than ``k`` pairs of vectors per tuning query are broadcast and collected.
+        """
+        sample = _numbered(bounded_sample(vectors, _lot(), self.tuning_queries, count))
+        truth = self._search(vectors, shards, sample, None)
+        truth = truth.join(sample.selectExpr("query", "embedding AS asked"), "query")
+        pairs = vectors.join(F.broadcast(truth), "vec_id").where(F.size("embedding") == F.size("asked"))
+        pairs = pairs.groupBy("query", "vec_id", "asked").agg(F.min("embedding").alias("embedding")).toArrow()
+        if not len(pairs):
             return self.family
-        usual_length = pc.mode(pc.list_value_length(sample["embedding"]))[0]["mode"].as_py()
-        return self.family.tuned(_of_length(sample, usual_length)[1], self.k, self.recall)
+        pairs, neighbours = _of_length(pairs, pc.mode(pc.list_value_length(pairs["embedding"]))[0]["mode"].as_py())
+        asked = arrays.from_lists(pairs["asked"])[0].reshape(neighbours.shape)
+        return self.family.tuned(asked, neighbours, self.recall)
 
     def _search(self, vectors: DataFrame, shards: int, queries: DataFrame, family: HashFamily | None) -> DataFrame:
         blocks, output = queries.count() // self.block_rows + 1, Output(vectors.sparkSession, _FOUND)
@@ -110,6 +119,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda number: number != 0))
 
 
+def _numbered(queries: DataFrame) -> DataFrame:
+    return spool(queries.withColumn("query", F.monotonically_increasing_id()))
+
+
 def _of_length(rows: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
     rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), length))
     return rows, arrays.from_lists(rows["embedding"])[0].reshape(-1, length)

@@ -16,8 +16,7 @@ from erario.llm import arrays
 
 _FARTHEST_SLOT = 2.0**60
 _QUERIES_TOGETHER = 32
-_TUNING_QUERIES = 200
-_TUNING_STEP = 1.12
+_TUNING_STEP = 1.02
 
 
 @dataclass(frozen=True)
@@ -25,8 +24,8 @@ class HashFamily:
     """``tables`` of ``projections`` each, whose slots are ``width`` wide; a query visits ``probes`` buckets in all."""
 
     width: float = 1.0
-    tables: int = 24
-    projections: int = 12
+    tables: int = 48
+    projections: int = 16
     probes: int = 1024
     seed: int = 0
 
@@ -58,30 +57,25 @@ class HashFamily:
         slots = np.floor(places.clip(-_FARTHEST_SLOT, _FARTHEST_SLOT, out=places))
         return np.einsum("ntp,tp->nt", slots.astype(np.int64), steps) + salts, places - slots, steps
 
-    def tuned(self, sample: np.ndarray, k: int, recall: float) -> HashFamily:
-        """With about the least width that finds this share of the ``k`` nearest within ``sample``.
-
-        Neighbours are nearer in the whole data than in a sample, so the recall there is no lower.
-        """
-        sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        if len(sample) < 2:
+    def tuned(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> HashFamily:
+        """With about the least width at which this share of ``neighbours`` is found by the query in the same row."""
+        radii = distances(neighbours, queries)
+        if not radii.any():
             return self
-        queries = sample[:_TUNING_QUERIES]
-        gaps = np.array([distances(sample, query) for query in queries])
-        nearest = gaps.argsort(axis=1)[:, 1 : k + 1]
+        queries, askers = np.unique(queries[radii > 0], axis=0, return_inverse=True)
+        neighbours, radii = neighbours[radii > 0], radii[radii > 0]
 
         def reaches_recall(width: float) -> bool:
             family = replace(self, width=width)
-            buckets = family.buckets(sample)[nearest]
-            hits = [np.isin(own, probes).any(axis=1) for own, probes in zip(buckets, family.probe_order(queries))]
-            return np.mean(hits) >= recall
+            buckets, probes = family.buckets(neighbours), family.probe_order(queries)
+            hits = sum(np.isin(buckets[askers == own], probes[own]).any(axis=1).sum() for own in range(len(queries)))
+            return hits >= recall * len(neighbours)
 
-        radii = np.take_along_axis(gaps, nearest, axis=1)
-        narrow, wide = max(np.median(radii), np.finfo(float).tiny), 16 * radii.max()
+        narrow, wide = np.median(radii), 16 * radii.max()
         while wide > _TUNING_STEP * narrow:
             middle = narrow**0.5 * wide**0.5
             narrow, wide = (narrow, middle) if reaches_recall(middle) else (middle, wide)
-        return replace(self, width=float(max(narrow, wide)))
+        return replace(self, width=float(wide))
 
 
 class HashTables:

@@ -43,20 +43,21 @@ def test_probes_come_in_the_order_of_their_crossed_borders():
 
 def test_tuned_tables_offer_few_of_clustered_vectors():
     points = clustered(6000)
-    tables = HashTables(HashFamily().tuned(points[:2000], k=10, recall=0.98), points)
-    assert np.mean([len(offered) for offered in tables.candidates(points[-50:])]) < 0.05 * len(points)
+    nearest = np.array([np.linalg.norm(points - point, axis=1).argsort()[1:11] for point in points[:100]])
+    tables = HashTables(HashFamily().tuned(points[:100].repeat(10, axis=0), points[nearest.ravel()], 0.97), points)
+    assert np.mean([len(offered) for offered in tables.candidates(points[-50:])]) < 0.02 * len(points)
 
 
 def test_recall_across_shards_with_a_third_of_the_rows_equal(spark):
     points = dict(enumerate(clustered(3000)))
     points |= dict.fromkeys(range(1, 3000, 3), points[1])
     vectors = spark.createDataFrame([(number, point.tolist()) for number, point in points.items()], VECTORS)
-    search = NeighbourSearch(sample_rows=1500, shard_rows=700, block_rows=25)
+    search = NeighbourSearch(shard_rows=700, block_rows=25)
     found = search.nearest(vectors, vectors.where("vec_id % 50 = 0")).collect()
     assert recall_of(found, points, list(range(0, 3000, 50))) >= 0.95
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_recall_on_the_sample(spark, sample_tables, scale):
     stored = spark.read.parquet(str(sample_tables / scale / "embeddings.parquet")).collect()
     points = {row.vec_id: np.array(row.embedding) for row in stored}
