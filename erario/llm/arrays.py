@@ -66,6 +66,11 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs_from(changes(values))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers that fit 32 bits, by one plain sort, which is several times faster."""
+    return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & 0xFFFFFFFF
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal intervals that overlapping or touching half-open intervals cover."""
     order = starts.argsort(kind="stable")
@@ -144,3 +149,18 @@ def lockstep(offsets: np.ndarray) -> list[np.ndarray]:
     starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
     unfinished = len(lengths) - np.bincount(lengths).cumsum()[:-1]
     return [starts[:count] + step for step, count in enumerate(unfinished)]
+
+
+def to_parcels(address: str, receivers: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """One row per receiver, named in the column ``address``, with lists of its entries in their given order.
+
+    Spark shuffles such rows far more cheaply than single entries. Rows of bytes are joined into a binary.
+    """
+    order = stable_order(receivers)
+    first, sizes = runs(receivers[order])
+    offsets = offsets_of(sizes)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return to_lists(values, offsets) if values.ndim == 1 else to_binaries(values, offsets * values.shape[1])
+
+    return {address: receivers[order[first]]} | {name: packed(values[order]) for name, values in columns.items()}

@@ -24,7 +24,7 @@ _MOST_IN_BLOCK = np.iinfo(np.int16).max
 class Occurrences(NamedTuple):
     """The keys in a block, in the order of the rows that are their ``owners``.
 
-    ``spots`` are small numbers for where in the block they occur. They may wrap around.
+    ``spots`` are rising numbers for where in the block they occur, of which the low 16 bits count.
     """
 
     hashes: np.ndarray
@@ -32,11 +32,8 @@ class Occurrences(NamedTuple):
     spots: np.ndarray
 
 
-def census(blocks: Blocks, occurrences_in: Callable[[Block], Occurrences], spot_type: str) -> DataFrame:
-    """For each ``block``, its keys that more than one row holds; :func:`look_up` reads these findings.
-
-    ``spot_type`` is ``tinyint`` or ``smallint``.
-    """
+def census(blocks: Blocks, occurrences_in: Callable[[Block], Occurrences]) -> DataFrame:
+    """For each ``block``, its keys that more than one row holds; :func:`look_up` reads these findings."""
     buckets = blocks.count
 
     def report(block: Block) -> Columns:
@@ -46,12 +43,17 @@ def census(blocks: Blocks, occurrences_in: Callable[[Block], Occurrences], spot_
         starts, counts = arrays.runs(keys[order])
         first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
         # The sign tells whether all occurrences lie in one row.
-        counts = np.minimum(counts, _MOST_IN_BLOCK) * np.where(owners[first] == owners[last], -1, 1)
-        keys, spots = keys[first], spots[first].astype({"tinyint": np.int8, "smallint": np.int16}[spot_type])
-        to, lists = _parcels(keys >> 32, keys=keys.astype(np.int32), counts=counts.astype(np.int16), spots=spots)
-        return {"bucket": to, "block": np.full(len(to), block.number), **lists}
-
-    entries = f"bucket long, block long, keys array<int>, counts array<smallint>, spots array<{spot_type}>"
+        tally = np.zeros(len(keys), np.int16)
+        tally[first] = np.minimum(counts, _MOST_IN_BLOCK) * np.where(owners[first] == owners[last], -1, 1)
+        first = tally.nonzero()[0]
+        first = first[arrays.stable_order(keys[first] >> 32)]
+        keys, spots, receivers = keys[first].astype(np.int32), spots[first], keys[first] >> 32
+        # The steps from spot to spot within a parcel are small, and compress to almost nothing.
+        steps = np.where(arrays.changes(receivers), spots, np.diff(spots, prepend=0)).astype(np.int16)
+        parcels = arrays.to_parcels("bucket", receivers, keys=keys, counts=tally[first], steps=steps)
+        return parcels | {"block": np.full(len(parcels["bucket"]), block.number)}
+
+    entries = "bucket long, block long, keys array<int>, counts array<smallint>, steps array<smallint>"
     findings = "block long, bucket long, keys array<int>, counts array<float>, homes array<long>"
     output = Output(blocks.rows.sparkSession, findings)
     by_bucket = blocks.map(report, entries).groupBy("bucket")
@@ -60,20 +62,23 @@ def census(blocks: Blocks, occurrences_in: Callable[[Block], Occurrences], spot_
 
 def _shared_keys(reports: pa.Table) -> Columns:
     reports = reports.sort_by("block")
-    blocks, keys, counts, spots = _entries(reports, "block", "keys", "counts", "spots")
-    ranked = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
-    order = ranked & 0xFFFFFFFF
-    starts, lengths = arrays.runs(ranked >> 32)
+    blocks, keys, counts, steps = _entries(reports, "block", "keys", "counts", "steps")
+    heads, sizes = arrays.runs(blocks)
+    spots = steps.cumsum(dtype=np.int16)
+    spots -= (spots[heads] - steps[heads]).repeat(sizes)
+
+    order = arrays.stable_order(keys)
+    starts, lengths = arrays.runs(keys[order])
     shared = (lengths > 1) | (counts[order[starts]] > 0)
     starts, lengths = starts[shared], lengths[shared]
     entries, first = order[arrays.ranges(starts, lengths)], order[starts]
     totals = arrays.sums_of(np.abs(counts[entries]), arrays.offsets_of(lengths)).astype(np.float32)
     homes = blocks[first] << _SPOT_BITS | spots[first].astype(np.uint16)
 
-    back = entries.argsort()
+    back = arrays.stable_order(entries)
     entries, totals, homes = entries[back], totals.repeat(lengths)[back], homes.repeat(lengths)[back]
-    to, lists = _parcels(blocks[entries], keys=keys[entries], counts=totals, homes=homes)
-    return {"block": to, "bucket": np.full(len(to), reports["bucket"][0].as_py()), **lists}
+    parcels = arrays.to_parcels("block", blocks[entries], keys=keys[entries], counts=totals, homes=homes)
+    return parcels | {"bucket": np.full(len(parcels["block"]), reports["bucket"][0].as_py())}
 
 
 def look_up(findings: pa.Table, buckets: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,13 +101,6 @@ def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> 32) * np.uint64(buckets) >> 32) << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
-def _parcels(receivers: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, Columns]:
-    """One row of lists per run of equal ``receivers``."""
-    starts, lengths = arrays.runs(receivers)
-    offsets = arrays.offsets_of(lengths)
-    return receivers[starts], {name: arrays.to_lists(values, offsets) for name, values in columns.items()}
-
-
 def _entries(parcels: pa.Table, sender: str, *columns: str) -> list[np.ndarray]:
     """Unpack parcels: the ``sender`` of each entry, then the entries of each of ``columns``."""
     values, offsets = zip(*(arrays.from_lists(parcels[name]) for name in columns))

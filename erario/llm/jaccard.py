@@ -173,7 +173,7 @@ class JaccardJoin:
             owners = arrays.owners_of(offsets)
             return census.Occurrences(hashes, owners, spots=owners)
 
-        findings = census.census(blocks, occurrences, "tinyint")
+        findings = census.census(blocks, occurrences)
         profiles = blocks.map_with(findings, lambda block, own: self._profile(block, own, buckets), _PROFILES)
         with brief_shuffles(spark):
             return result_of(spark, lambda: finish(spool(profiles)))

@@ -16,9 +16,9 @@ from erario.llm.blocks import LAST_ID
 from erario.llm.suffix_array import sort_suffixes
 from erario.llm.tasks import Columns, cuts, whole_groups
 
-SPANS = "blocks array<long>, starts array<long>, ends array<long>"
-# A row holds either spans that are repeats, or the elected windows that go to one bucket.
-FINDINGS = f"{SPANS}, bucket long, windows binary, doc_ids array<long>"
+SPANS = "block long, starts array<long>, ends array<long>"
+# A row holds either the repeats in one block, or the elected windows that go to one bucket.
+FINDINGS = f"{SPANS}, bucket long, blocks array<long>, windows binary, doc_ids array<long>"
 
 _READ_TOGETHER = 8 << 20
 _SORTED_TOGETHER = 1 << 20
@@ -47,7 +47,7 @@ def run_off(elected: pa.Table, window: int) -> Columns:
     earliest = np.full(len(kinds), LAST_ID)
     np.minimum.at(earliest, kinds, doc_ids)
     late = doc_ids > earliest[kinds]
-    return _in_one_row(blocks=blocks[late], starts=starts[late], ends=starts[late] + window)
+    return arrays.to_parcels("block", blocks[late], starts=starts[late], ends=starts[late] + window)
 
 
 class _Lanes:
@@ -88,8 +88,7 @@ class _Lanes:
         ends = starts + counts + self._window - 1
 
         late = self._doc_ids[holders] > earliest[first]
-        repeats = _in_one_row(blocks=self._blocks[holders[late]], starts=starts[late], ends=ends[late])
-        yield repeats | dict.fromkeys(("bucket", "windows", "doc_ids"), [None])
+        yield arrays.to_parcels("block", self._blocks[holders[late]], starts=starts[late], ends=ends[late])
         elected = np.stack([holders, starts, positions[first], counts])[:, ~late & self._is_split[holders]]
         for part in cuts(elected[-1], _ELECTED_TOGETHER):
             yield self._parcels(*elected[:, part], buckets)
@@ -120,21 +119,15 @@ class _Lanes:
         hashes = np.zeros(len(positions), np.uint64)
         for offset in self._word_offsets:
             hashes = arrays.mix(hashes ^ self._words[positions + offset])
-        receivers = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = receivers.argsort(kind="stable")
-        first, sizes = arrays.runs(receivers[order])
-        offsets, contents = arrays.offsets_of(sizes), sliding_window_view(self._data, self._window)[positions[order]]
-        lists = {"blocks": self._blocks[holders], "starts": starts, "doc_ids": self._doc_ids[holders]}
-        return {name: arrays.to_lists(values[order], offsets) for name, values in lists.items()} | {
-            "ends": [None] * len(first),
-            "bucket": receivers[order[first]],
-            "windows": arrays.to_binaries(contents, offsets * self._window),
-        }
+        return arrays.to_parcels(
+            "bucket",
+            (hashes % np.uint64(buckets)).astype(np.int64),
+            blocks=self._blocks[holders],
+            starts=starts,
+            windows=sliding_window_view(self._data, self._window)[positions],
+            doc_ids=self._doc_ids[holders],
+        )
 
 
 def _content_changes(excerpts: pa.Table) -> np.ndarray:
     return arrays.changes(arrays.whole(excerpts["content"]).dictionary_encode().indices.to_numpy())
-
-
-def _in_one_row(**columns: np.ndarray) -> dict[str, pa.Array]:
-    return {name: arrays.to_lists(values, np.array([0, len(values)])) for name, values in columns.items()}

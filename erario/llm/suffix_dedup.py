@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.llm import arrays, census, lanes
@@ -73,14 +72,14 @@ class RepeatRemover:
         return cleaned.select("others.*", "text").to(docs.schema.toNullable())
 
     def _repeats(self, blocks: Blocks) -> DataFrame:
-        """``block``, ``start`` and ``end`` of spans that cover all repeats."""
+        """Per ``block``, the ``starts`` and ``ends`` of spans that cover all its repeats."""
         spark, buckets = blocks.rows.sparkSession, blocks.count
 
         def occurrences(block: Block) -> census.Occurrences:
             anchors = anchors_of(block.texts, self.window)
             return census.Occurrences(anchors.hashes, anchors.owners, anchors.first // _HOME_BYTES)
 
-        shared = census.census(blocks, occurrences, "smallint")
+        shared = census.census(blocks, occurrences)
         excerpts = blocks.map_with(shared, lambda block, own: self._excerpts(block, own, buckets), _EXCERPTS)
         with brief_shuffles(spark):
             return result_of(spark, lambda: self._search(excerpts, buckets))
@@ -118,12 +117,12 @@ class RepeatRemover:
         found = spool(arranged.mapInArrow(search, findings.type))
         elected = found.where("bucket IS NOT NULL").groupBy("bucket")
         beaten = elected.applyInArrow(lambda rows: spans.table(lanes.run_off(rows, self.window)), spans.type)
-        repeats = found.where("bucket IS NULL").select(*spans.type.names).union(beaten)
-        return repeats.select(F.inline(F.arrays_zip(*spans.type.names)).alias("block", "start", "end"))
+        return found.where("bucket IS NULL").select(*spans.type.names).union(beaten)
 
 
 def _removed(block: Block, repeats: pa.Table) -> Spans:
-    return block.texts.spans(*arrays.merged(repeats["start"].to_numpy(), repeats["end"].to_numpy()))
+    starts, ends = (arrays.from_lists(repeats[name])[0] for name in ("starts", "ends"))
+    return block.texts.spans(*arrays.merged(starts, ends))
 
 
 def _report(block: Block, repeats: pa.Table) -> Columns:

@@ -66,8 +66,11 @@ class Output:
         self.schema = to_arrow_schema(self.type)
 
     def batch(self, columns: Columns) -> pa.RecordBatch:
+        """The ``columns`` in their types and order; those that are not given are null."""
+        absent = pa.nulls(len(next(iter(columns.values()))))
+
         def converted(field: pa.Field) -> pa.Array:
-            values = arrays.whole(columns[field.name])
+            values = arrays.whole(columns.get(field.name, absent))
             return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
 
         return pa.RecordBatch.from_arrays([converted(field) for field in self.schema], schema=self.schema)
