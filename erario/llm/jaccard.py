@@ -40,7 +40,7 @@ from erario.workspace import result_of, spool
 _PROFILES = """address long, doc_id long, n_shingles long, digest binary, homes array<long>, reaches array<long>,
     shared binary, n_shared long, typicality double"""
 # A node weighs at least as much as this many shingles, which bounds the nodes in a part.
-_LEAST_WEIGHT = 4096
+_LEAST_WEIGHT = 2048
 # The sizes of the sets on one shelf differ by less than this factor.
 _SHELF_WIDTH = 1.02
 
@@ -116,7 +116,7 @@ class JaccardJoin:
     words: int = 5
     percent: int = 80
     block_bytes: int = BLOCK_BYTES
-    part_weight: int = 64 * _LEAST_WEIGHT
+    part_weight: int = 128 * _LEAST_WEIGHT
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -273,7 +273,8 @@ class JaccardJoin:
                     yield output.batch(dict(zip(output.type.names, zip(*links))))
 
         sets = profiles.where("shared IS NOT NULL").selectExpr("address AS node", "shared")
-        seated = join_on(seats, sets, "node").repartition("cell")
+        # Ranges give every task about as many seats, where hashing would let full cells pile up in some.
+        seated = join_on(seats, sets, "node").repartitionByRange("cell")
         return seated.sortWithinPartitions("cell", "asks", "node").mapInArrow(search, output.type)
 
 

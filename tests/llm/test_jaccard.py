@@ -27,19 +27,19 @@ def test_searches_find_the_wanted_ids_in_enough_lists(search, sets, threshold, u
     assert list(found) == sorted((member, count) for member, count in counts.items() if count >= threshold)
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, size: int = 5) -> frozenset:
     words = (text or "").encode().lower().split()
-    return frozenset(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+    return frozenset(tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words))))
 
 
-def is_linked(a: frozenset, b: frozenset) -> bool:
-    return bool(a) and 100 * len(a & b) >= 80 * (len(a) + len(b) - len(a & b))
+def is_linked(a: frozenset, b: frozenset, percent: int = 80) -> bool:
+    return bool(a) and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
 
 
-def brute_force(texts: list) -> list[tuple]:
-    sets, groups = [shingles(text) for text in texts], [{number} for number in range(len(texts))]
+def brute_force(texts: list, size: int = 5, percent: int = 80) -> list[tuple]:
+    sets, groups = [shingles(text, size) for text in texts], [{number} for number in range(len(texts))]
     for a, b in combinations(range(len(texts)), 2):
-        if groups[a] is not groups[b] and is_linked(sets[a], sets[b]):
+        if groups[a] is not groups[b] and is_linked(sets[a], sets[b], percent):
             both = groups[a] | groups[b]
             for member in both:
                 groups[member] = both
@@ -68,6 +68,14 @@ def test_components_match_brute_force(spark, texts, join):
     assert [tuple(row) for row in by_id(join.components(documents(spark, texts)))] == brute_force(texts)
 
 
+@pytest.mark.parametrize(("size", "percent", "vocabulary"), [(1, 75, 22), (2, 60, 6), (3, 100, 2)])
+def test_other_settings_on_texts_whose_shingles_are_all_frequent(spark, size, percent, vocabulary):
+    rng = random.Random(size)
+    texts = [" ".join(f"w{rng.randrange(vocabulary)}" for _ in range(rng.randrange(16))) for _ in range(700)]
+    join = JaccardJoin(size, percent, block_bytes=10_000, part_weight=40_000)
+    assert by_id(join.components(documents(spark, texts))) == brute_force(texts, size, percent)
+
+
 def test_pairs_hold_every_link_between_different_sets(spark, texts):
     sets = [shingles(text) for text in texts]
     first = {own: number for number, own in reversed([*enumerate(sets)]) if own}
