@@ -2,7 +2,8 @@
 
 A row's block and its place in it follow from its content, so they are the same in every pass and
 in every repeated task. Together they are the row's *address*, which tells rows apart even where ids
-are null or repeated. Findings are sent to the block, and passes in one plan share one shuffle of the texts.
+are null or repeated. Findings are sent to the block, and passes in one plan share one shuffle of
+the texts. The documents are read more than once, so they should be a stored table.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.llm import arrays
-from erario.llm.tasks import Columns, Output
+from erario.llm.tasks import Columns, Output, map_groups
 from erario.llm.texts import Texts
 
 BLOCK_BYTES = 4 << 20
@@ -75,8 +76,7 @@ class Blocks:
 
     def map(self, work: Callable[[Block], Columns], columns: str | StructType) -> DataFrame:
         """The rows that ``work`` makes of each block."""
-        output = Output(self.rows.sparkSession, columns)
-        return _by_block(self.rows).applyInArrow(lambda rows: output.table(work(Block.of(rows))), output.type)
+        return map_groups(self.rows, "block", lambda rows: work(Block.of(rows)), columns)
 
     def map_with(
         self, findings: DataFrame, work: Callable[[Block, pa.Table], Columns], columns: str | StructType
@@ -87,7 +87,7 @@ class Blocks:
         return both.applyInArrow(lambda rows, own: output.table(work(Block.of(rows), own)), output.type)
 
 
-def _dealt(docs: DataFrame, count: int, *more) -> DataFrame:
+def _dealt(docs: DataFrame, count: int, *more: Column) -> DataFrame:
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")
     block = F.pmod(F.xxhash64(doc_id, text), F.lit(count))
     return docs.select(block.alias("block"), doc_id.alias("doc_id"), text.alias("text"), *more)

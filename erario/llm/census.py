@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from erario.llm import arrays
 from erario.llm.blocks import Block, Blocks
-from erario.llm.tasks import Columns, Output
+from erario.llm.tasks import Columns, map_groups
 
 _SPOT_BITS = 16
 _MOST_IN_BLOCK = np.iinfo(np.int16).max
@@ -55,9 +55,7 @@ def census(blocks: Blocks, occurrences_in: Callable[[Block], Occurrences]) -> Da
 
     entries = "bucket long, block long, keys array<int>, counts array<smallint>, steps array<smallint>"
     findings = "block long, bucket long, keys array<int>, counts array<float>, homes array<long>"
-    output = Output(blocks.rows.sparkSession, findings)
-    by_bucket = blocks.map(report, entries).groupBy("bucket")
-    return by_bucket.applyInArrow(lambda reports: output.table(_shared_keys(reports)), output.type)
+    return map_groups(blocks.map(report, entries), "bucket", _shared_keys, findings)
 
 
 def _shared_keys(reports: pa.Table) -> Columns:

@@ -1,8 +1,9 @@
 """Finding the repeated windows among excerpts, with one suffix array per lane.
 
 An excerpt is a row of ``content`` with the ``doc_id``, ``block`` and ``start`` that it was cut from.
-Equal windows lie in one ``lane``, unless that ``is_split``. Such a lane *elects* the earliest holders
-of each distinct window, and the elected of all lanes meet in a run-off, in buckets by their content.
+Equal windows lie in one ``lane``, unless that ``is_split``. The windows that come first in such a
+lane may still have an earlier equal in another. They wait on a *ballot*, which sends each distinct
+one to a run-off, in buckets by content. A window thus costs its bucket one entry per ballot at most.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,13 @@ from erario.llm.suffix_array import sort_suffixes
 from erario.llm.tasks import Columns, cuts, whole_groups
 
 SPANS = "block long, starts array<long>, ends array<long>"
-# A row holds either the repeats in one block, or the elected windows that go to one bucket.
-FINDINGS = f"{SPANS}, bucket long, blocks array<long>, windows binary, doc_ids array<long>"
+RESULTS = "ballot long, kinds array<int>, doc_ids array<long>"
+# A row holds the repeats in one ``block``, a ballot's entries for one ``bucket``, or the runs that wait on it.
+FINDINGS = f"{SPANS}, {RESULTS}, bucket long, windows binary, blocks array<long>"
 
 _READ_TOGETHER = 8 << 20
 _SORTED_TOGETHER = 1 << 20
-_ELECTED_TOGETHER = 1 << 17
+_WINDOWS_PER_BALLOT = 1 << 17
 
 
 def search(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[Columns]:
@@ -39,15 +41,29 @@ def search(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iter
             yield from _Lanes(excerpts.take(rows), window).findings(buckets)
 
 
-def run_off(elected: pa.Table, window: int) -> Columns:
-    """The :data:`SPANS` of those windows in a bucket whose equal was elected with a smaller id."""
-    blocks, starts, doc_ids = (arrays.from_lists(elected[name])[0] for name in ("blocks", "starts", "doc_ids"))
-    contents = arrays.to_binaries(arrays.from_binaries(elected["windows"])[0], np.arange(len(starts) + 1) * window)
-    kinds = contents.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(kinds), LAST_ID)
-    np.minimum.at(earliest, kinds, doc_ids)
-    late = doc_ids > earliest[kinds]
-    return arrays.to_parcels("block", blocks[late], starts=starts[late], ends=starts[late] + window)
+def run_off(entries: pa.Table, window: int) -> Columns:
+    """The :data:`RESULTS` in one bucket: for each ballot, its kinds of window that have a smaller id elsewhere."""
+    (kinds, offsets), (doc_ids, _) = arrays.from_lists(entries["kinds"]), arrays.from_lists(entries["doc_ids"])
+    contents = _kinds_of(arrays.from_binaries(entries["windows"])[0].reshape(-1, window))
+    earliest = _least_by(contents, doc_ids)[contents]
+    beaten = earliest < doc_ids
+    results = arrays.to_parcels("row", arrays.owners_of(offsets)[beaten], kinds=kinds[beaten], doc_ids=earliest[beaten])
+    return results | {"ballot": entries["ballot"].take(results["row"])}
+
+
+def settle(ballot: pa.Table, window: int) -> Columns:
+    """The :data:`SPANS` of the waiting windows that have lost, given a ballot's own row and its results."""
+    waiting, results = ballot.filter(ballot["blocks"].is_valid()), ballot.filter(ballot["blocks"].is_null())
+    kinds, doc_ids, blocks, starts, ends = (
+        arrays.from_lists(waiting[name])[0] for name in ("kinds", "doc_ids", "blocks", "starts", "ends")
+    )
+    runs, starts = np.arange(len(starts)).repeat(ends - starts), arrays.ranges(starts, ends - starts)
+    earliest = _least_by(kinds, doc_ids[runs])
+    earliest[arrays.from_lists(results["kinds"])[0]] = arrays.from_lists(results["doc_ids"])[0]
+    late = doc_ids[runs] > earliest[kinds]
+    first, counts = arrays.runs_from(arrays.changes(runs) | arrays.changes(late))
+    first, lengths = first[late[first]], counts[late[first]] + window - 1
+    return arrays.to_parcels("block", blocks[runs[first]], starts=starts[first], ends=starts[first] + lengths)
 
 
 class _Lanes:
@@ -89,9 +105,9 @@ class _Lanes:
 
         late = self._doc_ids[holders] > earliest[first]
         yield arrays.to_parcels("block", self._blocks[holders[late]], starts=starts[late], ends=ends[late])
-        elected = np.stack([holders, starts, positions[first], counts])[:, ~late & self._is_split[holders]]
-        for part in cuts(elected[-1], _ELECTED_TOGETHER):
-            yield self._parcels(*elected[:, part], buckets)
+        undecided = np.stack([holders, starts, positions[first], counts])[:, ~late & self._is_split[holders]]
+        for part in cuts(undecided[-1], _WINDOWS_PER_BALLOT):
+            yield from self._ballot(*undecided[:, part], buckets)
 
     def _earliest_ids(self, positions: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """For the window at each position, the least id among its equal neighbours in the suffix array."""
@@ -110,23 +126,35 @@ class _Lanes:
         earliest[ranked] = np.minimum.reduceat(doc_ids[ranked], starts).repeat(sizes)
         return earliest
 
-    def _parcels(
+    def _ballot(
         self, holders: np.ndarray, starts: np.ndarray, positions: np.ndarray, counts: np.ndarray, buckets: int
-    ) -> Columns:
-        """The single windows of some elected runs, in one row per bucket."""
-        holders = holders.repeat(counts)
-        starts, positions = arrays.ranges(starts, counts), arrays.ranges(positions, counts)
-        hashes = np.zeros(len(positions), np.uint64)
+    ) -> Iterator[Columns]:
+        """Some undecided runs with the kind of each window, then their entries. The first run names the ballot."""
+        blocks, doc_ids = self._blocks[holders], self._doc_ids[holders]
+        contents = sliding_window_view(self._data, self._window)[arrays.ranges(positions, counts)]
+        ballot, kinds = blocks[0] << 32 | starts[0], _kinds_of(contents)
+        waiting = {"kinds": kinds, "doc_ids": doc_ids, "blocks": blocks, "starts": starts, "ends": starts + counts}
+        yield {"ballot": [ballot]} | {name: [values] for name, values in waiting.items()}
+
+        distinct, first = np.unique(kinds, return_index=True)
+        hashes = np.zeros(len(distinct), np.uint64)
         for offset in self._word_offsets:
-            hashes = arrays.mix(hashes ^ self._words[positions + offset])
-        return arrays.to_parcels(
-            "bucket",
-            (hashes % np.uint64(buckets)).astype(np.int64),
-            blocks=self._blocks[holders],
-            starts=starts,
-            windows=sliding_window_view(self._data, self._window)[positions],
-            doc_ids=self._doc_ids[holders],
-        )
+            hashes = arrays.mix(hashes ^ contents[first, offset : offset + 8].view("<u8").ravel())
+        entries = {"kinds": distinct, "doc_ids": _least_by(kinds, doc_ids.repeat(counts)), "windows": contents[first]}
+        parcels = arrays.to_parcels("bucket", (hashes % np.uint64(buckets)).astype(np.int64), **entries)
+        yield parcels | {"ballot": np.full(len(parcels["bucket"]), ballot)}
+
+
+def _kinds_of(windows: np.ndarray) -> np.ndarray:
+    """For rows of bytes, numbers from 0 that are equal where the rows are."""
+    contents = arrays.to_binaries(windows, np.arange(len(windows) + 1) * windows.shape[1])
+    return contents.dictionary_encode().indices.to_numpy()
+
+
+def _least_by(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    least = np.full(kinds.max() + 1, LAST_ID)
+    np.minimum.at(least, kinds, doc_ids)
+    return least
 
 
 def _content_changes(excerpts: pa.Table) -> np.ndarray:

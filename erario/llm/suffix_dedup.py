@@ -15,6 +15,7 @@ only route the work: windows are compared byte for byte, so the result is exact.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from erario.llm import arrays, census, lanes
 from erario.llm.anchors import anchors_of
 from erario.llm.blocks import BLOCK_BYTES, Block, Blocks
-from erario.llm.tasks import Columns, Output, brief_shuffles
+from erario.llm.tasks import Columns, Output, brief_shuffles, map_groups
 from erario.llm.texts import Spans
 from erario.workspace import result_of, spool
 
@@ -107,7 +108,7 @@ class RepeatRemover:
         }
 
     def _search(self, excerpts: DataFrame, buckets: int) -> DataFrame:
-        findings, spans = Output(excerpts.sparkSession, lanes.FINDINGS), Output(excerpts.sparkSession, lanes.SPANS)
+        findings = Output(excerpts.sparkSession, lanes.FINDINGS)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(findings.batch, lanes.search(batches, self.window, buckets))
@@ -115,9 +116,11 @@ class RepeatRemover:
         # Split lanes are the large ones, and they share their many steps if they come together.
         arranged = excerpts.repartition("lane").sortWithinPartitions("is_split", "lane", "content", "doc_id")
         found = spool(arranged.mapInArrow(search, findings.type))
-        elected = found.where("bucket IS NOT NULL").groupBy("bucket")
-        beaten = elected.applyInArrow(lambda rows: spans.table(lanes.run_off(rows, self.window)), spans.type)
-        return found.where("bucket IS NULL").select(*spans.type.names).union(beaten)
+        entries, waiting = found.where("bucket IS NOT NULL"), found.where("blocks IS NOT NULL").drop("windows")
+        results = map_groups(entries, "bucket", partial(lanes.run_off, window=self.window), lanes.RESULTS)
+        ballots = waiting.unionByName(results, allowMissingColumns=True)
+        beaten = map_groups(ballots, "ballot", partial(lanes.settle, window=self.window), lanes.SPANS)
+        return found.where("block IS NOT NULL").select(*beaten.columns).union(beaten)
 
 
 def _removed(block: Block, repeats: pa.Table) -> Spans:

@@ -130,6 +130,12 @@ def map_slices(
     return rows.select(source.alias("source")).mapInArrow(worked, output.type)
 
 
+def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], columns: str | StructType) -> DataFrame:
+    """The rows that ``work`` makes of each group with one ``key``. The caller must bound the groups."""
+    output = Output(rows.sparkSession, columns)
+    return rows.groupBy(key).applyInArrow(lambda group: output.table(work(group)), output.type)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``key`` into tables of whole groups, of ``limit`` bytes or more."""
     held: list[pa.RecordBatch] = []

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from erario.llm import arrays, queries
+from erario.llm import arrays, queries, suffix_dedup
 from erario.llm.suffix_array import sort_suffixes
 from erario.llm.suffix_dedup import RepeatRemover
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows
@@ -60,6 +60,27 @@ def test_odd_rows_copies_and_a_common_passage(spark, remover):
     assert_exact(spark, [*pairs, (-(2**63), passage[:70])], remover)
 
 
+@pytest.mark.parametrize(("window", "lane_holders"), [(16, 1), (23, 8), (64, 256)])
+def test_other_windows_on_texts_of_few_letters(spark, window, lane_holders):
+    rng = random.Random(window)
+    texts = ["".join(rng.choices("a\0é", [20, 3, 1], k=rng.randrange(400))) for _ in range(300)]
+    pairs = [(rng.randrange(200), text) for text in texts]
+    assert_exact(spark, pairs, RepeatRemover(window, block_bytes=10_000, lane_holders=lane_holders))
+
+
+def test_texts_of_one_repeated_word_do_not_pile_up_in_the_run_off(spark, monkeypatch):
+    entries, spool = [], suffix_dedup.spool
+
+    def counting(findings):
+        stored = spool(findings)
+        entries.append(stored.where("bucket IS NOT NULL").agg(F.sum(F.size("kinds"))).first()[0])
+        return stored
+
+    monkeypatch.setattr(suffix_dedup, "spool", counting)
+    assert_exact(spark, [(number, f"{number} " + "ha " * (1000 + number)) for number in range(200)], RepeatRemover())
+    assert 0 < sum(entries) < 1000
+
+
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     text = "".join(f"{number:03d}," for number in range(60))
     texts = [text, f"<{text[:49]}>", f"<{text[100:150]}>", text[200:225], text[225:], "own " * 50]
