@@ -140,13 +140,12 @@ def from_binaries(binaries: pa.Array | pa.ChunkedArray, kind: str = "u1") -> tup
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def lockstep(offsets: np.ndarray) -> list[np.ndarray]:
+def lockstep(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """For sequences that are walked side by side: at each step, the present element of those not yet ended.
 
     The longest come first, so a sequence keeps its place from step to step.
     """
-    lengths = np.diff(offsets)
-    starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
+    starts = starts[np.argsort(-lengths, kind="stable")]
     unfinished = len(lengths) - np.bincount(lengths).cumsum()[:-1]
     return [starts[:count] + step for step, count in enumerate(unfinished)]
 

@@ -78,7 +78,7 @@ class ChainTagger:
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The tags of the best path through each chain, given each token's three ``scores``."""
-    steps = arrays.lockstep(offsets)
+    steps = arrays.lockstep(offsets[:-1], np.diff(offsets))
     best, tags = scores.astype(np.float64), np.empty(len(scores), np.int8)
     for number, tokens in enumerate(steps):
         best[tokens] += (best[tokens - 1, :, None] + transitions).max(axis=1) if number else transitions[OUTSIDE]
@@ -91,7 +91,7 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) ->
 
 def marginals(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each token's tags, and the expected count of each transition in all chains."""
-    steps, moves = arrays.lockstep(offsets), np.exp(transitions)
+    steps, moves = arrays.lockstep(offsets[:-1], np.diff(offsets)), np.exp(transitions)
     emitted = np.exp(scores - scores.max(axis=1, keepdims=True))
     forward, backward = emitted.copy(), np.tile(moves[:, OUTSIDE], (len(scores), 1))
     for number, tokens in enumerate(steps):

@@ -21,6 +21,9 @@ from erario.llm.piece_model import SPACE_MARK, PieceModel
 from erario.llm.tasks import Columns, with_computed
 from erario.llm.wordwise import SLICE_BYTES, Encoded, WordMemo
 
+# An array step pays only if many stretches share it, so the rare longer ones are walked one by one.
+_LONGEST_IN_STEP = 128
+
 
 class PieceCodec:
     """Encodes and decodes slices of texts with the model whose file holds ``content``."""
@@ -36,6 +39,7 @@ class PieceCodec:
         self._joined = arrays.KeyIndex(np.array([ord(a) << 32 | ord(b) for a, b in joined], np.int64))
         self._spans_words = SPACE_MARK not in model.ids or any(a != SPACE_MARK == b for a, b in joined)
         self._memo = WordMemo(self._encode_words)
+        self._read_one, self._may_follow_one = map(lru_cache(1 << 16), (self._read_one, self._may_follow_one))
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all ``texts`` in a row, and the offset of each text's ids."""
@@ -84,12 +88,30 @@ class PieceCodec:
     def _best_paths(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """At the last character of each piece on the best path through each stretch, its id; elsewhere -1."""
         model = self._model
-        best, last = np.full(len(characters), -np.inf), np.full(len(characters), model.unknown)
-        states = np.full(len(offsets) - 1, ROOT)
-        for step, places in enumerate(arrays.lockstep(offsets)):
-            states = self._automaton.advance(states[: len(places)], characters[places])
-            strange = (~self._is_piece[characters[places]]).nonzero()[0]
-            for lanes, pieces in (*self._automaton.matches(states), (strange, np.full(len(strange), model.unknown))):
+        starts, lengths, last = offsets[:-1], np.diff(offsets), np.full(len(characters), model.unknown)
+        is_long = lengths > _LONGEST_IN_STEP
+        self._relax_in_step(characters, starts[~is_long], lengths[~is_long], last)
+        for stretch in map(slice, starts[is_long], (starts + lengths)[is_long]):
+            last[stretch] = self._relax_alone(characters[stretch].tolist())
+
+        path, ends = np.full(len(characters), -1), offsets[1:] - 1
+        while len(ends):
+            path[ends] = last[ends]
+            ends = ends - model.lengths[last[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        return path
+
+    def _read(self, states: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """The next states, and the places among them where each piece ends, the unknown one last."""
+        states, strange = self._automaton.advance(states, characters), (~self._is_piece[characters]).nonzero()[0]
+        return states, [*self._automaton.matches(states), (strange, np.full(len(strange), self._model.unknown))]
+
+    def _relax_in_step(self, characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> None:
+        """Fill in the ``last`` piece of the best path up to each character of these stretches."""
+        model, best, states = self._model, np.full(len(characters), -np.inf), np.full(len(starts), ROOT)
+        for step, places in enumerate(arrays.lockstep(starts, sizes)):
+            states, matches = self._read(states[: len(places)], characters[places])
+            for lanes, pieces in matches:
                 ends, lengths = places[lanes], model.lengths[pieces]
                 is_first, before = lengths > step, ends - lengths
                 scores = np.where(is_first, 0, best[before]) + model.scores[pieces]
@@ -98,12 +120,25 @@ class PieceCodec:
                 gains = gains[model.may_follow(earlier, pieces[gains])]
                 best[ends[gains]], last[ends[gains]] = scores[gains], pieces[gains]
 
-        path, starts, ends = np.full(len(characters), -1), offsets[:-1], offsets[1:] - 1
-        while len(ends):
-            path[ends] = last[ends]
-            ends = ends - model.lengths[last[ends]]
-            starts, ends = starts[ends >= starts], ends[ends >= starts]
-        return path
+    def _relax_alone(self, characters: list[int]) -> list[int]:
+        best, last, state = [0.0], [self._model.unknown], ROOT
+        for character in characters:
+            state, matches = self._read_one(state, character)
+            top, chosen = -np.inf, self._model.unknown
+            for piece, length, score in matches:
+                if best[-length] + score > top and self._may_follow_one(last[-length], piece):
+                    top, chosen = best[-length] + score, piece
+            best.append(top)
+            last.append(chosen)
+        return last[1:]
+
+    def _read_one(self, state: int, character: int) -> tuple[int, list[tuple[int, int, float]]]:
+        states, matches = self._read(np.array([state]), np.array([character]))
+        model, pieces = self._model, np.concatenate([pieces for _, pieces in matches])
+        return states.item(), [*zip(pieces.tolist(), model.lengths[pieces].tolist(), model.scores[pieces].tolist())]
+
+    def _may_follow_one(self, earlier: int, later: int) -> bool:
+        return self._model.may_follow(np.array([earlier]), np.array([later])).item()
 
 
 @lru_cache(maxsize=1)

@@ -1,3 +1,4 @@
+import random
 import struct
 
 import numpy as np
@@ -74,6 +75,14 @@ def test_unigram_paths_are_the_librarys_own(scores, texts):
     assert encoded(PieceCodec(content), texts) == [library.encode(text) for text in texts]
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "aethn"])
+def test_very_long_words_get_the_librarys_ids(codec, library, letters):
+    word = "".join(random.Random(1).choices(letters, k=200_001))
+    assert encoded(codec, [word]) == [library.encode(word)]
+    content = unigram_model({"▁": -1, "a": -2, "aa": -3, "ab": -2.5, "ba": -2.5, "bb": -4})
+    assert encoded(PieceCodec(content), [word]) == [SentencePieceProcessor(model_proto=content).encode(word)]
+
+
 def test_models_with_user_defined_pieces_are_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceCodec(unigram_model({"a": -1}, kind=4))
