@@ -5,6 +5,7 @@ a few megabytes of an archive at a time.
 """
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
@@ -207,10 +208,10 @@ def _write_archive(path: str, records: Iterator[bytes], dictionary_bytes: int, l
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Spark's paths look like URIs, but nothing in them is escaped."""
+    """Spark's paths look like URIs, but nothing in them is escaped, and they have their own name for S3."""
     if path.startswith("/"):
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(path, "/:@").replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), "/:@"))
 
 
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
