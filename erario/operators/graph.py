@@ -114,8 +114,8 @@ def _routes(arcs: DataFrame, goals: DataFrame, keys: Sequence[str]) -> DataFrame
     of steps. Bypassed nodes get their routes afterwards, the last ones first.
     """
 
-    def best(routes: DataFrame) -> DataFrame:
-        return keep_first(routes, keys, ["distance", "goal"])
+    def best(routes: DataFrame, *ties: str) -> DataFrame:
+        return keep_first(routes, keys, ["distance", "goal", *ties])
 
     def offers_along(some_arcs: DataFrame, routes: DataFrame) -> DataFrame:
         longer = join_on(some_arcs, routes.withColumnRenamed("node", "dst"), "dst")
@@ -125,7 +125,7 @@ def _routes(arcs: DataFrame, goals: DataFrame, keys: Sequence[str]) -> DataFrame
         return [*known, routes] if len(known) < _MAX_OPEN_TABLES else [spool(best(union_all([*known, routes])))]
 
     improved = spool(goals.selectExpr("node", "node AS goal", "0L AS distance"))
-    known, all_exits, route = [improved], [], F.struct("distance", "goal")
+    known, all_exits = [improved], []
     for step in count():
         usable = arcs
         if step >= PLAIN_STEPS:
@@ -135,9 +135,8 @@ def _routes(arcs: DataFrame, goals: DataFrame, keys: Sequence[str]) -> DataFrame
         offers = offers_along(usable, improved)
         if offers.isEmpty():
             break
-        rivals = best(join_on(union_all(known), offers.select(*keys), keys, "left_semi"))
-        compared = join_on(offers, rivals.select(*keys, route.alias("rival")), keys, "left")
-        improved = compared.where(F.isnull("rival") | (route < F.col("rival"))).drop("rival")
+        rivals = join_on(union_all(known), offers.select(*keys), keys, "left_semi").withColumn("is_new", F.lit(False))
+        improved = best(offers.withColumn("is_new", F.lit(True)).unionByName(rivals), "is_new").where("is_new")
         known = remembering(offers)
     for exits in reversed(all_exits):
         known = remembering(offers_along(exits, union_all(known)))

@@ -1,10 +1,12 @@
 """Shared scratch space, so that intermediate results outlive the executors that computed them."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.sources.files import TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -27,7 +31,15 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         if not shared and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(shared or TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
-    return context.getCheckpointDir()
+    folder = context.getCheckpointDir()
+    if folder.startswith("file:") and not context.master.startswith("local"):
+        _warn_once(f"{folder} is a local path: unless all machines mount it, intermediate results will be lost")
+    return folder
+
+
+@cache
+def _warn_once(message: str) -> None:
+    log.warning(message)
 
 
 def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from erario.queries import catalog
-from tests.support import cnpj, company, deputy, expense, raw_folder, rows_of
+from tests.support import FETCHED, cnpj, company, deputy, envelope, expense, raw_folder, response, rows_of
 
 
 @pytest.fixture
@@ -18,6 +18,19 @@ def partners(*names: str, masked_id: str = "***456789**") -> list[dict]:
     return [{"nome_socio": name, "cnpj_cpf_do_socio": masked_id} for name in names]
 
 
+def paid(*claims: tuple[int, int, int | None]) -> list[dict]:
+    """One expense for each deputy, company and amount."""
+    return [
+        expense(seq, amount, deputado_id=payer, cnpjcpffornecedor=cnpj(payee))
+        for seq, (payer, payee, amount) in enumerate(claims)
+    ]
+
+
+def linked_companies() -> list[dict]:
+    """Company 1 shares Ana with company 2 and Rui with company 3."""
+    return [company(n, qsa=partners(*names)) for n, names in enumerate([("Ana", "Rui"), ("Ana",), ("Rui",)], 1)]
+
+
 def month(number: int) -> datetime:
     return datetime(2024, number, 1)
 
@@ -46,7 +59,7 @@ def test_a_correction_is_a_difference_between_the_first_and_the_last_version(run
     versions = [(1, 10, "a"), (1, 99, "a"), (1, 10, "a"), (2, 10, "a"), (2, 25, "a"), (3, None, ""), (3, None, None)]
     versions += [(4, None, "a"), (4, 5, "b"), (0, 1, "a"), (0, 2, "a")]
     records = [
-        expense(seq, paid, coddocumento=code, cnpjcpffornecedor=to) for seq, (code, paid, to) in enumerate(versions)
+        expense(seq, amount, coddocumento=code, cnpjcpffornecedor=to) for seq, (code, amount, to) in enumerate(versions)
     ]
     assert run("expense_corrections", raw_despesas=records * 2) == [
         (2, 1, 2, 10, 25, None, None, 15, False),
@@ -74,7 +87,7 @@ def test_a_return_to_a_party_starts_a_new_period_and_a_blank_breaks_none(run):
 
 def test_an_expense_counts_for_the_party_of_its_day(run):
     days = {1: "2023-06-01", 2: "junk", 4: "2024-01-31T23:59:59", 8: "2024-02-01", 16: "2025-01-01"}
-    records = [*(expense(paid, paid, datadocumento=day) for paid, day in days.items()), expense(32, 32, deputado_id=2)]
+    records = [*(expense(n, n, datadocumento=day) for n, day in days.items()), expense(32, 32, deputado_id=2)]
     assert run("spend_by_party_at_date", raw_despesas=records, raw_deputados=listings("A", "B")) == [
         ("A", 2024, 3, 1, 7),
         ("B", 2024, 2, 1, 24),
@@ -93,13 +106,9 @@ def test_an_invoice_is_double_only_under_two_document_codes(run):
 
 
 def test_companies_linked_through_an_unpaid_one_count_together(run):
-    registry = [company(n, qsa=partners(*names)) for n, names in enumerate([("Ana", "Rui"), ("Ana",), ("Rui",)], 1)]
-    claims = [(1, 2, 25), (1, 3, 25), (1, 9, 50), (2, 2, 20), (2, 3, 20), (2, 9, 60), (3, 2, 100)]
-    records = [
-        expense(seq, paid, deputado_id=payer, cnpjcpffornecedor=cnpj(to))
-        for seq, (payer, to, paid) in enumerate(claims)
-    ]
-    assert run("group_concentration", raw_despesas=records, raw_empresas=registry) == [(1, cnpj(1), 2, 50, 100, 50.0)]
+    records = paid((1, 2, 25), (1, 3, 25), (1, 9, 50), (2, 2, 20), (2, 3, 20), (2, 9, 60), (3, 2, 100))
+    found = run("group_concentration", raw_despesas=records, raw_empresas=linked_companies())
+    assert found == [(1, cnpj(1), 2, 50, 100, 50.0)]
 
 
 def test_a_partner_is_a_civil_servant_if_name_and_visible_digits_agree(run):
@@ -119,3 +128,53 @@ def test_a_company_is_captive_whatever_the_spelling_of_its_id(run):
     claims += [(4, "123.456.789-01")] * 10
     records = [expense(seq, 1, deputado_id=payer, cnpjcpffornecedor=to) for seq, (payer, to) in enumerate(claims)]
     assert run("captive_suppliers", raw_despesas=records) == [(cnpj(2), 3, 10, 10)]
+
+
+def test_only_partners_behind_two_suppliers_of_one_deputy_are_listed(run):
+    records = paid((1, 2, 5), (1, 1, 10), (1, 1, 20), (2, 3, 40))
+    assert run("shared_partner_suppliers", raw_despesas=records, raw_empresas=linked_companies()) == [
+        (1, "Ana", "***456789**", 2, [cnpj(1), cnpj(2)], 35)
+    ]
+
+
+def test_an_amendment_is_corrected_if_its_last_payment_differs_from_its_first(run):
+    fetches = [("a", "1.000,00"), ("a", "9,00"), ("a", "1.250,50"), ("b", "5,00"), ("b", "7,00"), ("b", "5,00")]
+    records = [{"seq": seq, "codigoemenda": code, "valorpago": amount} for seq, (code, amount) in enumerate(fetches)]
+    assert run("amendment_corrections", raw_emendas=records) == [("a", None, 1000, 1250.5, 250.5)]
+
+
+def test_a_payment_is_flagged_only_while_the_company_was_seen_inactive(run):
+    states = {2: "BAIXADA", 4: "ATIVA"}
+    registry = [company(1, seq=n, fetched_at=month(n), descricao_situacao_cadastral=states[n]) for n in states]
+    records = [expense(n, cnpjcpffornecedor=cnpj(1), datadocumento=f"2024-0{n}-01") for n in range(1, 6)]
+    found = run("payments_to_inactive_companies", raw_despesas=records, raw_empresas=registry)
+    assert [(row[0], row[-1]) for row in found] == [(2, month(2).date()), (3, month(2).date())]
+
+
+def test_coverage_is_the_registered_share_of_the_money_paid_to_companies(run):
+    records = [*paid((1, 1, 30), (1, 2, 90)), expense(9, 500, cnpjcpffornecedor="12345678901")]
+    assert run("enrichment_coverage", raw_despesas=records, raw_empresas=[company(1)]) == [(1, 2, 1, 120, 30, 0.25)]
+
+
+def test_a_listed_supplier_is_summed_and_scored_over_all_deputies(run):
+    tables = {
+        "raw_despesas": paid((1, 1, 30), (2, 1, 10), (2, 2, 90)),
+        "raw_deputados": [deputy(1), deputy(2)],
+        "raw_ceis": [{"seq": seq, "sancionado": {"codigoformatado": "00.000.000/0000-01"}} for seq in (1, 2)],
+    }
+    assert [row[:5] for row in run("sanctioned_suppliers_overall", **tables)] == [(cnpj(1), "SUP-003", 2, None, 40)]
+    assert run("risk_by_supplier") == [(cnpj(1), 2, 1, 0, 0, 0, 2, 0, 3, 8), (cnpj(2), 1, 1, 0, 0, 0, 0, 0, 1, 2)]
+
+
+def test_every_response_ends_in_one_way(run):
+    answers = [(None, None), (503, envelope([{}])), (200, "<html>"), (200, "[]"), (200, envelope([{}, {}, {}]))]
+    responses = [response(n, n, 1, body, http_status=status) for n, (status, body) in enumerate(answers)]
+    assert run("source_health", api_responses=responses) == [("despesas", FETCHED.date(), 5, 1, 1, 2, 1, 3)]
+
+
+def test_a_category_is_led_by_the_smaller_of_two_equal_ids_among_listed_deputies(run):
+    records = [*paid((1, 2, 50), (1, 1, 20), (2, 1, 40), (3, 1, -10), (3, 3, None), (9, 2, 500)), expense(20, 500)]
+    deputies = [deputy(1, siglapartido="A"), deputy(2, siglapartido="A"), deputy(3)]
+    assert run("category_leaders", raw_despesas=records, raw_deputados=deputies) == [
+        (2024, None, 3, 100, cnpj(1), None, 50, 0.5, 3, 1)
+    ]
