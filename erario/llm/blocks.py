@@ -69,11 +69,6 @@ class Blocks:
         count = total // block_bytes + 1
         return cls(_dealt(docs, count), count)
 
-    def carrying(self, docs: DataFrame) -> Blocks:
-        """The same blocks of the same ``docs``, with all their columns but the text in the struct ``others``."""
-        others = [f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns]
-        return Blocks(_dealt(docs, self.count, F.struct(*others).alias("others")), self.count)
-
     def map(self, work: Callable[[Block], Columns], columns: str | StructType) -> DataFrame:
         """The rows that ``work`` makes of each block."""
         return map_groups(self.rows, "block", lambda rows: work(Block.of(rows)), columns)
@@ -86,6 +81,18 @@ class Blocks:
         both = _by_block(self.rows).cogroup(_by_block(findings))
         return both.applyInArrow(lambda rows, own: output.table(work(Block.of(rows), own)), output.type)
 
+    def rewrite(self, docs: DataFrame, findings: DataFrame, work: Callable[[Block, pa.Table], Columns]) -> DataFrame:
+        """``docs``, whose blocks these are, as ``work`` leaves them.
+
+        It sees all columns but the text in the struct ``others``, and returns that and the new ``text``.
+        """
+        others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
+        rows = _dealt(docs, self.count, F.struct(*others).alias("others"))
+        rewritten = Blocks(rows, self.count).map_with(findings, work, rows.select("others", "text").schema)
+        carried, text = rows.schema["others"].dataType.names, F.col("text").cast("string")
+        columns = {name: F.col("others")[name] if name in carried else text for name in docs.columns}
+        return rewritten.select(*(column.alias(name) for name, column in columns.items()))
+
 
 def _dealt(docs: DataFrame, count: int, *more: Column) -> DataFrame:
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")

@@ -26,7 +26,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from erario.llm import arrays, census
 from erario.llm.blocks import BLOCK_BYTES, LAST_ID, ROW_BITS, Block, Blocks
@@ -135,10 +134,7 @@ class JaccardJoin:
             return others.select(F.shiftright("address", ROW_BITS).alias("block"), "address")
 
         blocks = Blocks.of(docs, self.block_bytes)
-        carrying = blocks.carrying(docs)
-        columns = StructType([carrying.rows.schema[name] for name in ("others", "text")])
-        kept = carrying.map_with(self._run(blocks, surplus), _without, columns)
-        return kept.select("others.*", F.col("text").cast("string")).to(docs.schema.toNullable())
+        return blocks.rewrite(docs, self._run(blocks, surplus), _without)
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Links as ``doc_id``, ``other_id`` and ``similarity``, without all pairs of copies.

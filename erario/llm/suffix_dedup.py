@@ -20,7 +20,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from erario.llm import arrays, census, lanes
 from erario.llm.anchors import anchors_of
@@ -67,10 +66,7 @@ class RepeatRemover:
         A character that loses one of its bytes goes whole.
         """
         blocks = Blocks.of(docs, self.block_bytes)
-        carrying = blocks.carrying(docs)
-        columns = StructType([carrying.rows.schema["others"]]).add("text", "string")
-        cleaned = carrying.map_with(self._repeats(blocks), _cleaned, columns)
-        return cleaned.select("others.*", "text").to(docs.schema.toNullable())
+        return blocks.rewrite(docs, self._repeats(blocks), _cleaned)
 
     def _repeats(self, blocks: Blocks) -> DataFrame:
         """Per ``block``, the ``starts`` and ``ends`` of spans that cover all its repeats."""

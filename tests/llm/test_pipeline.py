@@ -44,6 +44,12 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, name, n_rows):
     assert [row[0] for row in result.selectExpr("n_chars <=> length(text)").collect()] == [True] * n_rows
 
 
+@pytest.mark.parametrize("name", ["near_copies", "repeated_passages"])
+def test_a_column_of_untyped_nulls_is_taken_as_text(spark, name):
+    docs = spark.range(2).selectExpr("int(id) AS doc_id", "NULL AS text")
+    assert sorted(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == [(0, None), (1, None)]
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
