@@ -5,7 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Afterwards remove the scratch folders that this thread made, so that a long stream piles none up."""
+    """Afterwards remove the scratch folders that were made inside, so that a long session piles none up."""
     folders: list[TemporaryFolder] = []
     token = _short_lived.set(folders)
     try:
@@ -97,5 +97,7 @@ def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
 def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent jobs at the same time, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
         return {name: future.result() for name, future in running.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from erario.sources import files
 from erario.sources.keyed import KeyedTable
 from erario.sources.lake import Lake
-from erario.workspace import checkpoint, scratch_folder, short_lived_scratch, spool
+from erario.workspace import checkpoint, result_of, run_together, scratch_folder, short_lived_scratch, spool
 from tests.support import plan_of, rows_of
 
 
@@ -148,11 +148,22 @@ def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark, pairs):
 def test_short_lived_scratch_removes_only_its_own_folders(spark):
     before = scratch_folder(spark)
     with short_lived_scratch():
-        within = scratch_folder(spark)
+        within = run_together(spark, {"in a thread": lambda: scratch_folder(spark)})["in a thread"]
     after = scratch_folder(spark)
     assert [files.exists(spark, folder) for folder in (before, within, after)] == [True, False, True]
 
 
+def test_only_the_result_of_several_steps_stays(spark, pairs):
+    steps = []
+
+    def doubled():
+        steps.append(spool(pairs((1, 1))))
+        return steps[0].withColumn("value", F.col("value") * 2)
+
+    assert rows_of(result_of(spark, doubled)) == [(1, 2)]
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
