@@ -126,7 +126,7 @@ def best_fit(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
     Sequence ids are unique but not consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).cast("int")
     placed = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long")))
     output = Output(pieces.sparkSession, placed.schema)
 
@@ -143,7 +143,7 @@ def best_fit(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
                 offsets.append(offset)
             yield output.batch(columns | {"sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = pieces.select(shard.alias("shard"), F.struct("*").alias("piece")).repartition("shard")
+    dealt = pieces.select(shard.alias("shard"), F.struct("*").alias("piece")).repartitionById(shards, "shard")
     ordered = dealt.sortWithinPartitions("shard", F.desc("piece.length"), "piece.doc_id", "piece.start", "piece")
     return ordered.mapInArrow(pack, output.type)
 
