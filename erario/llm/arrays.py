@@ -71,6 +71,12 @@ def stable_order(values: np.ndarray) -> np.ndarray:
     return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & 0xFFFFFFFF
 
 
+def radix_order(values: np.ndarray, limit: int) -> np.ndarray:
+    """A stable ``argsort`` of integers from 0 below ``limit`` in linear time: numpy sorts 16-bit digits by counting."""
+    digits = np.ascontiguousarray(values, "<i8").view("<u2").reshape(-1, 4).T
+    return np.lexsort(digits[: -(-limit.bit_length() // 16)])
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal intervals that overlapping or touching half-open intervals cover."""
     order = starts.argsort(kind="stable")

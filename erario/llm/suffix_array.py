@@ -6,6 +6,7 @@ group left, whose prefixes are complete. Each member points to its previous smal
 prefix grows by the member's and which moves into a new group just above its old one. The second
 phase goes through the groups upwards and orders each by the ranks of the suffixes that follow its
 prefixes, which are smaller and thus ranked already. Nothing is renamed, and there is no recursion.
+A suffix is finished once and moves one parent at most, and all sorting is by radix, so the time is linear.
 
 Both phases are sequential in the groups of one text, and most groups are tiny. Each array step here
 therefore takes one group of every *lane*, a text that is sorted independently of the others.
@@ -41,7 +42,7 @@ def sort_suffixes(data: np.ndarray, separators: np.ndarray, lane_offsets: np.nda
     rank[separators] = grouping.group[separators]
     for members, slots, repeats, rests in reversed(grouping.descend()):
         # A rest is smaller than one more repeat. Fewer repeats than members keep the groups apart.
-        order = ((slots + repeats) << 32 | rank[rests]).argsort()
+        order = arrays.radix_order((slots + repeats) * len(data) + rank[rests], len(data) ** 2)
         first, sizes = arrays.runs(slots)
         rank[members[order]] = arrays.ranges(slots[first], sizes)
     positions = np.empty_like(rank)
@@ -60,8 +61,9 @@ class _Grouping:
         length = len(data)
         symbols = data.astype(np.int64) + len(separators)
         symbols[separators] = np.arange(len(separators))[::-1]
-        symbols += arrays.owners_of(lane_offsets) << 32
-        order = symbols.argsort(kind="stable")
+        alphabet = len(separators) + 256
+        symbols += arrays.owners_of(lane_offsets) * alphabet
+        order = arrays.radix_order(symbols, len(lane_offsets) * alphabet)
 
         self.group = np.empty(length, np.int64)
         self._size, self._group_ending, self._list_start, self._list_length = np.zeros((4, length), np.int32)
@@ -103,11 +105,12 @@ class _Grouping:
 
     def _promote(self, parents: np.ndarray, counts: np.ndarray) -> None:
         """Move ``parents`` to the top of their groups: one new group per count of children, the largest highest."""
-        keys = self.group[parents] << 32 | counts
-        order = keys.argsort(kind="stable")
-        parents, keys = parents[order], keys[order]
-        first, leaving = arrays.runs(keys >> 32)
-        old = keys[first] >> 32
+        groups, base = self.group[parents], int(counts.max()) + 1
+        keys = groups * base + counts
+        order = arrays.radix_order(keys, len(self.group) * base)
+        parents, groups, keys = parents[order], groups[order], keys[order]
+        first, leaving = arrays.runs(groups)
+        old = groups[first]
         left = self._size[old] - leaving
         self._size[old] = left
         self._group_ending[old + np.maximum(left - 1, 0)] = old

@@ -25,6 +25,13 @@ def test_suffixes_come_in_sorted_order(lanes):
     assert sort_suffixes(data, (data == ord("|")).nonzero()[0], offsets).tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**62)))
+def test_the_radix_order_is_that_of_a_stable_sort(values):
+    order = arrays.radix_order(np.array(values, np.int64), max(values, default=0) + 1)
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
 def brute_force(pairs: list[tuple], window: int) -> list[tuple]:
     """Per row its id, length, removed spans and kept bytes, from a dictionary of all windows."""
     docs = [(float("inf") if doc_id is None else doc_id, doc_id, (text or "").encode()) for doc_id, text in pairs]
