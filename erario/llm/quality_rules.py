@@ -3,13 +3,19 @@
 Prose compresses within a narrow band that depends on its length: short texts give the compressor
 little to learn from. Text below the band repeats itself, and text above it is noise such as encoded
 data. A text is measured whole and in fixed chunks, since halves of both kinds would average out.
+
+Menus and decorated word lists compress only a little better than prose of their length. A limit that
+suits every corpus must let them pass, so the lower one can be calibrated on the corpus at hand.
 """
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +28,15 @@ _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
     compression_ratio double, lowest_ratio double, highest_ratio double,
     n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"""
 
+_CLASSES_PER_DOUBLING = 8
+# The length that stands for each class; no text is longer than the last.
+_CLASS_LENGTHS = 2 ** (np.arange(31 * _CLASSES_PER_DOUBLING + 1) / _CLASSES_PER_DOUBLING)
+_NEIGHBOURS = 3
+# In calibration, the given limit counts for this many texts.
+_PRIOR_TEXTS = 2
+# The shares of a normal distribution below its mean, and below one deviation above it.
+_MEDIAN_AND_DEVIATION = [0.5, 0.8413]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -33,7 +48,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: tuple[tuple[float, float, float], ...] = (
         (64, 0.55, 1.30),
         (256, 0.42, 0.86),
         (1024, 0.33, 0.74),
@@ -51,6 +66,22 @@ class QualityRules:
         scale = np.log(np.maximum(lengths, 1))
         return np.interp(scale, np.log(known), lowest), np.interp(scale, np.log(known), highest)
 
+    def calibrated(self, docs: DataFrame, deviations: float = 4.0, least_margin: float = 0.05) -> QualityRules:
+        """These rules with the lowest ratios raised to ``deviations`` below the median of ``docs`` at each length.
+
+        The deviation is measured above the median, where no repetitive text lies, and a limit stays
+        the share ``least_margin`` below the median at least. Each class of lengths is raised by the
+        median of what it and its neighbours ask for, so a crowd of copies cannot set its own limit.
+        The fewer texts a class has, the less it asks for; an empty table changes nothing. Null and
+        empty texts do not count. All others do, in one pass that collects one row per class.
+        """
+        counts, medians, uppers = _ratios_by_length(docs, self.level)
+        lowest, highest = self.band(_CLASS_LENGTHS)
+        measured = medians - np.maximum(deviations * (uppers - medians), least_margin * medians)
+        asked = (measured.clip(lowest, highest) - lowest) * counts / (counts + _PRIOR_TEXTS)
+        raised = lowest + np.median(sliding_window_view(np.pad(asked, _NEIGHBOURS), 2 * _NEIGHBOURS + 1), axis=1)
+        return replace(self, bands=tuple(zip(_CLASS_LENGTHS.tolist(), raised.tolist(), highest.tolist())))
+
 
 def word_counts(texts: Texts) -> dict[str, np.ndarray]:
     """The counts of words, symbols and repetitions that :func:`judge` describes."""
@@ -76,6 +107,23 @@ def compression_ratios(texts: Texts, starts: np.ndarray, lengths: np.ndarray, le
     return np.where(lengths > 0, np.array(sizes) / np.maximum(lengths, 1), 1.0)
 
 
+def _ratios_by_length(docs: DataFrame, level: int) -> np.ndarray:
+    """Per class of lengths: the number of texts, their median ratio, and the ratio one deviation above it."""
+
+    def measure(column: pa.Array) -> Columns:
+        texts = Texts.of(column)
+        return {"length": texts.lengths, "ratio": compression_ratios(texts, texts.offsets[:-1], texts.lengths, level)}
+
+    ratios = with_computed(docs.select("text"), utf8(), measure, "length long, ratio double").where("length > 0")
+    classes = ratios.groupBy(F.round(F.log2("length") * _CLASSES_PER_DOUBLING).cast("int"))
+    # Rounding bounds the distinct values that an exact percentile has to count.
+    summary = classes.agg(F.count("*"), F.percentile(F.round("ratio", 3), _MEDIAN_AND_DEVIATION))
+    table = np.zeros((3, len(_CLASS_LENGTHS)))
+    for number, count, percentiles in summary.collect():
+        table[:, number] = count, *percentiles
+    return table
+
+
 def _compression(texts: Texts, rules: QualityRules) -> dict[str, np.ndarray]:
     size = rules.chunk_bytes
     counts = np.where(texts.lengths < size, 0, -(-texts.lengths // size))

@@ -110,9 +110,13 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts and compression ratio, whether the quality rules keep it, and else why not."""
+    """Each document's word counts and compression ratio, whether the quality rules keep it, and else why not.
+
+    The lowest acceptable ratios are calibrated on all documents.
+    """
+    docs = _texts(spark, data_dir)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.judge(_texts(spark, data_dir))
+    judged = quality_rules.judge(docs, quality_rules.QualityRules().calibrated(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejection", "compression_ratio")
 
 

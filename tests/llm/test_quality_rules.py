@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.llm import quality_rules, queries
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows, words_of
 from tests.support import plan_of
 
 
@@ -71,6 +71,30 @@ def test_limits_depend_on_the_length():
     assert rules.band(0) == rules.band(64)
 
 
+def test_calibration_rejects_what_is_repetitive_for_this_corpus(spark):
+    clean = [prose(seed, 400 + seed) for seed in range(600)]
+    decorated = [prose(seed, 380 + seed).replace(" ", " ##### ") for seed in range(20)]
+    docs = documents(spark, [*clean, *decorated, None, ""]).withColumns({"ratio": F.lit("x"), "length": F.lit(0)})
+    assert quality_rules.keep_good(docs).count() == 620
+    judged = by_id(quality_rules.judge(docs, quality_rules.QualityRules().calibrated(docs)))
+    assert [row.rejection for row in judged] == [None] * 600 + ["repetitive"] * 20 + ["short"] * 2
+
+
+def test_a_crowd_of_unusual_copies_does_not_set_the_limit(spark):
+    clean, unusual = [prose(seed, 400 + seed) for seed in range(600)], f"{prose(1, 450)} {noise(60)}"
+    docs = documents(spark, clean + [edited(unusual, 1, seed) for seed in range(600)])
+    rules = quality_rules.QualityRules().calibrated(docs)
+    assert quality_rules.keep_good(docs.where("doc_id < 600"), rules).count() == 600
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS, [prose(1)] * 100], ids=["empty", "odd", "copies"])
+def test_calibration_without_a_spread_of_texts_changes_no_limit(spark, texts):
+    rules = quality_rules.QualityRules()
+    calibrated = rules.calibrated(documents(spark, texts))
+    for length in (0, 100, len(prose(1).encode()), 3000, 10**7):
+        assert calibrated.band(length) == pytest.approx(rules.band(length))
+
+
 def test_the_filter_keeps_repeats_null_ids_and_clashing_columns(spark):
     docs = rows(spark, [(1, prose(1)), (1, prose(1)), (None, prose(2)), (3, None)])
     docs = docs.withColumns({"kept": F.lit("mine"), "row": F.lit(7), "n_words": F.lit(None).cast("int")})
@@ -88,3 +112,10 @@ def test_compression_spares_the_good_sample_documents(spark, sample_tables):
     good = spark.read.parquet(str(sample_tables / "sf0.01/labels.parquet")).where("quality = 1")
     verdicts = queries.quality_verdicts(spark, str(sample_tables / "sf0.01")).join(good, "doc_id")
     assert {row.kept for row in verdicts.where("NOT base_failed").collect()} == {True}
+
+
+def test_compression_rejects_bad_sample_documents_that_the_counts_let_pass(spark, sample_tables):
+    bad = spark.read.parquet(str(sample_tables / "sf0.01/labels.parquet")).where("quality = 0")
+    verdicts = queries.quality_verdicts(spark, str(sample_tables / "sf0.01")).join(bad, "doc_id")
+    kept = [row.kept for row in verdicts.where("NOT base_failed").collect()]
+    assert kept.count(False) > len(kept) / 3
