@@ -19,8 +19,8 @@ from erario.workspace import spool
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or incompressible."""
-    return quality_rules.keep_good(docs)
+    """Drop the documents that are short, incompressible, or far more repetitive than others of their length."""
+    return quality_rules.keep_good(docs, quality_rules.QualityRules().calibrated(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
