@@ -9,7 +9,9 @@ import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from math import inf
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -26,6 +28,8 @@ from erario.sources import files
 from erario.workspace import spool
 
 ARCHIVE_BYTES = 16 << 20
+# Crawlers mostly close an archive at about a gigabyte, and those are read in one pass.
+SPLIT_BYTES = 2 << 30
 
 _RECORDS = """path string, offset long, frame_bytes long, error string, record_id string, record_type string,
     target_uri string, headers map<string, string>, payload binary"""
@@ -38,10 +42,40 @@ _SAMPLE_BYTES = 1 << 20
 _SAMPLE_BYTES_PER_RECORD = 32 << 10
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ``*.warc.zst`` below ``folder``, as :func:`read_records` returns them."""
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return read_records(listing.load(files.escape_glob(folder)).select("path"))
+def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The records of all ``*.warc.zst`` below ``folder``, as :func:`read_records` returns them.
+
+    An archive of more than ``split_bytes`` is cut between frames, and its stretches are decoded by
+    different tasks. The rows are the same either way.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
+    listing, is_large = reader.load(files.escape_glob(folder)), F.col("length") > split_bytes
+    records, large = read_records(listing.where(~is_large).select("path")), listing.where(is_large)
+    if large_bytes := large.agg(F.sum("length")).first()[0]:
+        stretches = _stretches(large.select("path"), split_bytes).repartition(large_bytes // split_bytes + 1)
+        records = records.union(fetch_records(stretches))
+    return records
+
+
+def _stretches(archives: DataFrame, size: int) -> DataFrame:
+    output = Output(archives.sparkSession, "path string, offset long, frame_bytes long")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in map(itemgetter("path"), _each_row(batches)):
+            with _open(path) as stream:
+                offsets, sizes = zip(*FrameReader(stream).stretches(size))
+            yield output.batch({"path": [path] * len(sizes), "offset": offsets, "frame_bytes": sizes})
+
+    return archives.mapInArrow(cut, output.type)
+
+
+def fetch_records(places: DataFrame) -> DataFrame:
+    """The records in the ``frame_bytes`` from ``offset`` of each ``path``, without reading the rest of its archive.
+
+    The places may be any rows of an earlier read. A repeated one is fetched again, and one with a
+    null or beyond its archive's end gives no rows.
+    """
+    return _records(places.select("path", "offset", "frame_bytes").dropna())
 
 
 def read_records(archives: DataFrame) -> DataFrame:
@@ -52,20 +86,16 @@ def read_records(archives: DataFrame) -> DataFrame:
     dropped: a frame or record that fails a check gives a row with only its place and an ``error``.
     An empty file gives no rows, nor does a row with neither a path nor content.
     """
-    output = Output(archives.sparkSession, _RECORDS)
+    return _records(archives.select(*(name for name in ("path", "content") if name in archives.columns)))
 
-    def frames_of(path: str | None, content: bytes | None = None) -> Iterator[Frame]:
-        if content is not None:
-            yield from FrameReader(io.BytesIO(content))
-        elif path is not None:
-            store, location = _locate(path)
-            with store.open_input_stream(location, compression=None, buffer_size=SLICE_BYTES) as stream:
-                yield from FrameReader(stream)
+
+def _records(archives: DataFrame) -> DataFrame:
+    output = Output(archives.sparkSession, _RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for archive in _each_row(batches):
-            for frame in frames_of(**archive):
+            for frame in _frames(**archive):
                 rows.append({"path": archive["path"], "offset": frame.offset, "frame_bytes": frame.size} | _row(frame))
                 held += len(frame.content or b"") + _HEADER_BYTES
                 if held >= SLICE_BYTES:
@@ -73,8 +103,15 @@ def read_records(archives: DataFrame) -> DataFrame:
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, output.schema)
 
-    given = [name for name in ("path", "content") if name in archives.columns]
-    return archives.select(*given).mapInArrow(read, output.type)
+    return archives.mapInArrow(read, output.type)
+
+
+def _frames(
+    path: str | None, content: bytes | None = None, offset: int = 0, frame_bytes: float = inf
+) -> Iterator[Frame]:
+    if content is not None or path is not None:
+        with _open(path) if content is None else io.BytesIO(content) as stream:
+            yield from FrameReader(stream, warc_records.stated_size).frames(offset, frame_bytes)
 
 
 def _row(frame: Frame) -> dict:
@@ -207,6 +244,11 @@ def _write_archive(path: str, records: Iterator[bytes], dictionary_bytes: int, l
     return written
 
 
+def _open(path: str) -> BinaryIO:
+    store, location = _locate(path)
+    return io.BufferedReader(store.open_input_file(location), SLICE_BYTES)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Spark's paths look like URIs, but nothing in them is escaped, and they have their own name for S3."""
     if path.startswith("/"):

@@ -10,6 +10,7 @@ _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = ("warc-record-id", "content-length", "warc-date", "warc-type")
 _WITH_TARGET = ("response", "resource", "request", "revisit", "conversion", "continuation")
 _BLANK_LINE = b"\r\n\r\n"
+_LONGEST_HEADER = 64 << 20
 _FOLD = re.compile(r"\r\n[ \t]+")
 _FIELD_NAME = re.compile(r"[!#$%&'*+.^_`|~0-9A-Za-z-]+")
 _LENGTH = re.compile(r"[0-9]{1,19}")
@@ -61,6 +62,21 @@ def parse(content: bytes) -> Record:
     return Record(headers, payload)
 
 
+def stated_size(opening: bytes) -> int:
+    """The size of the record that begins with ``opening``, by its header.
+
+    That is 0 if the header is not valid, and what any header may take if it has not ended yet.
+    """
+    head, found, _ = opening.partition(_BLANK_LINE)
+    if not found:
+        return _LONGEST_HEADER
+    try:
+        length = _fields(head.decode(errors="replace")).get("content-length", "")
+    except InvalidRecord:
+        return 0
+    return len(head) + int(length) + 2 * len(_BLANK_LINE) if _LENGTH.fullmatch(length) else 0
+
+
 def _fields(head: str) -> dict[str, str]:
     version, *lines = _FOLD.sub(" ", head).split("\r\n")
     if version not in _VERSIONS:

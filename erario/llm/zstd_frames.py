@@ -1,7 +1,9 @@
 """The container of ``.warc.zst`` files: a dictionary in a leading skippable frame, then Zstandard frames."""
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from io import SEEK_END
+from math import inf
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -12,6 +14,8 @@ _SKIPPABLE_TAIL = b"\x2a\x4d\x18"
 _DICTIONARY_FRAME = b"\x5d" + _SKIPPABLE_TAIL
 _RUN_LENGTH_BLOCK, _RESERVED_BLOCK = 1, 3
 
+# So much of a frame is decoded before its stated size is asked for.
+_TRUSTED_BYTES = 4 << 20
 _MIN_SAMPLES = 16
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 20
 _MIN_DICTIONARY = 256
@@ -31,39 +35,70 @@ class _Broken(Exception):
 
 
 class FrameReader:
-    """Decodes the frames of a stream one by one, holding no more than one of them in memory.
+    """Decodes the frames of a seekable stream one by one, holding no more than one of them in memory.
 
     The ends of frames are found from their block headers, so a frame with damaged content or a wrong
     checksum costs only itself. Other damage ends the file with one last frame that names the error.
+    ``stated_size`` tells from the opening of a content how long it should be. A large frame that
+    outgrows this is given up as ``bad_length``, since a few kilobytes can decode to gigabytes.
     """
 
-    def __init__(self, stream: BinaryIO):
-        self._stream, self._position = stream, 0
+    def __init__(self, stream: BinaryIO, stated_size: Callable[[bytes], float] = lambda _: inf):
+        self._stream, self._stated_size = stream, stated_size
+        self._size = self._position = stream.seek(0, SEEK_END)
         self._decompressor = zstandard.ZstdDecompressor()
 
     def __iter__(self) -> Iterator[Frame]:
-        while magic := self._stream.read(4):
-            offset = self._position
-            self._position += len(magic)
+        return self.frames()
+
+    def frames(self, offset: int = 0, size: float = inf) -> Iterator[Frame]:
+        """The frames that begin within ``size`` bytes of the one at ``offset``."""
+        # Passing over the first frame loads the dictionary, if it is one.
+        if offset and any(first.error == "bad_dictionary" for first in self._walk(0, 1)):
+            return iter([Frame(offset, 0, None, "bad_dictionary")])
+        return (frame if frame.error else self._decoded(frame) for frame in self._walk(offset, offset + size))
+
+    def stretches(self, size: int) -> Iterator[tuple[int, int]]:
+        """Offset and size of runs of whole frames that tile the stream, of about ``size`` bytes. Decodes no record."""
+        start = 0
+        for frame in self._walk(0, inf):
+            if frame.offset - start >= size:
+                yield start, frame.offset - start
+                start = frame.offset
+        yield start, self._size - start
+
+    def _walk(self, start: int, end: float) -> Iterator[Frame]:
+        """The frames from ``start`` that begin before ``end``, still compressed."""
+        self._position = self._stream.seek(start)
+        while (offset := self._position) < min(end, self._size):
             try:
+                magic = self._read(4)
                 if magic == _FRAME:
-                    yield self._decode(offset, self._rest_of_frame())
+                    packed = self._rest_of_frame()
+                    yield Frame(offset, len(packed), packed, None)
                 elif magic[1:] == _SKIPPABLE_TAIL and magic[0] >> 4 == 5:
-                    content = self._read(int.from_bytes(self._read(4), "little"))
+                    size = int.from_bytes(self._read(4), "little")
                     if magic == _DICTIONARY_FRAME and offset == 0:
-                        self._load_dictionary(content)
+                        self._load_dictionary(self._read(size))
+                    else:
+                        self._stream.seek(self._advance(size))
                 else:
-                    raise _Broken("not_zstandard" if len(magic) == 4 else "truncated")
+                    raise _Broken("not_zstandard")
             except _Broken as reason:
                 yield Frame(offset, self._position - offset, None, str(reason))
                 return
 
-    def _read(self, size: int) -> bytes:
-        data = self._stream.read(size)
-        self._position += len(data)
-        if len(data) < size:
+    def _advance(self, size: int) -> int:
+        """The position ``size`` bytes on. It is checked before a read, so that a damaged length reserves no memory."""
+        self._position += size
+        if self._position > self._size:
+            self._position = self._size
             raise _Broken("truncated")
-        return data
+        return self._position
+
+    def _read(self, size: int) -> bytes:
+        self._advance(size)
+        return self._stream.read(size)
 
     def _rest_of_frame(self) -> bytes:
         opening = _FRAME + self._read(1)
@@ -79,11 +114,17 @@ class FrameReader:
         has_checksum = opening[-1] & 4
         return b"".join([*parts, self._read(4 if has_checksum else 0)])
 
-    def _decode(self, offset: int, frame: bytes) -> Frame:
+    def _decoded(self, frame: Frame) -> Frame:
+        pieces, size, limit = [], 0, _TRUSTED_BYTES
         try:
-            return Frame(offset, len(frame), self._decompressor.decompressobj().decompress(frame), None)
+            for piece in self._decompressor.read_to_iter(frame.content):
+                pieces.append(piece)
+                size += len(piece)
+                if size > limit and size > (limit := self._stated_size(b"".join(pieces))):
+                    return frame._replace(content=None, error="bad_length")
         except zstandard.ZstdError:
-            return Frame(offset, len(frame), None, "bad_frame")
+            return frame._replace(content=None, error="bad_frame")
+        return Frame(frame.offset, frame.size, b"".join(pieces), None)
 
     def _load_dictionary(self, content: bytes) -> None:
         try:

@@ -97,6 +97,31 @@ def test_bad_records_are_reported_with_their_place(spark):
     assert [archives[0][1][row.offset :][: row.frame_bytes] for row in read] == frames
 
 
+def test_a_frame_is_given_up_once_it_outgrows_its_header():
+    # The first two records are corrupted on purpose.
+    filling = b"\0" * (9 << 20)
+    contents = [record() + filling, b"junk\r\n\r\n" + filling, record(filling), record(Note="n" * (9 << 20))]
+    frames = FrameReader(io.BytesIO(b"".join(map(zstandard.compress, contents))), warc_records.stated_size)
+    assert [frame.error or frame.content for frame in frames] == ["bad_length", "bad_length", *contents[2:]]
+
+
+def test_large_archives_are_split_and_single_records_fetched(spark, dictionary, tmp_path):
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    frames = [compressor.compress(record(prose(seed).encode())) for seed in range(60)]
+    # One frame and the end of the large archive are corrupted on purpose.
+    frames[30] = frames[30][:-4] + bytes(4)
+    opening = skippable(0x184D2A5D, dictionary.as_bytes())
+    (tmp_path / "large.warc.zst").write_bytes(opening + b"".join(frames) + frames[0][:20])
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(record()))
+    whole, split = warc.read_archives(spark, str(tmp_path)), warc.read_archives(spark, str(tmp_path), split_bytes=5000)
+
+    assert dict(whole.groupBy("error").count().collect()) == {None: 60, "bad_frame": 1, "truncated": 1}
+    assert sorted(split.collect()) == sorted(whole.collect())
+    assert split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20
+    some = whole.where("offset % 3 = 0")
+    assert sorted(warc.fetch_records(some).collect()) == sorted(some.collect())
+
+
 def test_payloads_come_back_from_several_archives(spark, tmp_path):
     bodies = [*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\n", prose(0, 400_000), *(prose(seed) for seed in range(1, 300))]
     pages = spark.createDataFrame([(n, f"https://example.org/é {n}\r\n", html) for n, html in enumerate(bodies)], PAGES)
