@@ -36,17 +36,21 @@ class HashFamily:
     def probe_order(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the keys of its most promising buckets in all tables, the best first.
 
-        A table's best perturbations grow one projection at a time: as costs only add up, the best
-        of all must extend the best so far. No table gets more than four times its even share.
+        The perturbations of all tables grow together, one projection at a time: as costs only add
+        up, the best of all must extend the best so far.
         """
         keys, shares, steps = self._locate(queries)
-        keys, costs = keys[:, :, None], np.zeros((*keys.shape, 1))
-        for share, step in zip(shares.transpose(2, 0, 1)[..., None], steps.T[..., None]):
-            keys = np.concatenate([keys, keys - step, keys + step], axis=2)
-            costs = np.concatenate([costs, costs + share**2, costs + (1 - share) ** 2], axis=2)
-            keys, costs = _cheapest(keys, costs, min(self.probes, -(-4 * self.probes // self.tables)))
-        keys, costs = _cheapest(keys.reshape(len(queries), -1), costs.reshape(len(queries), -1), self.probes)
-        return np.take_along_axis(keys, costs.argsort(kind="stable"), axis=1)
+        rows, costs = np.arange(len(queries))[:, None], np.zeros(keys.shape)
+        tables = np.tile(np.arange(self.tables), (len(queries), 1))
+        for share, step in zip(shares.transpose(2, 0, 1), steps.T):
+            below = share[rows, tables]
+            # Each perturbation goes on one slot down, in its own slot, and one slot up.
+            costs = np.stack([costs + below**2, costs, costs + (1 - below) ** 2], axis=2).reshape(len(queries), -1)
+            best = _cheapest(costs, self.probes) + rows * costs.shape[1]
+            parents = best // 3
+            tables, costs = tables.take(parents), costs.take(best)
+            keys = keys.take(parents) + (best - 3 * parents - 1) * step.take(tables)
+        return keys[rows, costs.argsort(kind="stable")]
 
     def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bucket keys, the place within each slot from 0 to 1, and what one slot up adds to a key."""
@@ -105,8 +109,6 @@ def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("nd,nd->n", differences, differences))
 
 
-def _cheapest(keys: np.ndarray, costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if costs.shape[-1] <= count:
-        return keys, costs
-    best = costs.argpartition(count)[..., :count]
-    return np.take_along_axis(keys, best, axis=-1), np.take_along_axis(costs, best, axis=-1)
+def _cheapest(costs: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` least costs in each row, in any order."""
+    return costs.argpartition(min(count, costs.shape[1]) - 1)[:, :count]
