@@ -1,7 +1,7 @@
 """Documents dealt into blocks of a few megabytes, for jobs that visit every document several times.
 
-A row's block and its place in it follow from its content, so they are the same in every pass and
-in every repeated task. Together they are the row's *address*, which tells rows apart even where ids
+A row's block follows from its lot and its place from its content, so both are the same in every pass
+and repeated task. Together they are the row's *address*, which tells rows apart even where ids
 are null or repeated. Findings are sent to the block, and passes in one plan share one shuffle of
 the texts. The documents are read more than once, so they should be a stored table.
 """
@@ -9,17 +9,18 @@ the texts. The documents are read more than once, so they should be a stored tab
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.llm import arrays
+from erario.llm.sampling import with_lots
 from erario.llm.tasks import Columns, Output, map_groups
 from erario.llm.texts import Texts
 
@@ -58,16 +59,25 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` of ``block``, ``doc_id`` and ``text``, and the ``count`` of blocks."""
+    """``rows`` of ``block``, ``doc_id`` and ``text``, the ``whole_rows`` with all ``others``, and the ``count``."""
 
     rows: DataFrame
+    whole_rows: DataFrame
     count: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
+        rows = docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.col("text").cast("string").cast("binary").alias("text"),
+            F.struct(*others).alias("others"),
+        )
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        rows, total = with_lots(rows, F.xxhash64("doc_id", "text"), size, block_bytes)
         count = total // block_bytes + 1
-        return cls(_dealt(docs, count), count)
+        dealt = rows.select(F.pmod("lot", F.lit(count)).alias("block"), "doc_id", "text", "others")
+        return cls(dealt.drop("others"), dealt, count)
 
     def map(self, work: Callable[[Block], Columns], columns: str | StructType) -> DataFrame:
         """The rows that ``work`` makes of each block."""
@@ -86,20 +96,13 @@ class Blocks:
 
         It sees all columns but the text in the struct ``others``, and returns that and the new ``text``.
         """
-        others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
-        rows = _dealt(docs, self.count, F.struct(*others).alias("others"))
-        rewritten = Blocks(rows, self.count).map_with(findings, work, rows.select("others", "text").schema)
+        rows = self.whole_rows
+        rewritten = replace(self, rows=rows).map_with(findings, work, rows.select("others", "text").schema)
         carried, text = rows.schema["others"].dataType.names, F.col("text").cast("string")
         columns = {name: F.col("others")[name] if name in carried else text for name in docs.columns}
         return rewritten.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _dealt(docs: DataFrame, count: int, *more: Column) -> DataFrame:
-    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")
-    block = F.pmod(F.xxhash64(doc_id, text), F.lit(count))
-    return docs.select(block.alias("block"), doc_id.alias("doc_id"), text.alias("text"), *more)
-
-
 def _by_block(rows: DataFrame) -> GroupedData:
     """New aliases keep Spark from taking two passes over the same rows for an ambiguous self-join."""
     return rows.toDF(*rows.columns).groupBy("block")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays
-from erario.llm.sampling import bounded_sample
+from erario.llm.sampling import bounded_sample, with_lots
 from erario.llm.stable_hashing import HashFamily, HashTables, distances
 from erario.llm.tasks import Columns, Output
 from erario.operators.ranking import top_rows
@@ -45,9 +45,8 @@ class NeighbourSearch:
 
         A query whose buckets hold fewer than ``k`` vectors is compared with all vectors instead.
         """
-        vectors = _usable(vectors)
-        queries = _numbered(_usable(queries).distinct())
-        count = vectors.count()
+        vectors, count = with_lots(_usable(vectors), _content_hash(), F.lit(1), self.shard_rows)
+        queries = _numbered(_usable(queries).distinct().withColumn("lot", _content_hash()))
         shards = count // self.shard_rows + 1
         found = spool(self._search(vectors, shards, queries, self._tuned(vectors, count, shards)))
         served = found.where(F.col("rank") == self.k).select("query")
@@ -61,7 +60,7 @@ class NeighbourSearch:
 
         No more than ``k`` pairs of vectors per tuning query are broadcast and collected.
         """
-        sample = _numbered(bounded_sample(vectors, _lot(), self.tuning_queries, count))
+        sample = _numbered(bounded_sample(vectors, F.col("lot"), self.tuning_queries, count))
         truth = self._search(vectors, shards, sample, None)
         truth = truth.join(sample.selectExpr("query", "embedding AS asked"), "query")
         pairs = vectors.join(F.broadcast(truth), "vec_id").where(F.size("embedding") == F.size("asked"))
@@ -128,12 +127,12 @@ def _of_length(rows: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
     return rows, arrays.from_lists(rows["embedding"])[0].reshape(-1, length)
 
 
-def _lot() -> Column:
+def _content_hash() -> Column:
     return F.xxhash64("vec_id", "embedding")
 
 
 def _one_of(count: int) -> Column:
-    return F.pmod(_lot(), F.lit(count)).cast("int")
+    return F.pmod("lot", F.lit(count)).cast("int")
 
 
 def _all_of(count: int) -> Column:

@@ -1,10 +1,26 @@
-"""Random samples of bounded size, for fitting models and tuning indexes."""
+"""Drawing lots for rows: to deal them evenly over tasks, and to take samples of bounded size."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from erario.workspace import checkpoint
 
 _SAFETY_ROWS = 100
 
 
+def with_lots(rows: DataFrame, content_hash: Column, weight: Column, limit: int) -> tuple[DataFrame, int]:
+    """``rows`` with a ``lot`` that is the same in every pass and repeated task, and their total ``weight``.
+
+    The lot is the hash of a row's content. If repeats of one row weigh more than ``limit``, they would
+    overload the task that they are dealt to, so the rows are numbered and stored with lots of their own.
+    """
+    alike = rows.groupBy(content_hash).agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+    total, heaviest_repeats = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    if total and heaviest_repeats > limit:
+        return checkpoint(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))), total
+    return rows.withColumn("lot", content_hash), total or 0
+
+
 def bounded_sample(rows: DataFrame, lot: Column, size: int, population: int) -> DataFrame:
     """Up to ``size`` of about ``population`` rows: those with the least 64-bit hashes ``lot``, in that order.
 
