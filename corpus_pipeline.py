@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Null and empty texts f
 rules, and of repeated rows one survives the near-copy stage; run alone, every stage accepts them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from erario.llm.secret_scan import SecretScanner
 from erario.llm.suffix_dedup import RepeatRemover
 from erario.llm.tasks import brief_shuffles
 from erario.llm.tokens import tokenizer_file
-from erario.workspace import spool
+from erario.sources.lake import Lake
+from erario.workspace import result_of, short_lived_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each is written to the shared scratch space for the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply the stages to the table ``documents``.
+
+    Each is written to the shared scratch space, and removed from there once the next one stands.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return _documents(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return result_of(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
     with brief_shuffles(spark):
-        for _, stage in STAGES:
-            docs = spool(stage(spark, docs, sf_dir))
+        return after(len(STAGES))
+
+
+def run_in_lake(lake: Lake, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage as the table ``corpus/<stage>``.
+
+    Started again with the lake's run id, it goes on after the last stage that was finished.
+    """
+    docs = _documents(lake.spark, sf_dir)
+    for name, stage in STAGES:
+        with brief_shuffles(lake.spark), short_lived_scratch():
+            docs = lake.publish(f"corpus/{name}", partial(stage, lake.spark, docs, sf_dir))
     return docs
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/documents.parquet")
