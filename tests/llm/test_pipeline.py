@@ -1,4 +1,6 @@
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ import corpus_pipeline
 from erario.llm import queries
 from erario.llm.secret_scan import MASK
 from erario.llm.tokens import tokenizer_file
+from erario.sources.lake import Lake
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, rows
 
 
@@ -50,6 +53,34 @@ def test_a_column_of_untyped_nulls_is_taken_as_text(spark, name):
     assert sorted(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == [(0, None), (1, None)]
 
 
+def test_a_stage_is_removed_once_the_next_one_stands(spark, tmp_path, monkeypatch):
+    inputs, still_there = [], []
+
+    def watching(spark, docs, sf_dir):
+        still_there.append([path.exists() for path in inputs])
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watching) for name in "abcd"])
+    documents(spark, ["a text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == [(0, "a text")]
+    assert still_there[-1] == [True, False, False]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stopping(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def run_with(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*zip(("quality_rules", "packing"), stages)])
+        return corpus_pipeline.run_in_lake(Lake(spark, str(tmp_path / "lake"), "first"), str(tmp_path))
+
+    documents(spark, [prose(1), "short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(InterruptedError):
+        run_with(corpus_pipeline.drop_low_quality, stopping)
+    assert unpacked(run_with(stopping, corpus_pipeline.pack_sequences).collect()) == {0: prose(1)}
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
