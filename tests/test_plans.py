@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from erario.queries import audit, dashboards, ingestion, layers, searches
+from erario.queries import audit, dashboards, ingestion, layers, networks, searches
 from tests.support import plan_of, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -56,3 +56,9 @@ def test_an_investigation_sorts_the_expenses_once_and_an_inquiry_reads_only_its_
         plans.append(plan_of(audit.investigate_watchlist(spark, odd_dir, lake.root)))
     [scan] = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "ceap_despesas" in line]
     assert "PushedFilters: [In(deputado_id" in scan
+
+
+def test_suppliers_are_listed_only_for_partners_of_several(spark, odd_dir):
+    plan = plan_of(networks.shared_partner_suppliers(spark, odd_dir))
+    before_listing = plan[plan.rindex("collect_list") :]
+    assert "Join" in before_listing and re.search(r"Filter \(empresas#\d+L > 1\)", before_listing)
