@@ -132,7 +132,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = {kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS}
     tagged = counts.pop("tagged")
-    return SecretScanner.for_corpus(docs).scan(docs).select(
+    return SecretScanner.for_corpus(docs).scan(docs, whole_matches=True).select(
         "doc_id",
         *counts.values(),
         F.sha2(listed(of_kind(*counts)), 256).alias("base_sha256"),

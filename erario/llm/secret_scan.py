@@ -33,13 +33,16 @@ _HEXADECIMAL = re.compile(rb"[0-9a-f]{16,}")
 _CONTEXT_CHARACTERS = 120
 
 
-def _pattern_matches(texts: Texts) -> Iterator[tuple[int, int, int]]:
-    """Start, end and kind of what the patterns find. None of them matches the line feed between two texts."""
+def _pattern_matches(texts: Texts) -> Iterator[tuple[int, int, int, int]]:
+    """Start, end and kind of each secret that the patterns find, and the start of its whole match.
+
+    No pattern matches the line feed between two texts.
+    """
     for match in _ASSIGNMENT.finditer(texts.lowered().data):
         if len(match[1]) >= _SHORTEST_VALUE:
-            yield *match.span(1), KINDS.index("assign")
+            yield *match.span(1), KINDS.index("assign"), match.start()
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEXADECIMAL)):
-        yield from ((*match.span(), KINDS.index(kind)) for match in pattern.finditer(texts.data))
+        yield from ((*match.span(), KINDS.index(kind), match.start()) for match in pattern.finditer(texts.data))
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,7 @@ class SecretScanner:
         examples = [maker.in_prose(prose[number % len(prose)]) for number in range(n_examples)]
         return cls.fit(examples + [maker.settings_file() for _ in range(n_examples // 2)])
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
         """Add ``secrets``: ``kind``, ``start`` and exclusive ``end`` in code points, by start and then as in KINDS.
 
         - ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key;
@@ -84,12 +87,13 @@ class SecretScanner:
         - ``hex``: 16 or more hexadecimal digits in lower case;
         - ``tagged``: a span of the tagger that the others do not cover.
 
-        Spans of different kinds may overlap.
+        Spans of different kinds may overlap. With ``whole_matches``, an ``assign`` span begins at the
+        name that the value is assigned to.
         """
 
         def report(column: pa.Array) -> Columns:
             texts = Texts.of(column)
-            starts, ends, kinds = self._find(texts)
+            starts, ends, kinds = self._find(texts, whole_matches)
             found, trailing = texts.spans(starts, ends), (~texts.begins_character).nonzero()[0]
             places = np.stack([texts.offsets[found.owners], starts, ends])
             origins, starts, ends = places - trailing.searchsorted(places)
@@ -114,14 +118,14 @@ class SecretScanner:
         redacted = with_computed(docs, F.col("text").cast("string").cast("binary"), masked, "text binary")
         return redacted.withColumn("text", F.col("text").cast("string"))
 
-    def _find(self, texts: Texts) -> np.ndarray:
+    def _find(self, texts: Texts, whole_matches: bool = False) -> np.ndarray:
         """Starts and ends in bytes, and kinds."""
-        matches = np.array(list(_pattern_matches(texts)), np.int64).reshape(-1, 3)
+        matches = np.array(list(_pattern_matches(texts)), np.int64).reshape(-1, 4)
         tokens = tokens_of(texts)
         first, last = crf.spans(self.tagger.tag(features(texts, tokens), tokens.offsets), tokens.offsets)
         starts, ends = tokens.starts[first], tokens.ends[last]
         known_starts, known_ends = arrays.merged(matches[:, 0], matches[:, 1])
         is_new = np.append(0, known_ends)[known_starts.searchsorted(starts, "right")] < ends
         tagged = np.column_stack([starts, ends, np.full(len(starts), KINDS.index("tagged"))])[is_new]
-        found = np.concatenate([matches, tagged])
+        found = np.concatenate([matches[:, [3 if whole_matches else 0, 1, 2]], tagged])
         return found[np.lexsort([found[:, 2], found[:, 0]])].T

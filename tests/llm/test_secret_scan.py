@@ -20,9 +20,9 @@ PATTERNS = [
 ]
 
 
-def by_patterns(text: str | None) -> list[tuple]:
+def by_patterns(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, rule, group, shortest in PATTERNS
         for match in re.finditer(rule, text or "")
         if len(match[group]) >= shortest
@@ -116,8 +116,24 @@ def test_the_sample_is_reported_with_few_false_alarms(spark, sample_tables):
     folder = sample_tables / "sf0.01"
     reports = by_id(queries.secret_spans(spark, str(folder)))
     for doc, report in zip(by_id(spark.read.parquet(str(folder / "documents.parquet"))), reports, strict=True):
-        spans = [":".join(map(str, span)) for span in by_patterns(doc.text)]
+        spans = [":".join(map(str, span)) for span in by_patterns(doc.text, whole_matches=True)]
         assert report[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind, *_ in PATTERNS)
         assert report.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(report.spans.split(","))
     assert sum(report.n_tagged for report in reports) <= 0.005 * len(reports)
+
+
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        f'é🙂 Token = "{"9f" * 8}"': "assign:3:28,hex:12:28",
+        f"db_password:AKIA{'Z' * 14}": "assign:3:30,access:12:30",
+        f"{'0' * 15}apikey={'z' * 12}": "hex:0:16,assign:15:34",
+        "password = elevenchars": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    for report, spans in zip(by_id(queries.secret_spans(spark, str(tmp_path))), expected.values(), strict=True):
+        assert ",".join(span for span in report.spans.split(",") if not span.startswith("tagged")) == spans
+        assert report[1:4] == tuple(spans.count(kind) for kind, *_ in PATTERNS)
+        assert report.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
