@@ -12,12 +12,12 @@ from erario.functions.money import AMOUNT, total
 from erario.operators.frames import empty, union_all
 from erario.plans import gold, silver
 from erario.sources import files
-from erario.sources.lake import Lake
+from erario.sources.lake import PARQUET_OPTIONS, Lake
 from erario.workspace import run_together
 
 _GOLD = (*(dimension.location for dimension in gold.DIMENSIONS), gold.FACT_LOCATION)
 _LOCATIONS = (*(table.location for table in silver.TABLES), *_GOLD)
-_FORMAT_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"'}}
+_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": {"header": "true", "multiLine": "true", "escape": '"'}}
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,18 @@ from pyarrow.dataset import dataset
 from erario.plans import gold, incremental, investigation, silver
 from erario.queries import catalog, layers
 from erario.sources.raw import RawTables
-from tests.support import assert_same_table, company, deputy, envelope, expense, raw_folder, rows_of, run_sql, stop_at
+from tests.support import (
+    assert_same_table,
+    company,
+    deputy,
+    envelope,
+    expense,
+    raw_folder,
+    recorded_plans,
+    rows_of,
+    run_sql,
+    stop_at,
+)
 
 
 def as_stored(table, *columns: str) -> list[tuple]:
@@ -148,3 +159,21 @@ def test_a_load_keeps_earlier_keys_and_adds_nothing_twice(spark, tmp_path, lake)
     assert rows_of(incremental.members_by_load(lake, gold.SUPPLIER)) == [(1, "z", "Zé", 1), (2, None, None, 2)]
     keys = rows_of(gold.read_fact(lake), "cod_documento", "despesa_key", "fornecedor_key", "parlamentar_key")
     assert keys == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 3, 2, 2)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_whole_expenses_are_shuffled_once_and_the_first_version_wins_across_months(spark, tmp_path, lake):
+    records = [expense(1, mes=9), expense(1, mes=9), expense(2, coddocumento=1), expense(3, ano=None, mes=None)]
+    records += [expense(4, coddocumento=None), expense(5, coddocumento=None, ano=2020), expense(4, coddocumento=6)]
+    with recorded_plans() as plans:
+        stored = silver.EXPENSES.write(lake, RawTables(spark, raw_folder(tmp_path, raw_despesas=records)).expenses())
+    assert rows_of(stored, "seq", "cod_documento") == [(1, 1), (3, 3), (4, 6), (4, None)]
+    [plan] = plans
+    assert plan.count("Exchange") == 2
+    assert "urldocumento" not in plan[plan.index("Exchange hashpartitioning(cod_documento") :]
+
+
+def test_stored_and_published_tables_are_compact(spark, tmp_path, lake):
+    layers.publish_tables(spark, raw_folder(tmp_path / "raw", raw_despesas=[expense(1)]), lake.root)
+    parts = [pq.read_metadata(path) for path in (tmp_path / "lake").rglob("part-*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
