@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from erario.plans import gold, investigation
 from erario.queries import audit, dashboards, ingestion, layers, networks, searches
+from erario.sources.raw import RawTables
 from tests.support import plan_of, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -62,3 +64,12 @@ def test_suppliers_are_listed_only_for_partners_of_several(spark, odd_dir):
     plan = plan_of(networks.shared_partner_suppliers(spark, odd_dir))
     before_listing = plan[plan.rindex("collect_list") :]
     assert "Join" in before_listing and re.search(r"Filter \(empresas#\d+L > 1\)", before_listing)
+
+
+def test_only_the_natural_keys_of_the_fact_visit_the_dimensions(spark, odd_dir, lake):
+    investigation.silver_from_records(lake, RawTables(spark, odd_dir), investigation.RULE_TABLES)
+    with recorded_plans() as plans:
+        gold.build_from_silver(lake)
+    lookups = plans[-1][plans[-1].index("LeftOuter") :]
+    assert "cnpj_cpf_fornecedor" in scanned_columns(lookups)
+    assert not scanned_columns(lookups) & set(gold.FACT_ATTRIBUTES)
