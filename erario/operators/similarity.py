@@ -3,7 +3,7 @@
 from decimal import Decimal
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import join_on
@@ -12,6 +12,7 @@ from erario.workspace import spool
 # With this many hashes in a band, a few items that nearly all sets hold seldom fill one.
 _HASHES_PER_BAND = 5
 _MISSED = 0.02
+_BITMAP = tuple(f"bits_{word}" for word in range(4))
 
 
 def bands_for(jaccard: float) -> int:
@@ -30,22 +31,18 @@ def similar_sets(members: DataFrame, min_jaccard: float, sure_jaccard: float, mi
     threshold = F.lit(Decimal(str(min_jaccard)))
     members = spool(members.select("owner", "item").distinct())
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
-    sets = (
+    sets = spool(
         join_on(members, holders, "item")
         .groupBy("owner")
-        .agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shareable"))
+        .agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shareable"), *_bitmap())
         .where((F.col("size") >= min_size) & (F.col("shareable") >= threshold * F.col("size")))
     )
-    members = spool(join_on(members, sets.drop("shareable"), "owner"))
-    signed = spool(signatures(members, bands_for(sure_jaccard)))
-    smaller, larger = (signed.toDF(f"owner_{side}", f"size_{side}", "signature") for side in "ab")
+    # A task sends a row per band for every set that it sees a part of, so a set's members are stored together.
+    members = spool(join_on(members, sets.select("owner", "size"), "owner").repartitionByRange("owner", "item"))
+    signed = spool(join_on(signatures(members, bands_for(sure_jaccard)), sets.select("owner", *_BITMAP), "owner"))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        join_on(smaller, larger, "signature")
-        .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
-        .where(F.col("size_a") >= threshold * F.col("size_b"))
-        .drop("signature")
-        .distinct()
+        _candidates(signed, threshold)
         .transform(join_on, members.selectExpr("owner AS owner_a", "item"), "owner_a")
         .transform(join_on, members.selectExpr("owner AS owner_b", "item"), ["owner_b", "item"], "left_semi")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
@@ -70,3 +67,33 @@ def signatures(members: DataFrame, bands: int) -> DataFrame:
         .agg(F.xxhash64(*least).alias("signature"))
         .drop("band")
     )
+
+
+def _bitmap() -> list[Column]:
+    """Aggregates: the words of a bitmap in which each ``item`` sets one bit."""
+    position = F.pmod(F.xxhash64("item"), F.lit(64 * len(_BITMAP))).cast("int")
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+    return [F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP)]
+
+
+def _candidates(signed: DataFrame, threshold: Column) -> DataFrame:
+    """The pairs with an equal signature whose sizes and bitmaps allow a similarity of ``threshold``.
+
+    Small sets often agree in a band through popular items alone, and such pairs grow with the square
+    of the sets. Every bit in which two bitmaps differ proves an item that only one set holds (Sandes
+    et al. 2020), which rules them out inside the join, before any is shuffled. No similar pair is lost.
+    """
+    columns = ("owner", "size", *_BITMAP)
+    smaller, larger = (signed.withColumnsRenamed({name: f"{name}_{side}" for name in columns}) for side in "ab")
+    unshared = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _BITMAP)
+    both = F.col("size_a") + F.col("size_b")
+    # Doubles are far cheaper than decimals for so many pairs; half an item outweighs their rounding.
+    most_unshared = both * ((1 - threshold.cast("double")) / (1 + threshold.cast("double"))) + 0.5
+    return (
+        join_on(smaller, larger, "signature")
+        .where(unshared <= most_unshared)
+        .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
+        .where(F.col("size_a") >= threshold * F.col("size_b"))
+        .select("owner_a", "size_a", "owner_b", "size_b")
+        .distinct()
+    )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from erario.operators import similarity
 from erario.operators.clipping import BAND_SIZE, clip
 from erario.operators.intervals import join_covering
 from erario.operators.joins import join_containing, join_on
@@ -198,3 +199,18 @@ def test_pairs_right_at_the_sure_similarity_are_found(spark):
 def test_a_set_has_as_many_signatures_as_bands_however_large_and_popular(spark):
     members = spark.range(6000).selectExpr("id % 3 AS owner", "2000 AS size", "id div 3 AS item")
     assert signatures(members, bands_for(0.6)).count() == 3 * 49
+
+
+def test_sets_that_share_only_popular_items_are_not_compared_item_by_item(spark, monkeypatch):
+    compared = []
+
+    def counting(left, right, keys, *how):
+        if keys == "owner_a":
+            compared.append(left.count())
+        return join_on(left, right, keys, *how)
+
+    monkeypatch.setattr(similarity, "join_on", counting)
+    sets = [[*range(5), *range(5 * number, 5 * number + 5)] for number in (1, *range(1, 500))]
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    assert rows_of(similar_sets(spark.createDataFrame(members, "owner int, item int"), 0.5, 0.6)) == [(0, 1, 10, 1.0)]
+    assert 0 < sum(compared) < 2 * len(sets)
