@@ -156,7 +156,7 @@ def export_reports(lake: Lake, sanctions: DataFrame, deputy_id: int | None = Non
     sections = run_together(lake.spark, {name: lambda build=build: spool(build()) for name, build in builders.items()})
     lines = report.as_lines(sections | {"risk": risk.classify(sections["alerts"])})
     table = lake.table("exports/reports" if deputy_id is None else f"exports/report_{deputy_id}")
-    return table.replace(lines.orderBy("deputado_id", "linha"))
+    return table.replace(lines)
 
 
 def record_run(lake: Lake, raw: RawTables, sanctions: DataFrame, name: str) -> DataFrame:

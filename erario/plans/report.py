@@ -14,7 +14,7 @@ from erario.functions.money import AMOUNT, TOTAL, rounded_quotient, total
 from erario.functions.text import null_to_blank
 from erario.operators.frames import union_all
 from erario.operators.joins import join_containing, join_on
-from erario.operators.ordered import numbered_within
+from erario.operators.ordered import numbered_within, sorted_and_numbered
 from erario.operators.ranking import top_rows
 from erario.plans.alerts import worst_first
 from erario.plans.spending import with_supplier_name
@@ -101,7 +101,7 @@ def paid_amendments(amendments: DataFrame, deputies: DataFrame) -> DataFrame:
 
 
 def as_lines(sections: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all ``sections`` as the numbered lines of each summarised deputy's report.
+    """The rows of all ``sections`` as the numbered lines of each summarised deputy's report, in that order.
 
     Each line has a ``chave``, a ``texto`` and a ``valor`` for a quick reading, and all columns of its
     section in the struct that is named after that.
@@ -120,7 +120,8 @@ def as_lines(sections: Mapping[str, DataFrame]) -> DataFrame:
 
     lines = union_all(lines_of(order, name) for order, name in enumerate(_LAYOUT) if name in sections)
     listed = join_on(lines, sections["summary"].select("deputado_id"), "deputado_id", "left_semi")
-    return numbered_within(listed, ["deputado_id"], ["section_order", "posicao", *worst_first()], "linha").selectExpr(
+    reading_order = ["section_order", "posicao", *worst_first()]
+    return sorted_and_numbered(listed, ["deputado_id"], reading_order, "linha").selectExpr(
         "deputado_id",
         "linha",
         "secao",

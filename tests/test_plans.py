@@ -73,3 +73,9 @@ def test_only_the_natural_keys_of_the_fact_visit_the_dimensions(spark, odd_dir,
     lookups = plans[-1][plans[-1].index("LeftOuter") :]
     assert "cnpj_cpf_fornecedor" in scanned_columns(lookups)
     assert not scanned_columns(lookups) & set(gold.FACT_ATTRIBUTES)
+
+
+def test_report_lines_are_numbered_and_sorted_in_one_shuffle(spark, odd_dir, lake):
+    with recorded_plans() as plans:
+        audit.export_reports(spark, odd_dir, lake.root)
+    assert re.findall(r"Exchange (\w+)partitioning", plans[-1]) == ["range"]
