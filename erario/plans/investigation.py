@@ -65,6 +65,12 @@ def stored_limit(lake: Lake) -> DataFrame:
     return table.replace(limit.withColumn("version", F.lit(version)), lake.run_id)
 
 
+def _supplier_sanctions(lake: Lake, sanctions: DataFrame) -> DataFrame:
+    """The few ``sanctions`` that concern a supplier. Measured small, they are sent to the expenses, which stay put."""
+    suppliers = spending.with_short_names(gold.SUPPLIER.read(lake)).select("cnpj_cpf")
+    return spool(join_on(sanctions, suppliers, "cnpj_cpf", "left_semi"))
+
+
 def stored_evidence(
     lake: Lake, sanctions: DataFrame, subjects: DataFrame | None = None, year: int | None = None
 ) -> alerts.Evidence:
@@ -87,7 +93,7 @@ def stored_evidence(
         by_spelling=by_spelling,
         deputies=deputies,
         companies=silver.COMPANIES.read(lake),
-        sanctions=sanctions,
+        sanctions=_supplier_sanctions(lake, sanctions),
         supplier_names=spending.with_short_names(gold.SUPPLIER.read(lake)),
         limit=limit,
     )
@@ -111,7 +117,7 @@ def star_evidence(lake: Lake, sanctions: DataFrame, deputy_id: int | None = None
         by_spelling=spending.by_spelling(expenses),
         deputies=deputies,
         companies=silver.COMPANIES.read(lake),
-        sanctions=sanctions,
+        sanctions=_supplier_sanctions(lake, sanctions),
         supplier_names=spending.with_short_names(star.members[gold.SUPPLIER]),
         limit=rules.common_limit(star.fact),
     )

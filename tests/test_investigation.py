@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from erario.plans import gold, silver
+from erario.plans import gold, investigation, silver
 from erario.queries import audit
 from erario.sources.lake import Lake
+from erario.sources.raw import RawTables
 from tests.support import (
     FETCHED,
     RAW_SCHEMAS,
@@ -171,3 +172,11 @@ def test_starting_from_responses_equals_starting_from_their_records(spark, sampl
     assert_same_table(verdicts, run_sql("investigate_all", records_dir))
     assert_same_table(silver.EXPENSES.read(lake).drop("seq"), run_sql("silver_expenses", records_dir))
     assert verdicts.where("alertas > 0").count() > 0
+
+
+def test_only_the_sanctions_of_suppliers_are_matched_with_the_expenses(spark, tmp_path, lake):
+    data_dir = raw_folder(tmp_path, raw_despesas=[expense(1, cnpjcpffornecedor=cnpj(1))])
+    investigation.ensure_layers(lake, RawTables(spark, data_dir))
+    sanctions = spark.createDataFrame([(cnpj(1), 1), (cnpj(1), 2), (cnpj(2), 3)], "cnpj_cpf string, seq long")
+    for gather in (investigation.stored_evidence, investigation.star_evidence):
+        assert rows_of(gather(lake, sanctions).sanctions, "seq") == [(1,), (2,)]
