@@ -162,13 +162,13 @@ def export_reports(lake: Lake, sanctions: DataFrame, deputy_id: int | None = Non
     sections = run_together(lake.spark, {name: lambda build=build: spool(build()) for name, build in builders.items()})
     lines = report.as_lines(sections | {"risk": risk.classify(sections["alerts"])})
     table = lake.table("exports/reports" if deputy_id is None else f"exports/report_{deputy_id}")
-    return table.replace(lines)
+    return table.compressed().replace(lines)
 
 
 def record_run(lake: Lake, raw: RawTables, sanctions: DataFrame, name: str) -> DataFrame:
     """Replace the layers that the rules need by those of ``raw``, and keep the alerts as ``runs/<name>``."""
     silver_from_records(lake, raw, RULE_TABLES)
-    store = lake.table(f"runs/{name}").replace
+    store = lake.table(f"runs/{name}").compressed().replace
     return _beside_the_star(lake, lambda: store(alerts.all_alerts(stored_evidence(lake, sanctions))))
 
 
