@@ -34,6 +34,7 @@ from erario.llm.tasks import SLICE_BYTES, Columns, Output, brief_shuffles, whole
 from erario.llm.texts import Texts
 from erario.operators.graph import connected_components
 from erario.operators.joins import join_on
+from erario.operators.ranking import FEW_ROWS
 from erario.workspace import result_of, spool
 
 _PROFILES = """address long, doc_id long, n_shingles long, digest binary, homes array<long>, reaches array<long>,
@@ -268,9 +269,8 @@ class JaccardJoin:
                 if links := [link for cell in cells for link in _Cell(cell, self.percent).links(spanning)]:
                     yield output.batch(dict(zip(output.type.names, zip(*links))))
 
-        sets = profiles.where("shared IS NOT NULL").selectExpr("address AS node", "shared")
         # Ranges give every task about as many seats, where hashing would let full cells pile up in some.
-        seated = join_on(seats, sets, "node").repartitionByRange("cell")
+        seated = _with_sets(seats, profiles).repartitionByRange("cell")
         return seated.sortWithinPartitions("cell", "asks", "node").mapInArrow(search, output.type)
 
 
@@ -304,6 +304,16 @@ def _seats(members: DataFrame, asks: Column | bool, answers: bool) -> DataFrame:
     return members.select(cell, "node", "label", "n_shingles", "reach", *roles)
 
 
+def _with_sets(seats: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each node's ``shared`` shingles, which far outweigh its seats.
+
+    Few seats are therefore sent to the stored sets, and only the sets that they name ever move.
+    """
+    seats = spool(seats)
+    sets = profiles.where("shared IS NOT NULL").selectExpr("address AS node", "shared")
+    return join_on(F.broadcast(seats) if seats.count() <= FEW_ROWS else seats, sets, "node")
+
+
 def _first_seats(members: DataFrame) -> DataFrame:
     """Every node in one part of each of its homes, and the typical node ahead of the others in all parts."""
     is_typical = F.col("node") == F.col("typical")

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -13,7 +14,7 @@ from erario.llm.divide_skip import divide_skip, merge_skip
 from erario.llm.jaccard import JaccardJoin
 from erario.queries import statements
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows
-from tests.support import assert_same_table
+from tests.support import assert_same_table, plan_of
 
 IN_SMALL_PARTS = JaccardJoin(block_bytes=30_000, part_weight=10_000)
 
@@ -110,6 +111,21 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(seated) < 3.5 * len(sizes)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_sets_of_few_seats_are_shuffled_only_to_their_cells(spark, monkeypatch):
+    plans, search = [], JaccardJoin._search
+
+    def recording(join, *arguments, **options):
+        links = search(join, *arguments, **options)
+        plans.append(plan_of(links))
+        return links
+
+    monkeypatch.setattr(JaccardJoin, "_search", recording)
+    texts = [prose(1), edited(prose(1), 1, 1), prose(2), prose(2)]
+    assert by_id(JaccardJoin().components(documents(spark, texts))) == brute_force(texts)
+    assert [re.findall(r"Exchange (\w+)partitioning", plan) for plan in plans] == [["range"]]
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     pairs = [(5, prose(1)), (5, prose(1)), (None, prose(1)), (7, edited(prose(1), 1, 1)), (5, prose(2))]
     pairs += [(None, prose(3)), (8, None), (9, "")]
